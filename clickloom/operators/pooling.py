@@ -1,0 +1,34 @@
+"""The step of isotonic calibration that runs inside a task."""
+
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Sent to executors with each task, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+POOL_SCHEMA = (
+    "scorer string, probability double, first_range int, last_range int, n_rows long, n_clicks long"
+)
+
+
+def pool_violators(pools: pa.Table) -> pa.Table:
+    """Merge neighbouring pools, each named by its lowest probability, until click rates rise."""
+    pools = pools.sort_by("probability")
+    firsts, rows, clicks = [], [], []
+    tallies = zip(pools["n_rows"].to_numpy().tolist(), pools["n_clicks"].to_numpy().tolist())
+    for first, (n_rows, n_clicks) in enumerate(tallies):
+        while firsts and clicks[-1] * n_rows >= n_clicks * rows[-1]:
+            first, n_rows, n_clicks = firsts.pop(), n_rows + rows.pop(), n_clicks + clicks.pop()
+        firsts.append(first)
+        rows.append(n_rows)
+        clicks.append(n_clicks)
+    lasts = [following - 1 for following in [*firsts[1:], pools.num_rows]]
+    return (
+        pools.select(["scorer", "probability", "first_range"])
+        .take(firsts)
+        .append_column("last_range", pools["last_range"].take(lasts))
+        .append_column("n_rows", pa.array(rows, pa.int64()))
+        .append_column("n_clicks", pa.array(clicks, pa.int64()))
+    )

@@ -1,0 +1,183 @@
+"""The arithmetic of gradient descent on one bounded block of rows, run inside tasks."""
+
+import math
+import sys
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from clickloom.functions.logistic import MARGIN_LIMIT
+
+# Sent to executors with each task, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The intercept is the weight of a constant input whose index sorts before all others.
+INTERCEPT = -(2**63)
+
+BLOCK_SCHEMA = (
+    "part string, n_rows long, n_entries long, labels binary, lengths binary, columns binary,"
+    " amounts binary, indices array<long>"
+)
+_BLOCK_BYTES = 16 << 20
+
+
+@dataclass(frozen=True)
+class Descent:
+    """The settings of full-batch gradient descent on the L2-penalised log loss.
+
+    Weights start at 0 and the intercept at 1. Iteration ``t`` subtracts ``step / sqrt(t)`` times
+    the mean gradient plus ``penalty`` times the coefficients, the intercept included. From the
+    second iteration on, a change below ``tolerance`` relative to the coefficients ends training.
+    """
+
+    iterations: int = 50
+    step: float = 10.0
+    penalty: float = 1e-6
+    intercept: bool = True
+    tolerance: float = 1e-3
+
+    def __post_init__(self) -> None:
+        if self.iterations < 1 or not self.step > 0 or not min(self.penalty, self.tolerance) >= 0:
+            raise ValueError(f"iterations and step must be positive, the rest not negative: {self}")
+
+    def updated(self, coefficients: np.ndarray, gradient: np.ndarray, t: int) -> np.ndarray:
+        """The coefficients after iteration ``t``. The intercept comes first."""
+        moved = descended(coefficients, gradient, self.step / math.sqrt(t), self.penalty)
+        if not self.intercept:
+            moved[0] = coefficients[0]
+        return moved
+
+    def has_settled(self, change: float, norm: float, t: int) -> bool:
+        return t > 1 and change < self.tolerance * max(norm, 1.0)
+
+
+def descended(coefficient, gradient, rate, penalty):
+    """One update, of NumPy arrays or of Spark columns alike."""
+    return coefficient - rate * (gradient + penalty * coefficient)
+
+
+class Tally(NamedTuple):
+    """Sums over scored rows."""
+
+    n_rows: float = 0.0
+    n_clicks: float = 0.0
+    expected_clicks: float = 0.0
+    total_loss: float = 0.0
+
+    @property
+    def log_loss(self) -> float | None:
+        return self.total_loss / self.n_rows if self.n_rows else None
+
+
+class Block(NamedTuple):
+    """Labelled sparse rows. ``columns`` point into ``indices``, the block's sorted vocabulary."""
+
+    labels: np.ndarray
+    lengths: np.ndarray
+    columns: np.ndarray
+    amounts: np.ndarray | None
+    indices: np.ndarray
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's margin, given the weights at ``indices``."""
+        terms = weights.take(self.columns)
+        if self.amounts is not None:
+            terms *= self.amounts
+        return np.add.reduceat(terms, np.cumsum(self.lengths) - self.lengths)
+
+    def gradient(self, margins: np.ndarray) -> np.ndarray:
+        """The gradient of the summed, unclamped loss at ``indices``."""
+        errors = np.repeat(_sigmoid(margins, 700.0) - self.labels, self.lengths)
+        if self.amounts is not None:
+            errors *= self.amounts
+        return np.bincount(self.columns, errors, len(self.indices))
+
+    def tally(self, margins: np.ndarray) -> Tally:
+        """What scoring the rows would give, with clamped margins."""
+        probabilities = _sigmoid(margins, MARGIN_LIMIT)
+        losses = -np.log(np.where(self.labels == 1, probabilities, 1 - probabilities))
+        return Tally(len(losses), self.labels.sum(), probabilities.sum(), losses.sum())
+
+
+def _sigmoid(margins: np.ndarray, limit: float) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.minimum(np.maximum(margins, -limit), limit)))
+
+
+def make_block(labels, lengths, indices, amounts=None) -> Block:
+    """A block of rows whose entries lie end to end. Every row gains an entry for the intercept."""
+    starts = np.cumsum(lengths) - lengths
+    with_intercept = np.insert(indices.astype(np.int64), starts, INTERCEPT)
+    vocabulary, columns = np.unique(with_intercept, return_inverse=True)
+    return Block(
+        labels.astype(np.float64),
+        (lengths + 1).astype(np.int32),
+        columns.astype(np.int32),
+        None if amounts is None else np.insert(amounts.astype(np.float64), starts, 1.0),
+        vocabulary,
+    )
+
+
+def weights_at(wanted: np.ndarray, indices: np.ndarray, weights: np.ndarray):
+    """The places of ``wanted`` in the sorted ``indices``, and their weights, 0 where absent."""
+    places = np.minimum(np.searchsorted(indices, wanted), len(indices) - 1)
+    return places, np.where(indices[places] == wanted, weights[places], 0.0)
+
+
+def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``(part, label, indices[, amounts])`` rows into one row per block of one part."""
+    pending, pending_bytes = [], 0
+    for batch in batches:
+        pending.append(batch)
+        pending_bytes += batch.nbytes
+        if pending_bytes >= _BLOCK_BYTES:
+            yield from _packed_parts(pa.Table.from_batches(pending))
+            pending, pending_bytes = [], 0
+    if pending:
+        yield from _packed_parts(pa.Table.from_batches(pending))
+
+
+def _packed_parts(examples: pa.Table) -> Iterator[pa.RecordBatch]:
+    examples, start = examples.sort_by("part"), 0
+    for run in pc.value_counts(examples["part"]).to_pylist():
+        rows = examples.slice(start, run["counts"])
+        start += run["counts"]
+        block = make_block(
+            rows["label"].to_numpy(),
+            pc.list_value_length(rows["indices"]).to_numpy(),
+            pc.list_flatten(rows["indices"]).to_numpy(),
+            pc.list_flatten(rows["amounts"]).to_numpy() if "amounts" in rows.schema.names else None,
+        )
+        arrays = {
+            name: pa.array([None if array is None else array.tobytes()], pa.binary())
+            for name, array in zip(Block._fields[:-1], block)
+        }
+        yield pa.record_batch(
+            {
+                "part": [run["values"]],
+                "n_rows": [len(block.labels)],
+                "n_entries": [len(block.columns)],
+                **arrays,
+                "indices": pa.ListArray.from_arrays([0, len(block.indices)], block.indices),
+            }
+        )
+
+
+def unpack_block(batch: pa.RecordBatch, row: int) -> Block:
+    """The block that ``pack_blocks`` stored in a row, without copying it."""
+
+    def view(name: str, dtype: type) -> np.ndarray | None:
+        value = batch[name][row]
+        return np.frombuffer(value.as_buffer(), dtype) if value.is_valid else None
+
+    return Block(
+        view("labels", np.float64),
+        view("lengths", np.int32),
+        view("columns", np.int32),
+        view("amounts", np.float64),
+        batch["indices"][row].values.to_numpy(),
+    )
