@@ -31,12 +31,12 @@ def with_binned_counters(values: Column, counters: int) -> Column:
     """Replace whole numbers among the first ``counters`` values by their order of magnitude.
 
     A counter has too many values to learn a weight for each, and neighbouring values mean
-    nearly the same. There are two bins per doubling. Other values stay as they are.
+    nearly the same. There is one bin per doubling. Other values stay as they are.
     """
 
     def binned(value: Column, feature_id: Column) -> Column:
         is_count = (feature_id < counters) & value.rlike(r"\A[0-9]{1,18}\z")
-        magnitude = F.floor(2 * F.log2(value.cast("double") + 1))
+        magnitude = F.length(F.bin(value.cast("long") + 1)).cast("string")
         return F.when(is_count, F.concat(F.lit("["), magnitude, F.lit("]"))).otherwise(value)
 
     return F.transform(values, binned) if counters else values

@@ -141,7 +141,8 @@ def ablate_features(rows: DataFrame, model: LinearModel) -> DataFrame:
     An extra entry without a feature id carries each row's full loss through the same pass.
     """
     row_entry = F.struct(F.lit(None).cast("int").alias("feature_id"), F.lit(0.0).alias("weight"))
-    entries = F.array_append(F.collect_list(F.struct("feature_id", "weight")), row_entry)
+    feature_entry = F.when(F.col("feature_id").isNotNull(), F.struct("feature_id", "weight"))
+    entries = F.array_append(F.collect_list(feature_entry), row_entry)
     margins = (
         _weighted_features(rows, model)
         .groupBy(other_columns(rows))
