@@ -72,12 +72,16 @@ def paired_loss_difference(scored: DataFrame, first: str, second: str) -> DataFr
     )
 
 
-def entry_counts(vectors: DataFrame, *by: str) -> DataFrame:
-    """``n_rows`` and the ``n_entries`` that their vectors store, for each group."""
-    n_entries = F.coalesce(F.sum(F.size("indices")), F.lit(0))
-    return vectors.groupBy(*by).agg(F.count("*").alias("n_rows"), n_entries.alias("n_entries"))
-
-
 def sparsity(n_entries: Column, n_rows: Column, width: Column) -> Column:
     """The mean share of a vector's positions that are stored; null without rows or positions."""
     return F.try_divide(n_entries, n_rows.cast("double") * width)
+
+
+def average_sparsity(vectors: DataFrame, width: int, *by: str) -> DataFrame:
+    """``n_rows``, the ``n_entries`` that their vectors store and the ``sparsity`` of each group."""
+    n_rows, n_entries = F.count("*"), F.coalesce(F.sum(F.size("indices")), F.lit(0))
+    return vectors.groupBy(*by).agg(
+        n_rows.alias("n_rows"),
+        n_entries.alias("n_entries"),
+        sparsity(n_entries, n_rows, F.lit(width)).alias("sparsity"),
+    )

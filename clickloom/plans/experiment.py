@@ -12,7 +12,7 @@ from clickloom.model import LinearModel
 from clickloom.operators.dictionary import fit_dictionary
 from clickloom.operators.features import parse_lines, rejected_lines, valid_lines
 from clickloom.operators.hashing import hash_encode
-from clickloom.operators.metrics import click_counts, sparsity, with_baseline, with_loss
+from clickloom.operators.metrics import average_sparsity, loss_summary, with_baseline
 from clickloom.operators.onehot import onehot_encode
 from clickloom.operators.profiling import categories_per_feature
 from clickloom.operators.scoring import score_vectors
@@ -59,7 +59,7 @@ def run_experiment(
     check_width(width)
     folder = job_folder(spark, "click_experiment", output, descent=descent, rule=rule, width=width)
     if not isinstance(log, DataFrame):
-        locations = [log] if isinstance(log, str) else log
+        locations = log if isinstance(log, list | tuple) else [log]
         numbered = (folder / "lines").keep(lambda: read_text_log(spark, locations))
         log = numbered.withColumnRenamed("line_no", "row_id")
 
@@ -84,17 +84,18 @@ def _report(
     if model is None:
         return local_table(onehot.sparkSession, [], _REPORT_SCHEMA)
     scored = score_vectors(in_splits(onehot, TRAIN, VALIDATION), model)
-    losses = with_loss(scored).groupBy("split").agg(F.avg("loss").alias("model_loss"))
-    entries = F.sum(F.size("indices"))
-    onehot_totals = onehot.groupBy("split").agg(*click_counts(), entries.alias("onehot_entries"))
-    hashed_totals = hashed.groupBy("split").agg(entries.alias("hashed_entries"))
-    per_split = onehot_totals.join(hashed_totals, "split").join(losses, "split", "left")
-    n_rows = F.col("n_rows")
-    return with_baseline(per_split).select(
-        "split",
-        n_rows,
-        F.when(F.col("model_loss").isNotNull(), F.col("baseline_loss")).alias("baseline_loss"),
-        "model_loss",
-        sparsity(F.col("onehot_entries"), n_rows, F.lit(model.width)).alias("onehot_sparsity"),
-        sparsity(F.col("hashed_entries"), n_rows, F.lit(width)).alias("hashed_sparsity"),
+    losses = with_baseline(loss_summary(scored, "split")).drop("n_rows")
+    onehot_totals = average_sparsity(onehot, model.width, "split")
+    hashed_totals = average_sparsity(hashed, width, "split")
+    return (
+        onehot_totals.join(hashed_totals, ["split", "n_rows"])
+        .join(losses, "split", "left")
+        .select(
+            "split",
+            "n_rows",
+            "baseline_loss",
+            F.col("log_loss").alias("model_loss"),
+            onehot_totals["sparsity"].alias("onehot_sparsity"),
+            hashed_totals["sparsity"].alias("hashed_sparsity"),
+        )
     )

@@ -42,7 +42,10 @@ def add_file(data_dir: Path | str, table: str, rows: Iterable[Sequence]) -> None
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03}.parquet"
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(content, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def columns_of(table: pa.Table) -> str:
