@@ -1,3 +1,11 @@
-"""Click-through prediction on Spark: parse, split, encode, train, score and evaluate."""
+"""Click-through prediction on Spark: parse, split, encode, train, score and evaluate.
 
+The jobs are in ``clickloom.plans``. The names here are the settings that they take.
+"""
+
+from clickloom.operators.splits import SplitRule
+from clickloom.streaming.runner import StreamOptions
+from clickloom.tasks.descent import Descent
+
+__all__ = ["Descent", "SplitRule", "StreamOptions"]
 __version__ = "0.1.0"

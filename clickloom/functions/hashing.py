@@ -32,12 +32,13 @@ def hex_number(digest: Column, start: int, digits: int) -> Column:
 def digest_bucket(digest: Column, width: int) -> Column:
     """A hexadecimal MD5 digest modulo ``width``.
 
-    No Spark type holds 128 bits. A power of two only depends on the last 32 of them; any other
+    No Spark type holds 128 bits. A power of two only depends on the last few digits; any other
     width reduces pieces of 60, 60 and 8 bits, whose weighted remainders fit a long.
     """
     check_width(width)
     if width & (width - 1) == 0:
-        return (hex_number(digest, 25, 8) % width).cast("int")
+        digits = len(f"{width - 1:x}")
+        return (hex_number(digest, 33 - digits, digits) % width).cast("int")
     high = hex_number(digest, 1, 15) % width * pow(16, 17, width)
     middle = hex_number(digest, 16, 15) % width * pow(16, 2, width)
     return ((high + middle + hex_number(digest, 31, 2)) % width).cast("int")

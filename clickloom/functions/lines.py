@@ -39,7 +39,9 @@ def label(line: Column) -> Column:
 
 def feature_values(line: Column) -> Column:
     """The fields after the label, empty and trailing ones included."""
-    return F.slice(F.split(normalized(line), ",", -1), 2, _TO_THE_END)
+    # Most lines hold only tabs, and then neither replacement copies anything.
+    with_tabs = F.replace(F.replace(line, F.lit("\n")), F.lit(","), F.lit("\t"))
+    return F.slice(F.split(with_tabs, "\t", -1), 2, _TO_THE_END)
 
 
 def feature_count(line: Column) -> Column:

@@ -21,7 +21,8 @@ def click_probability(margin: Column) -> Column:
 
 def is_probability(value: Column) -> Column:
     """Whether the value lies in [0, 1]. False for null and NaN."""
-    return value.isNotNull() & value.between(0, 1)
+    # Parquet statistics ignore NaN, so a negated range test alone could skip row groups with one.
+    return value.isNotNull() & ~F.isnan(value) & value.between(0, 1)
 
 
 def log_loss(probability: Column, label: Column) -> Column:

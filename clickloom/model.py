@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 ONEHOT = "onehot"
 HASHED = "hashed"
 
+# Where weights are listed by ``(feature_id, value)``, this stands for the intercept.
+INTERCEPT_CATEGORY = (-1, "")
+
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.metrics import click_counts
 from clickloom.operators.ordering import RANGE, SortedRanges
 from clickloom.operators.ranking import probability_tallies
-from clickloom.operators.pooling import POOL_SCHEMA, pool_violators
+from clickloom.tasks.pooling import POOL_SCHEMA, pool_violators
 
 # How many neighbouring ranges have their pools merged by one task.
 _MERGED_RANGES = 16

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +45,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = F.broadcast(_hot_keys(rows, table, keys))
+    hot = F.broadcast(_hot_keys(rows, table, keys).withColumn("_hot", F.lit(True)))
     hot_entries = F.broadcast(table.join(hot, keys, "left_semi"))
-    in_place = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
-    shuffled = rows.join(hot, keys, "left_anti").join(table.hint("merge"), keys, how)
-    return in_place.unionByName(shuffled)
+    # A null key matches nothing, yet a shuffle would send all of its rows to the same task.
+    stays = reduce(or_, (F.col(key).isNull() for key in keys), F.col("_hot").isNotNull())
+    marked = rows.join(hot, keys, "left")
+    in_place = marked.where(stays).join(hot_entries, keys, how)
+    shuffled = marked.where(~stays).join(table.hint("merge"), keys, how)
+    return in_place.unionByName(shuffled).drop("_hot")
 
 
 def _hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:

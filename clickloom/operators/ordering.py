@@ -19,6 +19,7 @@ Order = Sequence[str | Column]
 
 RANGE = "_range"
 _PLACE = "_place"
+_GROUP = "_group"
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
 _ROWS_PER_PARTITION = 2**33
@@ -52,18 +53,18 @@ class SortedRanges:
         With ``within``, each group is summed on its own, and ``<name>_overall`` holds its total.
         """
         if within:
-            rows = self._joined_to_group_totals(amounts, within)
+            rows, piece = self._joined_to_group_totals(amounts, within), [_GROUP, RANGE]
             before = {name: F.col(name) for name in amounts}
         else:
-            rows, before = self._result, self._totals_before(amounts)
+            rows, piece, before = self._result, [RANGE], self._totals_before(amounts)
         so_far = (
-            Window.partitionBy(*within, RANGE)
+            Window.partitionBy(piece)
             .orderBy(_PLACE)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         self._result = rows.withColumns(
             {name: before[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        )
+        ).drop(_GROUP)
         return self
 
     def rows(self) -> DataFrame:
@@ -87,15 +88,15 @@ class SortedRanges:
         self, amounts: Mapping[str, str | Column], within: Sequence[str]
     ) -> DataFrame:
         # Structs are equal even where their fields are null, so null is a group like any other.
-        group = F.struct(*within).alias("_group")
-        whole = Window.partitionBy("_group")
+        group = F.struct(*within).alias(_GROUP)
+        whole = Window.partitionBy(_GROUP)
         totals = self._range_totals(amounts, group).select(
-            "_group",
+            _GROUP,
             RANGE,
             *((F.sum(a).over(whole.orderBy(RANGE)) - F.col(a)).alias(a) for a in amounts),
             *(F.sum(a).over(whole).alias(f"{a}_overall") for a in amounts),
         )
-        return self._result.select("*", group).join(totals, ["_group", RANGE]).drop("_group")
+        return self._result.select("*", group).join(totals, [_GROUP, RANGE])
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:

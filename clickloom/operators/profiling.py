@@ -82,14 +82,21 @@ def encoding_losses(rows: DataFrame, splits: Sequence[str], width: int) -> DataF
 
 
 def growth_by_day(rows: DataFrame) -> DataFrame:
-    """Per ``day``, its rows, the categories first seen on it and all categories seen so far."""
-    first_days = explode_features(rows).groupBy(CATEGORY).agg(F.min("day").alias("day"))
-    arrivals = first_days.groupBy("day").agg(F.count("*").alias("new_categories"))
+    """Per ``day``, its log lines, the categories first seen on it and all seen so far.
+
+    The day is put before each line's features, so counting categories also counts its lines.
+    """
+    with_day = F.array_prepend("features", F.col("day").cast("string"))
+    is_day = F.col("feature_id") == 0
     days = (
-        rows.groupBy("day")
-        .agg(F.count("*").alias("n_rows"))
-        .join(arrivals, "day", "left")
-        .fillna({"new_categories": 0})
+        explode_features(rows.withColumn("features", with_day))
+        .groupBy(CATEGORY)
+        .agg(F.min("day").alias("day"), F.count("*").alias("n_rows"))
+        .groupBy("day")
+        .agg(
+            F.sum(F.when(is_day, F.col("n_rows"))).alias("n_rows"),
+            F.count_if(~is_day).alias("new_categories"),
+        )
     )
     return running_totals(days, ["day"], {"dictionary_size": "new_categories"})
 

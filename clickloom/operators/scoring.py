@@ -6,7 +6,7 @@ Unless a narrow hashed model is used, the rows' other columns must identify a ro
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 import numpy as np
@@ -17,13 +17,14 @@ from clickloom.functions.categories import with_binned_counters
 from clickloom.functions.hashing import digest_bucket
 from clickloom.functions.logistic import click_probability, log_loss
 from clickloom.limits import INLINE_WIDTH
-from clickloom.model import HASHED, ONEHOT, LinearModel
+from clickloom.model import HASHED, INTERCEPT_CATEGORY, ONEHOT, LinearModel
 from clickloom.operators.dictionary import shares_indices
 from clickloom.operators.features import CATEGORY, explode_features, other_columns
 from clickloom.operators.hashing import with_digests
-from clickloom.operators.lookup import lookup
+from clickloom.operators.lookup import fits_broadcast, lookup
+from clickloom.operators.metrics import with_loss
 from clickloom.operators.vectors import dot
-from clickloom.sources.workspace import checkpoint
+from clickloom.sources.workspace import checkpoint, scratch_table
 
 
 def score(rows: DataFrame, model: LinearModel) -> DataFrame:
@@ -35,7 +36,11 @@ def score(rows: DataFrame, model: LinearModel) -> DataFrame:
 
 def score_with_each(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """One ``probability`` per row and ``model_name``. Hashed models share one pass."""
-    shared = {name: m for name, m in models.items() if m.encoder == HASHED and not m.binned_counters}
+    if not models:
+        raise ValueError("there is no model to score with")
+    hashed = {name: model for name, model in models.items() if model.encoder == HASHED}
+    binning = min((model.binned_counters for model in hashed.values()), default=0)
+    shared = {name: model for name, model in hashed.items() if model.binned_counters == binning}
     parts = [
         score(rows, model).withColumn("model_name", F.lit(name))
         for name, model in models.items()
@@ -105,10 +110,13 @@ def _joined_dots(hashed: DataFrame, models: Mapping[str, LinearModel]) -> DataFr
         own_weight = F.when(slot.between(first, first + model.width - 1), F.col("weight"))
         sums.append(F.coalesce(F.sum(own_weight), F.lit(0.0)).alias(name))
         first += model.width
-    entries = hashed.select(*row, F.explode_outer("digests").alias("digest")).select(
-        *row, F.explode(F.array(*slots)).alias("_slot")
-    )
     weights = reduce(DataFrame.unionByName, tables)
+    placed = hashed.select(*row, F.explode_outer("digests").alias("digest"))
+    placed = placed.select(*row, F.array(*slots).alias("_slots"))
+    if not fits_broadcast(weights):
+        # Such a lookup reads its rows more than once, and storing them is cheaper than hashing.
+        placed = scratch_table(placed)
+    entries = placed.select(*row, F.explode_outer("_slots").alias("_slot"))
     return lookup(entries, weights, ["_slot"], "left").groupBy(row).agg(*sums)
 
 
@@ -134,6 +142,24 @@ def _weighted_features(rows: DataFrame, model: LinearModel) -> DataFrame:
     return features.withColumn("weight", F.coalesce("weight", F.lit(0.0)))
 
 
+def score_per_group(rows: DataFrame, coefficients: DataFrame, group: str) -> DataFrame:
+    """Like ``score``, with one one-hot model per ``group``. Without a model the result is null.
+
+    ``coefficients`` holds a ``weight`` per group and category, ``INTERCEPT_CATEGORY`` included.
+    """
+    row, key = other_columns(rows), [group, *CATEGORY]
+    is_intercept = F.col("feature_id") == INTERCEPT_CATEGORY[0]
+    weights = coefficients.where(~is_intercept).select(*key, "weight")
+    intercepts = coefficients.where(is_intercept).select(group, F.col("weight").alias("intercept"))
+    dots = (
+        lookup(explode_features(rows, keep_empty=True), weights, key, "left")
+        .groupBy(row)
+        .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("dot"))
+    )
+    probability = click_probability(F.col("dot") + F.col("intercept")).alias("probability")
+    return lookup(dots, intercepts, [group], "left").select(*row, probability)
+
+
 def ablate_features(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Per feature, a one-hot model's mean loss on labelled rows with and without that feature.
 
@@ -148,15 +174,12 @@ def ablate_features(rows: DataFrame, model: LinearModel) -> DataFrame:
         .groupBy(other_columns(rows))
         .agg((F.sum("weight") + model.intercept).alias("margin"), entries.alias("entries"))
     )
-
-    def loss(margin: Column) -> Column:
-        return log_loss(click_probability(margin), F.col("label"))
-
     is_row_entry = F.col("feature_id").isNull()
-    change = loss(F.col("margin") - F.col("weight")) - F.col("loss")
+    change = log_loss(F.col("probability"), F.col("label")) - F.col("loss")
     sums = checkpoint(
-        margins.withColumn("loss", loss(F.col("margin")))
+        with_loss(margins.withColumn("probability", click_probability(F.col("margin"))))
         .select("label", "margin", "loss", F.inline_outer("entries"))
+        .withColumn("probability", click_probability(F.col("margin") - F.col("weight")))
         .groupBy("feature_id")
         .agg(
             F.count("*").alias("n_rows"),

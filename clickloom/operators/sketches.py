@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.features import CATEGORY, explode_features
+from clickloom.sources.workspace import checkpoint
 
 # 2^15 HyperLogLog registers: at most 32 KiB a sketch, and a standard error below 0.6%.
 _LOG_REGISTERS = 15
@@ -17,6 +18,11 @@ _LOG_REGISTERS = 15
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
+def _line_count() -> Column:
+    """Counts log lines in long form: each has a first feature, or else one row without any."""
+    return F.count_if(F.col("feature_id").isNull() | (F.col("feature_id") == 0))
+
+
 def approx_cardinality(rows: DataFrame) -> DataFrame:
     """Per feature, exact ``n_rows`` and ``n_empty`` and an estimate of its distinct values."""
     # The sketch skips empty strings, so it is given their hashes.
@@ -40,15 +46,18 @@ def frequent_categories(rows: DataFrame, min_share: float) -> DataFrame:
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must be in (0, 1], not {min_share}")
-    total_rows = rows.count()
     counters = math.ceil(8 * _FREQUENT_ITEMS_ERROR / min_share)
     # A line has one value per feature, so no more values than this can reach half the share.
     contenders = math.ceil(2 / min_share)
     top = F.call_function("approx_top_k", F.col("value"), F.lit(contenders), F.lit(counters))
-    return (
-        explode_features(rows)
+    summaries = checkpoint(
+        explode_features(rows, keep_empty=True)
         .groupBy("feature_id")
-        .agg(top.alias("top"))
+        .agg(top.alias("top"), _line_count().alias("n_lines"))
+    )
+    total_rows = summaries.agg(F.sum("n_lines")).first()[0] or 0
+    return (
+        summaries.where(F.col("feature_id").isNotNull())
         .select("feature_id", F.inline("top").alias("value", "approx_rows"))
         .where(F.col("approx_rows") >= 0.75 * min_share * total_rows)
         .withColumn("total_rows", F.lit(total_rows).cast("long"))
@@ -70,14 +79,12 @@ def quantiles(
 
 def daily_sketches(rows: DataFrame) -> DataFrame:
     """Per ``day`` of log lines, their exact ``n_rows`` and a ``sketch`` of their categories."""
-    feature_id = F.col("feature_id")
-    starts_line = feature_id.isNull() | (feature_id == 0)
-    category = F.when(feature_id.isNotNull(), F.xxhash64(*CATEGORY))
+    category = F.when(F.col("feature_id").isNotNull(), F.xxhash64(*CATEGORY))
     return (
         explode_features(rows, keep_empty=True)
         .groupBy("day")
         .agg(
-            F.count_if(starts_line).alias("n_rows"),
+            _line_count().alias("n_rows"),
             F.hll_sketch_agg(category, _LOG_REGISTERS).alias("sketch"),
         )
     )

@@ -81,7 +81,7 @@ def incremental_daily_encode(
 
 
 class Labels:
-    """Each impression's current label, the report that decided it and the label it was logged with."""
+    """Each impression's current label, the report that decided it and its logged label."""
 
     def __init__(self, folder: Folder) -> None:
         self.table = UpsertTable(

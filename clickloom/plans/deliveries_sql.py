@@ -14,7 +14,8 @@ MERGE_LABEL_REPORTS = f"""
 WITH {LIVE},
 deciding AS (
     SELECT * FROM click_reports WHERE label IN (0, 1)
-    QUALIFY row_number() OVER (PARTITION BY impression_id ORDER BY reported_at DESC, report_id DESC) = 1
+    WINDOW newest_first AS (PARTITION BY impression_id ORDER BY reported_at DESC, report_id DESC)
+    QUALIFY row_number() OVER newest_first = 1
 )
 SELECT impression_id, coalesce(deciding.label, lines.label) AS label, report_id,
     CASE WHEN lines.label IS NULL THEN 'inserted'

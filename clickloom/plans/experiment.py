@@ -17,12 +17,13 @@ from clickloom.operators.onehot import onehot_encode
 from clickloom.operators.profiling import categories_per_feature
 from clickloom.operators.scoring import score_vectors
 from clickloom.operators.splits import TRAIN, VALIDATION, SplitRule, in_splits, with_split
-from clickloom.plans.inputs import archived_log
+from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.models import keep_model
+from clickloom.sources.tables import read_table, spread
 from clickloom.sources.text_log import read_text_log
 from clickloom.sources.workspace import job_folder
-from clickloom.training.kernels import Descent
+from clickloom.tasks.descent import Descent
 from clickloom.training.single import fit_onehot_vectors
 
 _REPORT_SCHEMA = (
@@ -40,7 +41,9 @@ def click_experiment(
     width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Split, encode and train on the archived log, and report loss and sparsity per split."""
-    return run_experiment(spark, archived_log(spark, data_dir), output, descent, rule, width)
+    settings = {"descent": descent, "rule": rule, "width": width}
+    folder = job_folder(spark, "click_experiment", output, data_dir, **settings)
+    return _run_stages(read_table(spark, data_dir, "click_log"), folder, **settings)
 
 
 def run_experiment(
@@ -51,21 +54,30 @@ def run_experiment(
     rule: SplitRule = SplitRule(),
     width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
-    """Run the experiment on a table of ``(row_id, line)`` or on text files.
+    """Run the same experiment on text files or on any table of ``(row_id, line)``.
 
-    Of several text locations, the first that exists is read. Each stage stores one table in
-    ``output`` and the next stages read it, so a restart only runs the stages that are missing.
+    Of several text locations, the first that exists is read.
     """
-    check_width(width)
-    folder = job_folder(spark, "click_experiment", output, descent=descent, rule=rule, width=width)
-    if not isinstance(log, DataFrame):
+    settings = {"descent": descent, "rule": rule, "width": width}
+    if isinstance(log, DataFrame):
+        folder = job_folder(spark, "run_experiment", output, **settings)
+    else:
         locations = log if isinstance(log, list | tuple) else [log]
+        folder = job_folder(spark, "run_experiment", output, locations, **settings)
         numbered = (folder / "lines").keep(lambda: read_text_log(spark, locations))
         log = numbered.withColumnRenamed("line_no", "row_id")
+    return _run_stages(log, folder, **settings)
+
 
+def _run_stages(
+    log: DataFrame, folder: Folder, descent: Descent, rule: SplitRule, width: int
+) -> DataFrame:
+    """Each stage stores a table that later ones read, so a restart runs only the missing ones."""
+    check_width(width)
     (folder / "quarantine").keep(lambda: rejected_lines(log))
     splits = (folder / "splits").keep(lambda: with_split(valid_lines(log), rule), ["split"])
-    rows = parse_lines(splits).select("row_id", "split", "label", "features")
+    rows = parse_lines(spread(splits, folder / "splits", "row_id"))
+    rows = rows.select("row_id", "split", "label", "features")
 
     dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(in_splits(rows, TRAIN)))
     (folder / "categories_per_feature").keep(lambda: categories_per_feature(dictionary))

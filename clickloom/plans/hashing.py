@@ -14,7 +14,7 @@ from clickloom.operators.features import rejected_lines
 from clickloom.operators.splits import SplitRule
 from clickloom.plans.inputs import HASHED_MODEL, impressions, observations, split_impressions
 from clickloom.sources.models import Catalog
-from clickloom.sources.tables import read_table
+from clickloom.sources.tables import read_spread, read_table
 from clickloom.sources.workspace import job_folder
 
 
@@ -27,7 +27,7 @@ def hash_encode_log(
 ) -> DataFrame:
     """Store labelled hashed vectors of every split, and quarantine the invalid lines."""
     encoded = hashing.hash_encode(split_impressions(spark, data_dir, rule), width)
-    folder = job_folder(spark, "hash_encode_log", output, rule=rule, width=width)
+    folder = job_folder(spark, "hash_encode_log", output, data_dir, rule=rule, width=width)
     (folder / "quarantine").keep(lambda: rejected_lines(read_table(spark, data_dir, "click_log")))
     return (folder / "vectors").keep(lambda: encoded, ["split"])
 
@@ -52,7 +52,7 @@ def hash_encode_typed_columns(
 ) -> DataFrame:
     """Hash the events table into the vectors that a text log of its columns would give."""
     features = values_of_columns(F.col("user_id"), F.hour("ts"), F.weekday("ts"), F.col("props"))
-    rows = read_table(spark, data_dir, "events").select(
+    rows = read_spread(spark, data_dir, "events").select(
         "event_id",
         F.col("event_type").eqNullSafe("click").cast("double").alias("label"),
         features.alias("features"),

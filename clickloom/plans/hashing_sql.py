@@ -33,7 +33,8 @@ SELECT obs_id, n_buckets, {_VECTOR} FROM placed
 HASH_ENCODE_TYPED_COLUMNS = f"""
 WITH keyed AS (
     SELECT event_id, (event_type IS NOT DISTINCT FROM 'click')::DOUBLE AS label,
-        [concat(user_id, 0), concat(hour(ts), 1), concat(isodow(ts) - 1, 2), concat(props, 3)] AS keys
+        [concat(user_id, 0), concat(hour(ts), 1), concat(isodow(ts) - 1, 2), concat(props, 3)]
+            AS keys
     FROM events
 )
 SELECT event_id, label, {_VECTOR}

@@ -23,7 +23,7 @@ def ingest_text_log(
     If ``location`` does not exist, the first of ``fallbacks`` that does is read.
     """
     locations = [str(path) for path in (location, *fallbacks)]
-    folder = job_folder(spark, "ingest_text_log", output, locations=locations)
+    folder = job_folder(spark, "ingest_text_log", output, locations)
     return (folder / "lines").keep(lambda: read_text_log(spark, locations))
 
 
@@ -43,7 +43,7 @@ def validate_click_log(
 
     A line with an unusual number of fields is listed, but stays usable and so is not rejected.
     """
-    folder = job_folder(spark, "validate_click_log", output, usual_features=usual_features)
+    folder = job_folder(spark, "validate_click_log", output, data_dir, features=usual_features)
     checked = features.with_problems(read_table(spark, data_dir, "click_log"), usual_features)
     checked = checked.withColumn("rejected", ~lines.is_valid(F.col("line")))
     quarantine = (folder / "quarantine").keep(lambda: checked.where("rejected"))

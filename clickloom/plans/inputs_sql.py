@@ -3,7 +3,7 @@
 
 def bucket(key: str, width: str | int) -> str:
     """An expression for the whole MD5 digest of ``key`` modulo ``width``."""
-    high, low = (f"('0x' || substr(md5({key}), {start}, 16))::UBIGINT::UHUGEINT" for start in (1, 17))
+    high, low = (f"('0x' || substr(md5({key}), {at}, 16))::UBIGINT::UHUGEINT" for at in (1, 17))
     return f"((({high} << 64::UHUGEINT) | {low}) % ({width})::UHUGEINT)::INTEGER"
 
 
@@ -22,7 +22,9 @@ def _parsed(log: str, prefix: str = "") -> str:
     return f"""
 {prefix}lines AS (
     SELECT * EXCLUDE (fields), fields[1]::DOUBLE AS label, fields[2:] AS vals
-    FROM (SELECT *, regexp_split_to_array(replace(line, chr(10), ''), '[\\t,]') AS fields FROM {log})
+    FROM (
+        SELECT *, regexp_split_to_array(replace(line, chr(10), ''), '[\\t,]') AS fields FROM {log}
+    )
     WHERE fields[1] IN ('0', '1', '0.0', '1.0')
 ),
 {prefix}features AS (

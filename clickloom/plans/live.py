@@ -20,7 +20,7 @@ from clickloom.streaming.learning import DailyLearning
 from clickloom.streaming.monitors import HourlyLoss, NewCategories, SiteClickRates
 from clickloom.streaming.outcomes import ReportPairing
 from clickloom.streaming.runner import StreamOptions
-from clickloom.training.kernels import Descent
+from clickloom.tasks.descent import Descent
 
 
 def _live_log(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
@@ -35,7 +35,8 @@ def stream_hash_encode(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Hash arriving lines into a table of labelled vectors, and quarantine the invalid ones."""
-    job = HashEncoding(job_folder(spark, "stream_hash_encode", output, width=width), width)
+    folder = job_folder(spark, "stream_hash_encode", output, data_dir, width=width)
+    job = HashEncoding(folder, width)
     job.start(_live_log(spark, data_dir, options), options).awaitTermination()
     return job.vectors.read()
 
@@ -48,7 +49,7 @@ def stream_score(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Score arriving impressions with a stored model into a table of predictions."""
-    folder = job_folder(spark, "stream_score", output, model=model)
+    folder = job_folder(spark, "stream_score", output, data_dir, model=model)
     job = Scoring(folder, Catalog(spark, data_dir).model(model))
     job.start(_live_log(spark, data_dir, options), options).awaitTermination()
     return job.predictions.read()
@@ -62,7 +63,7 @@ def stream_hourly_loss(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Monitor a stored model's log loss and expected clicks per event hour."""
-    folder = job_folder(spark, "stream_hourly_loss", output, model=model)
+    folder = job_folder(spark, "stream_hourly_loss", output, data_dir, model=model)
     job = HourlyLoss(folder, Catalog(spark, data_dir).model(model))
     job.start(_live_log(spark, data_dir, options), options).awaitTermination()
     return job.hours.read()
@@ -75,7 +76,7 @@ def stream_site_click_rate(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep each site's running click rate, its baseline prediction, current."""
-    job = SiteClickRates(job_folder(spark, "stream_site_click_rate", output))
+    job = SiteClickRates(job_folder(spark, "stream_site_click_rate", output, data_dir))
     job.start(_live_log(spark, data_dir, options), options).awaitTermination()
     return job.sites.read()
 
@@ -88,7 +89,7 @@ def stream_new_categories(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Collect the categories that a supplied dictionary lacks, to tell when to refit it."""
-    folder = job_folder(spark, "stream_new_categories", output, dictionary=dictionary)
+    folder = job_folder(spark, "stream_new_categories", output, data_dir, dictionary=dictionary)
     job = NewCategories(folder, Catalog(spark, data_dir).dictionary(dictionary))
     job.start(_live_log(spark, data_dir, options), options).awaitTermination()
     return job.categories.read()
@@ -104,7 +105,7 @@ def stream_join_reports(
 ) -> DataFrame:
     """Pair served predictions with the reports that follow them soon, and give each pair's loss."""
     folder = job_folder(
-        spark, "stream_join_reports", output, within_minutes=within_minutes, lanes=lanes
+        spark, "stream_join_reports", output, data_dir, within_minutes=within_minutes, lanes=lanes
     )
     job = ReportPairing(folder, timedelta(minutes=within_minutes), lanes)
     predictions = stream_table(spark, data_dir, "served_predictions", options.batch_bytes)
@@ -124,7 +125,7 @@ def stream_online_training(
 ) -> DataFrame:
     """Test a hashed model on each day's arrivals, then let it learn from them, and store it."""
     folder = job_folder(
-        spark, "stream_online_training", output, model=model, step=step, penalty=penalty
+        spark, "stream_online_training", output, data_dir, model=model, step=step, penalty=penalty
     )
     first_model = Catalog(spark, data_dir).model(model)
     job = DailyLearning(folder, first_model, Descent(step=step, penalty=penalty))

@@ -28,7 +28,7 @@ def fit_log_dictionary(
     spark: SparkSession, data_dir: str, output: str | None = None, rule: SplitRule = SplitRule()
 ) -> DataFrame:
     """Store a dictionary that gives every category of train its own index."""
-    folder = job_folder(spark, "fit_log_dictionary", output, rule=rule)
+    folder = job_folder(spark, "fit_log_dictionary", output, data_dir, rule=rule)
     train = in_splits(split_impressions(spark, data_dir, rule), TRAIN)
     dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(train))
     return with_size(dictionary, dictionary)
@@ -38,7 +38,7 @@ def fit_observation_dictionary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store a dictionary of the categories in the observations' ragged lists."""
-    folder = job_folder(spark, "fit_observation_dictionary", output)
+    folder = job_folder(spark, "fit_observation_dictionary", output, data_dir)
     dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(observations(spark, data_dir)))
     return with_size(dictionary, dictionary)
 
@@ -78,13 +78,12 @@ def onehot_encode_log(
     spark: SparkSession, data_dir: str, output: str | None = None, rule: SplitRule = SplitRule()
 ) -> DataFrame:
     """Store labelled one-hot vectors of train and validation, with a dictionary of train alone."""
-    folder = job_folder(spark, "onehot_encode_log", output, rule=rule)
+    folder = job_folder(spark, "onehot_encode_log", output, data_dir, rule=rule)
     (folder / "quarantine").keep(lambda: rejected_lines(read_table(spark, data_dir, "click_log")))
-    rows = split_impressions(spark, data_dir, rule)
+    rows = in_splits(split_impressions(spark, data_dir, rule), TRAIN, VALIDATION)
     dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(in_splits(rows, TRAIN)))
     vectors = (folder / "vectors").keep(
-        lambda: with_size(onehot_encode(in_splits(rows, TRAIN, VALIDATION), dictionary), dictionary),
-        ["split"],
+        lambda: with_size(onehot_encode(rows, dictionary), dictionary), ["split"]
     )
     n_entries = F.size("indices").alias("n_entries")
     return vectors.select("row_id", "split", "label", "size", n_entries, "indices")
@@ -110,7 +109,7 @@ def onehot_encode_strict(
     return store_strictly_encoded(
         read_spread(spark, data_dir, "observations", "obs_id"),
         Catalog(spark, data_dir).dictionary(dictionary),
-        job_folder(spark, "onehot_encode_strict", output, dictionary=dictionary),
+        job_folder(spark, "onehot_encode_strict", output, data_dir, dictionary=dictionary),
     )
 
 

@@ -26,7 +26,7 @@ def score_hashed_model(
     """Store a hashed model's click probability for every valid line."""
     stored = Catalog(spark, data_dir).model(model)
     rows = impressions(spark, data_dir).select("row_id", "label", "features")
-    folder = job_folder(spark, "score_hashed_model", output, model=model)
+    folder = job_folder(spark, "score_hashed_model", output, data_dir, model=model)
     return (folder / "predictions").keep(lambda: scoring.score(rows, stored))
 
 
@@ -61,7 +61,8 @@ def compare_stored_models(
     previous: str = PREVIOUS_HASHED_MODEL,
 ) -> DataFrame:
     """Test on live traffic whether one hashed model beats another, by their paired losses."""
-    models = dict(zip(["current", "previous"], Catalog(spark, data_dir).models([current, previous])))
+    catalog = Catalog(spark, data_dir)
+    models = {"current": catalog.model(current), "previous": catalog.model(previous)}
     rows = live_impressions(spark, data_dir).select("impression_id", "label", "features")
     return paired_loss_difference(scoring.score_hashed(rows, models), *models)
 

@@ -83,7 +83,8 @@ FROM losses
 FEATURE_ABLATION = f"""
 WITH {ARCHIVE}, {_WEIGHTED},
 margins AS (
-    SELECT id, label, {_MARGIN} AS margin FROM lines LEFT JOIN weighted USING (id) GROUP BY id, label
+    SELECT id, label, {_MARGIN} AS margin
+    FROM lines LEFT JOIN weighted USING (id) GROUP BY id, label
 ),
 trials AS (
     SELECT *, unnest((SELECT list(DISTINCT feature_id) FROM features)) AS feature_id FROM margins

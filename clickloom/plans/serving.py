@@ -26,7 +26,7 @@ def _clicked_or_not(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_row_loss(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each labelled prediction its log loss, and store the impossible ones apart."""
     predictions, reports = _predictions_and_reports(spark, data_dir)
-    folder = job_folder(spark, "prediction_row_loss", output)
+    folder = job_folder(spark, "prediction_row_loss", output, data_dir)
     (folder / "rejected").keep(lambda: outcomes.rejected_predictions(predictions))
     return with_loss(outcomes.labelled_predictions(predictions, reports))
 

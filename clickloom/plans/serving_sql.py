@@ -74,7 +74,8 @@ FROM counted
 LIFT_BY_DECILE = f"""
 WITH {_MATCHED},
 placed AS (
-    SELECT *, count(*) OVER (PARTITION BY scorer) AS n, sum(label) OVER (PARTITION BY scorer) AS hits,
+    SELECT *, count(*) OVER (PARTITION BY scorer) AS n,
+        sum(label) OVER (PARTITION BY scorer) AS hits,
         row_number() OVER (PARTITION BY scorer ORDER BY probability DESC, impression_id) - 1 AS i
     FROM decided
 ),

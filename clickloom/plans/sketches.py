@@ -44,7 +44,7 @@ def approx_rolling_dictionary_size(
 
     One sketch per day is stored, from which any other span can be estimated without the log.
     """
-    folder = job_folder(spark, "approx_rolling_dictionary_size", output)
+    folder = job_folder(spark, "approx_rolling_dictionary_size", output, data_dir)
     daily = (folder / "daily_sketches").keep(
         lambda: sketches.daily_sketches(dated_impressions(spark, data_dir))
     )

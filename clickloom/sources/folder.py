@@ -8,13 +8,15 @@ streaming checkpoints, this needs a file system whose folder renames are atomic.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, is_dataclass
 from functools import cached_property
 from typing import Any
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,9 +48,11 @@ class Folder:
         """The numbers of the subfolders called ``<label>=<number>``, ascending."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        prefix = f"{label}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # A long-running stream has thousands of batches, so the listing is fetched as one text.
+        entries = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{label}=(\d+)[,}}]", listing)))
 
     def write(
         self,
@@ -79,19 +83,22 @@ class Folder:
     def pin(self, settings: Mapping[str, Any]) -> None:
         """Record the settings of the job that works here, and refuse to go on under others."""
         record = self / "_settings.json"
-        wanted = json.loads(json.dumps(settings, default=vars))
+        wanted = json.loads(json.dumps(settings, default=_as_json))
         if not record.exists():
             with record._staged() as staging:
                 staging._write_json(wanted)
         elif (found := record._read_json()) != wanted:
             raise ValueError(f"{self.path} holds results for {found}, not for {wanted}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
-    def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _location(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _files(self):
+    def _files(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @contextmanager
@@ -121,3 +128,28 @@ class Folder:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+
+def _as_json(setting: Any) -> dict[str, Any] | str:
+    return asdict(setting) if is_dataclass(setting) else str(setting)
+
+
+class LoopState:
+    """The newest version of a table that a loop rewrites, without the lineage of earlier ones."""
+
+    def __init__(self, parent: Folder) -> None:
+        self._parent = parent
+        self._stored: Folder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, and remove the one that this object stored before it."""
+        previous, folder = self._stored, self._parent / f"loop-{uuid.uuid4().hex}"
+        folder.write(rows)
+        self._stored = folder
+        if previous is not None:
+            previous._files.delete(previous._location, True)
+        return folder.read()
+
+    def retain(self) -> None:
+        """Spare the current version, because something outside the loop may still read it."""
+        self._stored = None

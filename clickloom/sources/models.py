@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,8 @@ def save_model(model: LinearModel, folder: Folder, notes: Mapping[str, Any] | No
 
 def load_model(folder: Folder) -> LinearModel:
     """The model that ``save_model`` stored."""
+    if not has_model(folder):
+        raise LookupError(f"no model is stored at {folder.path!r}")
     scalars = (folder / "weights").properties()["model"]
     dictionary = (folder / "dictionary").read() if scalars["encoder"] == ONEHOT else None
     return LinearModel(**scalars, weights=(folder / "weights").read(), dictionary=dictionary)
@@ -51,44 +53,58 @@ def keep_model(folder: Folder, train: Callable[[], LinearModel | None]) -> Linea
 
 
 class Catalog:
-    """The supplied dictionaries and models of a data folder, by name."""
+    """The supplied dictionaries and models of a data folder, by name.
+
+    A name with a slash in it is the path of a dictionary or model that a job has stored.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
         self._data_dir = data_dir
 
-    def dictionary(self, name: str | None) -> DataFrame:
+    def dictionary(self, name: str) -> DataFrame:
         """A dictionary's ``(feature_id, value, idx)`` rows; none if the name is unknown."""
-        entries = read_table(self._spark, self._data_dir, "feature_dictionaries")
-        return entries.where(F.col("dictionary_name") == F.lit(name)).drop("dictionary_name")
+        if _is_path(name):
+            return self._spark.read.parquet(name).select("feature_id", "value", "idx")
+        return self._supplied_dictionary(name)
 
     def weights(self, name: str) -> DataFrame:
         """A model's ``(idx, weight)`` rows."""
-        weights = read_table(self._spark, self._data_dir, "model_weights")
-        return weights.where(F.col("model_name") == name).drop("model_name")
+        return self.model(name).weights if _is_path(name) else self._supplied_weights(name)
 
     def model(self, name: str) -> LinearModel:
-        return self.models([name])[0]
-
-    def models(self, names: Sequence[str]) -> list[LinearModel]:
-        found = self._models_where(F.col("model_name").isin(list(names)))
-        if missing := [name for name in names if name not in found]:
-            raise LookupError(f"no stored model is called {', '.join(map(repr, missing))}")
-        return [found[name] for name in names]
+        if _is_path(name):
+            return load_model(Folder(self._spark, name))
+        found = self._models_where(F.col("model_name") == name)
+        if not found:
+            raise LookupError(f"no stored model is called {name!r}")
+        return found[name]
 
     def click_models(self) -> dict[str, LinearModel]:
-        """Every model that can score a log line."""
+        """Every supplied model that can score a log line."""
         return self._models_where(F.col("encoder").isin(HASHED, ONEHOT))
 
+    def _supplied_dictionary(self, name: str | None) -> DataFrame:
+        entries = read_table(self._spark, self._data_dir, "feature_dictionaries")
+        return entries.where(F.col("dictionary_name") == F.lit(name)).drop("dictionary_name")
+
+    def _supplied_weights(self, name: str) -> DataFrame:
+        weights = read_table(self._spark, self._data_dir, "model_weights")
+        return weights.where(F.col("model_name") == name).drop("model_name")
+
     def _models_where(self, condition: Column) -> dict[str, LinearModel]:
         headers = read_table(self._spark, self._data_dir, "stored_models").where(condition)
         return {
-            header.model_name: LinearModel(
-                header.encoder,
-                header.width,
-                header.intercept,
-                self.weights(header.model_name),
-                self.dictionary(header.dictionary_name) if header.encoder == ONEHOT else None,
+            name: LinearModel(
+                encoder,
+                width,
+                intercept,
+                self._supplied_weights(name),
+                self._supplied_dictionary(dictionary) if encoder == ONEHOT else None,
             )
-            for header in headers.collect()
+            for name, encoder, width, intercept, dictionary in headers.collect()
         }
+
+
+def _is_path(name: str) -> bool:
+    return "/" in name

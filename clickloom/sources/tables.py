@@ -44,19 +44,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_table_folder(spark, data_dir, name).path)
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str) -> DataFrame:
-    """Read a table whose rows are costly to process.
+def spread(rows: DataFrame, source: Folder, *unique_key: str) -> DataFrame:
+    """Prepare rows that were read from ``source`` and are costly to process.
 
     Spark sizes scan tasks by bytes, which leaves most cores idle on a small table. Such a
-    table is dealt out by ``unique_key``. A large one is not shuffled.
+    table is dealt out to them, by its key if it has one. A large table is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = _table_folder(spark, data_dir, name).size_in_bytes()
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source.size_in_bytes()
     tasks = min(cores, size // _TASK_BYTES)
     if tasks < 2 or size >= cores * _SPLITTABLE_BYTES:
         return rows
-    return rows.repartition(tasks, unique_key)
+    return rows.repartition(tasks, *unique_key)
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, *unique_key: str) -> DataFrame:
+    """Read a table and ``spread`` it."""
+    rows = read_table(spark, data_dir, name)
+    return spread(rows, _table_folder(spark, data_dir, name), *unique_key)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:

@@ -33,13 +33,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def job_folder(spark: SparkSession, job: str, output: str | None, **settings: Any) -> Folder:
+def job_folder(
+    spark: SparkSession, job: str, output: str | None, source: Any = None, **settings: Any
+) -> Folder:
     """Where a job stores its tables: ``output``, or else a new place in the shared folder.
 
-    Giving the same ``output`` again resumes the job, provided that its settings are the same.
+    Giving ``output`` again resumes the job, but only with the same ``source`` and settings.
     """
     folder = fresh_folder(spark, job) if output is None else Folder(spark, str(output))
-    folder.pin({"job": job, **settings})
+    folder.pin({"job": job, "source": source, **settings})
     return folder
 
 
@@ -52,19 +54,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for readers that want few columns or partitions."""
     return fresh_folder(rows.sparkSession, "scratch").keep(lambda: rows, partition_by)
-
-
-class LoopState:
-    """The newest version of a table that a loop rewrites, without the lineage of earlier ones."""
-
-    def __init__(self) -> None:
-        self._stored: Folder | None = None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store the next version and remove the one that this object stored before it."""
-        previous, folder = self._stored, fresh_folder(rows.sparkSession, "loop")
-        folder.write(rows)
-        self._stored = folder
-        if previous is not None:
-            previous._files.delete(previous._location, True)
-        return folder.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import accumulate, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,21 @@ from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.models import has_model, load_model, model_notes, save_model
 from clickloom.streaming.runner import StreamOptions, first_arrivals, start
-from clickloom.training.kernels import Descent
+from clickloom.tasks.descent import Descent
 from clickloom.training.single import check_can_continue
 from clickloom.training.trainer import Fit, Trainer
 
 _HISTORY_SCHEMA = "day date, n_rows long, log_loss double, intercept double, weight_norm double"
 
 
+class _Day(NamedTuple):
+    """A day that has rows, the first batch that holds any, and the place of the model after it."""
+
+    name: str
+    first_batch: int
+    model: Folder
+
+
 class DailyLearning:
     """One gradient step per day of ``received_at``, with the model stored after each.
 
@@ -50,43 +58,52 @@ class DailyLearning:
 
     def catch_up(self) -> DataFrame:
         """Learn the newest day too, from what it has so far, and give one row per day."""
-        models = self._model_folders()
-        self._learn(models)
-        history = [(day, *model_notes(folder)["summary"]) for day, folder in models]
+        days = self._days()
+        self._learn(days)
+        history = [(date.fromisoformat(d.name), *model_notes(d.model)["summary"]) for d in days]
         return local_table(self._folder.spark, history, _HISTORY_SCHEMA)
 
     def current_model(self) -> LinearModel:
         """The model after the last day that has been learned."""
-        return self._resume(self._model_folders())[1]
+        return self._resume(self._days())[1]
 
     def _store_and_learn(self, vectors: DataFrame, batch: int) -> None:
-        self._vectors.append(vectors, batch)
-        self._learn(self._model_folders()[:-1])
-
-    def _model_folders(self) -> list[tuple[date, Folder]]:
-        """Each day that has rows, in order, with the place for the model after it."""
-        days = sorted(self._vectors.read().groupBy("day").count().collect())
-        rows_so_far = accumulate(n_rows for _, n_rows in days)
-        return [
-            (day, self._folder / "models" / f"day={day}" / f"rows={n_rows}")
-            for (day, _), n_rows in zip(days, rows_so_far)
-        ]
-
-    def _resume(self, models: list[tuple[date, Folder]]) -> tuple[int, LinearModel]:
+        ledger = self._ledger(batch - 1)
+        for day, n_rows in vectors.groupBy(F.col("day").cast("string")).count().collect():
+            ledger.setdefault(day, {"n_rows": 0, "first_batch": batch})["n_rows"] += n_rows
+        self._vectors.append(vectors, batch, ledger)
+        self._learn(self._days()[:-1])
+
+    def _ledger(self, batch: int) -> dict[str, dict[str, int]]:
+        """Each day's ``n_rows`` and ``first_batch`` as of a batch, so no history is rescanned."""
+        return self._vectors.properties(batch) if batch >= 0 else {}
+
+    def _days(self) -> list[_Day]:
+        days, rows_so_far = [], 0
+        for name, entry in sorted(self._ledger(self._vectors.next_batch() - 1).items()):
+            rows_so_far += entry["n_rows"]
+            model = self._folder / "models" / f"day={name}" / f"rows={rows_so_far}"
+            days.append(_Day(name, entry["first_batch"], model))
+        return days
+
+    def _resume(self, days: list[_Day]) -> tuple[int, LinearModel]:
         """How many of the days are learned, and the model after them."""
-        learned = list(takewhile(has_model, (folder for _, folder in models)))
-        return len(learned), load_model(learned[-1]) if learned else self._first_model
-
-    def _learn(self, models: list[tuple[date, Folder]]) -> None:
-        n_learned, model = self._resume(models)
-        pending = models[n_learned:]
+        for n_learned in range(len(days), 0, -1):
+            if has_model(days[n_learned - 1].model):
+                return n_learned, load_model(days[n_learned - 1].model)
+        return 0, self._first_model
+
+    def _learn(self, days: list[_Day]) -> None:
+        n_learned, model = self._resume(days)
+        pending = days[n_learned:]
         if not pending:
             return
-        vectors = self._vectors.read().where(F.col("day").between(pending[0][0], pending[-1][0]))
-        fit = Fit(self._descent, [str(day) for day, _ in pending], model)
-        with Trainer(vectors, [fit], "day") as trainer:
-            for t, (day, folder) in enumerate(pending, n_learned + 1):
-                report = trainer.step(t, {0: [str(day)]})
-                before, after = report.tallies[0, str(day)], report.updates[0]
+        names = [day.name for day in pending]
+        batches = range(min(day.first_batch for day in pending), self._vectors.next_batch())
+        vectors = self._vectors.read_batches(batches).where(F.col("day").isin(names))
+        with Trainer(vectors, [Fit(self._descent, names, model)], "day") as trainer:
+            for t, day in enumerate(pending, n_learned + 1):
+                report = trainer.step(t, {0: [day.name]})
+                before, after = report.tallies[0, day.name], report.updates[0]
                 summary = [int(before.n_rows), before.log_loss, after.intercept, after.weight_norm]
-                save_model(trainer.model(HASHED, model.width), folder, {"summary": summary})
+                save_model(trainer.model(HASHED, model.width), day.model, {"summary": summary})

@@ -37,12 +37,10 @@ class ReportPairing:
     def start(
         self, predictions: DataFrame, reports: DataFrame, options: StreamOptions = StreamOptions()
     ) -> StreamingQuery:
-        predicted = without_copies(
-            usable_predictions(predictions), ["impression_id", "scorer"], "scored_at", options.horizon
-        )
-        reported = without_copies(
-            reports.where(F.col("label").isNotNull()), ["report_id"], "reported_at", options.horizon
-        )
+        usable, horizon = usable_predictions(predictions), options.horizon
+        labelled = reports.where(F.col("label").isNotNull())
+        predicted = without_copies(usable, ["impression_id", "scorer"], "scored_at", horizon)
+        reported = without_copies(labelled, ["report_id"], "reported_at", horizon)
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
         own_lane = F.pmod(F.hash("report_id"), F.lit(self._lanes))
         scored_at = F.col("scored_at_utc")

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.clock import as_instant
 from clickloom.sources.folder import Folder
+from clickloom.tasks.copies import drop_nearby_copies
 
 # Keeps the ids seen so far on the executors' disks and checkpoints only what changed.
 _STATE_ON_DISK = {
@@ -47,10 +49,13 @@ def without_copies(
 ) -> DataFrame:
     """Let each key through once, and add the column ``moment`` as ``<moment>_utc``.
 
-    Copies are exact, so they share the moment by which a ``horizon`` forgets their key.
+    On a stream, ``dropDuplicates`` shuffles every row, so a flood of copies would reach one task.
+    They are thinned out where they are read first. Copies are exact, so they share the moment
+    by which a ``horizon`` forgets their key.
     """
     instant = f"{moment}_utc"
-    timed = stream.withColumn(instant, as_instant(F.col(moment)))
+    thinned = stream.mapInArrow(partial(drop_nearby_copies, list(keys)), stream.schema)
+    timed = thinned.withColumn(instant, as_instant(F.col(moment)))
     if horizon is None:
         return timed.dropDuplicates(list(keys))
     return timed.withWatermark(instant, horizon).dropDuplicates([*keys, instant])

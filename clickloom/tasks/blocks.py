@@ -1,66 +1,26 @@
-"""The arithmetic of gradient descent on one bounded block of rows, run inside tasks."""
+"""Bounded blocks of labelled sparse rows, and their margins, gradients and losses."""
 
-import math
-import sys
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
 from clickloom.functions.logistic import MARGIN_LIMIT
 
-# Sent to executors with each task, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The intercept is the weight of a constant input whose index sorts before all others.
 INTERCEPT = -(2**63)
 
+# A block's arrays travel as bytes, which the JVM copies whole. ``vocabulary`` repeats the indices
+# in a form that Spark can explode.
 BLOCK_SCHEMA = (
-    "part string, n_rows long, n_entries long, labels binary, lengths binary, columns binary,"
-    " amounts binary, indices array<long>"
+    "part string, n_rows long, n_entries long, vocabulary array<long>, labels binary,"
+    " lengths binary, columns binary, amounts binary, indices binary"
 )
 _BLOCK_BYTES = 16 << 20
 
 
-@dataclass(frozen=True)
-class Descent:
-    """The settings of full-batch gradient descent on the L2-penalised log loss.
-
-    Weights start at 0 and the intercept at 1. Iteration ``t`` subtracts ``step / sqrt(t)`` times
-    the mean gradient plus ``penalty`` times the coefficients, the intercept included. From the
-    second iteration on, a change below ``tolerance`` relative to the coefficients ends training.
-    """
-
-    iterations: int = 50
-    step: float = 10.0
-    penalty: float = 1e-6
-    intercept: bool = True
-    tolerance: float = 1e-3
-
-    def __post_init__(self) -> None:
-        if self.iterations < 1 or not self.step > 0 or not min(self.penalty, self.tolerance) >= 0:
-            raise ValueError(f"iterations and step must be positive, the rest not negative: {self}")
-
-    def updated(self, coefficients: np.ndarray, gradient: np.ndarray, t: int) -> np.ndarray:
-        """The coefficients after iteration ``t``. The intercept comes first."""
-        moved = descended(coefficients, gradient, self.step / math.sqrt(t), self.penalty)
-        if not self.intercept:
-            moved[0] = coefficients[0]
-        return moved
-
-    def has_settled(self, change: float, norm: float, t: int) -> bool:
-        return t > 1 and change < self.tolerance * max(norm, 1.0)
-
-
-def descended(coefficient, gradient, rate, penalty):
-    """One update, of NumPy arrays or of Spark columns alike."""
-    return coefficient - rate * (gradient + penalty * coefficient)
-
-
 class Tally(NamedTuple):
     """Sums over scored rows."""
 
@@ -108,7 +68,9 @@ def _sigmoid(margins: np.ndarray, limit: float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.minimum(np.maximum(margins, -limit), limit)))
 
 
-def make_block(labels, lengths, indices, amounts=None) -> Block:
+def make_block(
+    labels: np.ndarray, lengths: np.ndarray, indices: np.ndarray, amounts: np.ndarray | None = None
+) -> Block:
     """A block of rows whose entries lie end to end. Every row gains an entry for the intercept."""
     starts = np.cumsum(lengths) - lengths
     with_intercept = np.insert(indices.astype(np.int64), starts, INTERCEPT)
@@ -122,7 +84,9 @@ def make_block(labels, lengths, indices, amounts=None) -> Block:
     )
 
 
-def weights_at(wanted: np.ndarray, indices: np.ndarray, weights: np.ndarray):
+def weights_at(
+    wanted: np.ndarray, indices: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The places of ``wanted`` in the sorted ``indices``, and their weights, 0 where absent."""
     places = np.minimum(np.searchsorted(indices, wanted), len(indices) - 1)
     return places, np.where(indices[places] == wanted, weights[places], 0.0)
@@ -154,15 +118,15 @@ def _packed_parts(examples: pa.Table) -> Iterator[pa.RecordBatch]:
         )
         arrays = {
             name: pa.array([None if array is None else array.tobytes()], pa.binary())
-            for name, array in zip(Block._fields[:-1], block)
+            for name, array in block._asdict().items()
         }
         yield pa.record_batch(
             {
                 "part": [run["values"]],
                 "n_rows": [len(block.labels)],
                 "n_entries": [len(block.columns)],
+                "vocabulary": pa.ListArray.from_arrays([0, len(block.indices)], block.indices),
                 **arrays,
-                "indices": pa.ListArray.from_arrays([0, len(block.indices)], block.indices),
             }
         )
 
@@ -179,5 +143,5 @@ def unpack_block(batch: pa.RecordBatch, row: int) -> Block:
         view("lengths", np.int32),
         view("columns", np.int32),
         view("amounts", np.float64),
-        batch["indices"][row].values.to_numpy(),
+        view("indices", np.int64),
     )

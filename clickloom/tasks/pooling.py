@@ -1,12 +1,6 @@
 """The step of isotonic calibration that runs inside a task."""
 
-import sys
-
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Sent to executors with each task, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POOL_SCHEMA = (
     "scorer string, probability double, first_range int, last_range int, n_rows long, n_clicks long"

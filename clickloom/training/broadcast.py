@@ -1,28 +1,32 @@
 """Passes for coefficients within the broadcast limit: one job each, and no rows are shuffled."""
 
-import sys
+from __future__ import annotations
+
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from clickloom.limits import BROADCAST_BYTES
-from clickloom.training.kernels import Descent, Tally, unpack_block, weights_at
+from clickloom.tasks.blocks import Tally
+from clickloom.tasks.descent import Descent, norm
+from clickloom.tasks.sums import (
+    TALLY_SIZE,
+    VECTOR_SCHEMA,
+    Visitor,
+    merge_vectors,
+    sum_into_vector,
+    total_of,
+)
 from clickloom.training.passes import PassReport, Update, Visit
 
-# Sent to executors with each task, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # An index and a weight.
 COEFFICIENT_BYTES = 16
 
-_SUMS_SCHEMA = "places binary, amounts binary"
-_TALLY_SIZE = len(Tally._fields)
-
 
 class BroadcastCoefficients:
     """The coefficients of all fits, end to end in one array.
@@ -38,22 +42,24 @@ class BroadcastCoefficients:
         self._n_tasks = n_tasks
         self._settings = settings
         self._context = blocks.sparkSession.sparkContext
+        self._schema = StructType.fromDDL(VECTOR_SCHEMA)
         self._layout = start.toArrow().sort_by([("fit", "ascending"), ("idx", "ascending")])
         self._weights = self._layout["weight"].to_numpy().copy()
         self._indices = self._context.broadcast(self._layout["idx"].to_numpy())
         ends = np.searchsorted(self._layout["fit"].to_numpy(), range(len(settings) + 1)).tolist()
         self._spans = [slice(begin, end) for begin, end in zip(ends, ends[1:])]
+        # No one receives more vectors at once than would fill four broadcasts.
         affordable = 4 * BROADCAST_BYTES.of(blocks.sparkSession)
         self._fan_in = max(2, affordable // (COEFFICIENT_BYTES * len(self._weights)))
 
     def run_pass(self, visits: Sequence[Visit], n_rows: dict[int, int], t: int) -> PassReport:
         sums = self._add_up(visits)
-        tallies = sums[len(self._weights) :].reshape(-1, _TALLY_SIZE).tolist()
+        tallies = sums[len(self._weights) :].reshape(-1, TALLY_SIZE).tolist()
         updates = {}
         for fit, n in n_rows.items():
             span = self._spans[fit]
             new = self._settings[fit].updated(self._weights[span], sums[span] / max(n, 1), t)
-            updates[fit] = Update(float(new[0]), _norm(new[1:]), _norm(new - self._weights[span]))
+            updates[fit] = Update(float(new[0]), norm(new[1:]), norm(new - self._weights[span]))
             self._weights[span] = new
         return PassReport({(v.fit, v.part): Tally(*x) for v, x in zip(visits, tallies)}, updates)
 
@@ -62,52 +68,18 @@ class BroadcastCoefficients:
         return self._blocks.sparkSession.createDataFrame(rows)
 
     def _add_up(self, visits: Sequence[Visit]) -> np.ndarray:
-        size = len(self._weights) + _TALLY_SIZE * len(visits)
+        size = len(self._weights) + TALLY_SIZE * len(visits)
         visitors = defaultdict(list)
-        for place, visit in zip(range(len(self._weights), size, _TALLY_SIZE), visits):
-            visitors[visit.part].append((self._spans[visit.fit], visit.learns, place))
+        for place, visit in zip(range(len(self._weights), size, TALLY_SIZE), visits):
+            visitors[visit.part].append(Visitor(self._spans[visit.fit], visit.learns, place))
         weights = self._context.broadcast(self._weights)
         try:
-            visit_blocks = partial(_visit_blocks, self._indices, weights, visitors, size)
-            sums, n_sums = self._blocks.mapInArrow(visit_blocks, _SUMS_SCHEMA), self._n_tasks
-            while n_sums > self._fan_in:
-                n_sums = -(-n_sums // self._fan_in)
-                sums = sums.repartition(n_sums).mapInArrow(partial(_merge_sums, size), _SUMS_SCHEMA)
-            return _total(sums.toArrow().to_batches(), size)
+            visit_blocks = partial(sum_into_vector, self._indices, weights, visitors, size)
+            vectors, count = self._blocks.mapInArrow(visit_blocks, self._schema), self._n_tasks
+            while count > self._fan_in:
+                count = math.ceil(count / self._fan_in)
+                gathered = vectors.repartition(count)
+                vectors = gathered.mapInArrow(partial(merge_vectors, size), self._schema)
+            return total_of(size, vectors.toArrow().to_batches())
         finally:
             weights.destroy()
-
-
-def _norm(vector: np.ndarray) -> float:
-    return float(np.sqrt(np.square(vector).sum()))
-
-
-def _visit_blocks(indices, weights, visitors, size, batches) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros(size)
-    for batch in batches:
-        for row, part in enumerate(batch["part"].to_pylist()):
-            block = unpack_block(batch, row)
-            for span, learns, tally_place in visitors[part]:
-                places, local = weights_at(block.indices, indices.value[span], weights.value[span])
-                margins = block.margins(local)
-                sums[tally_place : tally_place + _TALLY_SIZE] += block.tally(margins)
-                if learns:
-                    sums[span][places] += block.gradient(margins)
-    yield _sparse(sums)
-
-
-def _merge_sums(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _sparse(_total(batches, size))
-
-
-def _sparse(sums: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(sums).astype(np.int32)
-    return pa.record_batch({"places": [places.tobytes()], "amounts": [sums[places].tobytes()]})
-
-
-def _total(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
-    total = np.zeros(size)
-    for batch in batches:
-        for places, amounts in zip(batch["places"], batch["amounts"]):
-            total[np.frombuffer(places.as_buffer(), np.int32)] += np.frombuffer(amounts.as_buffer())
-    return total

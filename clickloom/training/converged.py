@@ -1,12 +1,15 @@
-"""Hashed models fitted to their optimum by Spark ML's quasi-Newton solvers."""
+"""Hashed models fitted close to their optimum by Spark ML's quasi-Newton solvers."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ from clickloom.operators.splits import TRAIN, VALIDATION, in_splits
 from clickloom.sources.memory import local_table
 from clickloom.sources.workspace import checkpoint
 
+# Every task returns a dense gradient, which for fewer rows costs more than computing it.
+_MIN_TASK_ROWS = 25_000
+
 
 def _ml_examples(rows: DataFrame, width: int) -> DataFrame:
     """Hashed rows, checkpointed because the solver reads them before it caches them."""
@@ -31,8 +37,9 @@ def _ml_examples(rows: DataFrame, width: int) -> DataFrame:
     return checkpoint(hash_encode(rows, width).select("label", vector))
 
 
-def _solve(examples: DataFrame, width: int, **settings) -> LinearModel:
-    fitted = LogisticRegression(family="binomial", standardization=False, **settings).fit(examples)
+def _solve(examples: DataFrame, n_rows: int, width: int, **settings: float) -> LinearModel:
+    solver = LogisticRegression(family="binomial", standardization=False, **settings)
+    fitted = solver.fit(examples.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS)))
     dense = fitted.coefficients.toArray()
     used = np.flatnonzero(dense)
     weights = examples.sparkSession.createDataFrame(pa.table({"idx": used, "weight": dense[used]}))
@@ -49,7 +56,9 @@ def fit_sparse(rows: DataFrame, width: int, penalty: float) -> LinearModel | Non
     n_rows, n_clicks = examples.agg(*click_counts()).first()
     if not 0 < n_clicks < n_rows:
         return None
-    model = _solve(examples, width, regParam=penalty, elasticNetParam=1.0, maxIter=300, tol=1e-5)
+    model = _solve(
+        examples, n_rows, width, regParam=penalty, elasticNetParam=1.0, maxIter=300, tol=1e-4
+    )
     bucket = F.explode(F.unwrap_udt("features")["indices"].cast("array<long>")).alias("idx")
     reached = examples.select(bucket).distinct()
     return replace(model, weights=reached.join(model.weights, "idx", "left").fillna(0.0))
@@ -69,10 +78,13 @@ def fit_best(rows: DataFrame, width: int, counters: int, priors: Sequence[float]
         log_odds = float(np.log((n_clicks + 1) / (n_rows - n_clicks + 1)))
         no_weights = local_table(rows.sparkSession, [], "idx long, weight double")
         return LinearModel(HASHED, width, log_odds, no_weights)
-    candidates = {
-        str(place): _solve(examples, width, regParam=prior / n_rows, maxIter=100, tol=1e-4)
-        for place, prior in enumerate(priors)
-    }
+
+    def solve(prior: float) -> LinearModel:
+        return _solve(examples, n_rows, width, regParam=prior / n_rows, maxIter=40, tol=1e-4)
+
+    with ThreadPoolExecutor(len(priors)) as pool:
+        solved = pool.map(inheritable_thread_target(rows.sparkSession)(solve), priors)
+        candidates = {str(place): model for place, model in enumerate(solved)}
     losses = loss_summary(score_with_each(in_splits(rows, VALIDATION), candidates), "model_name")
     best = losses.agg(F.min(F.struct("log_loss", "model_name"))["model_name"]).first()[0] or "0"
     return replace(candidates[best], binned_counters=counters)

@@ -7,7 +7,7 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
-from clickloom.training.kernels import Tally
+from clickloom.tasks.blocks import Tally
 
 COEFFICIENT_SCHEMA = "fit int, idx long, weight double"
 

@@ -10,7 +10,7 @@ from clickloom.operators.splits import TRAIN, VALIDATION, in_splits
 from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.models import has_model, load_model, model_notes, save_model
-from clickloom.training.kernels import Descent
+from clickloom.tasks.descent import Descent
 from clickloom.training.trainer import Fit, Trainer
 
 _CURVE_SCHEMA = "iteration int, train_loss double, validation_loss double"

@@ -4,28 +4,23 @@ Each block fetches the weights of its own vocabulary and returns a gradient for
 crosses a shuffle once per block, however many rows have it, and the rows themselves stay put.
 """
 
+from __future__ import annotations
+
 import math
-import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.sources.folder import LoopState
 from clickloom.sources.memory import local_table
-from clickloom.sources.workspace import LoopState
-from clickloom.training.kernels import INTERCEPT, Descent, Tally, descended, unpack_block
+from clickloom.sources.workspace import shared_folder
+from clickloom.tasks.blocks import INTERCEPT, Tally
+from clickloom.tasks.descent import Descent, descended
+from clickloom.tasks.sums import ROWS_SCHEMA, sum_into_rows
 from clickloom.training.passes import PassReport, Update, Visit
 
-# Sent to executors with each task, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A gradient row has no part. A tally row has one, and its ``idx`` is a field of the tally.
-_SUMS_SCHEMA = "fit int, part string, idx long, amount double"
-
 
 class ShardedCoefficients:
     """The coefficients of all fits, rewritten to the shared folder by every iteration."""
@@ -34,10 +29,10 @@ class ShardedCoefficients:
         self._blocks = blocks
         self._settings = settings
         self._coefficients = start
-        self._state = LoopState()
+        self._state = LoopState(shared_folder(blocks.sparkSession))
 
     def run_pass(self, visits: Sequence[Visit], n_rows: dict[int, int], t: int) -> PassReport:
-        sums = self._blocks_with_weights(visits).mapInArrow(_visit_blocks, _SUMS_SCHEMA)
+        sums = self._blocks_with_weights(visits).mapInArrow(sum_into_rows, ROWS_SCHEMA)
         updates = {}
         if n_rows:
             sums = self._state.replace(self._updated(sums, n_rows, t))
@@ -47,8 +42,7 @@ class ShardedCoefficients:
         return PassReport(_collect_tallies(sums, visits), updates)
 
     def table(self) -> DataFrame:
-        # The caller may keep the table, so the next iteration must not remove its files.
-        self._state = LoopState()
+        self._state.retain()
         return self._coefficients
 
     def _blocks_with_weights(self, visits: Sequence[Visit]) -> DataFrame:
@@ -56,7 +50,7 @@ class ShardedCoefficients:
             self._blocks.sparkSession, visits, "fit int, part string, learns boolean"
         )
         wanted = self._blocks.join(F.broadcast(visitors), "part").select(
-            "block", "fit", "learns", F.explode_outer("indices").alias("idx")
+            "block", "fit", "learns", F.explode_outer("vocabulary").alias("idx")
         )
         entry = F.struct("idx", F.coalesce("weight", F.lit(0.0)).alias("weight"))
         fetched = (
@@ -64,7 +58,7 @@ class ShardedCoefficients:
             .groupBy("block", "fit", "learns")
             .agg(F.sort_array(F.collect_list(entry))["weight"].alias("weights"))
         )
-        return self._blocks.join(fetched.hint("merge"), "block")
+        return self._blocks.drop("vocabulary").join(fetched.hint("merge"), "block")
 
     def _updated(self, sums: DataFrame, n_rows: dict[int, int], t: int) -> DataFrame:
         """The next coefficients with their ``change``, and the added-up tally rows beside them."""
@@ -112,20 +106,3 @@ def _collect_tallies(sums: DataFrame, visits: Sequence[Visit]) -> dict[tuple[int
     for fit, part, field, amount in totals.collect():
         fields[fit, part][Tally._fields[field]] = amount
     return {(visit.fit, visit.part): Tally(**fields[visit.fit, visit.part]) for visit in visits}
-
-
-def _visit_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            block, fit = unpack_block(batch, row), batch["fit"][row]
-            margins = block.margins(batch["weights"][row].values.to_numpy())
-            tally = np.array(block.tally(margins))
-            yield _sums(fit, batch["part"][row], np.arange(len(tally)), tally)
-            if batch["learns"][row].as_py():
-                no_part = pa.scalar(None, pa.string())
-                yield _sums(fit, no_part, block.indices, block.gradient(margins))
-
-
-def _sums(fit: pa.Scalar, part: pa.Scalar, idx: np.ndarray, amount: np.ndarray) -> pa.RecordBatch:
-    labels = {"fit": pa.repeat(fit, len(idx)), "part": pa.repeat(part, len(idx))}
-    return pa.record_batch({**labels, "idx": idx, "amount": amount})

@@ -20,13 +20,14 @@ from clickloom.model import LinearModel
 from clickloom.operators.splits import TRAIN
 from clickloom.sources.memory import local_table
 from clickloom.sources.workspace import checkpoint
+from clickloom.tasks.blocks import BLOCK_SCHEMA, INTERCEPT, Block, Tally, pack_blocks
+from clickloom.tasks.descent import Descent
 from clickloom.training.broadcast import COEFFICIENT_BYTES, BroadcastCoefficients
-from clickloom.training.kernels import BLOCK_SCHEMA, INTERCEPT, Descent, Tally, pack_blocks
 from clickloom.training.passes import COEFFICIENT_SCHEMA, Coefficients, PassReport, Visit
 from clickloom.training.sharded import ShardedCoefficients
 
 # With fewer entries, starting a task costs more than its arithmetic. More are over 200 MB.
-_MIN_TASK_ENTRIES = 1_500_000
+_MIN_TASK_ENTRIES = 1_000_000
 _MAX_TASK_ENTRIES = 50_000_000
 
 
@@ -40,7 +41,7 @@ class Fit:
 
     @property
     def first_intercept(self) -> float:
-        return float(self.descent.intercept) if self.start is None else self.start.intercept
+        return self.descent.first_intercept if self.start is None else self.start.intercept
 
 
 class Trainer:
@@ -80,7 +81,7 @@ class Trainer:
         settings = [fit.descent for fit in self._fits]
         self._coefficients: Coefficients
         if start.count() * COEFFICIENT_BYTES <= BROADCAST_BYTES.of(spark):
-            self._blocks = blocks.coalesce(n_tasks).persist()
+            self._blocks = blocks.select("part", *Block._fields).coalesce(n_tasks).persist()
             self._coefficients = BroadcastCoefficients(self._blocks, n_tasks, start, settings)
         else:
             by_block = blocks.repartition(n_tasks, "block").sortWithinPartitions("block")
@@ -180,7 +181,7 @@ def _first_coefficients(blocks: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     lessons = [(number, part) for number, fit in enumerate(fits) for part in fit.parts]
     learners = local_table(spark, lessons, "fit int, part string")
     reached = blocks.join(F.broadcast(learners), "part").select(
-        "fit", F.explode_outer("indices").alias("idx"), F.lit(0.0).alias("weight")
+        "fit", F.explode_outer("vocabulary").alias("idx"), F.lit(0.0).alias("weight")
     )
     intercepts = [(number, INTERCEPT, fit.first_intercept) for number, fit in enumerate(fits)]
     given = [

@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.driver.memory": "6g",
             # Thousands of tiny queries spend more on optimising compilation than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -99,7 +101,7 @@ def running_cases(request):
         for item in request.session.items
         if item.module is request.module and "outcome" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         case: pool.submit(run, case, *map(request.getfixturevalue, (case.session, case.tables)))
         for case in cases

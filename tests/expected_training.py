@@ -99,7 +99,8 @@ def tuning_results(data_dir, iterations):
     train, validation, test = map(hashed, splits(archived(data_dir)))
     if not train:
         return []
-    models = {pair: descend(train, iterations, *pair) for pair in product((1.0, 10.0), (1e-6, 1e-3))}
+    grid = product((1.0, 10.0), (1e-6, 1e-3))
+    models = {pair: descend(train, iterations, *pair) for pair in grid}
     best = min(models, key=lambda pair: models[pair].loss(validation))
     return [
         (*pair, model.loss(validation), model.loss(test) if pair == best else None)
@@ -111,7 +112,8 @@ def encoder_losses(data_dir, iterations):
     train, validation, _ = splits(archived(data_dir))
     size = len({pair for row in train for pair in row.pairs})
     encodings = [("onehot", size, onehot(train), onehot(validation))]
-    encodings += [("hashed", n, hashed(train, n), hashed(validation, n)) for n in (2**10, 2**15, 2**20)]
+    for width in (2**10, 2**15, 2**20):
+        encodings.append(("hashed", width, hashed(train, width), hashed(validation, width)))
     return [
         (encoder, width, *map(descend(examples[0], iterations).loss, examples))
         for encoder, width, *examples in encodings
@@ -140,3 +142,14 @@ def site_summaries(data_dir, iterations):
                 (site, len(train), model.iterations, model.intercept, model.loss(validation))
             )
     return results
+
+
+def site_predictions(data_dir, iterations):
+    train, _, test = splits(archived(data_dir))
+    results = []
+    for site in {row.site for row in test}:
+        known = onehot([row for row in train if row.site == site and site is not None])
+        rows = [row for row in test if row.site == site]
+        chances = descend(known, iterations).probabilities(onehot(rows)).tolist()
+        results += [(r.id, site, r.label, p if known else None) for r, p in zip(rows, chances)]
+    return results

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All of it, the corrupt text too, is made up for tests."""
+"""Small input tables of awkward rows. All of it, the corrupt text too, is made up for tests."""
 
 from __future__ import annotations
 
@@ -163,11 +163,12 @@ def _supplied(draw: random.Random) -> dict[str, list[tuple]]:
         ("plain_positive", "plain", 20, 0.0, None),
     ]
     weights = [("plain_small", idx, w) for idx, w in enumerate([0.4, 3.1, -1.4, -0.5])]
-    weights += [("plain_positive", idx, float(idx != 3)) for idx in (0, 1, 3, 5, 6, 7, 8, 9, 10, 12)]
+    weights += [("plain_positive", idx, float(idx != 3)) for idx in (0, 1, 3, *range(5, 11), 12)]
     for name, _, width, *_ in models[:5]:
         for idx in draw.sample(range(width), min(width * 3 // 4, 25_000)):
             extreme = draw.random() < 0.02
-            weights.append((name, idx, draw.choice([-30.0, 30.0]) if extreme else draw.gauss(0, 0.3)))
+            weight = draw.choice([-30.0, 30.0]) if extreme else draw.gauss(0, 0.3)
+            weights.append((name, idx, weight))
     return {"feature_dictionaries": dictionaries, "stored_models": models, "model_weights": weights}
 
 

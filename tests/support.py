@@ -84,7 +84,8 @@ def _sort_key(value):
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, tuple | list) and isinstance(right, tuple | list):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
     return left == right

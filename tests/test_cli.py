@@ -7,7 +7,7 @@ import pytest
 from clickloom import cli
 from clickloom.operators.splits import SplitRule
 from clickloom.plans.training import train_hashed_model
-from clickloom.training.kernels import Descent
+from clickloom.tasks.descent import Descent
 from tests.support import rows_of
 
 

@@ -98,7 +98,8 @@ def test_sparse_model_is_within_a_percent_of_the_optimum(case, data_dir, outcome
     rate = 4 * len(labels) / np.linalg.eigvalsh(matrix @ matrix.T)[-1]
     best = ahead = np.zeros(len(penalties))
     for k in range(1500):
-        moved = ahead - rate * (1 / (1 + np.exp(-matrix.dot(ahead))) - labels) @ matrix / len(labels)
+        errors = 1 / (1 + np.exp(-matrix.dot(ahead))) - labels
+        moved = ahead - rate * errors @ matrix / len(labels)
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalties, 0)
         best, ahead = shrunk, shrunk + k / (k + 3) * (shrunk - best)
     weights = np.array([found[idx] for idx in [*buckets, -1]])

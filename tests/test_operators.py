@@ -15,8 +15,8 @@ from tests.support import assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def skewed(cramped):
-    """Rows of which a third have a known key and a third an unknown one, and their table."""
-    key = F.expr("CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN -1 ELSE id END").alias("key")
+    """Rows with a known, an unknown and a null hot key, and the table to look them up in."""
+    key = F.expr("CASE id % 5 WHEN 0 THEN 2 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key")
     table = cramped.range(0, 3000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("x"))
     return cramped.range(3000, numPartitions=6).select("id", key), table
 
@@ -31,7 +31,7 @@ def test_a_lookup_in_a_large_table_equals_a_plain_join(skewed, how):
 def test_a_lookup_leaves_the_rows_of_hot_keys_where_they_are(skewed):
     joined = lookup.lookup(*skewed, ["key"], "left").select("key", F.spark_partition_id())
     tasks = Counter(key for key, _ in set(rows_of(joined)))
-    assert tasks[2] == tasks[-1] == 6
+    assert tasks[2] == tasks[-1] == tasks[None] == 6
 
 
 def test_a_table_is_weighed_by_its_text_and_not_by_its_rows(cramped):

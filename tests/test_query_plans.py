@@ -27,7 +27,7 @@ def test_hashing_and_narrow_scoring_stay_in_the_scan_and_in_the_jvm(spark, sampl
 
 def test_hashed_models_of_different_widths_share_one_digest(spark, sample, rows):
     names = ["hashed_current", "hashed_small", "hashed_wide"]
-    models = dict(zip(names, Catalog(spark, sample).models(names)))
+    models = {name: Catalog(spark, sample).model(name) for name in names}
     assert physical_plan(score_with_each(rows, models)).count("md5(") == 1
 
 

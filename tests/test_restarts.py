@@ -14,7 +14,7 @@ from clickloom.plans.inputs import split_impressions
 from clickloom.sources.folder import Folder
 from clickloom.sources.models import load_model
 from clickloom.sources.tables import read_table
-from clickloom.training.kernels import Descent
+from clickloom.tasks.descent import Descent
 from clickloom.training.trainer import Trainer
 from tests import by_hand, expected_training
 from tests.support import add_file, assert_same_rows, file_states, read_rows, rows_of, run_sql

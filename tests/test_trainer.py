@@ -10,8 +10,8 @@ from pyspark.mllib.regression import LabeledPoint
 from clickloom.limits import BROADCAST_BYTES
 from clickloom.model import HASHED
 from clickloom.sources.memory import local_table
+from clickloom.tasks.descent import Descent
 from clickloom.training import trainer as trainer_module
-from clickloom.training.kernels import Descent
 from clickloom.training.trainer import Fit, Trainer
 from tests import by_hand
 from tests.support import assert_same_rows
