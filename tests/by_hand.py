@@ -23,12 +23,20 @@ class Impression(NamedTuple):
     pairs: tuple[tuple[int, str], ...]
 
     @property
-    def draw(self) -> float:
-        return int(hashlib.md5(f"42:{self.id}".encode()).hexdigest()[:8], 16) / 2**32
+    def fold(self) -> int:
+        return int(5 * _draw(self.id))
 
     @property
     def split(self) -> str:
-        return "train" if self.draw < 0.8 else "validation" if self.draw < 0.9 else "test"
+        return split_of(self.id)
+
+
+def _draw(row_id: int) -> float:
+    return int(hashlib.md5(f"42:{row_id}".encode()).hexdigest()[:8], 16) / 2**32
+
+
+def split_of(row_id: int) -> str:
+    return "train" if _draw(row_id) < 0.8 else "validation" if _draw(row_id) < 0.9 else "test"
 
 
 def _parsed(rows) -> list[Impression]:

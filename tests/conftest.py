@@ -8,7 +8,8 @@ import pytest
 
 from clickloom import limits
 from clickloom.session import build_session
-from tests.odd_tables import odd_tables
+from tests.by_hand import split_of
+from tests.odd_tables import START, odd_tables
 from tests.support import add_file
 
 
@@ -89,6 +90,26 @@ def empty(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def _tables_with_log(folder: Path, log: list[tuple]) -> str:
+    for table, rows in (odd_tables() | {"click_log": log}).items():
+        add_file(folder, table, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def bare_clicks(spark, tmp_path_factory) -> str:
+    """A log of nothing but clicks without features, all of which fall into train."""
+    log = [(row_id, 1, START, "1") for row_id in range(9) if split_of(row_id) == "train"]
+    return _tables_with_log(tmp_path_factory.mktemp("bare"), log)
+
+
+@pytest.fixture(scope="session")
+def no_train(spark, tmp_path_factory) -> str:
+    """A log of held-out rows only."""
+    log = [row for row in odd_tables()["click_log"] if split_of(row[0]) != "train"]
+    return _tables_with_log(tmp_path_factory.mktemp("held_out"), log)
+
+
 @pytest.fixture(scope="module")
 def running_cases(request):
     """Runs the module's selected cases several at a time, since one tiny job mostly waits."""

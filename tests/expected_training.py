@@ -29,6 +29,7 @@ def onehot_losses(data_dir, iterations):
     return [
         (name, len(x), float(model.probabilities(x).sum()), model.loss(x), mean_loss(rate, x))
         for name, x in (("train", train), ("validation", validation))
+        if x
     ]
 
 
@@ -41,7 +42,7 @@ def experiment_report(data_dir, iterations):
             rows[0].split,
             len(rows),
             *losses.get(rows[0].split, (None, None)),
-            sum(len(known.intersection(row.pairs)) for row in rows) / len(rows) / len(known),
+            np.mean([len(known & {*row.pairs}) for row in rows]) / len(known) if known else None,
             sum(len(vector) for _, vector in hashed(rows)) / len(rows) / 32768,
         )
         for rows in parts
@@ -97,7 +98,7 @@ def observation_weights(data_dir, iterations):
 
 def tuning_results(data_dir, iterations):
     train, validation, test = map(hashed, splits(archived(data_dir)))
-    if not train:
+    if not (train and validation and test):
         return []
     grid = product((1.0, 10.0), (1e-6, 1e-3))
     models = {pair: descend(train, iterations, *pair) for pair in grid}
@@ -117,16 +118,17 @@ def encoder_losses(data_dir, iterations):
     return [
         (encoder, width, *map(descend(examples[0], iterations).loss, examples))
         for encoder, width, *examples in encodings
-        if train
+        if train and validation
     ]
 
 
 def fold_losses(data_dir, iterations):
     rows, results = archived(data_dir), []
-    for fold in {int(5 * row.draw) for row in rows}:
-        inside = hashed([row for row in rows if int(5 * row.draw) == fold])
-        outside = hashed([row for row in rows if int(5 * row.draw) != fold])
-        results.append((fold, len(inside), descend(outside, iterations).loss(inside)))
+    for fold in {row.fold for row in rows}:
+        inside = hashed([row for row in rows if row.fold == fold])
+        outside = hashed([row for row in rows if row.fold != fold])
+        if outside:
+            results.append((fold, len(inside), descend(outside, iterations).loss(inside)))
     return results
 
 

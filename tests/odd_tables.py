@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from functools import cache
 
 NAN, INF = float("nan"), float("inf")
 
@@ -172,6 +173,7 @@ def _supplied(draw: random.Random) -> dict[str, list[tuple]]:
     return {"feature_dictionaries": dictionaries, "stored_models": models, "model_weights": weights}
 
 
+@cache
 def odd_tables() -> dict[str, list[tuple]]:
     """The rows of every input table, in no particular order."""
     draw = random.Random(7)

@@ -1,7 +1,9 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from collections.abc import Iterator
 from importlib import import_module
 from importlib.util import find_spec
+from inspect import signature
 
 from clickloom.cli import all_jobs
 from tests.support import Case, assert_same_rows, columns_of, each_case, run_sql
@@ -12,11 +14,14 @@ def sql_of(job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-JOBS = [job for job in all_jobs().values() if sql_of(job)]
-SETUPS = [("sample", "spark"), ("odd", "spark"), ("odd", "cramped"), ("empty", "spark")]
+def cases(job) -> Iterator[Case]:
+    yield from (Case(job, tables) for tables in ("sample", "odd", "empty"))
+    yield Case(job, "odd", "cramped")
+    if "rule" in signature(job).parameters:
+        yield from (Case(job, tables) for tables in ("bare_clicks", "no_train"))
 
 
-@each_case(Case(job, *setup) for job in JOBS for setup in SETUPS)
+@each_case(case for job in all_jobs().values() if sql_of(job) for case in cases(job))
 def test_job_returns_what_its_sql_states(case, data_dir, outcome):
     expected = run_sql(sql_of(case.job), data_dir)
     assert columns_of(outcome) == columns_of(expected)
