@@ -20,7 +20,9 @@ from clickloom.plans import (
     onehot,
     profiling,
     scoring,
+    selection,
     serving,
+    sites,
     sketches,
     splits,
     training,
@@ -41,6 +43,8 @@ _TOPICS = (
     hashing,
     vectors,
     training,
+    selection,
+    sites,
     scoring,
     serving,
     deliveries,

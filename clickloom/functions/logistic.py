@@ -25,19 +25,24 @@ def is_probability(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & value.between(0, 1)
 
 
+def _losses(probability: Column) -> tuple[Column, Column]:
+    """What a probability costs if there is a click, and if there is none."""
+    inward = (
+        F.when(probability == 0, EPSILON).when(probability == 1, 1 - EPSILON).otherwise(probability)
+    )
+    return -F.log(inward), -F.log(1 - inward)
+
+
 def log_loss(probability: Column, label: Column) -> Column:
     """The natural log loss of one prediction. A label other than 0 or 1 costs nothing.
 
     Only a probability of exactly 0 or 1 is moved inward; no other is clipped.
     """
-    inward = (
-        F.when(probability == 0, EPSILON).when(probability == 1, 1 - EPSILON).otherwise(probability)
-    )
-    return F.when(label == 1, -F.log(inward)).when(label == 0, -F.log(1 - inward)).otherwise(0.0)
+    if_clicked, if_not = _losses(probability)
+    return F.when(label == 1, if_clicked).when(label == 0, if_not).otherwise(0.0)
 
 
 def constant_log_loss(probability: Column, n_rows: Column, n_clicks: Column) -> Column:
     """The mean loss of giving every row one probability, from the counts alone."""
-    on_clicks = n_clicks * log_loss(probability, F.lit(1))
-    on_others = (n_rows - n_clicks) * log_loss(probability, F.lit(0))
-    return F.try_divide(on_clicks + on_others, n_rows)
+    if_clicked, if_not = _losses(probability)
+    return F.try_divide(n_clicks * if_clicked + (n_rows - n_clicks) * if_not, n_rows)

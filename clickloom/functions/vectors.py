@@ -6,13 +6,24 @@ that the vector is dense and ``amounts`` holds all of its numbers.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def _all(items: Column, condition) -> Column:
+def array_literal(numbers: Sequence[float], element_type: str) -> Column:
+    """A constant array that Catalyst folds into one value.
+
+    ``F.lit`` would build one expression per element, which takes seconds for a long list.
+    """
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")
+
+
+def _all(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.forall(items, lambda item: item.isNotNull() & condition(item))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.metrics import click_counts
-from clickloom.operators.ordering import RANGE, SortedRanges
+from clickloom.operators.ordering import RANGE, sort_into_ranges
 from clickloom.operators.ranking import probability_tallies
 from clickloom.tasks.pooling import POOL_SCHEMA, pool_violators
 
@@ -31,7 +31,7 @@ def isotonic_calibration(labelled: DataFrame) -> DataFrame:
     sorted range pools its own probabilities, and neighbouring ranges then merge their pools,
     level by level. Pools have distinct rates, so ``n`` rows leave only about ``n^(2/3)`` at most.
     """
-    points = SortedRanges(probability_tallies(labelled), ["scorer", "probability"]).ranged
+    points = sort_into_ranges(probability_tallies(labelled), ["scorer", "probability"])
     pools = points.select(
         "scorer",
         "probability",

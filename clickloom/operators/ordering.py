@@ -13,9 +13,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.vectors import array_literal
 from clickloom.sources.workspace import checkpoint
 
 Order = Sequence[str | Column]
+Amounts = Mapping[str, str | Column]
 
 RANGE = "_range"
 _PLACE = "_place"
@@ -25,90 +27,21 @@ _GROUP = "_group"
 _ROWS_PER_PARTITION = 2**33
 
 
-class SortedRanges:
-    """Rows sorted into consecutive ranges, on which several numberings can share one sort.
-
-    The ranges are checkpointed because Spark samples their boundaries anew for each query.
-    """
-
-    def __init__(self, rows: DataFrame, order: Order) -> None:
-        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-        self.ranged = checkpoint(
-            in_order.withColumns({RANGE: F.spark_partition_id(), _PLACE: place})
-        )
-        self._result = self.ranged
-
-    def with_position(self, name: str) -> SortedRanges:
-        """Add each row's place in the whole order, counted from 0 without gaps."""
-        before = self._totals_before({name: F.lit(1)})[name]
-        self._result = self._result.withColumn(name, before + F.col(_PLACE))
-        return self
-
-    def with_running_totals(
-        self, amounts: Mapping[str, str | Column], within: Sequence[str] = ()
-    ) -> SortedRanges:
-        """Add the sums of whole-number ``amounts`` up to and including each row.
-
-        With ``within``, each group is summed on its own, and ``<name>_overall`` holds its total.
-        """
-        if within:
-            rows, piece = self._joined_to_group_totals(amounts, within), [_GROUP, RANGE]
-            before = {name: F.col(name) for name in amounts}
-        else:
-            rows, piece, before = self._result, [RANGE], self._totals_before(amounts)
-        so_far = (
-            Window.partitionBy(piece)
-            .orderBy(_PLACE)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        self._result = rows.withColumns(
-            {name: before[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        ).drop(_GROUP)
-        return self
-
-    def rows(self) -> DataFrame:
-        return self._result.drop(RANGE, _PLACE)
-
-    def _range_totals(self, amounts: Mapping[str, str | Column], *groups: Column) -> DataFrame:
-        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-        return self.ranged.groupBy(*groups, RANGE).agg(*sums)
-
-    def _totals_before(self, amounts: Mapping[str, str | Column]) -> dict[str, Column]:
-        """Per amount, the total of all earlier ranges. One row per range is collected."""
-        totals = {row[RANGE]: row for row in self._range_totals(amounts).collect()}
-        ranges = range(max(totals, default=0))
-        before = {}
-        for name in amounts:
-            sums = accumulate((totals[r][name] if r in totals else 0 for r in ranges), initial=0)
-            before[name] = F.from_json(F.lit(str(list(sums))), "array<long>")[F.col(RANGE)]
-        return before
-
-    def _joined_to_group_totals(
-        self, amounts: Mapping[str, str | Column], within: Sequence[str]
-    ) -> DataFrame:
-        # Structs are equal even where their fields are null, so null is a group like any other.
-        group = F.struct(*within).alias(_GROUP)
-        whole = Window.partitionBy(_GROUP)
-        totals = self._range_totals(amounts, group).select(
-            _GROUP,
-            RANGE,
-            *((F.sum(a).over(whole.orderBy(RANGE)) - F.col(a)).alias(a) for a in amounts),
-            *(F.sum(a).over(whole).alias(f"{a}_overall") for a in amounts),
-        )
-        return self._result.select("*", group).join(totals, [_GROUP, RANGE])
-
-
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number the rows from 0 without gaps, in the given order."""
-    return SortedRanges(rows, order).with_position(name).rows()
+    ranged = sort_into_ranges(rows, order)
+    return ranged.select(*rows.columns, position_in(ranged).alias(name))
 
 
 def running_totals(
-    rows: DataFrame, order: Order, amounts: Mapping[str, str | Column], within: Sequence[str] = ()
+    rows: DataFrame, order: Order, amounts: Amounts, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add running sums in the given order, as ``SortedRanges.with_running_totals`` does."""
-    return SortedRanges(rows, [*within, *order]).with_running_totals(amounts, within).rows()
+    """Add the sums of whole-number ``amounts`` up to and including each row, in the given order.
+
+    With ``within``, each group is summed on its own, and ``<name>_overall`` holds its total.
+    """
+    ranged = sort_into_ranges(rows, [*within, *order])
+    return running_totals_in(ranged, amounts, within).drop(RANGE, _PLACE)
 
 
 def first_rows(rows: DataFrame, n: int, order: Order, within: Sequence[str]) -> DataFrame:
@@ -123,3 +56,65 @@ def first_rows(rows: DataFrame, n: int, order: Order, within: Sequence[str]) ->
         return rows.withColumn("rank", rank).where(F.col("rank") <= n)
     ranked = running_totals(rows, order, {"rank": F.lit(1)}, within).where(F.col("rank") <= n)
     return ranked.select(*rows.columns, F.col("rank").cast("int"))
+
+
+def sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Give each row the number of its ``RANGE`` and its place there. Numberings can share this.
+
+    The result is checkpointed, because Spark samples the boundaries anew for each query.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    return checkpoint(in_order.withColumns({RANGE: F.spark_partition_id(), _PLACE: place}))
+
+
+def position_in(ranged: DataFrame) -> Column:
+    """The gap-free position of rows that are sorted into ranges."""
+    return _earlier_totals(ranged, {"n_rows": F.lit(1)})["n_rows"] + F.col(_PLACE)
+
+
+def running_totals_in(ranged: DataFrame, amounts: Amounts, within: Sequence[str] = ()) -> DataFrame:
+    """``running_totals`` of rows that are sorted into ranges."""
+    if within:
+        rows, piece = _with_earlier_group_totals(ranged, amounts, within), [_GROUP, RANGE]
+        earlier = {name: F.col(name) for name in amounts}
+    else:
+        rows, piece, earlier = ranged, [RANGE], _earlier_totals(ranged, amounts)
+    so_far = (
+        Window.partitionBy(piece)
+        .orderBy(_PLACE)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {name: earlier[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return rows.withColumns(totals).drop(_GROUP)
+
+
+def _range_totals(ranged: DataFrame, amounts: Amounts, *groups: Column) -> DataFrame:
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    return ranged.groupBy(*groups, RANGE).agg(*sums)
+
+
+def _earlier_totals(ranged: DataFrame, amounts: Amounts) -> dict[str, Column]:
+    """Per amount, the total of the ranges before a row's own. One row per range is collected."""
+    totals = {row[RANGE]: row for row in _range_totals(ranged, amounts).collect()}
+    earlier = {}
+    for name in amounts:
+        own = (totals[r][name] if r in totals else 0 for r in range(max(totals, default=0)))
+        earlier[name] = array_literal(list(accumulate(own, initial=0)), "long")[F.col(RANGE)]
+    return earlier
+
+
+def _with_earlier_group_totals(
+    ranged: DataFrame, amounts: Amounts, within: Sequence[str]
+) -> DataFrame:
+    """The same per group, by a join, because there can be any number of groups."""
+    # Structs are equal even where their fields are null, so null is a group like any other.
+    group = F.struct(*within).alias(_GROUP)
+    whole = Window.partitionBy(_GROUP)
+    totals = _range_totals(ranged, amounts, group).select(
+        _GROUP,
+        RANGE,
+        *((F.sum(name).over(whole.orderBy(RANGE)) - F.col(name)).alias(name) for name in amounts),
+        *(F.sum(name).over(whole).alias(f"{name}_overall") for name in amounts),
+    )
+    return ranged.select("*", group).join(totals, [_GROUP, RANGE])

@@ -5,7 +5,6 @@ Unless a narrow hashed model is used, the rows' other columns must identify a ro
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from functools import reduce
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.categories import with_binned_counters
 from clickloom.functions.hashing import digest_bucket
 from clickloom.functions.logistic import click_probability, log_loss
+from clickloom.functions.vectors import array_literal
 from clickloom.limits import INLINE_WIDTH
 from clickloom.model import HASHED, INTERCEPT_CATEGORY, ONEHOT, LinearModel
 from clickloom.operators.dictionary import shares_indices
@@ -24,7 +24,7 @@ from clickloom.operators.hashing import with_digests
 from clickloom.operators.lookup import fits_broadcast, lookup
 from clickloom.operators.metrics import with_loss
 from clickloom.operators.vectors import dot
-from clickloom.sources.workspace import checkpoint, scratch_table
+from clickloom.sources.workspace import checkpoint
 
 
 def score(rows: DataFrame, model: LinearModel) -> DataFrame:
@@ -87,11 +87,11 @@ def score_hashed(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
 
 
 def _inline_dot(model: LinearModel) -> Column:
+    """Collects the model's weights, of which there are at most ``width``."""
     stored = model.weights.where(F.col("idx").between(0, model.width - 1)).toArrow()
     dense = np.zeros(model.width)
     dense[stored["idx"].to_numpy()] = stored["weight"].to_numpy()
-    # Catalyst folds the text into one array; a list literal would be one expression per weight.
-    weights = F.from_json(F.lit(json.dumps(dense.tolist())), "array<double>")
+    weights = array_literal(dense.tolist(), "double")
     return F.aggregate(
         "digests",
         F.lit(0.0),
@@ -115,7 +115,7 @@ def _joined_dots(hashed: DataFrame, models: Mapping[str, LinearModel]) -> DataFr
     placed = placed.select(*row, F.array(*slots).alias("_slots"))
     if not fits_broadcast(weights):
         # Such a lookup reads its rows more than once, and storing them is cheaper than hashing.
-        placed = scratch_table(placed)
+        placed = checkpoint(placed)
     entries = placed.select(*row, F.explode_outer("_slots").alias("_slot"))
     return lookup(entries, weights, ["_slot"], "left").groupBy(row).agg(*sums)
 

@@ -15,7 +15,7 @@ from clickloom.operators.outcomes import label_changes, last_reports
 from clickloom.sources.batches import AppendTable, UpsertTable
 from clickloom.sources.folder import Folder
 from clickloom.sources.tables import read_table
-from clickloom.sources.workspace import job_folder, scratch_table
+from clickloom.sources.workspace import job_folder, scratch_space
 
 
 class DailyVectors:
@@ -36,30 +36,33 @@ class DailyVectors:
 
     def load(self, log: DataFrame) -> None:
         """Merge, in date order, each delivery in ``log`` that is new or has grown."""
-        loaded = [self.table.properties(batch) for batch in self.table.batches()]
         log = valid_lines(log).withColumn("delivery", F.col("received_at").cast("date"))
-        receipts = [
-            {"delivery": str(delivery), "n_lines": n_lines}
-            for delivery, n_lines in sorted(log.groupBy("delivery").count().collect())
-        ]
-        pending = [receipt for receipt in receipts if receipt not in loaded]
+        offered = sorted(log.groupBy("delivery").count().collect())
+        loaded = self._loaded_lines()
+        pending = {delivery: n for delivery, n in offered if loaded.get(delivery) != n}
         if not pending:
             return
-        vectors = self._encoded(log, [date.fromisoformat(r["delivery"]) for r in pending])
-        for receipt in pending:
-            is_this = F.col("delivery") == date.fromisoformat(receipt["delivery"])
-            new = vectors.where(is_this)
-            # Copies share their time of receipt, so only the same delivery can hold them.
-            if any(earlier["delivery"] == receipt["delivery"] for earlier in loaded):
-                new = new.join(self.table.read().where(is_this), "impression_id", "left_anti")
-            self.table.append(new, self.table.next_batch(), receipt)
-
-    def _encoded(self, log: DataFrame, deliveries: list[date]) -> DataFrame:
-        """Hash all of the deliveries in one pass over the log, however many they are."""
-        once = log.where(F.col("delivery").isin(deliveries)).dropDuplicates(["impression_id"])
-        dated = parse_lines(once).withColumn("day", F.col("logged_at").cast("date"))
-        vectors = hash_encode(dated, self._width).select(self.table.columns)
-        return scratch_table(vectors, ["delivery"])
+        with scratch_space(log.sparkSession) as scratch:
+            # One pass over the log hashes all of the deliveries, however many they are.
+            encoded = self._encoded(log.where(F.col("delivery").isin(list(pending))))
+            vectors = scratch.store(encoded, ["delivery"])
+            for batch, (delivery, n_lines) in enumerate(pending.items(), self.table.next_batch()):
+                is_this = F.col("delivery") == delivery
+                new = vectors.where(is_this)
+                # Copies share their time of receipt, so only the same delivery can hold them.
+                if delivery in loaded:
+                    new = new.join(self.table.read().where(is_this), "impression_id", "left_anti")
+                self.table.append(new, batch, {"delivery": str(delivery), "n_lines": n_lines})
+
+    def _loaded_lines(self) -> dict[date, int]:
+        """How many lines each delivery had when it was last loaded."""
+        receipts = map(self.table.properties, self.table.batches())
+        return {date.fromisoformat(receipt["delivery"]): receipt["n_lines"] for receipt in receipts}
+
+    def _encoded(self, log: DataFrame) -> DataFrame:
+        rows = parse_lines(log.dropDuplicates(["impression_id"]))
+        dated = rows.withColumn("day", F.col("logged_at").cast("date"))
+        return hash_encode(dated, self._width).select(self.table.columns)
 
 
 def incremental_daily_encode(

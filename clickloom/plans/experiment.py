@@ -21,7 +21,7 @@ from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.models import keep_model
 from clickloom.sources.tables import read_table, spread
-from clickloom.sources.text_log import read_text_log
+from clickloom.sources.text_log import keep_text_log
 from clickloom.sources.workspace import job_folder
 from clickloom.tasks.descent import Descent
 from clickloom.training.single import fit_onehot_vectors
@@ -64,8 +64,7 @@ def run_experiment(
     else:
         locations = log if isinstance(log, list | tuple) else [log]
         folder = job_folder(spark, "run_experiment", output, locations, **settings)
-        numbered = (folder / "lines").keep(lambda: read_text_log(spark, locations))
-        log = numbered.withColumnRenamed("line_no", "row_id")
+        log = keep_text_log(locations, folder / "lines").withColumnRenamed("line_no", "row_id")
     return _run_stages(log, folder, **settings)
 
 

@@ -11,7 +11,7 @@ from clickloom.functions import lines
 from clickloom.operators import features
 from clickloom.plans.inputs import impressions
 from clickloom.sources.tables import read_table
-from clickloom.sources.text_log import read_text_log
+from clickloom.sources.text_log import keep_text_log
 from clickloom.sources.workspace import job_folder
 
 
@@ -24,7 +24,7 @@ def ingest_text_log(
     """
     locations = [str(path) for path in (location, *fallbacks)]
     folder = job_folder(spark, "ingest_text_log", output, locations)
-    return (folder / "lines").keep(lambda: read_text_log(spark, locations))
+    return keep_text_log(locations, folder / "lines")
 
 
 def normalize_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:

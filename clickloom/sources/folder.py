@@ -134,22 +134,35 @@ def _as_json(setting: Any) -> dict[str, Any] | str:
     return asdict(setting) if is_dataclass(setting) else str(setting)
 
 
-class LoopState:
-    """The newest version of a table that a loop rewrites, without the lineage of earlier ones."""
+class Scratch:
+    """One working table at a time, under new names in ``parent``. A context manager.
+
+    Unlike a checkpoint it can be read by column and by partition, and it is removed promptly.
+    """
 
     def __init__(self, parent: Folder) -> None:
         self._parent = parent
         self._stored: Folder | None = None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store the next version, and remove the one that this object stored before it."""
-        previous, folder = self._stored, self._parent / f"loop-{uuid.uuid4().hex}"
-        folder.write(rows)
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove_own_table()
+
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` in place of the previous table, from which they may be computed."""
+        folder = self._parent / f"scratch-{uuid.uuid4().hex}"
+        folder.write(rows, partition_by)
+        self._remove_own_table()
         self._stored = folder
-        if previous is not None:
-            previous._files.delete(previous._location, True)
         return folder.read()
 
     def retain(self) -> None:
-        """Spare the current version, because something outside the loop may still read it."""
+        """Spare the current table, because something else may still read it."""
         self._stored = None
+
+    def _remove_own_table(self) -> None:
+        if self._stored is not None:
+            self._stored._files.delete(self._stored._location, True)
+            self._stored = None

@@ -11,7 +11,7 @@ from clickloom.functions import lines
 from clickloom.operators.lookup import lookup
 from clickloom.operators.ordering import running_totals
 from clickloom.sources.folder import Folder
-from clickloom.sources.workspace import checkpoint, scratch_table
+from clickloom.sources.workspace import checkpoint, scratch_space
 
 _FILE_PIECE = ["file", "offset"]
 
@@ -24,20 +24,28 @@ def first_existing(spark: SparkSession, locations: Sequence[str]) -> str:
     raise FileNotFoundError(f"no log at any of: {', '.join(map(str, locations))}")
 
 
-def read_text_log(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def keep_text_log(locations: Sequence[str], table: Folder) -> DataFrame:
     """``(line_no, line)`` for every line at the first location that exists, commas for tabs.
 
-    Lines are numbered from 0 by file name and then by their place in the file, so the numbers
-    do not depend on how Spark cuts the files. Only the line counts of the pieces are sorted.
+    They are stored in ``table``, unless that has been done before. Lines are numbered from 0 by
+    file name and then by their place in the file, however Spark cuts the files into pieces.
     """
-    text = scratch_table(
-        spark.read.text(first_existing(spark, locations)).select(
+    spark = table.spark
+    if not table.exists():
+        text = spark.read.text(first_existing(spark, locations)).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("serial"),
             lines.normalized(F.col("value")).alias("line"),
         )
-    )
+        # Serial numbers can differ from one query to the next, so they are fixed first.
+        with scratch_space(spark) as scratch:
+            table.write(_numbered(scratch.store(text)))
+    return table.read()
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Shift each piece's consecutive serial numbers. Only the pieces' line counts are sorted."""
     pieces = text.groupBy(_FILE_PIECE).agg(
         F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
     )

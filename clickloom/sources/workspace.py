@@ -5,22 +5,25 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.folder import Folder
+from clickloom.sources.folder import Folder, Scratch
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder all executors share")
         path = tempfile.mkdtemp(prefix="clickloom-")
     if context.getCheckpointDir() is None:
@@ -51,6 +54,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for readers that want few columns or partitions."""
-    return fresh_folder(rows.sparkSession, "scratch").keep(lambda: rows, partition_by)
+def scratch_space(spark: SparkSession) -> Scratch:
+    """A place in the shared folder for a working table."""
+    return Scratch(shared_folder(spark))

@@ -23,6 +23,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -95,18 +96,26 @@ def start(
         .option("checkpointLocation", (folder / "checkpoint").path)
         .trigger(**trigger)
     )
-    with _STARTING, _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set up the session for state, for as long as it takes a starting query to copy it."""
+    chosen = {name: v for name, v in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    if is_single_machine(spark):
+        # Each partition opens stores of its own, and Spark never merges partitions with state.
+        cores = spark.sparkContext.defaultParallelism
+        chosen[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+    before = {name: spark.conf.get(name, None) for name in chosen}
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

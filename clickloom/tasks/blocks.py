@@ -72,6 +72,8 @@ def make_block(
     labels: np.ndarray, lengths: np.ndarray, indices: np.ndarray, amounts: np.ndarray | None = None
 ) -> Block:
     """A block of rows whose entries lie end to end. Every row gains an entry for the intercept."""
+    if not ((labels == 0) | (labels == 1)).all():
+        raise ValueError("training needs labels of 0 or 1")
     starts = np.cumsum(lengths) - lengths
     with_intercept = np.insert(indices.astype(np.int64), starts, INTERCEPT)
     vocabulary, columns = np.unique(with_intercept, return_inverse=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass, field
+
 from pyspark.sql import DataFrame
 
 from clickloom.model import HASHED
@@ -10,6 +12,7 @@ from clickloom.operators.splits import TRAIN, VALIDATION, in_splits
 from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.models import has_model, load_model, model_notes, save_model
+from clickloom.tasks.blocks import Tally
 from clickloom.tasks.descent import Descent
 from clickloom.training.trainer import Fit, Trainer
 
@@ -17,44 +20,53 @@ _CURVE_SCHEMA = "iteration int, train_loss double, validation_loss double"
 _WATCHED = [(0, TRAIN), (0, VALIDATION)]
 
 
-def latest_save(progress: Folder) -> Folder | None:
+@dataclass
+class _Progress:
+    """What is saved beside the model."""
+
+    iteration: int = 0
+    finished: bool = False
+    curve: list[list] = field(default_factory=list)
+
+    def advance(self, trainer: Trainer) -> None:
+        """Run the next iteration. Its pass scores before it updates, so it completes this one."""
+        report = trainer.step(self.iteration + 1, {0: [TRAIN]}, _WATCHED)
+        if self.iteration:
+            self._record(report.tallies)
+        self.iteration += 1
+        self.finished = trainer.is_finished()
+        if self.finished:
+            self._record(trainer.evaluate(_WATCHED))
+
+    def _record(self, tallies: dict[tuple[int, str], Tally]) -> None:
+        self.curve.append([self.iteration, *(tallies[pair].log_loss for pair in _WATCHED)])
+
+
+def latest_save(saves: Folder) -> Folder | None:
     """The folder of the last model that was saved to the end."""
-    saves = (progress / f"iteration={t}" for t in reversed(progress.numbered("iteration")))
-    return next(filter(has_model, saves), None)
+    newest_first = (saves / f"iteration={t}" for t in reversed(saves.numbered("iteration")))
+    return next(filter(has_model, newest_first), None)
 
 
 def train_with_progress(
-    rows: DataFrame, progress: Folder, descent: Descent, width: int, save_every: int
+    rows: DataFrame, saves: Folder, descent: Descent, width: int, save_every: int
 ) -> DataFrame:
     """Train a hashed model on split rows, and give both losses after each iteration.
 
-    The model, the iteration number and the losses so far are saved in ``progress`` every
-    ``save_every`` iterations and at the end. An iteration's losses cost no pass of their own,
-    because the next iteration's pass starts by scoring with the same coefficients.
+    The model, the iteration number and the losses so far are stored in ``saves`` every
+    ``save_every`` iterations and at the end.
     """
     if save_every < 1:
         raise ValueError(f"save_every must be at least 1, not {save_every}")
-    saved = latest_save(progress)
-    start = load_model(saved) if saved else None
-    notes = model_notes(saved) if saved else {"curve": [], "finished": False}
-    if not notes["finished"]:
+    start, progress = None, _Progress()
+    if saved := latest_save(saves):
+        start, progress = load_model(saved), _Progress(**model_notes(saved))
+    if not progress.finished:
         examples = with_buckets(in_splits(rows, TRAIN, VALIDATION), width)
         with Trainer(examples, [Fit(descent, start=start)]) as trainer:
-            t = start.iterations if start else 0
-            while TRAIN in trainer.part_sizes and not notes["finished"]:
-                t += 1
-                _advance(trainer, t, notes)
-                if notes["finished"] or t % save_every == 0:
-                    save_model(trainer.model(HASHED, width), progress / f"iteration={t}", notes)
-    return local_table(rows.sparkSession, notes["curve"], _CURVE_SCHEMA)
-
-
-def _advance(trainer: Trainer, t: int, notes: dict) -> None:
-    """Run iteration ``t`` and add the losses that are now known to the notes."""
-    known = {t - 1: trainer.step(t, {0: [TRAIN]}, _WATCHED).tallies}
-    notes["finished"] = trainer.is_finished()
-    if notes["finished"]:
-        known[t] = trainer.evaluate(_WATCHED)
-    for iteration, tallies in known.items():
-        if iteration > 0:
-            notes["curve"].append([iteration, *(tallies[pair].log_loss for pair in _WATCHED)])
+            while TRAIN in trainer.part_sizes and not progress.finished:
+                progress.advance(trainer)
+                if progress.finished or progress.iteration % save_every == 0:
+                    folder = saves / f"iteration={progress.iteration}"
+                    save_model(trainer.model(HASHED, width), folder, asdict(progress))
+    return local_table(rows.sparkSession, progress.curve, _CURVE_SCHEMA)

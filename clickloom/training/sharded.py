@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.sources.folder import LoopState
 from clickloom.sources.memory import local_table
-from clickloom.sources.workspace import shared_folder
+from clickloom.sources.workspace import scratch_space
 from clickloom.tasks.blocks import INTERCEPT, Tally
 from clickloom.tasks.descent import Descent, descended
 from clickloom.tasks.sums import ROWS_SCHEMA, sum_into_rows
@@ -29,20 +28,20 @@ class ShardedCoefficients:
         self._blocks = blocks
         self._settings = settings
         self._coefficients = start
-        self._state = LoopState(shared_folder(blocks.sparkSession))
+        self._scratch = scratch_space(blocks.sparkSession)
 
     def run_pass(self, visits: Sequence[Visit], n_rows: dict[int, int], t: int) -> PassReport:
         sums = self._blocks_with_weights(visits).mapInArrow(sum_into_rows, ROWS_SCHEMA)
         updates = {}
         if n_rows:
-            sums = self._state.replace(self._updated(sums, n_rows, t))
+            sums = self._scratch.store(self._updated(sums, n_rows, t))
             coefficients = sums.where(F.col("part").isNull())
             self._coefficients = coefficients.select("fit", "idx", "weight")
             updates = _summarize_updates(coefficients.where(F.col("change").isNotNull()))
         return PassReport(_collect_tallies(sums, visits), updates)
 
     def table(self) -> DataFrame:
-        self._state.retain()
+        self._scratch.retain()
         return self._coefficients
 
     def _blocks_with_weights(self, visits: Sequence[Visit]) -> DataFrame:

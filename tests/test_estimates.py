@@ -10,6 +10,7 @@ import pytest
 from clickloom.plans import serving, sketches, training
 from clickloom.plans.scoring_sql import SCORE_HASHED_MODEL
 from clickloom.plans.serving_sql import PREDICTION_ROW_LOSS
+from clickloom.sources.workspace import fresh_folder
 from tests import by_hand
 from tests.support import Case, add_file, assert_same_rows, each_case, read_rows, rows_of, run_sql
 
@@ -113,7 +114,7 @@ def test_nothing_is_learned_from_nothing(case, outcome):
     assert outcome.num_rows == 0
 
 
-@each_case([Case(training.best_click_model, "larger_sample")])
+@each_case(Case(training.best_click_model, tables) for tables in ("larger_sample", "odd"))
 def test_best_model_clearly_beats_the_baseline_on_unseen_rows(case, data_dir, outcome):
     train, _, test = by_hand.splits(by_hand.archived(data_dir))
     predicted = {row_id: (label, probability) for row_id, label, probability in rows_of(outcome)}
@@ -121,7 +122,26 @@ def test_best_model_clearly_beats_the_baseline_on_unseen_rows(case, data_dir, ou
     assert [predicted[row.id][0] for row in test] == [row.label for row in test]
     probabilities = np.array([predicted[row.id][1] for row in test])
     baseline = by_hand.mean_loss(np.mean([row.label for row in train]), by_hand.onehot(test))
-    assert by_hand.mean_loss(probabilities, by_hand.onehot(test)) <= 0.92 * baseline
+    allowed = {"larger_sample": 0.92, "odd": 0.97}[case.tables]
+    assert by_hand.mean_loss(probabilities, by_hand.onehot(test)) <= allowed * baseline
+
+
+def best_model_with_both_test_labels(spark, data_dir):
+    """The predictions for a log, followed by those for the log with its test labels flipped."""
+    flipped = fresh_folder(spark, "flipped").path
+    lines = [
+        (row.id, ",".join([str(abs(row.label - (row.split == "test"))), *dict(row.pairs).values()]))
+        for row in by_hand.archived(data_dir)
+    ]
+    add_file(flipped, "click_log", [(row_id, None, None, line) for row_id, line in lines])
+    first, second = (training.best_click_model(spark, tables) for tables in (data_dir, flipped))
+    return first.union(second)
+
+
+@each_case([Case(best_model_with_both_test_labels, "odd")])
+def test_best_model_ignores_the_test_labels(case, outcome):
+    sides = ([(i, p) for i, label, p in rows_of(outcome) if label == side] for side in (0, 1))
+    assert_same_rows(*sides, tolerance=1e-6)
 
 
 def test_best_model_copes_with_a_single_label(spark, odd, tmp_path):

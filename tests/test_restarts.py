@@ -8,7 +8,7 @@ import pytest
 from clickloom.operators.metrics import loss_summary
 from clickloom.operators.scoring import score
 from clickloom.operators.splits import SplitRule
-from clickloom.plans import deliveries, deliveries_sql, onehot, onehot_sql, training
+from clickloom.plans import deliveries, deliveries_sql, onehot, onehot_sql, sites, training
 from clickloom.plans.experiment import click_experiment, run_experiment
 from clickloom.plans.inputs import split_impressions
 from clickloom.sources.folder import Folder
@@ -89,7 +89,7 @@ def test_a_stored_model_scores_raw_lines_after_loading(spark, odd, tmp_path, job
 
 
 def test_every_site_has_its_weights_stored(cramped, odd, tmp_path):
-    training.per_site_models(cramped, odd, tmp_path, Descent(iterations=2))
+    sites.per_site_models(cramped, odd, tmp_path, Descent(iterations=2))
     stored = Folder(cramped, str(tmp_path / "coefficients")).read()
     train, expected = by_hand.splits(by_hand.archived(odd))[0], []
     for site in {row.site for row in train} - {None}:

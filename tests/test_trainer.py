@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.mllib.classification import LogisticRegressionWithSGD
 from pyspark.mllib.linalg import SparseVector
 from pyspark.mllib.regression import LabeledPoint
@@ -89,6 +90,11 @@ def test_a_fit_only_learns_from_its_own_parts(spark):
         trainer.step(1, {0: ["validation"]})
 
 
+def test_other_labels_are_rejected(spark):
+    with pytest.raises(PythonException, match="labels of 0 or 1"):
+        Trainer(examples(spark).replace(0.0, -1.0, "label"), [Fit()])
+
+
 @pytest.mark.parametrize("setting", [{"iterations": 0}, {"step": 0.0}, {"penalty": -1.0}])
 def test_impossible_settings_are_rejected(setting):
     with pytest.raises(ValueError, match="must be positive"):
