@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.clock import as_instant
 from clickloom.sources.folder import Folder
+from clickloom.sources.workspace import is_single_machine
 from clickloom.tasks.copies import drop_nearby_copies
 
 # Keeps the ids seen so far on the executors' disks and checkpoints only what changed.
