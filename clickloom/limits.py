@@ -1,4 +1,4 @@
-"""Size limits at which an operator changes its strategy. No limit changes a result."""
+"""Limits at which an operator changes its strategy. No limit changes a result."""
 
 from __future__ import annotations
 
@@ -29,3 +29,6 @@ GROUP_BYTES = Limit("spark.clickloom.groupBytes", 32 << 20)
 
 # One row in this many is looked at to find the hot keys of a join.
 HOT_KEY_SAMPLING = Limit("spark.clickloom.hotKeySampling", 100)
+
+# Training saves its progress once this much work would be lost by a stop.
+SAVE_SECONDS = Limit("spark.clickloom.saveSeconds", 600)

@@ -39,8 +39,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     A table within the broadcast limit is broadcast. Of a larger one, only the entries of hot
     keys are, and the remaining rows are shuffled. That also spares the shuffle most of its rows.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``table`` is read more than
-    once, so it should be stored or cheap.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Both sides may be read more
+    than once, so they must be deterministic, and ``table`` should be stored or cheap.
     """
     keys = list(keys)
     if fits_broadcast(table):

@@ -84,7 +84,10 @@ def _run_stages(
     hashed = (folder / "hashed_vectors").keep(lambda: hash_encode(rows, width), ["split"])
 
     train = in_splits(onehot, TRAIN)
-    model = keep_model(folder / "model", lambda: fit_onehot_vectors(train, dictionary, descent))
+    model = keep_model(
+        folder / "model",
+        lambda: fit_onehot_vectors(train, dictionary, descent, folder / "progress"),
+    )
     return (folder / "report").keep(lambda: _report(onehot, hashed, model, width))
 
 

@@ -18,7 +18,9 @@ def _stored_site_models(
 ) -> DataFrame:
     folder = job_folder(spark, "per_site_models", output, data_dir, descent=descent, rule=rule)
     rows = with_split(impressions(spark, data_dir), rule).drop("logged_at")
-    return (folder / "coefficients").keep(lambda: fit_per_group(rows, "site_id", descent))
+    return (folder / "coefficients").keep(
+        lambda: fit_per_group(rows, "site_id", descent, folder / "progress")
+    )
 
 
 def per_site_models(

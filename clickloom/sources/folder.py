@@ -68,11 +68,11 @@ class Folder:
 
     def read(self) -> DataFrame:
         """The table stored here, with the columns it was written with, even if it is empty."""
-        schema = StructType.fromJson((self / _DESCRIPTION)._read_json()["schema"])
+        schema = StructType.fromJson(self._description()["schema"])
         return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
 
     def properties(self) -> dict[str, Any]:
-        return (self / _DESCRIPTION)._read_json()["properties"]
+        return self._description()["properties"]
 
     def keep(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """The table stored here. ``build`` is only called if it has not been stored yet."""
@@ -90,6 +90,12 @@ class Folder:
         elif (found := record._read_json()) != wanted:
             raise ValueError(f"{self.path} holds results for {found}, not for {wanted}")
 
+    def _description(self) -> dict[str, Any]:
+        record = self / _DESCRIPTION
+        if not record.exists():
+            raise FileNotFoundError(f"no job has stored a table at {self.path}")
+        return record._read_json()
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 

@@ -69,5 +69,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     if folder.is_file():
         # The file source takes a folder or a pattern, but not the path of one file.
         folder = Folder(spark, str(data_dir)) / f"{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder.path)
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(folder.path)

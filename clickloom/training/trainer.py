@@ -8,16 +8,19 @@ parts. A grid of settings or five folds therefore read the data as often as one
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.limits import BROADCAST_BYTES
+from clickloom.limits import BROADCAST_BYTES, SAVE_SECONDS
 from clickloom.model import LinearModel
 from clickloom.operators.splits import TRAIN
+from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.workspace import checkpoint
 from clickloom.tasks.blocks import BLOCK_SCHEMA, INTERCEPT, Block, Tally, pack_blocks
@@ -44,6 +47,14 @@ class Fit:
         return self.descent.first_intercept if self.start is None else self.start.intercept
 
 
+class FitState(NamedTuple):
+    """A fit's latest iteration, its intercept, and whether it has stopped moving."""
+
+    iteration: int
+    intercept: float
+    settled: bool
+
+
 class Trainer:
     """Trains ``fits``, which are referred to by their place in that list. A context manager.
 
@@ -52,11 +63,13 @@ class Trainer:
         fits: The models to train.
         part: The expression that names each example's part.
         amounts: The column with the numbers at the indices. Without it, each is 1.
+        progress: Where a long run saves itself. A trainer with the same examples and fits goes
+            on from the last save there.
 
     Attributes:
         part_sizes: The number of examples in each part that has any.
-        iterations: The number of each fit's latest iteration.
-        settled: The fits whose latest iteration changed less than their tolerance.
+        states: Where each fit stands.
+        notes: Small JSON values of the caller's, which are saved and restored with the rest.
     """
 
     def __init__(
@@ -65,33 +78,32 @@ class Trainer:
         fits: Sequence[Fit],
         part: str | Column = "split",
         amounts: str | None = None,
+        progress: Folder | None = None,
     ) -> None:
         self._fits = list(fits)
-        self._intercepts = [fit.first_intercept for fit in self._fits]
-        self.iterations = [0] * len(self._fits)
-        self.settled: set[int] = set()
+        self._progress = progress
 
-        spark, blocks = examples.sparkSession, _packed(examples, part, amounts)
+        blocks = _packed(examples, part, amounts)
         sizes = blocks.groupBy("part").sum("n_rows", "n_entries").collect()
         self.part_sizes: dict[str, int] = {name: n_rows for name, n_rows, _ in sizes}
-        entries = {name: n_entries for name, _, n_entries in sizes}
-        n_tasks = _task_count(entries, self._fits, spark.sparkContext.defaultParallelism)
-
-        start = checkpoint(_first_coefficients(blocks, self._fits))
-        settings = [fit.descent for fit in self._fits]
-        self._coefficients: Coefficients
-        if start.count() * COEFFICIENT_BYTES <= BROADCAST_BYTES.of(spark):
-            self._blocks = blocks.select("part", *Block._fields).coalesce(n_tasks).persist()
-            self._coefficients = BroadcastCoefficients(self._blocks, n_tasks, start, settings)
+
+        saved_iterations = [] if progress is None else progress.numbered("iteration")
+        if saved_iterations:
+            save = progress / f"iteration={saved_iterations[-1]}"
+            start, saved = save.read(), save.properties()
+            self.states = [FitState(*state) for state in saved["states"]]
+            self.notes: dict[str, Any] = saved["notes"]
         else:
-            by_block = blocks.repartition(n_tasks, "block").sortWithinPartitions("block")
-            self._blocks = by_block.persist()
-            self._coefficients = ShardedCoefficients(self._blocks, start, settings)
+            start = checkpoint(_first_coefficients(blocks, self._fits))
+            self.states = [FitState(0, fit.first_intercept, False) for fit in self._fits]
+            self.notes = {}
+        entries = {name: n_entries for name, _, n_entries in sizes}
+        self._blocks, self._coefficients = _prepare_passes(blocks, entries, start, self._fits)
 
     def __enter__(self) -> Trainer:
         return self
 
-    def __exit__(self, *_) -> None:
+    def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
     def run(self) -> Trainer:
@@ -99,17 +111,15 @@ class Trainer:
 
         A fit without any example to learn from is left as it started.
         """
-        running = [number for number, fit in enumerate(self._fits) if self._size_of(fit.parts)]
-        t = 0
-        while running:
-            t += 1
-            self.step(t, {number: self._fits[number].parts for number in running})
-            running = [number for number in running if not self.is_finished(number)]
+        lessons = {n: fit.parts for n, fit in enumerate(self._fits) if self._size_of(fit.parts)}
+        interval, last_save = SAVE_SECONDS.of(self._blocks.sparkSession), time.monotonic()
+        while lessons := {n: parts for n, parts in lessons.items() if not self.is_finished(n)}:
+            self.step(self._latest_iteration() + 1, lessons)
+            if self._progress is not None and time.monotonic() - last_save >= interval:
+                self.save()
+                last_save = time.monotonic()
         return self
 
-    def is_finished(self, fit: int = 0) -> bool:
-        return fit in self.settled or self.iterations[fit] >= self._fits[fit].descent.iterations
-
     def step(
         self, t: int, lessons: Mapping[int, Sequence[str]], watch: Iterable[tuple[int, str]] = ()
     ) -> PassReport:
@@ -118,31 +128,38 @@ class Trainer:
         The same pass tallies those parts, and the ``(fit, part)`` pairs in ``watch``, under the
         coefficients from before the update.
         """
-        for number, parts in lessons.items():
-            if not set(parts) <= set(self._fits[number].parts):
-                raise ValueError(f"fit {number} was not set up to learn from all of {parts}")
-        visits = [Visit(number, part, True) for number, parts in lessons.items() for part in parts]
+        for fit, parts in lessons.items():
+            if not set(parts) <= set(self._fits[fit].parts):
+                raise ValueError(f"fit {fit} was not set up to learn from all of {parts}")
+        visits = [Visit(fit, part, True) for fit, parts in lessons.items() for part in parts]
         visits += [
-            Visit(number, part, False)
-            for number, part in dict.fromkeys(watch)
-            if part not in lessons.get(number, ())
+            Visit(fit, part, False)
+            for fit, part in dict.fromkeys(watch)
+            if part not in lessons.get(fit, ())
         ]
-        n_rows = {number: self._size_of(parts) for number, parts in lessons.items()}
+        n_rows = {fit: self._size_of(parts) for fit, parts in lessons.items()}
         report = self._coefficients.run_pass(visits, n_rows, t)
-        for number, update in report.updates.items():
-            self.iterations[number] = t
-            self._intercepts[number] = update.intercept
-            norm = math.hypot(update.intercept, update.weight_norm)
-            if self._fits[number].descent.has_settled(update.change, norm, t):
-                self.settled.add(number)
+        for fit, update in report.updates.items():
+            length = math.hypot(update.intercept, update.weight_norm)
+            settled = self._fits[fit].descent.has_settled(update.change, length, t)
+            self.states[fit] = FitState(t, update.intercept, settled)
         return report
 
     def evaluate(self, pairs: Iterable[tuple[int, str]]) -> dict[tuple[int, str], Tally]:
         """Score each ``(fit, part)`` under the current coefficients, all in one pass."""
         return self.step(0, {}, pairs).tallies
 
-    def intercept(self, fit: int = 0) -> float:
-        return self._intercepts[fit]
+    def is_finished(self, fit: int = 0) -> bool:
+        state = self.states[fit]
+        return state.settled or state.iteration >= self._fits[fit].descent.iterations
+
+    def save(self) -> None:
+        """Store the coefficients, states and notes in the ``progress`` folder."""
+        if self._progress is None:
+            raise ValueError("this trainer was given no folder for its progress")
+        save = self._progress / f"iteration={self._latest_iteration()}"
+        properties = {"states": self.states, "notes": self.notes}
+        save.write(self._coefficients.table(), properties=properties)
 
     def weights(self) -> DataFrame:
         """``(fit, idx, weight)`` for every index that a fit started with or can learn."""
@@ -153,8 +170,11 @@ class Trainer:
     ) -> LinearModel:
         """One fit as it stands, as a model for the encoding that the examples have."""
         weights = self.weights().where(F.col("fit") == fit).drop("fit")
-        intercept, iterations = self._intercepts[fit], self.iterations[fit]
-        return LinearModel(encoder, width, intercept, weights, dictionary, iterations=iterations)
+        iteration, intercept, _ = self.states[fit]
+        return LinearModel(encoder, width, intercept, weights, dictionary, iterations=iteration)
+
+    def _latest_iteration(self) -> int:
+        return max(state.iteration for state in self.states)
 
     def _size_of(self, parts: Sequence[str]) -> int:
         return sum(self.part_sizes.get(part, 0) for part in parts)
@@ -168,6 +188,19 @@ def _packed(examples: DataFrame, part: str | Column, amounts: str | None) -> Dat
     return checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _prepare_passes(
+    blocks: DataFrame, entries: Mapping[str, int], start: DataFrame, fits: Sequence[Fit]
+) -> tuple[DataFrame, Coefficients]:
+    """Count the coefficients to choose where they live, and cache the blocks to suit that."""
+    spark, settings = blocks.sparkSession, [fit.descent for fit in fits]
+    n_tasks = _task_count(entries, fits, spark.sparkContext.defaultParallelism)
+    if start.count() * COEFFICIENT_BYTES <= BROADCAST_BYTES.of(spark):
+        cached = blocks.select("part", *Block._fields).coalesce(n_tasks).persist()
+        return cached, BroadcastCoefficients(cached, n_tasks, start, settings)
+    cached = blocks.repartition(n_tasks, "block").sortWithinPartitions("block").persist()
+    return cached, ShardedCoefficients(cached, start, settings)
+
+
 def _task_count(entries: Mapping[str, int], fits: Sequence[Fit], cores: int) -> int:
     """As many tasks as the work of a pass can keep busy, and more if they would grow too large."""
     work = sum(entries.get(part, 0) for fit in fits for part in fit.parts)

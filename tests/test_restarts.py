@@ -5,10 +5,19 @@ from contextlib import contextmanager
 
 import pytest
 
+from clickloom.limits import BROADCAST_BYTES, SAVE_SECONDS
 from clickloom.operators.metrics import loss_summary
 from clickloom.operators.scoring import score
 from clickloom.operators.splits import SplitRule
-from clickloom.plans import deliveries, deliveries_sql, onehot, onehot_sql, sites, training
+from clickloom.plans import (
+    deliveries,
+    deliveries_sql,
+    onehot,
+    onehot_sql,
+    selection,
+    sites,
+    training,
+)
 from clickloom.plans.experiment import click_experiment, run_experiment
 from clickloom.plans.inputs import split_impressions
 from clickloom.sources.folder import Folder
@@ -63,16 +72,42 @@ def test_the_experiment_takes_text_files(spark, tmp_path):
     assert_same_rows(report, expected_training.experiment_report(str(tmp_path), 3))
 
 
-def test_training_goes_on_from_its_last_save(spark, odd, tmp_path, monkeypatch):
+@pytest.fixture
+def iterations_run(monkeypatch) -> list[int]:
+    """Fills with the number of every iteration that any trainer runs."""
+    numbers, step = [], Trainer.step
+
+    def recorded_step(trainer, t, lessons, *watch):
+        numbers.extend([t] if lessons else [])
+        return step(trainer, t, lessons, *watch)
+
+    monkeypatch.setattr(Trainer, "step", recorded_step)
+    return numbers
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_a_long_search_goes_on_from_its_last_save(
+    spark, odd, tmp_path, iterations_run, broadcast_bytes
+):
+    session = spark.newSession()
+    session.conf.set(SAVE_SECONDS.setting, 0)
+    session.conf.set(BROADCAST_BYTES.setting, broadcast_bytes)
+    with stopped_before("iteration=3"):
+        selection.tune_step_and_penalty(session, odd, tmp_path, descent=SHORT)
+    losses = selection.tune_step_and_penalty(session, odd, tmp_path, descent=SHORT)
+    assert_same_rows(losses, expected_training.tuning_results(odd, 3))
+    assert iterations_run == [1, 2, 3, 3]
+
+
+def test_a_training_curve_goes_on_from_its_last_save(spark, odd, tmp_path, iterations_run):
     settings = {"output": tmp_path, "descent": Descent(iterations=7), "save_every": 2}
-    with stopped_before("iteration=6/weights"):
+    with stopped_before("iteration=6"):
         training.resumable_training_curve(spark, odd, **settings)
-    steps, step = [], Trainer.step
-    monkeypatch.setattr(Trainer, "step", lambda s, t, *rest: steps.append(t) or step(s, t, *rest))
+    iterations_run.clear()
     for _ in range(2):
         curve = training.resumable_training_curve(spark, odd, **settings)
         assert_same_rows(curve, expected_training.training_curve(odd, 7))
-    assert [t for t in steps if t] == [5, 6, 7]
+    assert iterations_run == [5, 6, 7]
 
 
 @pytest.mark.parametrize(
