@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from typing import Any
@@ -109,6 +110,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and show or store its result."""
     jobs = all_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
@@ -118,6 +120,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = parse_settings(job, [*options.set, *output])
     except (TypeError, ValueError) as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("clickloom").setLevel(logging.INFO)
     spark = build_session(options.master)
     result = job(spark, options.input, **settings)
     if options.result is None:

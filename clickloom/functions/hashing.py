@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The usual number of buckets, and the most that an integer index can address.
 DEFAULT_WIDTH = 2**15
 MAX_WIDTH = 2**31 - 1
 

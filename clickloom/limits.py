@@ -15,6 +15,7 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The limit that holds in this session."""
         return int(spark.conf.get(self.setting, str(self.default)))
 
 

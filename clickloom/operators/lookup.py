@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -13,6 +14,8 @@ from pyspark.sql.types import ArrayType, StringType
 from clickloom.limits import BROADCAST_BYTES, HOT_KEY_SAMPLING
 from clickloom.sources.workspace import checkpoint
 
+_log = logging.getLogger(__name__)
+
 # What a broadcast hash table spends on each row and on each fixed-width column.
 _ROW_OVERHEAD = 24
 _COLUMN_BYTES = 8
@@ -45,6 +48,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    _log.info("the table for %s exceeds the broadcast limit; looking for hot keys", keys)
     hot = F.broadcast(_hot_keys(rows, table, keys).withColumn("_hot", F.lit(True)))
     hot_entries = F.broadcast(table.join(hot, keys, "left_semi"))
     # A null key matches nothing, yet a shuffle would send all of its rows to the same task.

@@ -23,12 +23,15 @@ class AppendTable:
         self._partition_by = partition_by
 
     def batches(self) -> list[int]:
+        """The numbers of the stored batches, ascending."""
         return self._folder.numbered("batch")
 
     def next_batch(self) -> int:
+        """The number after the highest stored one."""
         return max(self.batches(), default=-1) + 1
 
     def properties(self, batch: int) -> dict[str, Any]:
+        """The properties that a batch was appended with."""
         return self._batch_folder(batch).properties()
 
     def append(
@@ -40,6 +43,7 @@ class AppendTable:
             folder.write(rows.select(self.columns), self._partition_by, properties)
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         return self.read_batches(self.batches()).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
@@ -70,6 +74,7 @@ class UpsertTable:
         self._snapshot_every = snapshot_every
 
     def next_batch(self) -> int:
+        """The number after the highest stored one."""
         return self._log.next_batch()
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
@@ -82,6 +87,7 @@ class UpsertTable:
         self._log.append(changes, batch, {"snapshot": is_snapshot})
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         live = self._live_batches()
         versions = self._log.read_batches(live)
         return self._latest(versions) if len(live) > 1 else versions.drop("batch")

@@ -8,6 +8,7 @@ streaming checkpoints, this needs a file system whose folder renames are atomic.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -20,6 +21,8 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 # Spark's readers skip files and folders whose names start with an underscore.
 _DESCRIPTION = "_table.json"
 _STAGING_PREFIX = "_staging-"
@@ -65,6 +68,7 @@ class Folder:
             rows.write.partitionBy(*partition_by).parquet(staging.path)
             description = {"schema": rows.schema.jsonValue(), "properties": properties or {}}
             (staging / _DESCRIPTION)._write_json(description)
+        _log.info("stored %s", self.path)
 
     def read(self) -> DataFrame:
         """The table stored here, with the columns it was written with, even if it is empty."""
@@ -72,11 +76,14 @@ class Folder:
         return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
 
     def properties(self) -> dict[str, Any]:
+        """The properties that the table here was written with."""
         return self._description()["properties"]
 
     def keep(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """The table stored here. ``build`` is only called if it has not been stored yet."""
-        if not self.exists():
+        if self.exists():
+            _log.info("kept %s from an earlier run", self.path)
+        else:
             self.write(build(), partition_by)
         return self.read()
 

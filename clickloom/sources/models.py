@@ -73,6 +73,7 @@ class Catalog:
         return self.model(name).weights if _is_path(name) else self._supplied_weights(name)
 
     def model(self, name: str) -> LinearModel:
+        """A model with its weights and, if it is one-hot, its dictionary."""
         if _is_path(name):
             return load_model(Folder(self._spark, name))
         found = self._models_where(F.col("model_name") == name)

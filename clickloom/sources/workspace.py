@@ -15,6 +15,7 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, and not on a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 

@@ -36,6 +36,7 @@ class HourlyLoss:
         )
 
     def start(self, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Start on a stream of live log rows, or resume from the folder's checkpoint."""
         timed = valid_lines(log).where(F.col("logged_at").isNotNull())
         arrivals = first_arrivals(timed, options).select(
             "impression_id", hour_start(F.col("logged_at")).alias("hour_start"), "line"
@@ -68,6 +69,7 @@ class SiteClickRates:
         )
 
     def start(self, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Start on a stream of live log rows, or resume from the folder's checkpoint."""
         labels = parse_lines(log).select("impression_id", "site_id", "received_at", "label")
         loss = constant_log_loss(F.col("click_rate"), F.col("n_rows"), F.col("n_clicks"))
         rates = click_rates(first_arrivals(labels, options), "site_id")
@@ -88,7 +90,11 @@ class NewCategories:
         )
 
     def start(self, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        """A small dictionary filters the features, a large one their counts, which are unskewed."""
+        """Start on a stream of live log rows, or resume from the folder's checkpoint.
+
+        A small dictionary filters the features. A large one filters their counts, which hold
+        each category once and so have no hot key.
+        """
         features = explode_features(parse_lines(first_arrivals(valid_lines(log), options)))
         if fits_broadcast(self._known):
             features = features.join(F.broadcast(self._known), CATEGORY, "left_anti")

@@ -37,6 +37,7 @@ class ReportPairing:
     def start(
         self, predictions: DataFrame, reports: DataFrame, options: StreamOptions = StreamOptions()
     ) -> StreamingQuery:
+        """Start on the two streams, or resume from the folder's checkpoint."""
         usable, horizon = usable_predictions(predictions), options.horizon
         labelled = reports.where(F.col("label").isNotNull())
         predicted = without_copies(usable, ["impression_id", "scorer"], "scored_at", horizon)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.categories import with_binned_counters
 from clickloom.functions.vectors import to_ml_vector
-from clickloom.limits import BROADCAST_BYTES
 from clickloom.model import HASHED, LinearModel
 from clickloom.operators.hashing import hash_encode
 from clickloom.operators.metrics import click_counts, loss_summary
@@ -25,14 +24,17 @@ from clickloom.operators.splits import TRAIN, VALIDATION, in_splits
 from clickloom.sources.memory import local_table
 from clickloom.sources.workspace import checkpoint
 
+# Spark ML broadcasts every weight; these take 32 MiB. ``Trainer`` has no such bound.
+_MAX_WIDTH = 2**22
+
 # Every task returns a dense gradient, which for fewer rows costs more than computing it.
 _MIN_TASK_ROWS = 25_000
 
 
 def _ml_examples(rows: DataFrame, width: int) -> DataFrame:
     """Hashed rows, checkpointed because the solver reads them before it caches them."""
-    if 8 * width > BROADCAST_BYTES.default:
-        raise ValueError(f"Spark ML broadcasts all weights, and {width} are too many for that")
+    if width > _MAX_WIDTH:
+        raise ValueError(f"Spark ML takes at most {_MAX_WIDTH} buckets here, not {width}")
     vector = to_ml_vector(width, F.col("indices"), F.col("counts")).alias("features")
     return checkpoint(hash_encode(rows, width).select("label", vector))
 

@@ -7,6 +7,7 @@ parts. A grid of settings or five folds therefore read the data as often as one
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from collections.abc import Iterable, Mapping, Sequence
@@ -29,6 +30,8 @@ from clickloom.training.broadcast import COEFFICIENT_BYTES, BroadcastCoefficient
 from clickloom.training.passes import COEFFICIENT_SCHEMA, Coefficients, PassReport, Visit
 from clickloom.training.sharded import ShardedCoefficients
 
+_log = logging.getLogger(__name__)
+
 # With fewer entries, starting a task costs more than its arithmetic. More are over 200 MB.
 _MIN_TASK_ENTRIES = 1_000_000
 _MAX_TASK_ENTRIES = 50_000_000
@@ -143,6 +146,9 @@ class Trainer:
             length = math.hypot(update.intercept, update.weight_norm)
             settled = self._fits[fit].descent.has_settled(update.change, length, t)
             self.states[fit] = FitState(t, update.intercept, settled)
+        if lessons:
+            change = max(update.change for update in report.updates.values())
+            _log.info("iteration %d moved %d fit(s) by at most %.4g", t, len(lessons), change)
         return report
 
     def evaluate(self, pairs: Iterable[tuple[int, str]]) -> dict[tuple[int, str], Tally]:
@@ -150,6 +156,7 @@ class Trainer:
         return self.step(0, {}, pairs).tallies
 
     def is_finished(self, fit: int = 0) -> bool:
+        """Whether a fit has settled or used up its iterations."""
         state = self.states[fit]
         return state.settled or state.iteration >= self._fits[fit].descent.iterations
 
@@ -194,7 +201,10 @@ def _prepare_passes(
     """Count the coefficients to choose where they live, and cache the blocks to suit that."""
     spark, settings = blocks.sparkSession, [fit.descent for fit in fits]
     n_tasks = _task_count(entries, fits, spark.sparkContext.defaultParallelism)
-    if start.count() * COEFFICIENT_BYTES <= BROADCAST_BYTES.of(spark):
+    n_coefficients = start.count()
+    is_small = n_coefficients * COEFFICIENT_BYTES <= BROADCAST_BYTES.of(spark)
+    _log.info("%d coefficients are %s", n_coefficients, "broadcast" if is_small else "sharded")
+    if is_small:
         cached = blocks.select("part", *Block._fields).coalesce(n_tasks).persist()
         return cached, BroadcastCoefficients(cached, n_tasks, start, settings)
     cached = blocks.repartition(n_tasks, "block").sortWithinPartitions("block").persist()

@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line and the README."""
 
 from pathlib import Path
 
@@ -7,9 +7,12 @@ import pytest
 from clickloom import cli
 from clickloom.operators.splits import SplitRule
 from clickloom.plans.training import train_hashed_model
+from clickloom.sources.tables import read_table
 from clickloom.tasks.descent import Descent
 from tests.support import rows_of
 
+README = (Path(__file__).parents[1] / "README.md").read_text()
+
 
 def test_settings_reach_arguments_and_their_fields():
     assignments = ["width=64", "descent.step=2", 'rule.names=["a","b"]', "rule.weights=[1,3]"]
@@ -35,5 +38,10 @@ def test_a_job_stores_its_tables_and_its_result(spark, odd, tmp_path):
 
 
 def test_the_readme_names_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in cli.all_jobs() if f"`{name}`" not in readme] == []
+    assert [name for name in cli.all_jobs() if f"`{name}`" not in README] == []
+
+
+def test_the_example_in_the_readme_runs(spark, odd):
+    names = {"log": read_table(spark, odd, "click_log")}
+    exec(README.split("```python")[1].split("```")[0], names)
+    assert sorted(row.split for row in names["report"].collect()) == ["test", "train", "validation"]

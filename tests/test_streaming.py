@@ -4,11 +4,16 @@ from datetime import datetime, timedelta
 from functools import wraps
 from pathlib import Path
 
+import pytest
+
+from clickloom import Descent
 from clickloom.plans import live, live_sql
 from clickloom.sources.folder import Folder
+from clickloom.sources.models import Catalog
 from clickloom.sources.tables import SCHEMAS, stream_table
 from clickloom.sources.workspace import fresh_folder
 from clickloom.streaming.impressions import HashEncoding
+from clickloom.streaming.learning import DailyLearning
 from clickloom.streaming.outcomes import ReportPairing
 from clickloom.streaming.runner import StreamOptions
 from tests.expected_training import daily_learning
@@ -60,6 +65,14 @@ def test_each_day_is_learned_once_even_if_its_rows_come_out_of_order(case, data_
     assert_same_rows(outcome, daily_learning(data_dir), tolerance=1e-6)
 
 
+def test_a_running_stream_learns_a_day_once_the_next_has_begun(spark, odd, tmp_path):
+    model = Catalog(spark, odd).model("hashed_current")
+    job = DailyLearning(Folder(spark, str(tmp_path)), model, Descent(step=1.0))
+    job.start(stream_table(spark, odd, "live_log", 2**30)).awaitTermination()
+    *_, intercept_before_last_day, _ = daily_learning(odd)[-2]
+    assert job.current_model().intercept == pytest.approx(intercept_before_last_day)
+
+
 def rows_in_state(query) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
