@@ -25,9 +25,14 @@ def hash_key(feature_id: Column, value: Column) -> Column:
     return F.concat(value, feature_id.cast("string"))
 
 
+def md5_digits(key: Column) -> Column:
+    """The hexadecimal MD5 digest of a key's UTF-8 bytes. As bytes, it is quicker to slice."""
+    return F.md5(key).cast("binary")
+
+
 def hex_number(digest: Column, start: int, digits: int) -> Column:
     """Up to 15 hexadecimal digits of ``digest``, from the 1-based ``start``, as a long."""
-    return F.conv(F.substring(digest, start, digits), 16, 10).cast("long")
+    return F.conv(F.substring(digest, start, digits).cast("string"), 16, 10).cast("long")
 
 
 def digest_bucket(digest: Column, width: int) -> Column:
@@ -46,8 +51,8 @@ def digest_bucket(digest: Column, width: int) -> Column:
 
 
 def digests(keys: Column) -> Column:
-    """The MD5 digest of each key's UTF-8 bytes."""
-    return F.transform(keys, lambda key: F.md5(key))
+    """The digest of each key."""
+    return F.transform(keys, md5_digits)
 
 
 def digest_buckets(key_digests: Column, width: int) -> Column:

@@ -13,6 +13,7 @@ from clickloom.functions.hashing import (
     digest_buckets,
     digests,
     hash_key,
+    md5_digits,
     run_lengths,
 )
 from clickloom.operators.features import CATEGORY, explode_features, hash_keys, other_columns
@@ -67,7 +68,7 @@ def bucket_mapping(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     key = F.explode_outer(F.array_distinct(hash_keys(rows))).alias("hash_key")
     keyed = rows.select(*other_columns(rows), key).where(F.col("hash_key").isNotNull())
     return keyed.withColumns(
-        {f"bucket_{width}": digest_bucket(F.md5("hash_key"), width) for width in widths}
+        {f"bucket_{width}": digest_bucket(md5_digits(F.col("hash_key")), width) for width in widths}
     )
 
 
@@ -82,7 +83,7 @@ def collision_sweep(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
         for width in widths
     ]
     loads = (
-        keys.select(F.md5("key").alias("digest"))
+        keys.select(md5_digits(F.col("key")).alias("digest"))
         .select(F.inline(F.array(*placements)))
         .groupBy("n_buckets", "bucket")
         .agg(F.count("*").alias("load"))
@@ -131,7 +132,8 @@ def explain_buckets(rows: DataFrame, weights: DataFrame, width: int) -> DataFram
     """Each reached bucket with its weight, its number of categories and the most frequent one."""
     counts = explode_features(rows).groupBy(CATEGORY).agg(F.count("*").alias("n_rows"))
     most_frequent = F.min(F.struct(-F.col("n_rows"), *CATEGORY, "n_rows"))
-    buckets = counts.groupBy(digest_bucket(F.md5(_category_key()), width).alias("bucket")).agg(
+    bucket = digest_bucket(md5_digits(_category_key()), width).alias("bucket")
+    buckets = counts.groupBy(bucket).agg(
         F.count("*").alias("n_categories"), most_frequent.alias("top")
     )
     return buckets.join(weights, F.col("bucket") == F.col("idx"), "left").select(

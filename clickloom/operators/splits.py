@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.hashing import hex_number
+from clickloom.functions.hashing import hex_number, md5_digits
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 DEFAULT_SEED = 42
@@ -22,7 +22,7 @@ DEFAULT_SEED = 42
 
 def uniform_draw(row_id: Column, seed: int) -> Column:
     """A number in [0, 1): the first 32 bits of the MD5 digest of ``<seed>:<row_id>``."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), row_id.cast("string")))
+    digest = md5_digits(F.concat(F.lit(f"{seed}:"), row_id.cast("string")))
     return hex_number(digest, 1, 8) / 2**32
 
 

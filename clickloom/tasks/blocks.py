@@ -45,7 +45,7 @@ class Block(NamedTuple):
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each row's margin, given the weights at ``indices``."""
-        terms = weights.take(self.columns)
+        terms = weights[self.columns]
         if self.amounts is not None:
             terms *= self.amounts
         return np.add.reduceat(terms, np.cumsum(self.lengths) - self.lengths)
@@ -78,9 +78,9 @@ def make_block(
     with_intercept = np.insert(indices.astype(np.int64), starts, INTERCEPT)
     vocabulary, columns = np.unique(with_intercept, return_inverse=True)
     return Block(
-        labels.astype(np.float64),
-        (lengths + 1).astype(np.int32),
-        columns.astype(np.int32),
+        labels,
+        lengths + 1,
+        columns,
         None if amounts is None else np.insert(amounts.astype(np.float64), starts, 1.0),
         vocabulary,
     )
@@ -119,8 +119,8 @@ def _packed_parts(examples: pa.Table) -> Iterator[pa.RecordBatch]:
             pc.list_flatten(rows["amounts"]).to_numpy() if "amounts" in rows.schema.names else None,
         )
         arrays = {
-            name: pa.array([None if array is None else array.tobytes()], pa.binary())
-            for name, array in block._asdict().items()
+            name: pa.array([None if array is None else array.astype(dtype).tobytes()], pa.binary())
+            for name, array, dtype in zip(Block._fields, block, _stored_types(len(block.indices)))
         }
         yield pa.record_batch(
             {
@@ -133,17 +133,18 @@ def _packed_parts(examples: pa.Table) -> Iterator[pa.RecordBatch]:
         )
 
 
-def unpack_block(batch: pa.RecordBatch, row: int) -> Block:
-    """The block that ``pack_blocks`` stored in a row, without copying it."""
+def _stored_types(n_indices: int) -> list[np.dtype]:
+    """The types of a block's packed arrays. Up to 65,536 indices, an entry takes two bytes."""
+    return [np.uint8, np.int32, np.min_scalar_type(n_indices - 1), np.float64, np.int64]
 
-    def view(name: str, dtype: type) -> np.ndarray | None:
-        value = batch[name][row]
-        return np.frombuffer(value.as_buffer(), dtype) if value.is_valid else None
 
-    return Block(
-        view("labels", np.float64),
-        view("lengths", np.int32),
-        view("columns", np.int32),
-        view("amounts", np.float64),
-        view("indices", np.int64),
+def unpack_block(batch: pa.RecordBatch, row: int) -> Block:
+    """The block that ``pack_blocks`` stored in a row."""
+    n_indices = batch["indices"][row].as_buffer().size // np.dtype(np.int64).itemsize
+    cells = (batch[name][row] for name in Block._fields)
+    block = Block._make(
+        np.frombuffer(cell.as_buffer(), dtype) if cell.is_valid else None
+        for cell, dtype in zip(cells, _stored_types(n_indices))
     )
+    # NumPy would otherwise widen the columns again for each use.
+    return block._replace(columns=block.columns.astype(np.intp))

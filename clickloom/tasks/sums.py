@@ -39,8 +39,10 @@ def sum_into_vector(
     sums = np.zeros(size)
     for batch in blocks:
         for row, part in enumerate(batch["part"].to_pylist()):
+            if part not in visitors:
+                continue
             block = unpack_block(batch, row)
-            for span, learns, tally_place in visitors.get(part, ()):
+            for span, learns, tally_place in visitors[part]:
                 places, local = weights_at(block.indices, indices.value[span], weights.value[span])
                 margins = block.margins(local)
                 sums[tally_place : tally_place + TALLY_SIZE] += block.tally(margins)

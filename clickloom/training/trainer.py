@@ -32,7 +32,7 @@ from clickloom.training.sharded import ShardedCoefficients
 
 _log = logging.getLogger(__name__)
 
-# With fewer entries, starting a task costs more than its arithmetic. More are over 200 MB.
+# With fewer entries, starting a task costs more than its arithmetic. More can exceed 200 MB.
 _MIN_TASK_ENTRIES = 1_000_000
 _MAX_TASK_ENTRIES = 50_000_000
 

@@ -47,9 +47,11 @@ def test_unusable_lines_are_told_apart(spark):
 @pytest.mark.parametrize("width", [1, 3, 4, 100, 32768, 1_000_003, 2**30, 2**31 - 2, 2**31 - 1])
 def test_a_bucket_is_the_whole_digest_modulo_the_width(spark, width):
     keys = ["", "é0", *map(str, range(500))]
-    buckets = evaluate(
-        spark, "key string", zip(keys), lambda key: hashing.digest_bucket(F.md5(key), width)
-    )
+
+    def bucket(key):
+        return hashing.digest_bucket(hashing.md5_digits(key), width)
+
+    buckets = evaluate(spark, "key string", zip(keys), bucket)
     assert buckets == [by_hand.bucket(key, width) for key in keys]
 
 
