@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from clickloom.limits import BROADCAST_BYTES
-from clickloom.tasks.blocks import Tally
+from clickloom.tasks.blocks import Block, Tally
 from clickloom.tasks.descent import Descent, norm
 from clickloom.tasks.sums import (
     TALLY_SIZE,
@@ -38,7 +38,7 @@ class BroadcastCoefficients:
     def __init__(
         self, blocks: DataFrame, n_tasks: int, start: DataFrame, settings: Sequence[Descent]
     ) -> None:
-        self._blocks = blocks
+        self._blocks = blocks.select("part", *Block._fields).coalesce(n_tasks).persist()
         self._n_tasks = n_tasks
         self._settings = settings
         self._context = blocks.sparkSession.sparkContext
@@ -67,6 +67,10 @@ class BroadcastCoefficients:
         rows = self._layout.select(["fit", "idx"]).append_column("weight", [self._weights.copy()])
         return self._blocks.sparkSession.createDataFrame(rows)
 
+    def release(self) -> None:
+        self._blocks.unpersist()
+        self._indices.destroy()
+
     def _add_up(self, visits: Sequence[Visit]) -> np.ndarray:
         size = len(self._weights) + TALLY_SIZE * len(visits)
         visitors = defaultdict(list)

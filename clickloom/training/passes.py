@@ -43,3 +43,6 @@ class Coefficients(Protocol):
 
     def table(self) -> DataFrame:
         """The current ``(fit, idx, weight)`` rows, intercepts included."""
+
+    def release(self) -> None:
+        """Free what is cached for further passes. ``table`` still works afterwards."""

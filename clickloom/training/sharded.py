@@ -24,8 +24,13 @@ from clickloom.training.passes import PassReport, Update, Visit
 class ShardedCoefficients:
     """The coefficients of all fits, rewritten to the shared folder by every iteration."""
 
-    def __init__(self, blocks: DataFrame, start: DataFrame, settings: Sequence[Descent]) -> None:
-        self._blocks = blocks
+    def __init__(
+        self, blocks: DataFrame, n_tasks: int, start: DataFrame, settings: Sequence[Descent]
+    ) -> None:
+        self._blocks = blocks.repartition(n_tasks, "block").sortWithinPartitions("block").persist()
+        self._n_tasks = n_tasks
+        self._routes: DataFrame | None = None
+        self._routed: set[tuple[int, str]] = set()
         self._settings = settings
         self._coefficients = start
         self._scratch = scratch_space(blocks.sparkSession)
@@ -44,13 +49,34 @@ class ShardedCoefficients:
         self._scratch.retain()
         return self._coefficients
 
+    def release(self) -> None:
+        for cached in (self._routes, self._blocks):
+            if cached is not None:
+                cached.unpersist()
+
+    def _routes_for(self, pairs: set[tuple[int, str]]) -> DataFrame:
+        """Which ``block`` needs which ``(fit, idx)``, for at least these ``(fit, part)`` pairs.
+
+        That stays the same from pass to pass, so it is cached, sorted and ready to be joined.
+        """
+        if self._routes is None or not pairs <= self._routed:
+            if self._routes is not None:
+                self._routes.unpersist()
+            visitors = local_table(self._blocks.sparkSession, pairs, "fit int, part string")
+            routes = self._blocks.join(F.broadcast(visitors), "part").select(
+                "fit", "part", "block", F.explode_outer("vocabulary").alias("idx")
+            )
+            by_index = routes.repartition(self._n_tasks, "fit", "idx")
+            self._routes = by_index.sortWithinPartitions("fit", "idx").persist()
+            self._routed = pairs
+        return self._routes
+
     def _blocks_with_weights(self, visits: Sequence[Visit]) -> DataFrame:
         visitors = local_table(
             self._blocks.sparkSession, visits, "fit int, part string, learns boolean"
         )
-        wanted = self._blocks.join(F.broadcast(visitors), "part").select(
-            "block", "fit", "learns", F.explode_outer("vocabulary").alias("idx")
-        )
+        routes = self._routes_for({(visit.fit, visit.part) for visit in visits})
+        wanted = routes.join(F.broadcast(visitors), ["fit", "part"])
         entry = F.struct("idx", F.coalesce("weight", F.lit(0.0)).alias("weight"))
         fetched = (
             wanted.join(self._coefficients.hint("merge"), ["fit", "idx"], "left")

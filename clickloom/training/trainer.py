@@ -24,7 +24,7 @@ from clickloom.operators.splits import TRAIN
 from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.workspace import checkpoint
-from clickloom.tasks.blocks import BLOCK_SCHEMA, INTERCEPT, Block, Tally, pack_blocks
+from clickloom.tasks.blocks import BLOCK_SCHEMA, INTERCEPT, Tally, pack_blocks
 from clickloom.tasks.descent import Descent
 from clickloom.training.broadcast import COEFFICIENT_BYTES, BroadcastCoefficients
 from clickloom.training.passes import COEFFICIENT_SCHEMA, Coefficients, PassReport, Visit
@@ -85,6 +85,7 @@ class Trainer:
     ) -> None:
         self._fits = list(fits)
         self._progress = progress
+        self._save_seconds = SAVE_SECONDS.of(examples.sparkSession)
 
         blocks = _packed(examples, part, amounts)
         sizes = blocks.groupBy("part").sum("n_rows", "n_entries").collect()
@@ -101,13 +102,13 @@ class Trainer:
             self.states = [FitState(0, fit.first_intercept, False) for fit in self._fits]
             self.notes = {}
         entries = {name: n_entries for name, _, n_entries in sizes}
-        self._blocks, self._coefficients = _prepare_passes(blocks, entries, start, self._fits)
+        self._coefficients = _place_coefficients(blocks, entries, start, self._fits)
 
     def __enter__(self) -> Trainer:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._coefficients.release()
 
     def run(self) -> Trainer:
         """Iterate until every fit has settled or used up its iterations.
@@ -115,10 +116,10 @@ class Trainer:
         A fit without any example to learn from is left as it started.
         """
         lessons = {n: fit.parts for n, fit in enumerate(self._fits) if self._size_of(fit.parts)}
-        interval, last_save = SAVE_SECONDS.of(self._blocks.sparkSession), time.monotonic()
+        last_save = time.monotonic()
         while lessons := {n: parts for n, parts in lessons.items() if not self.is_finished(n)}:
             self.step(self._latest_iteration() + 1, lessons)
-            if self._progress is not None and time.monotonic() - last_save >= interval:
+            if self._progress is not None and time.monotonic() - last_save >= self._save_seconds:
                 self.save()
                 last_save = time.monotonic()
         return self
@@ -195,20 +196,17 @@ def _packed(examples: DataFrame, part: str | Column, amounts: str | None) -> Dat
     return checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _prepare_passes(
+def _place_coefficients(
     blocks: DataFrame, entries: Mapping[str, int], start: DataFrame, fits: Sequence[Fit]
-) -> tuple[DataFrame, Coefficients]:
-    """Count the coefficients to choose where they live, and cache the blocks to suit that."""
+) -> Coefficients:
+    """Count the coefficients to choose where they live between passes."""
     spark, settings = blocks.sparkSession, [fit.descent for fit in fits]
     n_tasks = _task_count(entries, fits, spark.sparkContext.defaultParallelism)
     n_coefficients = start.count()
     is_small = n_coefficients * COEFFICIENT_BYTES <= BROADCAST_BYTES.of(spark)
     _log.info("%d coefficients are %s", n_coefficients, "broadcast" if is_small else "sharded")
-    if is_small:
-        cached = blocks.select("part", *Block._fields).coalesce(n_tasks).persist()
-        return cached, BroadcastCoefficients(cached, n_tasks, start, settings)
-    cached = blocks.repartition(n_tasks, "block").sortWithinPartitions("block").persist()
-    return cached, ShardedCoefficients(cached, start, settings)
+    placement = BroadcastCoefficients if is_small else ShardedCoefficients
+    return placement(blocks, n_tasks, start, settings)
 
 
 def _task_count(entries: Mapping[str, int], fits: Sequence[Fit], cores: int) -> int:
