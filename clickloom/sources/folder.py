@@ -88,14 +88,22 @@ class Folder:
         return self.read()
 
     def pin(self, settings: Mapping[str, Any]) -> None:
-        """Record the settings of the job that works here, and refuse to go on under others."""
-        record = self / "_settings.json"
+        """Record the settings of the job that works here. Once it has results, they are fixed."""
         wanted = json.loads(json.dumps(settings, default=_as_json))
-        if not record.exists():
-            with record._staged() as staging:
-                staging._write_json(wanted)
-        elif (found := record._read_json()) != wanted:
-            raise ValueError(f"{self.path} holds results for {found}, not for {wanted}")
+        records = self / "_settings"
+        count = len(records.numbered("version"))
+        if count:
+            found = (records / f"version={count - 1}")._read_json()
+            if found == wanted:
+                return
+            if self._has_results():
+                raise ValueError(f"{self.path} holds results for {found}, not for {wanted}")
+        with (records / f"version={count}")._staged() as staging:
+            staging._write_json(wanted)
+
+    def _has_results(self) -> bool:
+        entries = self._files.listStatus(self._location)
+        return any(not entry.getPath().getName().startswith("_") for entry in entries)
 
     def _description(self) -> dict[str, Any]:
         record = self / _DESCRIPTION

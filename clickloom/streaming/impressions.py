@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.functions.hashing import check_width
 from clickloom.model import LinearModel
 from clickloom.operators.features import parse_lines, rejected_lines, valid_lines
 from clickloom.operators.hashing import hash_encode
@@ -18,6 +19,7 @@ class HashEncoding:
     """Appends labelled hashed ``vectors``, and sets invalid lines aside in ``quarantine``."""
 
     def __init__(self, folder: Folder, width: int) -> None:
+        check_width(width)
         self._folder = folder
         self._width = width
         self.vectors = AppendTable(

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from clickloom.tasks.blocks import Tally, unpack_block, weights_at
@@ -70,19 +71,28 @@ def _sparse(sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"places": [places.tobytes()], "amounts": [sums[places].tobytes()]})
 
 
-def sum_into_rows(blocks: Batches) -> Iterator[pa.RecordBatch]:
-    """The sums of blocks that come with a ``fit``, its ``weights`` and whether it ``learns``."""
-    for batch in blocks:
-        for row in range(batch.num_rows):
-            block, fit = unpack_block(batch, row), batch["fit"][row]
-            margins = block.margins(batch["weights"][row].values.to_numpy())
-            tally = np.array(block.tally(margins))
-            yield _rows(fit, batch["part"][row], np.arange(TALLY_SIZE), tally)
-            if batch["learns"][row].as_py():
-                no_part = pa.scalar(None, pa.string())
-                yield _rows(fit, no_part, block.indices, block.gradient(margins))
-
-
-def _rows(fit: pa.Scalar, part: pa.Scalar, idx: np.ndarray, amount: np.ndarray) -> pa.RecordBatch:
-    labels = {"fit": pa.repeat(fit, len(idx)), "part": pa.repeat(part, len(idx))}
-    return pa.record_batch({**labels, "idx": idx, "amount": amount})
+def sum_into_rows(packed: pa.Table, fetched: pa.Table) -> pa.Table:
+    """The sums of one block, given ``(fit, learns, idx, weight)`` rows for its vocabulary."""
+    block, part = unpack_block(packed.to_batches()[0], 0), packed["part"][0].as_py()
+    sums = []
+    for fit in pc.unique(fetched["fit"]).to_pylist():
+        own = fetched.filter(pc.equal(fetched["fit"], fit))
+        order = np.argsort(own["idx"].to_numpy())
+        indices, weights = (own[name].to_numpy()[order] for name in ("idx", "weight"))
+        _, local = weights_at(block.indices, indices, weights)
+        margins = block.margins(local)
+        sums.append(_rows(fit, part, np.arange(TALLY_SIZE), np.array(block.tally(margins))))
+        if own["learns"][0].as_py():
+            sums.append(_rows(fit, None, block.indices, block.gradient(margins)))
+    return pa.concat_tables(sums) if sums else pa.table({})
+
+
+def _rows(fit: int, part: str | None, idx: np.ndarray, amount: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "fit": pa.repeat(pa.scalar(fit, pa.int32()), len(idx)),
+            "part": pa.repeat(pa.scalar(part, pa.string()), len(idx)),
+            "idx": idx,
+            "amount": amount,
+        }
+    )

@@ -36,7 +36,7 @@ class ShardedCoefficients:
         self._scratch = scratch_space(blocks.sparkSession)
 
     def run_pass(self, visits: Sequence[Visit], n_rows: dict[int, int], t: int) -> PassReport:
-        sums = self._blocks_with_weights(visits).mapInArrow(sum_into_rows, ROWS_SCHEMA)
+        sums = self._sums(visits)
         updates = {}
         if n_rows:
             sums = self._scratch.store(self._updated(sums, n_rows, t))
@@ -71,19 +71,20 @@ class ShardedCoefficients:
             self._routed = pairs
         return self._routes
 
-    def _blocks_with_weights(self, visits: Sequence[Visit]) -> DataFrame:
+    def _sums(self, visits: Sequence[Visit]) -> DataFrame:
+        """Send each block the weights that it needs, and have it work out its sums."""
         visitors = local_table(
             self._blocks.sparkSession, visits, "fit int, part string, learns boolean"
         )
-        routes = self._routes_for({(visit.fit, visit.part) for visit in visits})
-        wanted = routes.join(F.broadcast(visitors), ["fit", "part"])
-        entry = F.struct("idx", F.coalesce("weight", F.lit(0.0)).alias("weight"))
         fetched = (
-            wanted.join(self._coefficients.hint("merge"), ["fit", "idx"], "left")
-            .groupBy("block", "fit", "learns")
-            .agg(F.sort_array(F.collect_list(entry))["weight"].alias("weights"))
+            self._routes_for({(visit.fit, visit.part) for visit in visits})
+            .join(F.broadcast(visitors), ["fit", "part"])
+            .join(self._coefficients.hint("merge"), ["fit", "idx"])
+            .select(F.col("block").alias("receiver"), "fit", "learns", "idx", "weight")
+            .repartition(self._n_tasks, "receiver")
         )
-        return self._blocks.drop("vocabulary").join(fetched.hint("merge"), "block")
+        blocks = self._blocks.drop("vocabulary").groupBy("block")
+        return blocks.cogroup(fetched.groupBy("receiver")).applyInArrow(sum_into_rows, ROWS_SCHEMA)
 
     def _updated(self, sums: DataFrame, n_rows: dict[int, int], t: int) -> DataFrame:
         """The next coefficients with their ``change``, and the added-up tally rows beside them."""
