@@ -26,6 +26,9 @@ _GROUP = "_group"
 # ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
+# How many tasks share the work of narrowing down one group's first rows.
+_HEATS = 1024
+
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number the rows from 0 without gaps, in the given order."""
@@ -48,16 +51,23 @@ def first_rows(rows: DataFrame, n: int, order: Order, within: Sequence[str]) ->
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
     Below its threshold for window limits, Spark lets each task pass on only ``n`` rows per
-    group. From there on it would shuffle whole groups, so the rows are counted by range.
+    group. Those are thinned out in heats first, since there can be a million tasks. From the
+    threshold on Spark would shuffle whole groups, so the rows are counted by range.
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if n < threshold:
-        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+        in_heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+        finalists = _ranked_up_to(in_heats, n, order, [*within, "_heat"]).select(rows.columns)
+        return _ranked_up_to(finalists, n, order, within)
     ranked = running_totals(rows, order, {"rank": F.lit(1)}, within).where(F.col("rank") <= n)
     return ranked.select(*rows.columns, F.col("rank").cast("int"))
 
 
+def _ranked_up_to(rows: DataFrame, n: int, order: Order, within: Sequence[str]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+
+
 def sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Give each row the number of its ``RANGE`` and its place there. Numberings can share this.
 

@@ -17,6 +17,9 @@ _LOG_REGISTERS = 15
 # A frequent-items sketch of m counters is off by at most this many n/m on n items.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# One task merges a group's summaries, so a table of more partitions is read by this many tasks.
+_MAX_SUMMARIES = 16_384
+
 
 def _line_count() -> Column:
     """Counts log lines in long form: each has a first feature, or else one row without any."""
@@ -28,7 +31,7 @@ def approx_cardinality(rows: DataFrame) -> DataFrame:
     # The sketch skips empty strings, so it is given their hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("value"), _LOG_REGISTERS)
     return (
-        explode_features(rows)
+        explode_features(rows.coalesce(_MAX_SUMMARIES))
         .groupBy("feature_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -51,7 +54,7 @@ def frequent_categories(rows: DataFrame, min_share: float) -> DataFrame:
     contenders = math.ceil(2 / min_share)
     top = F.call_function("approx_top_k", F.col("value"), F.lit(contenders), F.lit(counters))
     summaries = checkpoint(
-        explode_features(rows, keep_empty=True)
+        explode_features(rows.coalesce(_MAX_SUMMARIES), keep_empty=True)
         .groupBy("feature_id")
         .agg(top.alias("top"), _line_count().alias("n_lines"))
     )
@@ -69,7 +72,7 @@ def quantiles(
 ) -> DataFrame:
     """Per ``pct``, a value of ``column`` whose rank is off by at most ``rank_error * n_rows``."""
     shares = [percent / 100 for percent in percents]
-    summary = rows.agg(
+    summary = rows.coalesce(_MAX_SUMMARIES).agg(
         F.count("*").alias("n_rows"),
         F.percentile_approx(column, shares, math.ceil(1 / rank_error)).alias("found"),
     )
@@ -81,7 +84,7 @@ def daily_sketches(rows: DataFrame) -> DataFrame:
     """Per ``day`` of log lines, their exact ``n_rows`` and a ``sketch`` of their categories."""
     category = F.when(F.col("feature_id").isNotNull(), F.xxhash64(*CATEGORY))
     return (
-        explode_features(rows, keep_empty=True)
+        explode_features(rows.coalesce(_MAX_SUMMARIES), keep_empty=True)
         .groupBy("day")
         .agg(
             _line_count().alias("n_rows"),

@@ -46,11 +46,14 @@ def keep_text_log(locations: Sequence[str], table: Folder) -> DataFrame:
 
 def _numbered(text: DataFrame) -> DataFrame:
     """Shift each piece's consecutive serial numbers. Only the pieces' line counts are sorted."""
-    pieces = text.groupBy(_FILE_PIECE).agg(
+    # Keyed without their paths, a million pieces are still within the broadcast limit.
+    key = {"task": F.shiftright("serial", 33), "piece": F.xxhash64(*_FILE_PIECE)}
+    keyed = text.withColumns(key)
+    pieces = keyed.groupBy(*_FILE_PIECE, *key).agg(
         F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
     )
     shifts = running_totals(pieces, _FILE_PIECE, {"lines_so_far": "n_lines"}).select(
-        *_FILE_PIECE, (F.col("lines_so_far") - 1 - F.col("last_serial")).alias("shift")
+        *key, (F.col("lines_so_far") - 1 - F.col("last_serial")).alias("shift")
     )
-    numbered = lookup(text, checkpoint(shifts), _FILE_PIECE, "inner")
+    numbered = lookup(keyed, checkpoint(shifts), list(key), "inner")
     return numbered.select((F.col("serial") + F.col("shift")).alias("line_no"), "line")

@@ -40,7 +40,8 @@ def test_profiles_parse_once_prune_columns_and_count_before_shuffling(spark, sam
 
 def test_heads_are_cut_before_the_shuffle(spark, sample):
     assert "TakeOrderedAndProject" in physical_plan(splits.head_rows(spark, sample))
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(splits.head_totals(spark, sample)))
+    plan = physical_plan(splits.head_totals(spark, sample))
+    assert len(re.findall("WindowGroupLimit.*Partial", plan)) == plan.count("Exchange") == 2
 
 
 @pytest.mark.parametrize(
