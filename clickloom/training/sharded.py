@@ -87,7 +87,10 @@ class ShardedCoefficients:
         return blocks.cogroup(fetched.groupBy("receiver")).applyInArrow(sum_into_rows, ROWS_SCHEMA)
 
     def _updated(self, sums: DataFrame, n_rows: dict[int, int], t: int) -> DataFrame:
-        """The next coefficients with their ``change``, and the added-up tally rows beside them."""
+        """The next coefficients with their ``change``, and the added-up tally rows beside them.
+
+        A fit that does not learn in this pass keeps its weights, and their ``change`` is null.
+        """
         learners = local_table(
             self._blocks.sparkSession,
             (

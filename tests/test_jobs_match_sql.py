@@ -6,6 +6,7 @@ from importlib.util import find_spec
 from inspect import signature
 
 from clickloom.cli import all_jobs
+from clickloom.plans import inputs_sql
 from tests.support import Case, assert_same_rows, columns_of, each_case, run_sql
 
 
@@ -14,6 +15,14 @@ def sql_of(job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
+def test_every_sql_statement_is_named_after_a_job_and_so_gets_compared():
+    jobs = [job for job in all_jobs().values() if sql_of(job)]
+    for module in {job.__module__ for job in jobs}:
+        names = vars(import_module(f"{module}_sql")).keys() - vars(inputs_sql).keys()
+        statements = {name.lower() for name in names if not name.startswith("_")}
+        assert statements == {job.__name__ for job in jobs if job.__module__ == module}
+
+
 def cases(job) -> Iterator[Case]:
     yield from (Case(job, tables) for tables in ("sample", "odd", "empty"))
     yield Case(job, "odd", "cramped")
