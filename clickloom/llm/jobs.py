@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,58 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.decontamination import Overlap, contamination_report
 from clickloom.llm.documents import repeated, whole_text
+from clickloom.llm.extraction import extract_main_text, fit_block_classifier
+from clickloom.llm.likelihood import Adaptation, score_likelihood
 from clickloom.llm.mixing import Mixture, cycled_weights, plan_mixture, weigh_documents
 from clickloom.llm.near_duplicates import SimHash, near_duplicate_groups
 from clickloom.llm.quality_rules import QualityRules, judge_documents
+from clickloom.llm.quotations import render_conversations, thread_messages
+from clickloom.llm.rule_ensemble import RuleFit, score_quality
+from clickloom.llm.samples import in_fold
 from clickloom.llm.sharding import assign_shards
 from clickloom.llm.tables import read_corpus
+from clickloom.llm.toxicity import ToxicityFit, fit_toxicity, score_toxicity
+from clickloom.llm.vocabulary import Vocabulary
 
 N_SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The fifth of the documents that the classifiers, and the one that the language model, never learn.
+_CLASSIFIER_FOLD, _LANGUAGE_MODEL_FOLD = 0, 1
+
+_DEFAULT_VOCABULARY = "piece_bpe_32k.model"
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the main text of every page, with a block classifier learned from the pages' markup."""
+    pages = read_corpus(spark, data_dir, "pages")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    extracted = extract_main_text(pages, fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept_blocks")
+
+
+def document_likelihoods(
+    spark: SparkSession,
+    data_dir: str,
+    vocabulary: str | None = None,
+    adaptation: Adaptation = Adaptation(),
+) -> DataFrame:
+    """Score every document with a subword model that has learned from four fifths of them.
+
+    ``vocabulary`` is the path of a SentencePiece model, by default one in ``TOKENIZER_DIR``.
+    """
+    path = vocabulary or os.path.join(os.environ.get("TOKENIZER_DIR", ""), _DEFAULT_VOCABULARY)
+    docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold(_LANGUAGE_MODEL_FOLD)
+    scores = score_likelihood(docs, Vocabulary.from_sentencepiece(path), held_out, adaptation)
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation in reply order and without quotations."""
+    return render_conversations(thread_messages(read_corpus(spark, data_dir, "conversations")))
+
 
 def benchmark_contamination(
     spark: SparkSession, data_dir: str, overlap: Overlap = Overlap()
@@ -46,6 +90,15 @@ def quality_verdicts(
     )
 
 
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, fit: ToxicityFit = ToxicityFit(), threshold: float = 0.5
+) -> DataFrame:
+    """Give every document's probability of being toxic, learned from four fifths of the labels."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model = fit_toxicity(docs, _training_labels(spark, data_dir), fit)
+    return _predictions(score_toxicity(docs, model), threshold)
+
+
 def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
     """List every document's shard, slot and checksum, for shards of near-equal bytes.
 
@@ -83,3 +136,20 @@ def source_mixture(
     return repeated(plan, F.col("n_rows")).select(
         "doc_id", "size", "source_size", "target", taken, "source", "copies", "quality"
     )
+
+
+def quality_scores(
+    spark: SparkSession, data_dir: str, fit: RuleFit = RuleFit(), threshold: float = 0.3
+) -> DataFrame:
+    """Give every document's probability of being good, learned from four fifths of the labels."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return _predictions(score_quality(docs, _training_labels(spark, data_dir), fit), threshold)
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "labels").where(~in_fold(_CLASSIFIER_FOLD))
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(_CLASSIFIER_FOLD).alias("held_out"), "score", predicted)
