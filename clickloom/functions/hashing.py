@@ -76,3 +76,9 @@ def run_lengths(ascending: Column, distinct: Column) -> Column:
     counted = F.transform(F.array(run_ends), differences)[0]
     all_ones = F.array_repeat(F.lit(1.0), F.size(distinct))
     return F.when(F.size(distinct) == F.size(ascending), all_ones).otherwise(counted)
+
+
+def content_digest(*columns: str) -> Column:
+    """An aggregate that tells one multiset of rows from another, whatever their order."""
+    hashes = F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))
+    return F.concat_ws(":", F.count("*"), hashes)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.hashing import DEFAULT_WIDTH
+from clickloom.functions.hashing import DEFAULT_WIDTH, content_digest
 from clickloom.operators.features import parse_lines, valid_lines
 from clickloom.operators.hashing import hash_encode
 from clickloom.operators.metrics import click_counts
@@ -35,29 +35,33 @@ class DailyVectors:
         )
 
     def load(self, log: DataFrame) -> None:
-        """Merge, in date order, each delivery in ``log`` that is new or has grown."""
+        """Merge, in date order, the impressions in ``log`` that the table lacks.
+
+        A delivery is only skipped if one with the very same ids has been loaded before.
+        """
         log = valid_lines(log).withColumn("delivery", F.col("received_at").cast("date"))
-        offered = sorted(log.groupBy("delivery").count().collect())
-        loaded = self._loaded_lines()
-        pending = {delivery: n for delivery, n in offered if loaded.get(delivery) != n}
+        offered = sorted(log.groupBy("delivery").agg(content_digest("impression_id")).collect())
+        receipts = self._receipts()
+        begun = {delivery for delivery, _ in receipts}
+        pending = {day: digest for day, digest in offered if (day, digest) not in receipts}
         if not pending:
             return
         with scratch_space(log.sparkSession) as scratch:
             # One pass over the log hashes all of the deliveries, however many they are.
             encoded = self._encoded(log.where(F.col("delivery").isin(list(pending))))
             vectors = scratch.store(encoded, ["delivery"])
-            for batch, (delivery, n_lines) in enumerate(pending.items(), self.table.next_batch()):
+            for batch, (delivery, digest) in enumerate(pending.items(), self.table.next_batch()):
                 is_this = F.col("delivery") == delivery
                 new = vectors.where(is_this)
                 # Copies share their time of receipt, so only the same delivery can hold them.
-                if delivery in loaded:
+                if delivery in begun:
                     new = new.join(self.table.read().where(is_this), "impression_id", "left_anti")
-                self.table.append(new, batch, {"delivery": str(delivery), "n_lines": n_lines})
+                self.table.append(new, batch, {"delivery": str(delivery), "digest": digest})
 
-    def _loaded_lines(self) -> dict[date, int]:
-        """How many lines each delivery had when it was last loaded."""
-        receipts = map(self.table.properties, self.table.batches())
-        return {date.fromisoformat(receipt["delivery"]): receipt["n_lines"] for receipt in receipts}
+    def _receipts(self) -> set[tuple[date, str | None]]:
+        """The date and the digest of every load so far."""
+        loads = map(self.table.properties, self.table.batches())
+        return {(date.fromisoformat(load["delivery"]), load.get("digest")) for load in loads}
 
     def _encoded(self, log: DataFrame) -> DataFrame:
         rows = parse_lines(log.dropDuplicates(["impression_id"]))

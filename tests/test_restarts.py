@@ -26,6 +26,7 @@ from clickloom.sources.tables import read_table
 from clickloom.tasks.descent import Descent
 from clickloom.training.trainer import Trainer
 from tests import by_hand, expected_training
+from tests.odd_tables import START
 from tests.support import add_file, assert_same_rows, file_states, read_rows, rows_of, run_sql
 
 SHORT = Descent(iterations=3)
@@ -149,6 +150,15 @@ def test_deliveries_resume_grow_and_are_never_loaded_twice(spark, odd, tmp_path)
     assert file_states(output) == complete
 
 
+def test_parts_of_a_delivery_are_all_loaded_even_if_they_are_equally_large(spark, tmp_path):
+    totals = []
+    for part, ids in enumerate([range(3), range(3, 6), range(6, 10), range(3), range(2, 5)]):
+        add_file(tmp_path / str(part), "live_log", [(n, None, START, START, "1,a") for n in ids])
+        report = deliveries.incremental_daily_encode(spark, tmp_path / str(part), tmp_path / "out")
+        totals.append(report.first().n_rows)
+    assert totals == [3, 6, 10, 10, 10]
+
+
 def test_extending_a_dictionary_never_moves_an_index(spark, odd, tmp_path):
     rows, output = read_rows(odd, "live_log"), tmp_path / "output"
     add_file(tmp_path, "feature_dictionaries", read_rows(odd, "feature_dictionaries"))
