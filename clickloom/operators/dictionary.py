@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.features import CATEGORY, explode_features
-from clickloom.operators.lookup import lookup
+from clickloom.operators.lookup import USES, lookup
 from clickloom.operators.ordering import with_position
 
 
@@ -20,9 +20,15 @@ def distinct_categories(rows: DataFrame) -> DataFrame:
     return explode_features(rows.select("features")).distinct()
 
 
-def fit_dictionary(rows: DataFrame) -> DataFrame:
-    """Number the rows' categories from 0 in sorted order, so equal input gives equal numbers."""
-    return with_position(distinct_categories(rows), CATEGORY, "idx")
+def fit_dictionary(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Number the rows' categories from 0 in sorted order, so equal input gives equal numbers.
+
+    Each entry also has its ``USES``, by which a lookup knows the hot ones. With ``per``, every
+    group of rows gets entries of its own.
+    """
+    key = [*per, *CATEGORY]
+    counts = explode_features(rows).groupBy(key).agg(F.count("*").alias(USES))
+    return with_position(counts, key, "idx").select(*key, "idx", USES)
 
 
 def new_entries(dictionary: DataFrame, rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 from clickloom.functions import lines
 from clickloom.functions.categories import clean_pairs
 from clickloom.functions.hashing import hash_key
+from clickloom.operators.long_form import ITEM, PLACE, unnested
 
 CATEGORY = ["feature_id", "value"]
 
@@ -71,6 +72,14 @@ def explode_features(rows: DataFrame, keep_empty: bool = False) -> DataFrame:
     return exploded if keep_empty else exploded.where(F.col("feature_id").isNotNull())
 
 
+def feature_entries(rows: DataFrame) -> DataFrame:
+    """The features as entries that ``regrouped`` can put together again."""
+    entries = unnested(rows, "features")
+    if _is_positional(rows):
+        return entries.withColumn("feature_id", F.col(PLACE)).withColumnRenamed(ITEM, "value")
+    return entries.select("*", f"{ITEM}.*").drop(ITEM)
+
+
 def hash_keys(rows: DataFrame) -> Column:
     """The hash key of each of a row's features. Different features can spell the same key."""
     if _is_positional(rows):

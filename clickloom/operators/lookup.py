@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,6 +17,9 @@ from clickloom.sources.workspace import checkpoint
 
 _log = logging.getLogger(__name__)
 
+# The column in which a table may say how many rows have each of its keys.
+USES = "n_uses"
+
 # What a broadcast hash table spends on each row and on each fixed-width column.
 _ROW_OVERHEAD = 24
 _COLUMN_BYTES = 8
@@ -36,40 +40,58 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def most_used(table: DataFrame, uses: Column, size: Column) -> Column:
+    """A condition for the rows with the most uses per byte, as many as fit the broadcast limit.
+
+    It comes from a histogram of a few hundred grades, so the table is not sorted.
+    """
+    grade = F.floor(8 * F.log2(uses / size))
+    room, lowest_grade = BROADCAST_BYTES.of(table.sparkSession), math.inf
+    for number, total in sorted(table.groupBy(grade).agg(F.sum(size)).collect(), reverse=True):
+        room -= total
+        if room >= 0:
+            lowest_grade = number
+    return grade >= lowest_grade
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    unnest: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Join ``rows`` to ``table`` without sending a frequent key's rows to one task.
 
     A table within the broadcast limit is broadcast. Of a larger one, only the entries of hot
     keys are, and the remaining rows are shuffled. That also spares the shuffle most of its rows.
+    Hot keys are told by the table's column ``USES`` if it has one, or else by a sample of the rows.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Both sides may be read more
-    than once, so they must be deterministic, and ``table`` should be stored or cheap.
+    than once, so they must be deterministic, and ``table`` should be stored or cheap. With
+    ``unnest``, the entries that it makes of ``rows`` are joined, and ``rows`` are computed once.
     """
-    keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    _log.info("the table for %s exceeds the broadcast limit; looking for hot keys", keys)
-    hot = F.broadcast(_hot_keys(rows, table, keys).withColumn("_hot", F.lit(True)))
-    hot_entries = F.broadcast(table.join(hot, keys, "left_semi"))
+    keys, entries = list(keys), table.drop(USES)
+    if fits_broadcast(entries):
+        return (unnest(rows) if unnest else rows).join(F.broadcast(entries), keys, how)
+    _log.info("the table for %s exceeds the broadcast limit; only hot keys are broadcast", keys)
+    if unnest:
+        rows = unnest(checkpoint(rows))
+    counts = table if USES in table.columns else _sampled_uses(rows, keys)
+    counts = counts.where(F.col(USES) > 1)
+    is_hot = most_used(counts, F.col(USES), _row_bytes(entries, keys))
+    hot = F.broadcast(counts.where(is_hot).select(*keys, F.lit(True).alias("_hot")))
+    hot_entries = F.broadcast(entries.join(hot, keys, "left_semi"))
     # A null key matches nothing, yet a shuffle would send all of its rows to the same task.
     stays = reduce(or_, (F.col(key).isNull() for key in keys), F.col("_hot").isNotNull())
     marked = rows.join(hot, keys, "left")
     in_place = marked.where(stays).join(hot_entries, keys, how)
-    shuffled = marked.where(~stays).join(table.hint("merge"), keys, how)
+    shuffled = marked.where(~stays).join(entries.hint("merge"), keys, how)
     return in_place.unionByName(shuffled).drop("_hot")
 
 
-def _hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys whose share of the rows is at least their entry's share of the broadcast limit.
-
-    Shares add up to 1, so the entries of these keys cannot exceed the limit together, and any
-    other key is too rare to overload a task. The shares come from a sample, which decides only
-    which way a row takes, never what it is joined to.
-    """
-    spark = rows.sparkSession
-    sample = rows.select(keys).sample(fraction=1 / HOT_KEY_SAMPLING.of(spark), seed=0)
-    counts = checkpoint(sample.groupBy(keys).agg(F.count("*").alias("_sampled")))
-    n_sampled = counts.agg(F.sum("_sampled")).first()[0] or 1
-    earned_bytes = F.col("_sampled") / n_sampled * BROADCAST_BYTES.of(spark)
-    is_hot = (F.col("_sampled") > 1) & (earned_bytes >= _row_bytes(table, keys))
-    return counts.where(is_hot).select(keys)
+def _sampled_uses(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts from a sample, which decide only which way a row takes, never what it is joined to."""
+    share = 1 / HOT_KEY_SAMPLING.of(rows.sparkSession)
+    sample = rows.select(keys).sample(fraction=share, seed=0)
+    return checkpoint(sample.groupBy(keys).agg(F.count("*").alias(USES)))

@@ -1,33 +1,40 @@
 """One-hot encoding with a dictionary.
 
-Features are joined to the dictionary in long form and put together again by the rows' other
-columns, which must therefore identify a row. A vector is its ascending ``indices``, each
-standing for the value 1.
+Features are joined to the dictionary in long form and put together again. A vector is its
+ascending ``indices``, each standing for the value 1.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.features import CATEGORY, explode_features, other_columns
+from clickloom.operators.features import CATEGORY, explode_features, feature_entries, other_columns
+from clickloom.operators.long_form import regrouped
 from clickloom.operators.lookup import lookup
 
 
 def known_features(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per feature that the dictionary has, with its ``idx``."""
-    return lookup(explode_features(rows), dictionary, CATEGORY, "inner")
+    return lookup(rows, dictionary, CATEGORY, "inner", explode_features)
 
 
-def encode_with_unknown(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace ``features`` by ``indices`` and the sorted pairs that are ``unknown``."""
-    features = lookup(explode_features(rows, keep_empty=True), dictionary, CATEGORY, "left")
+def encode_with_unknown(
+    rows: DataFrame, dictionary: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
+    """Replace ``features`` by ``indices`` and the sorted pairs that are ``unknown``.
+
+    ``per`` names the columns of both tables that say which entries belong to a row.
+    """
     is_unknown = F.col("idx").isNull() & F.col("feature_id").isNotNull()
-    return features.groupBy(other_columns(rows)).agg(
-        F.array_distinct(F.sort_array(F.collect_list("idx"))).alias("indices"),
-        F.sort_array(F.collect_list(F.when(is_unknown, F.struct(*CATEGORY)))).alias("unknown"),
+    return regrouped(
+        lookup(rows, dictionary, [*per, *CATEGORY], "left", feature_entries),
+        other_columns(rows),
+        F.sort_array(F.collect_set("idx")).alias("indices"),
+        F.sort_array(F.collect_set(F.when(is_unknown, F.struct(*CATEGORY)))).alias("unknown"),
     )
 
 

@@ -1,12 +1,12 @@
 """Click probabilities of rows with ``features`` under linear models.
 
-Unless a narrow hashed model is used, the rows' other columns must identify a row.
+Every row gives one row, whatever the model, and whether or not it has an id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,10 @@ from clickloom.functions.vectors import array_literal
 from clickloom.limits import INLINE_WIDTH
 from clickloom.model import HASHED, INTERCEPT_CATEGORY, ONEHOT, LinearModel
 from clickloom.operators.dictionary import shares_indices
-from clickloom.operators.features import CATEGORY, explode_features, other_columns
+from clickloom.operators.features import CATEGORY, feature_entries, other_columns
 from clickloom.operators.hashing import with_digests
-from clickloom.operators.lookup import fits_broadcast, lookup
+from clickloom.operators.long_form import ITEM, PLACE, regrouped, row_sum, unnested
+from clickloom.operators.lookup import lookup
 from clickloom.operators.metrics import with_loss
 from clickloom.operators.vectors import dot
 from clickloom.sources.workspace import checkpoint
@@ -66,7 +67,7 @@ def score_vectors(vectors: DataFrame, model: LinearModel, amounts: str | None =
 def score_hashed(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Replace ``features`` by one probability column per hashed model, hashing each key once.
 
-    Narrow models are looked up in an array inside the plan, which needs no shuffle. If any is
+    Narrow models are looked up in an array inside the plan, which needs no shuffle. For those
     wider than the inline limit, the buckets are joined to the tables of weights instead.
     """
     if others := {model.encoder for model in models.values()} - {HASHED}:
@@ -75,11 +76,12 @@ def score_hashed(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
     if len(binnings) != 1:
         raise ValueError("models that share a pass must bin the same counters")
     binned = rows.withColumn("features", with_binned_counters(F.col("features"), binnings.pop()))
-    hashed = with_digests(binned)
-    if max(model.width for model in models.values()) <= INLINE_WIDTH.of(rows.sparkSession):
-        dots = hashed.withColumns({name: _inline_dot(model) for name, model in models.items()})
-    else:
-        dots = _joined_dots(hashed, models)
+    widest_inline = INLINE_WIDTH.of(rows.sparkSession)
+    wide = {name: model for name, model in models.items() if model.width > widest_inline}
+    inline = {name: _inline_dot(model) for name, model in models.items() if name not in wide}
+    dots = with_digests(binned).withColumns(inline)
+    if wide:
+        dots = _joined_dots(dots, wide)
     return dots.select(
         *other_columns(rows),
         *(click_probability(F.col(name) + m.intercept).alias(name) for name, m in models.items()),
@@ -102,34 +104,36 @@ def _inline_dot(model: LinearModel) -> Column:
 def _joined_dots(hashed: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Lay the models' positions end to end, so that one join serves them all."""
     row = [name for name in hashed.columns if name != "digests"]
-    slot, first = F.col("_slot"), 0
-    slots, tables, sums = [], [], []
+    slots, tables, sums, first = [], [], [], 0
     for name, model in models.items():
-        slots.append(digest_bucket(F.col("digest"), model.width).cast("long") + first)
-        tables.append(model.weights.select((F.col("idx") + first).alias("_slot"), "weight"))
-        own_weight = F.when(slot.between(first, first + model.width - 1), F.col("weight"))
-        sums.append(F.coalesce(F.sum(own_weight), F.lit(0.0)).alias(name))
+        slots.append(_buckets_from(first, model.width))
+        tables.append(model.weights.select((F.col("idx") + first).alias(ITEM), "weight"))
+        own_weight = F.when(F.col(ITEM).between(first, first + model.width - 1), F.col("weight"))
+        sums.append(row_sum(own_weight).alias(name))
         first += model.width
     weights = reduce(DataFrame.unionByName, tables)
-    placed = hashed.select(*row, F.explode_outer("digests").alias("digest"))
-    placed = placed.select(*row, F.array(*slots).alias("_slots"))
-    if not fits_broadcast(weights):
-        # Such a lookup reads its rows more than once, and storing them is cheaper than hashing.
-        placed = checkpoint(placed)
-    entries = placed.select(*row, F.explode_outer("_slots").alias("_slot"))
-    return lookup(entries, weights, ["_slot"], "left").groupBy(row).agg(*sums)
+    placed = hashed.select(*row, F.concat(*slots).alias("_slots"))
+    entries = lookup(placed, weights, [ITEM], "left", partial(unnested, items="_slots"))
+    return regrouped(entries, row, *sums)
+
+
+def _buckets_from(first: int, width: int) -> Column:
+    return F.transform("digests", lambda digest: digest_bucket(digest, width).cast("long") + first)
 
 
 def score_onehot(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Replace ``features`` by ``n_entries``, the distinct indices found, and ``probability``."""
-    row = other_columns(rows)
-    entries = _weighted_features(rows, model).select(*row, "idx", "weight")
+    entries, is_known = _weighted_features(rows, model), F.col("idx").isNotNull()
     if shares_indices(model.dictionary):
-        entries = entries.distinct()
-    margin = F.sum("weight") + model.intercept
-    return entries.groupBy(row).agg(
-        F.count("idx").cast("int").alias("n_entries"),
-        click_probability(margin).alias("probability"),
+        found = F.collect_set(F.when(is_known, F.struct("idx", "weight")))["weight"]
+        n_entries, total = F.size(found), F.aggregate(found, F.lit(0.0), lambda a, b: a + b)
+    else:
+        n_entries, total = row_sum(is_known.cast("int")), row_sum(F.col("weight"))
+    return regrouped(
+        entries,
+        other_columns(rows),
+        n_entries.cast("int").alias("n_entries"),
+        click_probability(total + model.intercept).alias("probability"),
     )
 
 
@@ -137,8 +141,10 @@ def _weighted_features(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Every row in long form, with ``idx`` where it is known and ``weight``, which may be 0."""
     if model.encoder != ONEHOT:
         raise ValueError(f"expected a one-hot model, not one with encoder {model.encoder!r}")
-    weights = checkpoint(model.dictionary.join(model.weights, "idx", "left"))
-    features = lookup(explode_features(rows, keep_empty=True), weights, CATEGORY, "left")
+    # How often training used a category says nothing about the rows that are scored now.
+    dictionary = model.dictionary.select(*CATEGORY, "idx")
+    weights = checkpoint(dictionary.join(model.weights, "idx", "left"))
+    features = lookup(rows, weights, CATEGORY, "left", feature_entries)
     return features.withColumn("weight", F.coalesce("weight", F.lit(0.0)))
 
 
@@ -146,18 +152,21 @@ def score_per_group(rows: DataFrame, coefficients: DataFrame, group: str) -> Dat
     """Like ``score``, with one one-hot model per ``group``. Without a model the result is null.
 
     ``coefficients`` holds a ``weight`` per group and category, ``INTERCEPT_CATEGORY`` included.
+    ``n_unseen`` counts the features of a row that its model has no weight for.
     """
     row, key = other_columns(rows), [group, *CATEGORY]
     is_intercept = F.col("feature_id") == INTERCEPT_CATEGORY[0]
     weights = coefficients.where(~is_intercept).select(*key, "weight")
     intercepts = coefficients.where(is_intercept).select(group, F.col("weight").alias("intercept"))
-    dots = (
-        lookup(explode_features(rows, keep_empty=True), weights, key, "left")
-        .groupBy(row)
-        .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("dot"))
+    is_unseen = F.col("feature_id").isNotNull() & F.col("weight").isNull()
+    dots = regrouped(
+        lookup(rows, weights, key, "left", feature_entries),
+        row,
+        row_sum(F.col("weight")).alias("dot"),
+        row_sum(is_unseen.cast("int")).cast("long").alias("n_unseen"),
     )
     probability = click_probability(F.col("dot") + F.col("intercept")).alias("probability")
-    return lookup(dots, intercepts, [group], "left").select(*row, probability)
+    return lookup(dots, intercepts, [group], "left").select(*row, probability, "n_unseen")
 
 
 def ablate_features(rows: DataFrame, model: LinearModel) -> DataFrame:
@@ -167,12 +176,13 @@ def ablate_features(rows: DataFrame, model: LinearModel) -> DataFrame:
     An extra entry without a feature id carries each row's full loss through the same pass.
     """
     row_entry = F.struct(F.lit(None).cast("int").alias("feature_id"), F.lit(0.0).alias("weight"))
-    feature_entry = F.when(F.col("feature_id").isNotNull(), F.struct("feature_id", "weight"))
-    entries = F.array_append(F.collect_list(feature_entry), row_entry)
-    margins = (
-        _weighted_features(rows, model)
-        .groupBy(other_columns(rows))
-        .agg((F.sum("weight") + model.intercept).alias("margin"), entries.alias("entries"))
+    own = F.struct(PLACE, F.struct("feature_id", "weight").alias("entry"))
+    entries = F.collect_set(F.when(F.col("feature_id").isNotNull(), own))["entry"]
+    margins = regrouped(
+        _weighted_features(rows, model),
+        other_columns(rows),
+        (row_sum(F.col("weight")) + model.intercept).alias("margin"),
+        F.array_append(entries, row_entry).alias("entries"),
     )
     is_row_entry = F.col("feature_id").isNull()
     change = log_loss(F.col("probability"), F.col("label")) - F.col("loss")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.dictionary import audit, fit_dictionary, new_entries, with_size
 from clickloom.operators.features import parse_observations, rejected_lines
+from clickloom.operators.lookup import USES
 from clickloom.operators.onehot import encode_with_unknown, known_features, onehot_encode
 from clickloom.operators.splits import TRAIN, VALIDATION, SplitRule, in_splits
 from clickloom.plans.inputs import (
@@ -31,7 +32,7 @@ def fit_log_dictionary(
     folder = job_folder(spark, "fit_log_dictionary", output, data_dir, rule=rule)
     train = in_splits(split_impressions(spark, data_dir, rule), TRAIN)
     dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(train))
-    return with_size(dictionary, dictionary)
+    return with_size(dictionary.drop(USES), dictionary)
 
 
 def fit_observation_dictionary(
@@ -40,7 +41,7 @@ def fit_observation_dictionary(
     """Store a dictionary of the categories in the observations' ragged lists."""
     folder = job_folder(spark, "fit_observation_dictionary", output, data_dir)
     dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(observations(spark, data_dir)))
-    return with_size(dictionary, dictionary)
+    return with_size(dictionary.drop(USES), dictionary)
 
 
 def audit_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,8 @@ def dictionary_lookup(
 ) -> DataFrame:
     """Map each feature of live traffic to its index, dropping categories that have none."""
     entries = Catalog(spark, data_dir).dictionary(dictionary)
-    known = known_features(live_impressions(spark, data_dir), entries)
-    return known.select("impression_id", "feature_id", "idx")
+    rows = live_impressions(spark, data_dir).select("impression_id", "features")
+    return known_features(rows, entries).select("impression_id", "feature_id", "idx")
 
 
 def extend_dictionary(

@@ -54,4 +54,5 @@ def score_site_models(
     """
     stored = _stored_site_models(spark, data_dir, output, descent, rule)
     test = in_splits(with_split(impressions(spark, data_dir), rule), TEST)
-    return score_per_group(test.select("row_id", "site_id", "label", "features"), stored, "site_id")
+    rows = test.select("row_id", "site_id", "label", "features")
+    return score_per_group(rows, stored, "site_id").drop("n_unseen")
