@@ -25,6 +25,7 @@ class LinearModel:
         dictionary: ``(feature_id, value, idx)`` rows, for a one-hot model.
         binned_counters: How many leading features are binned by magnitude before hashing.
         iterations: How many training iterations made the model, if that is known.
+        converged: Whether a solver met its tolerance within its limit, if a solver made the model.
     """
 
     encoder: str
@@ -34,3 +35,4 @@ class LinearModel:
     dictionary: DataFrame | None = None
     binned_counters: int = 0
     iterations: int | None = None
+    converged: bool | None = None

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.categories import values_of_columns
+from clickloom.functions.categories import values_of_columns, with_binned_counters
 from clickloom.functions.hashing import DEFAULT_WIDTH
+from clickloom.model import HASHED
 from clickloom.operators import hashing
 from clickloom.operators.features import rejected_lines
 from clickloom.operators.splits import SplitRule
@@ -75,8 +76,12 @@ def merged_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_hashed_weights(
-    spark: SparkSession, data_dir: str, model: str = HASHED_MODEL, width: int = DEFAULT_WIDTH
+    spark: SparkSession, data_dir: str, model: str = HASHED_MODEL
 ) -> DataFrame:
-    """Trace each bucket of a hashed model of that width back to the categories in it."""
-    weights = Catalog(spark, data_dir).weights(model)
-    return hashing.explain_buckets(impressions(spark, data_dir), weights, width)
+    """Trace each bucket of a hashed model back to the categories, binned if it bins, in it."""
+    stored = Catalog(spark, data_dir).model(model)
+    if stored.encoder != HASHED:
+        raise ValueError(f"{model!r} has no buckets: its encoder is {stored.encoder!r}")
+    features = with_binned_counters(F.col("features"), stored.binned_counters).alias("features")
+    rows = impressions(spark, data_dir).select(features)
+    return hashing.explain_buckets(rows, stored.weights, stored.width)

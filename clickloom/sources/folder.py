@@ -169,21 +169,18 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._remove_own_table()
+        self.clear()
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of the previous table, from which they may be computed."""
         folder = self._parent / f"scratch-{uuid.uuid4().hex}"
         folder.write(rows, partition_by)
-        self._remove_own_table()
+        self.clear()
         self._stored = folder
         return folder.read()
 
-    def retain(self) -> None:
-        """Spare the current table, because something else may still read it."""
-        self._stored = None
-
-    def _remove_own_table(self) -> None:
+    def clear(self) -> None:
+        """Remove the table that this object stored last."""
         if self._stored is not None:
             self._stored._files.delete(self._stored._location, True)
             self._stored = None

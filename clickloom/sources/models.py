@@ -12,7 +12,7 @@ from clickloom.model import HASHED, ONEHOT, LinearModel
 from clickloom.sources.folder import Folder
 from clickloom.sources.tables import read_table
 
-_SCALARS = ("encoder", "width", "intercept", "binned_counters", "iterations")
+_SCALARS = ("encoder", "width", "intercept", "binned_counters", "iterations", "converged")
 
 
 def has_model(folder: Folder) -> bool:
@@ -68,10 +68,6 @@ class Catalog:
             return self._spark.read.parquet(name).select("feature_id", "value", "idx")
         return self._supplied_dictionary(name)
 
-    def weights(self, name: str) -> DataFrame:
-        """A model's ``(idx, weight)`` rows."""
-        return self.model(name).weights if _is_path(name) else self._supplied_weights(name)
-
     def model(self, name: str) -> LinearModel:
         """A model with its weights and, if it is one-hot, its dictionary."""
         if _is_path(name):

@@ -5,14 +5,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
+PENALTY_TYPES = ("none", "l1", "l2")
+
 
 @dataclass(frozen=True)
 class Descent:
-    """The settings of full-batch gradient descent on the L2-penalised log loss.
+    """The settings of full-batch gradient descent on the penalised log loss.
 
     Weights start at 0 and the intercept at 1. Iteration ``t`` subtracts ``step / sqrt(t)`` times
-    the mean gradient plus ``penalty`` times the coefficients, the intercept included. From the
-    second iteration on, a change below ``tolerance`` relative to the coefficients ends training.
+    the mean gradient. An ``l2`` penalty adds ``penalty`` times the coefficients to that gradient.
+    An ``l1`` penalty afterwards moves each by the same rate times ``penalty`` toward 0, but not past
+    it. Both include the intercept. From the second iteration on, a change below ``tolerance``
+    relative to the coefficients ends training.
     """
 
     iterations: int = 50
@@ -20,10 +24,21 @@ class Descent:
     penalty: float = 1e-6
     intercept: bool = True
     tolerance: float = 1e-3
+    penalty_type: str = "l2"
 
     def __post_init__(self) -> None:
         if self.iterations < 1 or not self.step > 0 or not min(self.penalty, self.tolerance) >= 0:
             raise ValueError(f"iterations and step must be positive, the rest not negative: {self}")
+        if self.penalty_type not in PENALTY_TYPES:
+            raise ValueError(f"penalty_type must be one of {PENALTY_TYPES}: {self}")
+
+    @property
+    def ridge(self) -> float:
+        return self.penalty if self.penalty_type == "l2" else 0.0
+
+    @property
+    def lasso(self) -> float:
+        return self.penalty if self.penalty_type == "l1" else 0.0
 
     @property
     def first_intercept(self) -> float:
@@ -31,7 +46,8 @@ class Descent:
 
     def updated(self, coefficients: np.ndarray, gradient: np.ndarray, t: int) -> np.ndarray:
         """The coefficients after iteration ``t``. The intercept comes first."""
-        moved = descended(coefficients, gradient, self.step / math.sqrt(t), self.penalty)
+        rate = self.step / math.sqrt(t)
+        moved = descended(coefficients, gradient, rate, self.ridge, self.lasso, np.clip)
         if not self.intercept:
             moved[0] = coefficients[0]
         return moved
@@ -41,9 +57,10 @@ class Descent:
         return t > 1 and change < self.tolerance * max(length, 1.0)
 
 
-def descended(coefficient, gradient, rate, penalty):
-    """One update, of NumPy arrays or of Spark columns alike."""
-    return coefficient - rate * (gradient + penalty * coefficient)
+def descended(coefficient, gradient, rate, ridge, lasso, clip):
+    """One update, of NumPy arrays or of Spark columns alike, given their ``clip`` function."""
+    moved = coefficient - rate * (gradient + ridge * coefficient)
+    return moved - clip(moved, -rate * lasso, rate * lasso)
 
 
 def norm(vector: np.ndarray) -> float:

@@ -71,18 +71,27 @@ def _sparse(sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"places": [places.tobytes()], "amounts": [sums[places].tobytes()]})
 
 
-def sum_into_rows(packed: pa.Table, fetched: pa.Table) -> pa.Table:
-    """The sums of one block, given ``(fit, learns, idx, weight)`` rows for its vocabulary."""
+def sum_into_rows(
+    hot: Broadcast,
+    visitors: Mapping[str, list[tuple[int, bool]]],
+    packed: pa.Table,
+    fetched: pa.Table,
+) -> pa.Table:
+    """The sums of one block, for each ``(fit, learns)`` that visits its part.
+
+    ``hot`` holds sorted arrays of fits, indices and weights. The ``(fit, idx, weight)`` rows in
+    ``fetched`` hold the rest of the block's vocabulary.
+    """
     block, part = unpack_block(packed.to_batches()[0], 0), packed["part"][0].as_py()
-    sums = []
-    for fit in pc.unique(fetched["fit"]).to_pylist():
+    (fits, indices, weights), sums = hot.value, []
+    for fit, learns in visitors.get(part, ()):
+        span = slice(*np.searchsorted(fits, np.array([fit, fit + 1], fits.dtype)))
+        _, local = weights_at(block.indices, indices[span], weights[span])
         own = fetched.filter(pc.equal(fetched["fit"], fit))
-        order = np.argsort(own["idx"].to_numpy())
-        indices, weights = (own[name].to_numpy()[order] for name in ("idx", "weight"))
-        _, local = weights_at(block.indices, indices, weights)
+        local[np.searchsorted(block.indices, own["idx"].to_numpy())] = own["weight"].to_numpy()
         margins = block.margins(local)
         sums.append(_rows(fit, part, np.arange(TALLY_SIZE), np.array(block.tally(margins))))
-        if own["learns"][0].as_py():
+        if learns:
             sums.append(_rows(fit, None, block.indices, block.gradient(margins)))
     return pa.concat_tables(sums) if sums else pa.table({})
 

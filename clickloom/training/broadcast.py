@@ -67,6 +67,9 @@ class BroadcastCoefficients:
         rows = self._layout.select(["fit", "idx"]).append_column("weight", [self._weights.copy()])
         return self._blocks.sparkSession.createDataFrame(rows)
 
+    def snapshot(self) -> DataFrame:
+        return self.table()
+
     def release(self) -> None:
         self._blocks.unpersist()
         self._indices.destroy()

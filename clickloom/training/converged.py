@@ -1,7 +1,11 @@
-"""Hashed models fitted close to their optimum by Spark ML's quasi-Newton solvers."""
+"""Hashed models fitted close to their optimum by Spark ML's quasi-Newton solvers.
+
+A solver that reaches ``max_iterations`` logs a warning, and its model has ``converged`` false.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +28,10 @@ from clickloom.operators.splits import TRAIN, VALIDATION, in_splits
 from clickloom.sources.memory import local_table
 from clickloom.sources.workspace import checkpoint
 
+_log = logging.getLogger(__name__)
+
+_TOLERANCE = 1e-4
+
 # Spark ML broadcasts every weight; these take 32 MiB. ``Trainer`` has no such bound.
 _MAX_WIDTH = 2**22
 
@@ -41,14 +49,21 @@ def _ml_examples(rows: DataFrame, width: int) -> DataFrame:
 
 def _solve(examples: DataFrame, n_rows: int, width: int, **settings: float) -> LinearModel:
     solver = LogisticRegression(family="binomial", standardization=False, **settings)
-    fitted = solver.fit(examples.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS)))
+    fitted = solver.setTol(_TOLERANCE).fit(examples.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS)))
+    iterations = fitted.summary.totalIterations
+    converged = iterations < solver.getMaxIter()
+    if not converged:
+        _log.warning("the solver stopped at its limit of %d iterations: %s", iterations, settings)
     dense = fitted.coefficients.toArray()
     used = np.flatnonzero(dense)
     weights = examples.sparkSession.createDataFrame(pa.table({"idx": used, "weight": dense[used]}))
-    return LinearModel(HASHED, width, fitted.intercept, weights)
+    model = LinearModel(HASHED, width, fitted.intercept, weights)
+    return replace(model, iterations=iterations, converged=converged)
 
 
-def fit_sparse(rows: DataFrame, width: int, penalty: float) -> LinearModel | None:
+def fit_sparse(
+    rows: DataFrame, width: int, penalty: float, max_iterations: int
+) -> LinearModel | None:
     """Minimise mean log loss plus ``penalty`` times the absolute weights, intercept excluded.
 
     The model lists every bucket that the rows reach, zeros included. Without both labels there
@@ -59,14 +74,16 @@ def fit_sparse(rows: DataFrame, width: int, penalty: float) -> LinearModel | Non
     if not 0 < n_clicks < n_rows:
         return None
     model = _solve(
-        examples, n_rows, width, regParam=penalty, elasticNetParam=1.0, maxIter=300, tol=1e-4
+        examples, n_rows, width, regParam=penalty, elasticNetParam=1.0, maxIter=max_iterations
     )
     bucket = F.explode(F.unwrap_udt("features")["indices"].cast("array<long>")).alias("idx")
     reached = examples.select(bucket).distinct()
     return replace(model, weights=reached.join(model.weights, "idx", "left").fillna(0.0))
 
 
-def fit_best(rows: DataFrame, width: int, counters: int, priors: Sequence[float]) -> LinearModel:
+def fit_best(
+    rows: DataFrame, width: int, counters: int, priors: Sequence[float], max_iterations: int
+) -> LinearModel:
     """The L2-penalised model of train with the lowest validation loss. Test rows are not read.
 
     The first ``counters`` features are binned by magnitude. A prior is the precision of a normal
@@ -82,7 +99,7 @@ def fit_best(rows: DataFrame, width: int, counters: int, priors: Sequence[float]
         return LinearModel(HASHED, width, log_odds, no_weights)
 
     def solve(prior: float) -> LinearModel:
-        return _solve(examples, n_rows, width, regParam=prior / n_rows, maxIter=40, tol=1e-4)
+        return _solve(examples, n_rows, width, regParam=prior / n_rows, maxIter=max_iterations)
 
     with ThreadPoolExecutor(len(priors)) as pool:
         solved = pool.map(inheritable_thread_target(rows.sparkSession)(solve), priors)

@@ -42,7 +42,10 @@ class Coefficients(Protocol):
         """Make the visits, then apply iteration ``t`` to each fit that learned from ``n_rows``."""
 
     def table(self) -> DataFrame:
-        """The current ``(fit, idx, weight)`` rows, intercepts included."""
+        """The current ``(fit, idx, weight)`` rows, intercepts included, until the next pass."""
+
+    def snapshot(self) -> DataFrame:
+        """The same rows, valid for as long as they are referred to."""
 
     def release(self) -> None:
-        """Free what is cached for further passes. ``table`` still works afterwards."""
+        """Free what is cached or stored for further passes."""

@@ -1,7 +1,8 @@
 """Passes for coefficients of any number, which stay in a table.
 
-Each block fetches the weights of its own vocabulary and returns a gradient for it. So an index
-crosses a shuffle once per block, however many rows have it, and the rows themselves stay put.
+The intercepts and the weights that most blocks need are broadcast, within the limit. Each block
+fetches the rest of its vocabulary from the table, so no key of that shuffle is hot. A block returns
+one gradient per index, however many of its rows have it, and the rows themselves stay put.
 """
 
 from __future__ import annotations
@@ -10,16 +11,22 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.lookup import most_used
 from clickloom.sources.memory import local_table
-from clickloom.sources.workspace import scratch_space
+from clickloom.sources.workspace import checkpoint, scratch_space
 from clickloom.tasks.blocks import INTERCEPT, Tally
 from clickloom.tasks.descent import Descent, descended
 from clickloom.tasks.sums import ROWS_SCHEMA, sum_into_rows
+from clickloom.training.broadcast import COEFFICIENT_BYTES
 from clickloom.training.passes import PassReport, Update, Visit
 
+_HOT, _TAIL = "hot", "tail"
+
 
 class ShardedCoefficients:
     """The coefficients of all fits, rewritten to the shared folder by every iteration."""
@@ -32,30 +39,38 @@ class ShardedCoefficients:
         self._routes: DataFrame | None = None
         self._routed: set[tuple[int, str]] = set()
         self._settings = settings
-        self._coefficients = start
+        self._stored = _with_tiers(start, self._blocks)
+        self._hot_indices = self._tier(_HOT).select("idx")
         self._scratch = scratch_space(blocks.sparkSession)
 
     def run_pass(self, visits: Sequence[Visit], n_rows: dict[int, int], t: int) -> PassReport:
-        sums = self._sums(visits)
-        updates = {}
-        if n_rows:
-            sums = self._scratch.store(self._updated(sums, n_rows, t))
-            coefficients = sums.where(F.col("part").isNull())
-            self._coefficients = coefficients.select("fit", "idx", "weight")
-            updates = _summarize_updates(coefficients.where(F.col("change").isNotNull()))
-        return PassReport(_collect_tallies(sums, visits), updates)
+        ordered = self._tier(_HOT).toArrow().sort_by([("fit", "ascending"), ("idx", "ascending")])
+        context = self._blocks.sparkSession.sparkContext
+        hot = context.broadcast([column.to_numpy() for column in ordered.columns])
+        try:
+            sums = self._sums(visits, hot)
+            if not n_rows:
+                unchanged = dict.fromkeys(["weight", "change"], F.lit(None).cast("double"))
+                return _report(sums.withColumns(unchanged), visits)
+            self._stored = self._scratch.store(self._updated(sums, n_rows, t), ["tier"])
+            return _report(self._stored, visits)
+        finally:
+            hot.destroy()
 
     def table(self) -> DataFrame:
-        self._scratch.retain()
-        return self._coefficients
+        return self._tier(_HOT, _TAIL)
+
+    def snapshot(self) -> DataFrame:
+        return checkpoint(self.table())
 
     def release(self) -> None:
+        self._scratch.clear()
         for cached in (self._routes, self._blocks):
             if cached is not None:
                 cached.unpersist()
 
-    def _routes_for(self, pairs: set[tuple[int, str]]) -> DataFrame:
-        """Which ``block`` needs which ``(fit, idx)``, for at least these ``(fit, part)`` pairs.
+    def routes(self, pairs: set[tuple[int, str]]) -> DataFrame:
+        """Which ``block`` fetches which ``(fit, idx)``, for at least these ``(fit, part)`` pairs.
 
         That stays the same from pass to pass, so it is cached, sorted and ready to be joined.
         """
@@ -63,28 +78,37 @@ class ShardedCoefficients:
             if self._routes is not None:
                 self._routes.unpersist()
             visitors = local_table(self._blocks.sparkSession, pairs, "fit int, part string")
-            routes = self._blocks.join(F.broadcast(visitors), "part").select(
+            needs = self._blocks.join(F.broadcast(visitors), "part").select(
                 "fit", "part", "block", F.explode_outer("vocabulary").alias("idx")
             )
+            routes = needs.join(F.broadcast(self._hot_indices), "idx", "left_anti")
             by_index = routes.repartition(self._n_tasks, "fit", "idx")
             self._routes = by_index.sortWithinPartitions("fit", "idx").persist()
             self._routed = pairs
         return self._routes
 
-    def _sums(self, visits: Sequence[Visit]) -> DataFrame:
+    def _tier(self, *names: str) -> DataFrame:
+        return self._stored.where(F.col("tier").isin(*names)).select("fit", "idx", "weight")
+
+    def _sums(self, visits: Sequence[Visit], hot: Broadcast) -> DataFrame:
         """Send each block the weights that it needs, and have it work out its sums."""
-        visitors = local_table(
-            self._blocks.sparkSession, visits, "fit int, part string, learns boolean"
-        )
+        pairs, visitors = {(visit.fit, visit.part) for visit in visits}, defaultdict(list)
+        for visit in visits:
+            visitors[visit.part].append((visit.fit, visit.learns))
+        visited = local_table(self._blocks.sparkSession, pairs, "fit int, part string")
         fetched = (
-            self._routes_for({(visit.fit, visit.part) for visit in visits})
-            .join(F.broadcast(visitors), ["fit", "part"])
-            .join(self._coefficients.hint("merge"), ["fit", "idx"])
-            .select(F.col("block").alias("receiver"), "fit", "learns", "idx", "weight")
+            self.routes(pairs)
+            .join(F.broadcast(visited), ["fit", "part"])
+            .join(self._tier(_TAIL).hint("merge"), ["fit", "idx"])
+            .select(F.col("block").alias("receiver"), "fit", "idx", "weight")
             .repartition(self._n_tasks, "receiver")
         )
+
+        def add_up(packed: pa.Table, weights: pa.Table) -> pa.Table:
+            return sum_into_rows(hot, visitors, packed, weights)
+
         blocks = self._blocks.drop("vocabulary").groupBy("block")
-        return blocks.cogroup(fetched.groupBy("receiver")).applyInArrow(sum_into_rows, ROWS_SCHEMA)
+        return blocks.cogroup(fetched.groupBy("receiver")).applyInArrow(add_up, ROWS_SCHEMA)
 
     def _updated(self, sums: DataFrame, n_rows: dict[int, int], t: int) -> DataFrame:
         """The next coefficients with their ``change``, and the added-up tally rows beside them.
@@ -94,19 +118,25 @@ class ShardedCoefficients:
         learners = local_table(
             self._blocks.sparkSession,
             (
-                (fit, max(n_rows[fit], 1), s.step / math.sqrt(t), s.penalty, s.intercept)
+                (fit, max(n_rows[fit], 1), s.step / math.sqrt(t), s.ridge, s.lasso, s.intercept)
                 for fit, s in enumerate(self._settings)
                 if fit in n_rows
             ),
-            "fit int, n_rows long, rate double, penalty double, has_intercept boolean",
+            "fit int, n_rows long, rate double, ridge double, lasso double, has_intercept boolean",
         )
         old, gradient = F.col("old"), F.coalesce("amount", F.lit(0.0)) / F.col("n_rows")
         is_free = F.col("has_intercept") | (F.col("idx") != INTERCEPT)
-        moved = descended(old, gradient, F.col("rate") * is_free.cast("int"), F.col("penalty"))
+        rate = F.col("rate") * is_free.cast("int")
+        moved = descended(old, gradient, rate, F.col("ridge"), F.col("lasso"), _clip)
+        coefficients = self._stored.where(F.col("tier").isNotNull())
         return (
-            sums.unionByName(self._coefficients, allowMissingColumns=True)
+            sums.unionByName(coefficients.select("fit", "idx", "weight", "tier"), True)
             .groupBy("fit", "part", "idx")
-            .agg(F.sum("amount").alias("amount"), F.sum("weight").alias("old"))
+            .agg(
+                F.sum("amount").alias("amount"),
+                F.sum("weight").alias("old"),
+                F.bool_or(F.col("tier") == _HOT).alias("is_hot"),
+            )
             .join(F.broadcast(learners), "fit", "left")
             .select(
                 "fit",
@@ -115,23 +145,37 @@ class ShardedCoefficients:
                 F.when(F.col("part").isNotNull(), F.col("amount")).alias("amount"),
                 F.coalesce(moved, old).alias("weight"),
                 (moved - old).alias("change"),
+                F.when(F.col("is_hot"), _HOT).when(~F.col("is_hot"), _TAIL).alias("tier"),
             )
         )
 
 
-def _summarize_updates(moved: DataFrame) -> dict[int, Update]:
+def _clip(value: Column, low: Column, high: Column) -> Column:
+    return F.greatest(F.least(value, high), low)
+
+
+def _with_tiers(coefficients: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the ``tier`` that says whether a coefficient is broadcast or fetched."""
+    n_blocks = blocks.select(F.explode_outer("vocabulary").alias("idx")).groupBy("idx").count()
+    counted = checkpoint(coefficients.join(n_blocks, "idx", "left"))
+    is_common = most_used(counted.dropna(), F.col("count"), F.lit(COEFFICIENT_BYTES))
+    tier = F.when(is_common | (F.col("idx") == INTERCEPT), _HOT).otherwise(_TAIL)
+    return counted.select("fit", "idx", "weight", tier.alias("tier"))
+
+
+def _report(rows: DataFrame, visits: Sequence[Visit]) -> PassReport:
+    """The tallies and the updates, from one aggregation over tally rows and coefficients."""
     weight, is_intercept = F.col("weight"), F.col("idx") == INTERCEPT
-    per_fit = moved.groupBy("fit").agg(
+    totals = rows.groupBy("fit", "part", F.when(F.col("part").isNotNull(), F.col("idx"))).agg(
+        F.sum("amount"),
         F.sum(F.when(is_intercept, weight)),
         F.sqrt(F.sum(F.when(is_intercept, 0.0).otherwise(weight * weight))),
         F.sqrt(F.sum(F.col("change") * F.col("change"))),
     )
-    return {fit: Update(*summary) for fit, *summary in per_fit.collect()}
-
-
-def _collect_tallies(sums: DataFrame, visits: Sequence[Visit]) -> dict[tuple[int, str], Tally]:
-    fields = defaultdict(dict)
-    totals = sums.where(F.col("part").isNotNull()).groupBy("fit", "part", "idx").sum("amount")
-    for fit, part, field, amount in totals.collect():
-        fields[fit, part][Tally._fields[field]] = amount
-    return {(visit.fit, visit.part): Tally(**fields[visit.fit, visit.part]) for visit in visits}
+    fields, updates = defaultdict(dict), {}
+    for fit, part, field, amount, intercept, weight_norm, change in totals.collect():
+        if part is not None:
+            fields[fit, part][Tally._fields[field]] = amount
+        elif change is not None:
+            updates[fit] = Update(intercept, weight_norm, change)
+    return PassReport({(v.fit, v.part): Tally(**fields[v.fit, v.part]) for v in visits}, updates)

@@ -110,12 +110,16 @@ class Trainer:
     def __exit__(self, *_: object) -> None:
         self._coefficients.release()
 
-    def run(self) -> Trainer:
+    def run(self, even_without_examples: bool = False) -> Trainer:
         """Iterate until every fit has settled or used up its iterations.
 
-        A fit without any example to learn from is left as it started.
+        By default, a fit without any example to learn from is left as it started.
         """
-        lessons = {n: fit.parts for n, fit in enumerate(self._fits) if self._size_of(fit.parts)}
+        lessons = {
+            number: fit.parts
+            for number, fit in enumerate(self._fits)
+            if even_without_examples or self._size_of(fit.parts)
+        }
         last_save = time.monotonic()
         while lessons := {n: parts for n, parts in lessons.items() if not self.is_finished(n)}:
             self.step(self._latest_iteration() + 1, lessons)
@@ -171,7 +175,7 @@ class Trainer:
 
     def weights(self) -> DataFrame:
         """``(fit, idx, weight)`` for every index that a fit started with or can learn."""
-        return self._coefficients.table().where(F.col("idx") != INTERCEPT)
+        return self._coefficients.snapshot().where(F.col("idx") != INTERCEPT)
 
     def model(
         self, encoder: str, width: int, dictionary: DataFrame | None = None, fit: int = 0

@@ -110,13 +110,16 @@ def design_matrix(examples, also=()) -> tuple[list, np.ndarray, np.ndarray]:
     return inputs, matrix, np.array([label for label, _ in examples])
 
 
-def descend(examples, iterations=50, step=10.0, penalty=1e-6, tolerance=1e-3, start=Model({}, 1.0)):
+def descend(
+    examples, iterations=50, step=10.0, penalty=1e-6, tolerance=1e-3, start=Model({}, 1.0), lasso=0
+):
     inputs, matrix, labels = design_matrix(examples, start.weights)
     w = np.array([*(start.weights.get(i, 0.0) for i in inputs), start.intercept])
     for t in range(start.iterations + 1, start.iterations + iterations + 1):
         errors = (1 + np.tanh(matrix @ w / 2)) / 2 - labels
         change = step / math.sqrt(t) * (errors @ matrix / max(len(labels), 1) + penalty * w)
-        w = w - change
+        shrunk = np.sign(w - change) * np.maximum(abs(w - change) - step / math.sqrt(t) * lasso, 0)
+        w, change = shrunk, w - shrunk
         if t > 1 and np.linalg.norm(change) < tolerance * max(np.linalg.norm(w), 1):
             break
     return Model(dict(zip(inputs, w.tolist())), float(w[-1]), t)

@@ -100,6 +100,25 @@ def test_a_long_search_goes_on_from_its_last_save(
     assert iterations_run == [1, 2, 3, 3]
 
 
+@pytest.mark.parametrize(
+    ("job", "descent", "expected"),
+    [
+        (training.onehot_loss_report, SHORT, expected_training.onehot_losses),
+        (training.train_observation_model, SHORT, expected_training.observation_weights),
+        (training.warm_start_training, Descent(3, 1.0), expected_training.refreshed_weights),
+    ],
+)
+def test_a_single_fit_goes_on_from_its_last_save(
+    spark, odd, tmp_path, iterations_run, job, descent, expected
+):
+    session = spark.newSession()
+    session.conf.set(SAVE_SECONDS.setting, 0)
+    with stopped_before("iteration=2"):
+        job(session, odd, tmp_path, descent=descent)
+    assert_same_rows(job(session, odd, tmp_path, descent=descent), expected(odd, 3), 1e-6)
+    assert iterations_run == [1, 2, 2, 3]
+
+
 def test_a_training_curve_goes_on_from_its_last_save(spark, odd, tmp_path, iterations_run):
     settings = {"output": tmp_path, "descent": Descent(iterations=7), "save_every": 2}
     with stopped_before("iteration=6"):

@@ -5,8 +5,11 @@ from datetime import datetime
 import pytest
 
 from clickloom import Descent
+from clickloom.model import HASHED, LinearModel
 from clickloom.operators.sketches import merge_sketches
-from clickloom.plans import ingest, onehot, scoring, serving, sketches, splits, training
+from clickloom.plans import hashing, ingest, onehot, scoring, serving, sketches, splits, training
+from clickloom.sources.folder import Folder
+from clickloom.sources.models import load_model, save_model
 from tests import by_hand
 from tests.support import add_file, assert_same_rows, read_rows, rows_of
 
@@ -61,3 +64,41 @@ def test_a_refreshed_model_can_be_named_by_its_path(spark, odd, tmp_path):
     new = by_hand.descend(examples, 1, step=1.0, start=old)
     losses = comparison.select("current_loss", "previous_loss")
     assert_same_rows(losses, [(new.loss(examples), old.loss(examples))])
+
+
+@pytest.mark.parametrize(("max_iterations", "converged"), [(2, False), (300, True)])
+def test_a_solver_says_if_it_hit_its_limit(spark, odd, tmp_path, caplog, max_iterations, converged):
+    training.sparse_l1_model(spark, odd, tmp_path, 0.05, width=16, max_iterations=max_iterations)
+    assert load_model(Folder(spark, str(tmp_path / "model"))).converged is converged
+    assert ("stopped at its limit" in caplog.text) is not converged
+
+
+@pytest.mark.parametrize(("binned_counters", "n_categories"), [(0, 3), (1, 2)])
+def test_buckets_are_explained_as_the_model_makes_them(
+    spark, tmp_path, binned_counters, n_categories
+):
+    add_file(tmp_path, "click_log", [(0, None, None, "1,1000,x"), (1, None, None, "0,1001,x")])
+    weights = spark.range(100).selectExpr("id AS idx", "id / 100 AS weight")
+    model = LinearModel(HASHED, 100, 0.0, weights, binned_counters=binned_counters)
+    save_model(model, Folder(spark, str(tmp_path / "model")))
+    buckets = hashing.explain_hashed_weights(spark, tmp_path, str(tmp_path / "model")).collect()
+    assert sum(row.n_categories for row in buckets) == n_categories
+    for row in buckets:
+        assert row.bucket == by_hand.bucket(f"{row.top_value}{row.top_feature_id}", 100)
+        assert row.weight == row.bucket / 100
+
+
+def test_only_a_hashed_model_has_buckets_to_explain(spark, odd):
+    with pytest.raises(ValueError, match="no buckets"):
+        hashing.explain_hashed_weights(spark, odd, "onehot_base")
+
+
+@pytest.mark.parametrize("job", [onehot.onehot_encode_log, hashing.hash_encode_log])
+def test_an_encoder_quarantines_each_invalid_line_with_its_problem(spark, tmp_path, job):
+    lines = ["1,a", None, "\n", "2,a", "label,f", "0.0"]
+    add_file(tmp_path, "click_log", [(n, None, None, line) for n, line in enumerate(lines)])
+    job(spark, tmp_path, tmp_path / "output")
+    quarantine = stored(spark, tmp_path / "output" / "quarantine")
+    problems = ["missing_line", "blank_line", "bad_label", "bad_label"]
+    expected = list(zip(range(1, 5), lines[1:], problems))
+    assert_same_rows(quarantine.select("row_id", "line", "problem"), expected)

@@ -1,6 +1,7 @@
 """The trainer itself, against MLlib's optimiser and under conditions that jobs do not reach."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
@@ -10,7 +11,9 @@ from pyspark.mllib.regression import LabeledPoint
 
 from clickloom.limits import BROADCAST_BYTES
 from clickloom.model import HASHED
+from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
+from clickloom.sources.workspace import shared_folder
 from clickloom.tasks.descent import Descent
 from clickloom.training import trainer as trainer_module
 from clickloom.training.trainer import Fit, Trainer
@@ -45,6 +48,9 @@ def assert_learned_by_hand(model, iterations):
         ("spark", Descent(step=1.0, penalty=0.5), True),
         ("spark", Descent(iterations=3, intercept=False), False),
         ("cramped", Descent(step=1.0, intercept=False, tolerance=0.3), True),
+        ("spark", Descent(iterations=9, step=2.0, penalty=0.08, penalty_type="l1"), False),
+        ("cramped", Descent(iterations=3, step=2.0, penalty=0.08, penalty_type="l1"), False),
+        ("spark", Descent(iterations=3, penalty=0.5, penalty_type="none"), False),
     ],
 )
 def test_training_equals_the_gradient_descent_of_mllib(request, session, descent, stops_early):
@@ -55,6 +61,7 @@ def test_training_equals_the_gradient_descent_of_mllib(request, session, descent
         iterations=descent.iterations,
         step=descent.step,
         regParam=descent.penalty,
+        regType=None if descent.penalty_type == "none" else descent.penalty_type,
         intercept=descent.intercept,
         convergenceTol=descent.tolerance,
     )
@@ -85,6 +92,24 @@ def test_training_survives_losing_its_cache_and_earlier_models_stay_valid(reques
     assert_learned_by_hand(first, 1)
 
 
+def test_sharded_passes_route_no_common_index_and_leave_no_working_table(spark, tmp_path):
+    tight = spark.newSession()
+    tight.conf.set(BROADCAST_BYTES.setting, "64")
+    rows = tight.range(40, numPartitions=4).selectExpr(
+        "'train' AS split", "double(id % 2) AS label", "array(0, 1 + id % 2, 10 + id) AS indices"
+    )
+    shared = Path(shared_folder(spark).path)
+    before = set(shared.glob("scratch-*"))
+    with Trainer(rows, [Fit(Descent(iterations=2))], progress=Folder(tight, str(tmp_path))) as run:
+        model = run.run().model(HASHED, 50)
+        run.save()
+        routed = run._coefficients.routes({(0, "train")}).select("idx")
+        assert_same_rows(routed, [(10 + number,) for number in range(40)])
+    assert set(shared.glob("scratch-*")) == before
+    expected = by_hand.descend([(n % 2, Counter([0, 1 + n % 2, 10 + n])) for n in range(40)], 2)
+    assert_same_rows(model.weights, list(expected.weights.items()))
+
+
 def test_a_fit_only_learns_from_its_own_parts(spark):
     with Trainer(examples(spark), [Fit()]) as trainer, pytest.raises(ValueError, match="set up"):
         trainer.step(1, {0: ["validation"]})
@@ -99,3 +124,8 @@ def test_other_labels_are_rejected(spark):
 def test_impossible_settings_are_rejected(setting):
     with pytest.raises(ValueError, match="must be positive"):
         Descent(**setting)
+
+
+def test_an_unknown_penalty_type_is_rejected():
+    with pytest.raises(ValueError, match="penalty_type"):
+        Descent(penalty_type="elastic")
