@@ -1,7 +1,8 @@
 """What each training job should return on a data folder, computed with dense NumPy."""
 
 from collections import Counter, defaultdict
-from itertools import product
+from datetime import timedelta
+from itertools import combinations, product
 
 import numpy as np
 
@@ -155,3 +156,29 @@ def site_predictions(data_dir, iterations):
         chances = descend(known, iterations).probabilities(onehot(rows)).tolist()
         results += [(r.id, site, r.label, p if known else None) for r, p in zip(rows, chances)]
     return results
+
+
+def penalty_results(data_dir, iterations):
+    train, validation, _ = map(onehot, splits(archived(data_dir)))
+    models = {("none", 0.0): descend(train, iterations, penalty=0.0)}
+    for strength in (1e-6, 1e-3):
+        models["l1", strength] = descend(train, iterations, penalty=0.0, lasso=strength)
+        models["l2", strength] = descend(train, iterations, penalty=strength)
+    return [
+        (*choice, model.intercept, sum(map(bool, model.weights.values())), model.loss(validation))
+        for choice, model in models.items()
+        if train
+    ]
+
+
+def weekly_backtest(data_dir, iterations):
+    weeks = defaultdict(list)
+    for row in archived(data_dir):
+        if row.moment:
+            weeks[row.moment.date() - timedelta(row.moment.weekday())].append(row)
+    results = []
+    for earlier, later in combinations(sorted(weeks), 2):
+        model, rows = descend(onehot(weeks[earlier]), iterations), weeks[later]
+        n_unseen = sum(pair not in model.weights for row in rows for pair in row.pairs)
+        results.append((earlier, later, len(rows), n_unseen, model.loss(onehot(rows))))
+    return results
