@@ -26,6 +26,7 @@ from clickloom.plans import (
     sites,
     sketches,
     splits,
+    stages,
     training,
     vectors,
 )
@@ -36,6 +37,7 @@ Job = Callable[..., DataFrame]
 
 _TOPICS = (
     experiment,
+    stages,
     ingest,
     splits,
     profiling,

@@ -46,6 +46,9 @@ class SplitRule:
             raise ValueError(f"need one weight for each of the distinct splits {self.names}")
         if not all(0 <= weight < math.inf for weight in self.weights) or not any(self.weights):
             raise ValueError(f"weights must be finite, non-negative, not all 0: {self.weights}")
+        # Rules compare equal whether they were given lists, as from JSON, or tuples.
+        object.__setattr__(self, "weights", tuple(self.weights))
+        object.__setattr__(self, "names", tuple(self.names))
 
     def split_of(self, row_id: Column) -> Column:
         """The name of the split whose share of [0, 1) holds the row's draw."""
@@ -69,11 +72,9 @@ def in_splits(rows: DataFrame, *names: str) -> DataFrame:
 
 @contextmanager
 def cached_splits(rows: DataFrame, rule: SplitRule = SplitRule()) -> Iterator[dict[str, DataFrame]]:
-    """One cached table per split, for work that reads them repeatedly. Released on exit."""
-    assigned = with_split(rows, rule)
-    tables = {name: in_splits(assigned, name).persist() for name in rule.names}
+    """A table per split, all cached from one scan, for repeated reading. Released on exit."""
+    assigned = with_split(rows, rule).persist()
     try:
-        yield tables
+        yield {name: in_splits(assigned, name) for name in rule.names}
     finally:
-        for table in tables.values():
-            table.unpersist()
+        assigned.unpersist()

@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.hashing import DEFAULT_WIDTH, check_width
+from clickloom.functions.hashing import DEFAULT_WIDTH, check_width, content_digest
 from clickloom.model import LinearModel
-from clickloom.operators.dictionary import fit_dictionary
-from clickloom.operators.features import parse_lines, rejected_lines, valid_lines
-from clickloom.operators.hashing import hash_encode
+from clickloom.operators.features import rejected_lines, valid_lines
 from clickloom.operators.metrics import average_sparsity, loss_summary, with_baseline
-from clickloom.operators.onehot import onehot_encode
 from clickloom.operators.profiling import categories_per_feature
 from clickloom.operators.scoring import score_vectors
 from clickloom.operators.splits import TRAIN, VALIDATION, SplitRule, in_splits, with_split
+from clickloom.plans.inputs import split_impressions
+from clickloom.plans.stages import keep_encodings
+from clickloom.sources.click_log import LINES, ClickLog, keep_splits
+from clickloom.sources.encoded import DICTIONARY
 from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.models import keep_model
-from clickloom.sources.tables import read_table, spread
 from clickloom.sources.text_log import keep_text_log
 from clickloom.sources.workspace import job_folder
 from clickloom.tasks.descent import Descent
@@ -43,7 +43,7 @@ def click_experiment(
     """Split, encode and train on the archived log, and report loss and sparsity per split."""
     settings = {"descent": descent, "rule": rule, "width": width}
     folder = job_folder(spark, "click_experiment", output, data_dir, **settings)
-    return _run_stages(read_table(spark, data_dir, "click_log"), folder, **settings)
+    return _run_stages(ClickLog(spark, data_dir).rows(), folder, **settings)
 
 
 def run_experiment(
@@ -56,15 +56,17 @@ def run_experiment(
 ) -> DataFrame:
     """Run the same experiment on text files or on any table of ``(row_id, line)``.
 
-    Of several text locations, the first that exists is read.
+    Of several text locations, the first that exists is read. A table is known by a digest of its
+    rows, so an ``output`` that was begun with other rows is refused.
     """
     settings = {"descent": descent, "rule": rule, "width": width}
     if isinstance(log, DataFrame):
-        folder = job_folder(spark, "run_experiment", output, **settings)
+        digest = log.agg(content_digest("row_id", "line")).first()[0]
+        folder = job_folder(spark, "run_experiment", output, f"rows {digest}", **settings)
     else:
         locations = log if isinstance(log, list | tuple) else [log]
         folder = job_folder(spark, "run_experiment", output, locations, **settings)
-        log = keep_text_log(locations, folder / "lines").withColumnRenamed("line_no", "row_id")
+        log = keep_text_log(locations, folder / LINES).withColumnRenamed("line_no", "row_id")
     return _run_stages(log, folder, **settings)
 
 
@@ -74,14 +76,11 @@ def _run_stages(
     """Each stage stores a table that later ones read, so a restart runs only the missing ones."""
     check_width(width)
     (folder / "quarantine").keep(lambda: rejected_lines(log))
-    splits = (folder / "splits").keep(lambda: with_split(valid_lines(log), rule), ["split"])
-    rows = parse_lines(spread(splits, folder / "splits", "row_id"))
-    rows = rows.select("row_id", "split", "label", "features")
-
-    dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(in_splits(rows, TRAIN)))
+    keep_splits(folder, lambda: with_split(valid_lines(log), rule), rule)
+    rows = split_impressions(folder.spark, folder.path, rule)
+    onehot, hashed = keep_encodings(rows, folder, width)
+    dictionary = (folder / DICTIONARY).read()
     (folder / "categories_per_feature").keep(lambda: categories_per_feature(dictionary))
-    onehot = (folder / "onehot_vectors").keep(lambda: onehot_encode(rows, dictionary), ["split"])
-    hashed = (folder / "hashed_vectors").keep(lambda: hash_encode(rows, width), ["split"])
 
     train = in_splits(onehot, TRAIN)
     model = keep_model(

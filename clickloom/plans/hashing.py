@@ -11,11 +11,17 @@ from clickloom.functions.categories import values_of_columns, with_binned_counte
 from clickloom.functions.hashing import DEFAULT_WIDTH
 from clickloom.model import HASHED
 from clickloom.operators import hashing
-from clickloom.operators.features import rejected_lines
 from clickloom.operators.splits import SplitRule
-from clickloom.plans.inputs import HASHED_MODEL, impressions, observations, split_impressions
+from clickloom.plans.inputs import (
+    HASHED_MODEL,
+    impressions,
+    invalid_lines,
+    observations,
+    split_impressions,
+)
+from clickloom.sources.encoded import keep_hashed_vectors
 from clickloom.sources.models import Catalog
-from clickloom.sources.tables import read_spread, read_table
+from clickloom.sources.tables import read_spread
 from clickloom.sources.workspace import job_folder
 
 
@@ -29,8 +35,8 @@ def hash_encode_log(
     """Store labelled hashed vectors of every split, and quarantine the invalid lines."""
     encoded = hashing.hash_encode(split_impressions(spark, data_dir, rule), width)
     folder = job_folder(spark, "hash_encode_log", output, data_dir, rule=rule, width=width)
-    (folder / "quarantine").keep(lambda: rejected_lines(read_table(spark, data_dir, "click_log")))
-    return (folder / "vectors").keep(lambda: encoded, ["split"])
+    (folder / "quarantine").keep(lambda: invalid_lines(spark, data_dir, rule))
+    return keep_hashed_vectors(folder / "vectors", lambda: encoded, width)
 
 
 def hash_bucket_mapping(

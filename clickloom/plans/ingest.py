@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import lines
 from clickloom.operators import features
 from clickloom.plans.inputs import impressions
-from clickloom.sources.tables import read_table
+from clickloom.sources.click_log import LINES, ClickLog
 from clickloom.sources.text_log import keep_text_log
 from clickloom.sources.workspace import job_folder
 
@@ -20,16 +20,17 @@ def ingest_text_log(
 ) -> DataFrame:
     """Store a tab- or comma-separated text log with one delimiter and lasting line numbers.
 
-    If ``location`` does not exist, the first of ``fallbacks`` that does is read.
+    If ``location`` does not exist, the first of ``fallbacks`` that does is read. Any job on the
+    archived log can take ``output`` as its input.
     """
     locations = [str(path) for path in (location, *fallbacks)]
     folder = job_folder(spark, "ingest_text_log", output, locations)
-    return keep_text_log(locations, folder / "lines")
+    return keep_text_log(locations, folder / LINES)
 
 
 def normalize_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw line, valid or not, with commas for tabs and without line feeds."""
-    log = read_table(spark, data_dir, "click_log")
+    log = ClickLog(spark, data_dir).rows()
     return log.select("row_id", lines.normalized(F.col("line")).alias("line"))
 
 
@@ -44,7 +45,7 @@ def validate_click_log(
     A line with an unusual number of fields is listed, but stays usable and so is not rejected.
     """
     folder = job_folder(spark, "validate_click_log", output, data_dir, features=usual_features)
-    checked = features.with_problems(read_table(spark, data_dir, "click_log"), usual_features)
+    checked = features.with_problems(ClickLog(spark, data_dir).rows(), usual_features)
     checked = checked.withColumn("rejected", ~lines.is_valid(F.col("line")))
     quarantine = (folder / "quarantine").keep(lambda: checked.where("rejected"))
     clean = (folder / "clean").keep(lambda: checked.where("NOT rejected"))
@@ -54,7 +55,7 @@ def validate_click_log(
 
 def parse_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each valid line as a numeric label and a positional list of values."""
-    return features.parse_lines(read_table(spark, data_dir, "click_log")).select(
+    return features.parse_lines(ClickLog(spark, data_dir).rows()).select(
         "row_id",
         "label",
         F.size("features").alias("n_features"),

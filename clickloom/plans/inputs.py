@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.features import parse_lines, parse_observations, valid_lines
-from clickloom.operators.splits import SplitRule, with_split
+from clickloom.operators.features import (
+    parse_lines,
+    parse_observations,
+    rejected_lines,
+    valid_lines,
+)
+from clickloom.operators.splits import SplitRule
+from clickloom.sources.click_log import ClickLog
 from clickloom.sources.tables import read_spread, read_table
 
 # The supplied dictionaries and models that jobs use unless they are told otherwise.
@@ -17,26 +23,28 @@ PREVIOUS_HASHED_MODEL = "hashed_previous"
 ONEHOT_MODEL = "onehot_base"
 
 
-def archived_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw archived log, for jobs that work on every field of a line."""
-    return read_spread(spark, data_dir, "click_log", "row_id")
-
-
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(row_id, site_id, logged_at, label, features)`` of the archived log's valid lines."""
-    return parse_lines(archived_log(spark, data_dir))
+    log = ClickLog(spark, data_dir)
+    return parse_lines(log.spread(log.rows()))
 
 
 def split_impressions(spark: SparkSession, data_dir: str, rule: SplitRule) -> DataFrame:
     """``(row_id, split, label, features)`` of the same lines."""
-    assigned = with_split(impressions(spark, data_dir), rule)
-    return assigned.select("row_id", "split", "label", "features")
+    log = ClickLog(spark, data_dir)
+    parsed = parse_lines(log.spread(log.split_rows(rule)))
+    return parsed.select("row_id", "split", "label", "features")
+
+
+def invalid_lines(spark: SparkSession, data_dir: str, rule: SplitRule) -> DataFrame:
+    """The raw rows that ``split_impressions`` leaves out, each with its ``problem``."""
+    return rejected_lines(ClickLog(spark, data_dir).split_rows(rule)).drop("split")
 
 
 def dated_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(day, features)`` of those of the same lines whose time is known."""
+    """``(row_id, day, features)`` of those of the same lines whose time is known."""
     timed = impressions(spark, data_dir).where(F.col("logged_at").isNotNull())
-    return timed.select(F.col("logged_at").cast("date").alias("day"), "features")
+    return timed.select("row_id", F.col("logged_at").cast("date").alias("day"), "features")
 
 
 def live_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.dictionary import audit, fit_dictionary, new_entries, with_size
-from clickloom.operators.features import parse_observations, rejected_lines
+from clickloom.operators.features import parse_observations
 from clickloom.operators.lookup import USES
 from clickloom.operators.onehot import encode_with_unknown, known_features, onehot_encode
 from clickloom.operators.splits import TRAIN, VALIDATION, SplitRule, in_splits
 from clickloom.plans.inputs import (
     LOG_DICTIONARY,
     OBSERVATION_DICTIONARY,
+    invalid_lines,
     live_impressions,
     observations,
     split_impressions,
 )
 from clickloom.sources.batches import AppendTable
+from clickloom.sources.encoded import DICTIONARY, keep_onehot_vectors
 from clickloom.sources.folder import Folder
 from clickloom.sources.memory import Dictionary, Observations, dictionary_table, observations_table
 from clickloom.sources.models import Catalog
@@ -31,7 +33,7 @@ def fit_log_dictionary(
     """Store a dictionary that gives every category of train its own index."""
     folder = job_folder(spark, "fit_log_dictionary", output, data_dir, rule=rule)
     train = in_splits(split_impressions(spark, data_dir, rule), TRAIN)
-    dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(train))
+    dictionary = (folder / DICTIONARY).keep(lambda: fit_dictionary(train))
     return with_size(dictionary.drop(USES), dictionary)
 
 
@@ -40,7 +42,7 @@ def fit_observation_dictionary(
 ) -> DataFrame:
     """Store a dictionary of the categories in the observations' ragged lists."""
     folder = job_folder(spark, "fit_observation_dictionary", output, data_dir)
-    dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(observations(spark, data_dir)))
+    dictionary = (folder / DICTIONARY).keep(lambda: fit_dictionary(observations(spark, data_dir)))
     return with_size(dictionary.drop(USES), dictionary)
 
 
@@ -80,11 +82,11 @@ def onehot_encode_log(
 ) -> DataFrame:
     """Store labelled one-hot vectors of train and validation, with a dictionary of train alone."""
     folder = job_folder(spark, "onehot_encode_log", output, data_dir, rule=rule)
-    (folder / "quarantine").keep(lambda: rejected_lines(read_table(spark, data_dir, "click_log")))
+    (folder / "quarantine").keep(lambda: invalid_lines(spark, data_dir, rule))
     rows = in_splits(split_impressions(spark, data_dir, rule), TRAIN, VALIDATION)
-    dictionary = (folder / "dictionary").keep(lambda: fit_dictionary(in_splits(rows, TRAIN)))
-    vectors = (folder / "vectors").keep(
-        lambda: with_size(onehot_encode(rows, dictionary), dictionary), ["split"]
+    dictionary = (folder / DICTIONARY).keep(lambda: fit_dictionary(in_splits(rows, TRAIN)))
+    vectors = keep_onehot_vectors(
+        folder / "vectors", lambda: with_size(onehot_encode(rows, dictionary), dictionary)
     )
     n_entries = F.size("indices").alias("n_entries")
     return vectors.select("row_id", "split", "label", "size", n_entries, "indices")

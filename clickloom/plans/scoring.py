@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions import lines
 from clickloom.operators import scoring
 from clickloom.operators.metrics import loss_summary, paired_loss_difference
 from clickloom.operators.splits import SplitRule
@@ -16,7 +17,10 @@ from clickloom.plans.inputs import (
     live_impressions,
     split_impressions,
 )
+from clickloom.sources.click_log import LINES
+from clickloom.sources.folder import Folder
 from clickloom.sources.models import Catalog
+from clickloom.sources.text_log import keep_text_log
 from clickloom.sources.workspace import job_folder
 
 
@@ -30,6 +34,34 @@ def score_hashed_model(
     return (folder / "predictions").keep(lambda: scoring.score(rows, stored))
 
 
+def score_text_log(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    model: str = HASHED_MODEL,
+    catalog: str = ".",
+) -> DataFrame:
+    """Store a model's click probability for every line of a text log, labelled or not.
+
+    ``location`` holds text files or is the output of ``ingest_text_log``. ``model`` is a path, or
+    a name in the tables of the folder ``catalog``. An unusable label is given as null.
+    """
+    stored = Catalog(spark, catalog).model(model)
+    folder = job_folder(spark, "score_text_log", output, location, model=model, catalog=catalog)
+
+    def predict() -> DataFrame:
+        line, source = F.col("line"), Folder(spark, str(location))
+        ingested = next((table for table in (source / LINES, source) if table.has_table()), None)
+        rows = keep_text_log([location], ingested or folder / LINES).select(
+            "line_no",
+            F.when(lines.is_valid(line), lines.label(line)).alias("label"),
+            lines.feature_values(line).alias("features"),
+        )
+        return scoring.score(rows, stored)
+
+    return (folder / "predictions").keep(predict)
+
+
 def score_onehot_model(spark: SparkSession, data_dir: str, model: str = ONEHOT_MODEL) -> DataFrame:
     """Give a one-hot model's click probability for every valid line."""
     rows = impressions(spark, data_dir).select("row_id", "features")

@@ -38,12 +38,19 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._location.getParent().toString() or ".")
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def has_table(self) -> bool:
+        return (self / _DESCRIPTION).exists()
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._location).getLength()
 
@@ -79,12 +86,17 @@ class Folder:
         """The properties that the table here was written with."""
         return self._description()["properties"]
 
-    def keep(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    def keep(
+        self,
+        build: Callable[[], DataFrame],
+        partition_by: Sequence[str] = (),
+        properties: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
         """The table stored here. ``build`` is only called if it has not been stored yet."""
         if self.exists():
             _log.info("kept %s from an earlier run", self.path)
         else:
-            self.write(build(), partition_by)
+            self.write(build(), partition_by, properties)
         return self.read()
 
     def pin(self, settings: Mapping[str, Any]) -> None:
@@ -106,10 +118,9 @@ class Folder:
         return any(not entry.getPath().getName().startswith("_") for entry in entries)
 
     def _description(self) -> dict[str, Any]:
-        record = self / _DESCRIPTION
-        if not record.exists():
+        if not self.has_table():
             raise FileNotFoundError(f"no job has stored a table at {self.path}")
-        return record._read_json()
+        return (self / _DESCRIPTION)._read_json()
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
@@ -127,8 +138,7 @@ class Folder:
         """A new sibling path that becomes this one if the block succeeds."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
-        parent = Folder(self.spark, self._location.getParent().toString() or ".")
-        staging = parent / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
+        staging = self.parent / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
         try:
             yield staging
             if self.exists() or not self._files.rename(staging._location, self._location):

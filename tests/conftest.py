@@ -117,7 +117,7 @@ def no_train(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def running_cases(request):
+def running_cases(request, spark):
     """Runs the module's selected cases several at a time, since one tiny job mostly waits."""
 
     def run(case, session, data_dir):
@@ -134,6 +134,7 @@ def running_cases(request):
         for case in cases
     }
     pool.shutdown(cancel_futures=True)
+    spark.catalog.clearCache()
 
 
 @pytest.fixture

@@ -182,3 +182,12 @@ def weekly_backtest(data_dir, iterations):
         n_unseen = sum(pair not in model.weights for row in rows for pair in row.pairs)
         results.append((earlier, later, len(rows), n_unseen, model.loss(onehot(rows))))
     return results
+
+
+def staged_predictions(data_dir, iterations):
+    rows, train = archived(data_dir), splits(archived(data_dir))[0]
+    chances = [
+        descend(encode(train), iterations).probabilities(encode(rows)).tolist()
+        for encode in (onehot, hashed)
+    ]
+    return [(row.id, row.split, row.label, *both) for row, *both in zip(rows, *chances) if train]

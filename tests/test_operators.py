@@ -10,7 +10,7 @@ from clickloom.operators import calibration, lookup, ordering
 from clickloom.operators.splits import SplitRule, cached_splits, fold_of, with_split
 from clickloom.sources.memory import local_table
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -85,8 +85,12 @@ def test_a_single_fold_is_rejected(spark):
         fold_of(F.lit(1), 1)
 
 
-def test_cached_splits_are_complete_and_released(spark):
-    with cached_splits(spark.range(100).toDF("row_id")) as splits:
-        assert all(table.is_cached for table in splits.values())
-        assert sorted(row[0] for t in splits.values() for row in rows_of(t)) == list(range(100))
-    assert not any(table.storageLevel.useMemory for table in splits.values())
+def test_cached_splits_are_complete_read_once_and_released(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: n_read.add(1) or number, "long", useArrow=False)
+    with cached_splits(spark.range(100).select(counted("id").alias("row_id"))) as splits:
+        for _ in range(2):
+            ids = [row[0] for table in splits.values() for row in rows_of(table.select("*"))]
+            assert sorted(ids) == list(range(100))
+        assert n_read.value == 100
+    assert "InMemory" not in physical_plan(splits["train"].select("row_id"))
