@@ -25,7 +25,7 @@ BROADCAST_BYTES = Limit("spark.clickloom.broadcastBytes", 64 << 20)
 # The widest hashed model whose weights are put into the query plan as an array.
 INLINE_WIDTH = Limit("spark.clickloom.inlineWidth", 1 << 16)
 
-# The most that one group's rows may weigh for its model to be trained inside one task.
+# The most that the rows of a group may weigh for one task to train on them or to pool them.
 GROUP_BYTES = Limit("spark.clickloom.groupBytes", 32 << 20)
 
 # One row in this many is looked at to find the hot keys of a join.

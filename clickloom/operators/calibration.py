@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.limits import GROUP_BYTES
 from clickloom.operators.metrics import click_counts
-from clickloom.operators.ordering import RANGE, sort_into_ranges
+from clickloom.operators.ordering import RANGE, position_in, sort_into_ranges, with_position
 from clickloom.operators.ranking import probability_tallies
+from clickloom.sources.workspace import checkpoint
 from clickloom.tasks.pooling import POOL_SCHEMA, pool_violators
 
-# How many neighbouring ranges have their pools merged by one task.
-_MERGED_RANGES = 16
+_ORDER = ["scorer", "probability"]
+
+# What a task spends on one pool, in Arrow and in Python.
+_POOL_BYTES = 128
 
 
 def calibration_bands(labelled: DataFrame, bands: int = 10) -> DataFrame:
@@ -27,11 +33,11 @@ def calibration_bands(labelled: DataFrame, bands: int = 10) -> DataFrame:
 def isotonic_calibration(labelled: DataFrame) -> DataFrame:
     """The least-squares non-decreasing map from each scorer's probabilities to click rates.
 
-    Pooling adjacent violators gives the same answer in whatever order it is done. So each
-    sorted range pools its own probabilities, and neighbouring ranges then merge their pools,
-    level by level. Pools have distinct rates, so ``n`` rows leave only about ``n^(2/3)`` at most.
+    Pooling adjacent violators gives the same answer in whatever order it is done. So the sorted
+    pools are cut into pieces of bounded size, each piece is pooled on its own, and that is repeated
+    with shifted cuts until nothing merges. Two rounds are usual, since pools soon become few.
     """
-    points = sort_into_ranges(probability_tallies(labelled), ["scorer", "probability"])
+    points = sort_into_ranges(probability_tallies(labelled), _ORDER)
     pools = points.select(
         "scorer",
         "probability",
@@ -39,17 +45,18 @@ def isotonic_calibration(labelled: DataFrame) -> DataFrame:
         F.col(RANGE).alias("last_range"),
         "n_rows",
         "n_clicks",
+        position_in(points).alias("position"),
     )
-    n_ranges = (points.agg(F.max(RANGE)).first()[0] or 0) + 1
-    span = 1
-    while True:
-        neighbours = pools.withColumn("neighbourhood", F.floor(F.col("first_range") / span))
-        pools = neighbours.groupBy("scorer", "neighbourhood").applyInArrow(
-            pool_violators, POOL_SCHEMA
-        )
-        if span >= n_ranges:
-            return _with_pool_rates(points, pools)
-        span *= _MERGED_RANGES
+    piece_rows = max(GROUP_BYTES.of(labelled.sparkSession) // _POOL_BYTES, 2)
+    n_before, quiet_rounds = points.count(), 0
+    for shift in cycle([0, piece_rows // 2]):
+        pieces = pools.withColumn("piece", F.floor((F.col("position") + shift) / piece_rows))
+        merged = checkpoint(pieces.groupBy("scorer", "piece").applyInArrow(pool_violators, POOL_SCHEMA))
+        n_pools = merged.count()
+        quiet_rounds = quiet_rounds + 1 if n_pools == n_before else 0
+        if n_before + shift <= piece_rows or quiet_rounds == 2:
+            return _with_pool_rates(points, merged)
+        pools, n_before = with_position(merged, _ORDER), n_pools
 
 
 def _with_pool_rates(points: DataFrame, pools: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The step of isotonic calibration that runs inside a task."""
 
+import numpy as np
 import pyarrow as pa
 
 POOL_SCHEMA = (
@@ -11,8 +12,8 @@ def pool_violators(pools: pa.Table) -> pa.Table:
     """Merge neighbouring pools, each named by its lowest probability, until click rates rise."""
     pools = pools.sort_by("probability")
     firsts, rows, clicks = [], [], []
-    tallies = zip(pools["n_rows"].to_numpy().tolist(), pools["n_clicks"].to_numpy().tolist())
-    for first, (n_rows, n_clicks) in enumerate(tallies):
+    runs = _pool_falling_runs(pools["n_rows"].to_numpy(), pools["n_clicks"].to_numpy())
+    for first, n_rows, n_clicks in runs.T.tolist():
         while firsts and clicks[-1] * n_rows >= n_clicks * rows[-1]:
             first, n_rows, n_clicks = firsts.pop(), n_rows + rows.pop(), n_clicks + clicks.pop()
         firsts.append(first)
@@ -26,3 +27,13 @@ def pool_violators(pools: pa.Table) -> pa.Table:
         .append_column("n_rows", pa.array(rows, pa.int64()))
         .append_column("n_clicks", pa.array(clicks, pa.int64()))
     )
+
+
+def _pool_falling_runs(rows: np.ndarray, clicks: np.ndarray) -> np.ndarray:
+    """Pool all runs whose rates do not rise at once, for as long as that saves a tenth."""
+    firsts = np.arange(len(rows))
+    while True:
+        starts = np.flatnonzero(np.diff(clicks / rows, prepend=-1) > 0)
+        if len(starts) > 0.9 * len(rows):
+            return np.array([firsts, rows, clicks])
+        firsts, rows, clicks = firsts[starts], *np.add.reduceat([rows, clicks], starts, axis=1)

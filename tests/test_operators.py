@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.limits import GROUP_BYTES
 from clickloom.operators import calibration, lookup, ordering
 from clickloom.operators.splits import SplitRule, cached_splits, fold_of, with_split
 from clickloom.sources.memory import local_table
+from clickloom.tasks.pooling import pool_violators
 from tests import by_hand
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -51,15 +53,27 @@ def test_running_totals_carry_over_ranges_and_treat_null_as_a_group(cramped):
     assert_same_rows(totals, expected)
 
 
-def test_isotonic_pools_merge_over_several_levels(spark):
-    many_ranges = spark.newSession()
-    many_ranges.conf.set("spark.sql.shuffle.partitions", "20")
-    many_ranges.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_isotonic_pools_merge_across_pieces_of_bounded_size(spark, monkeypatch):
+    tight = spark.newSession()
+    tight.conf.set(GROUP_BYTES.setting, 24 * 128)
+
+    def pool_few(pools):
+        if pools.num_rows > 24:
+            raise MemoryError
+        return pool_violators(pools)
+
+    monkeypatch.setattr(calibration, "pool_violators", pool_few)
     draw = random.Random(2)
-    rows = [("s", n / 400, float(draw.random() < abs(n / 200 - 1))) for n in range(400)]
-    labelled = local_table(many_ranges, rows, "scorer string, probability double, label double")
-    fitted = by_hand.isotonic([(1, label) for *_, label in rows])
-    expected = [("s", probability, 1, rate) for (_, probability, _), rate in zip(rows, fitted)]
+    tallies = {
+        "noisy": [(1, int(draw.random() < abs(n / 200 - 1))) for n in range(400)],
+        "collapsing": [*((40, n) for n in range(40)), (3000, 0)],
+    }
+    rows, expected = [], []
+    for scorer, points in tallies.items():
+        for n, ((n_rows, n_clicks), rate) in enumerate(zip(points, by_hand.isotonic(points))):
+            rows += [(scorer, n / 400, float(row < n_clicks)) for row in range(n_rows)]
+            expected.append((scorer, n / 400, n_rows, rate))
+    labelled = local_table(tight, rows, "scorer string, probability double, label double")
     assert_same_rows(calibration.isotonic_calibration(labelled), expected)
 
 
