@@ -15,7 +15,7 @@ from clickloom.operators.outcomes import label_changes, last_reports
 from clickloom.sources.batches import AppendTable, UpsertTable
 from clickloom.sources.folder import Folder
 from clickloom.sources.tables import read_table
-from clickloom.sources.workspace import job_folder, scratch_space
+from clickloom.sources.workspace import checkpoint, job_folder, scratch_space
 
 
 class DailyVectors:
@@ -96,6 +96,7 @@ class Labels:
             "impression_id long, label double, logged_label double, report_id long,"
             " reported_at timestamp_ntz",
             ["impression_id"],
+            ranged=True,
         )
 
     def start_from(self, log: DataFrame) -> None:
@@ -110,8 +111,8 @@ class Labels:
 
     def apply(self, reports: DataFrame) -> None:
         """Upsert one batch of reports. Batches may come in any order and more than once."""
-        newest = last_reports(reports.where(F.col("label").isin(0, 1)))
-        changes = label_changes(self.table.rows_for(newest), newest)
+        newest = checkpoint(last_reports(reports.where(F.col("label").isin(0, 1))))
+        changes = checkpoint(label_changes(self.table.rows_for(newest), newest))
         self.table.upsert(changes, self.table.next_batch())
 
 

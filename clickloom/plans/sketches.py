@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.operators import sketches
 from clickloom.operators.scoring import score
 from clickloom.plans.inputs import HASHED_MODEL, dated_impressions, impressions
+from clickloom.sources.batches import AppendTable
+from clickloom.sources.click_log import ClickLog
 from clickloom.sources.models import Catalog
 from clickloom.sources.workspace import job_folder
 
@@ -42,10 +45,25 @@ def approx_rolling_dictionary_size(
 ) -> DataFrame:
     """Estimate how wide a dictionary of each trailing week would be.
 
-    One sketch per day is stored, from which any other span can be estimated without the log.
+    Sketches are stored by day, from which any other span can be estimated without the log. Run
+    again with the same ``output``, the job sketches only the rows that have arrived since.
     """
     folder = job_folder(spark, "approx_rolling_dictionary_size", output, data_dir)
-    daily = (folder / "daily_sketches").keep(
-        lambda: sketches.daily_sketches(dated_impressions(spark, data_dir))
-    )
-    return sketches.rolling_sizes(daily, days)
+    table = AppendTable(folder / "daily_sketches", "day date, n_rows long, sketch binary")
+    return sketches.rolling_sizes(_current_sketches(table, spark, data_dir), days)
+
+
+def _current_sketches(table: AppendTable, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids rise in order of arrival. If new rows have old ids after all, the sketches start afresh."""
+    batch = table.next_batch()
+    done = table.properties(batch - 1) if batch else {"last_id": None, "n_raw": None}
+    is_old = F.col("row_id") <= F.lit(done["last_id"])
+    log = ClickLog(spark, data_dir).rows()
+    n_raw, n_old, last_id = log.agg(F.count("*"), F.count_if(is_old), F.max("row_id")).first()
+    goes_on = bool(n_old) and n_old == done["n_raw"]
+    first_batch = done["first_batch"] if goes_on else batch
+    if not (goes_on and n_raw == n_old):
+        rows = dated_impressions(spark, data_dir).where(F.col("row_id") <= F.lit(last_id))
+        mark = {"last_id": last_id, "n_raw": n_raw, "first_batch": first_batch}
+        table.append(sketches.daily_sketches(rows.where(~is_old) if goes_on else rows), batch, mark)
+    return table.read_batches(range(first_batch, table.next_batch()))

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 
+# Wanted ids are summarised in this many equal cells, and read as this many ranges at most.
+_ID_CELLS = 4096
+_ID_RANGES = 32
+
 
 class AppendTable:
     """An ordinary Parquet table, partitioned by ``batch`` and then by ``partition_by``."""
@@ -63,15 +70,23 @@ class UpsertTable:
     """One row per key, where a later batch replaces the rows of earlier ones.
 
     A batch stores only the rows it changes. Every ``snapshot_every`` batches the whole table is
-    stored instead, so that reading never goes further back than that.
+    stored instead, so that reading never goes further back than that. If ``ranged``, the first key
+    is an id that is never null. Files are sorted by it, and a lookup reads only the ranges it needs.
     """
 
     def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 32,
+        ranged: bool = False,
     ) -> None:
         self._log = AppendTable(folder, schema)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._ranged = ranged
+        self.columns = self._log.columns
 
     def next_batch(self) -> int:
         """The number after the highest stored one."""
@@ -84,6 +99,8 @@ class UpsertTable:
         if is_snapshot:
             newest = changes.select(*self._log.columns, F.lit(batch).alias("batch"))
             changes = self._latest(self._log.read_batches(live).unionByName(newest))
+        if self._ranged:
+            changes = changes.repartitionByRange(*self._keys).sortWithinPartitions(self._keys)
         self._log.append(changes, batch, {"snapshot": is_snapshot})
 
     def read(self) -> DataFrame:
@@ -94,10 +111,18 @@ class UpsertTable:
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        versions = self._log.read_batches(self._live_batches())
+        versions = self.versions_near(wanted)
         same_key = [versions[key].eqNullSafe(wanted[key]) for key in self._keys]
         return self._latest(versions.join(wanted, same_key, "left_semi"))
 
+    def versions_near(self, wanted: DataFrame) -> DataFrame:
+        """Stored rows with their ``batch``, among them all whose first key occurs in ``wanted``."""
+        live = self._live_batches()
+        versions = self._log.read_batches(live)
+        if self._ranged and live:
+            return versions.where(_id_ranges(wanted, self._keys[0]))
+        return versions
+
     def _live_batches(self) -> list[int]:
         batches = self._log.batches()
         for place in reversed(range(len(batches))):
@@ -108,3 +133,16 @@ class UpsertTable:
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._log.columns), "batch").alias("newest")
         return versions.groupBy(self._keys).agg(newest).select("newest.*")
+
+
+def _id_ranges(wanted: DataFrame, name: str) -> Column:
+    """A condition that Parquet can skip files by: the span of the ids less its widest gaps."""
+    ids = F.col(name)
+    first, last = wanted.agg(F.min(ids), F.max(ids)).first()
+    if first is None:
+        return F.lit(False)
+    cell = F.shiftright(ids, ((last - first) // _ID_CELLS).bit_length())
+    cells = sorted(wanted.groupBy(cell).agg(F.min(ids), F.max(ids)).collect())
+    gaps = [(low - high, high, low) for (_, _, high), (_, low, _) in pairwise(cells)]
+    ends = sorted([first, last, *(end for _, *both in sorted(gaps)[1 - _ID_RANGES :] for end in both)])
+    return reduce(or_, (ids.between(low, high) for low, high in zip(ends[::2], ends[1::2])))

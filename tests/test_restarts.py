@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 
@@ -16,6 +17,7 @@ from clickloom.plans import (
     onehot_sql,
     selection,
     sites,
+    sketches,
     training,
 )
 from clickloom.plans.experiment import click_experiment, run_experiment
@@ -178,6 +180,20 @@ def test_parts_of_a_delivery_are_all_loaded_even_if_they_are_equally_large(spark
     assert totals == [3, 6, 10, 10, 10]
 
 
+def test_sketches_take_in_new_days_and_late_rows(spark, tmp_path):
+    def report_after(*rows):
+        timed = [(n, None, START + timedelta(days=day), line) for n, day, line in rows]
+        add_file(tmp_path, "click_log", timed)
+        report = sketches.approx_rolling_dictionary_size(spark, tmp_path, tmp_path / "out")
+        return [counts for _, *counts in sorted(rows_of(report))]
+
+    assert report_after((1, 0, "1,a"), (5, 0, "0,b")) == [[2, 2]]
+    assert report_after((6, 1, "1,c"), (7, 0, "0,a")) == report_after() == [[3, 2], [4, 3]]
+    stored = spark.read.parquet(str(tmp_path / "out" / "daily_sketches"))
+    assert_same_rows(stored.groupBy("batch").sum("n_rows"), [(0, 2), (1, 2)])
+    assert report_after((2, 0, "1,an id out of order")) == [[4, 3], [5, 4]]
+
+
 def test_extending_a_dictionary_never_moves_an_index(spark, odd, tmp_path):
     rows, output = read_rows(odd, "live_log"), tmp_path / "output"
     add_file(tmp_path, "feature_dictionaries", read_rows(odd, "feature_dictionaries"))
