@@ -17,7 +17,12 @@ from clickloom.sources.tables import stream_table
 from clickloom.sources.workspace import job_folder
 from clickloom.streaming.impressions import HashEncoding, Scoring
 from clickloom.streaming.learning import DailyLearning
-from clickloom.streaming.monitors import HourlyLoss, NewCategories, SiteClickRates
+from clickloom.streaming.monitors import (
+    BoundedHourlyLoss,
+    HourlyLoss,
+    NewCategories,
+    SiteClickRates,
+)
 from clickloom.streaming.outcomes import ReportPairing
 from clickloom.streaming.runner import StreamOptions
 from clickloom.tasks.descent import Descent
@@ -69,6 +74,24 @@ def stream_hourly_loss(
     return job.hours.read()
 
 
+def stream_bounded_hourly_loss(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = HASHED_MODEL,
+    bound_hours: float = 24,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Monitor hourly loss with state that expires, and record what comes later than the bound."""
+    folder = job_folder(
+        spark, "stream_bounded_hourly_loss", output, data_dir, model=model, bound_hours=bound_hours
+    )
+    stored = Catalog(spark, data_dir).model(model)
+    job = BoundedHourlyLoss(folder, stored, timedelta(hours=bound_hours))
+    job.start(_live_log(spark, data_dir, options), options).awaitTermination()
+    return job.hours.read()
+
+
 def stream_site_click_rate(
     spark: SparkSession,
     data_dir: str,
@@ -100,14 +123,13 @@ def stream_join_reports(
     data_dir: str,
     output: str | None = None,
     within_minutes: int = 60,
-    lanes: int = 4,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Pair served predictions with the reports that follow them soon, and give each pair's loss."""
     folder = job_folder(
-        spark, "stream_join_reports", output, data_dir, within_minutes=within_minutes, lanes=lanes
+        spark, "stream_join_reports", output, data_dir, within_minutes=within_minutes
     )
-    job = ReportPairing(folder, timedelta(minutes=within_minutes), lanes)
+    job = ReportPairing(folder, timedelta(minutes=within_minutes))
     predictions = stream_table(spark, data_dir, "served_predictions", options.batch_bytes)
     reports = stream_table(spark, data_dir, "click_reports", options.batch_bytes)
     job.start(predictions, reports, options).awaitTermination()

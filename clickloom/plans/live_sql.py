@@ -26,6 +26,18 @@ SELECT date_trunc('hour', logged_at) AS hour_start, {LOSS_SUMMARY}
 FROM scored WHERE logged_at IS NOT NULL GROUP BY hour_start
 """
 
+STREAM_BOUNDED_HOURLY_LOSS = f"""
+WITH {LIVE}, {HASHED}, {scored()}
+SELECT date_trunc('hour', logged_at) AS hour_start,
+    count(*) FILTER (NOT is_late) AS n_rows,
+    count(*) FILTER (NOT is_late AND label = 1) AS n_clicks,
+    coalesce(sum(probability) FILTER (NOT is_late), 0) AS expected_clicks,
+    avg({loss("probability")}) FILTER (NOT is_late) AS log_loss,
+    count(*) FILTER (is_late) AS n_late
+FROM (SELECT *, received_at > logged_at + INTERVAL 24 HOUR AS is_late FROM scored)
+WHERE logged_at IS NOT NULL GROUP BY hour_start
+"""
+
 STREAM_SITE_CLICK_RATE = f"""
 WITH {LIVE}
 SELECT site_id, {CLICK_COUNTS}, click_rate, avg({loss("click_rate")}) AS baseline_loss

@@ -32,7 +32,7 @@ class HashEncoding:
 
     def start(self, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start on a stream of live log rows, or resume from the folder's checkpoint."""
-        return start(first_arrivals(log, options), self._store, self._folder, options)
+        return start(first_arrivals(log), self._store, self._folder, options)
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
         self.quarantine.append(rejected_lines(arrivals), batch)
@@ -51,7 +51,7 @@ class Scoring:
 
     def start(self, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start on a stream of live log rows, or resume from the folder's checkpoint."""
-        arrivals = first_arrivals(valid_lines(log), options).select("impression_id", "line")
+        arrivals = first_arrivals(valid_lines(log)).select("impression_id", "line")
         return start(arrivals, self._store, self._folder, options)
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:

@@ -52,7 +52,7 @@ class DailyLearning:
 
     def start(self, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start on a stream of live log rows, or resume from the folder's checkpoint."""
-        arrivals = parse_lines(first_arrivals(valid_lines(log), options))
+        arrivals = parse_lines(first_arrivals(valid_lines(log)))
         dated = arrivals.select("label", "features", F.col("received_at").cast("date").alias("day"))
         vectors = with_buckets(dated, self._first_model.width)
         return start(vectors, self._store_and_learn, self._folder, options)

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.clock import hour_start
+from clickloom.functions.clock import as_instant, hour_start
+from clickloom.functions.lines import rejection
 from clickloom.functions.logistic import constant_log_loss
 from clickloom.model import LinearModel
 from clickloom.operators.features import CATEGORY, explode_features, parse_lines, valid_lines
 from clickloom.operators.lookup import fits_broadcast
 from clickloom.operators.metrics import click_rates, loss_summary
 from clickloom.operators.scoring import score
-from clickloom.sources.batches import UpsertTable
+from clickloom.sources.batches import AppendTable, UpsertTable
 from clickloom.sources.folder import Folder
-from clickloom.streaming.runner import StreamOptions, first_arrivals, start
+from clickloom.sources.tables import SCHEMAS
+from clickloom.streaming.runner import StreamOptions, first_arrivals, start, thinned_out
+
+_HOURS = (
+    "hour_start timestamp_ntz, n_rows long, n_clicks long, expected_clicks double, log_loss double"
+)
 
 
 class HourlyLoss:
@@ -28,33 +36,91 @@ class HourlyLoss:
     def __init__(self, folder: Folder, model: LinearModel) -> None:
         self._folder = folder
         self._model = model
-        self.hours = UpsertTable(
-            folder / "hours",
-            "hour_start timestamp_ntz, n_rows long, n_clicks long, expected_clicks double,"
-            " log_loss double",
-            ["hour_start"],
-        )
+        self.hours = UpsertTable(folder / "hours", _HOURS, ["hour_start"])
 
     def start(self, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start on a stream of live log rows, or resume from the folder's checkpoint."""
         timed = valid_lines(log).where(F.col("logged_at").isNotNull())
-        arrivals = first_arrivals(timed, options).select(
+        arrivals = first_arrivals(timed).select(
             "impression_id", hour_start(F.col("logged_at")).alias("hour_start"), "line"
         )
         return start(arrivals, self._revise, self._folder, options)
 
     def _revise(self, arrivals: DataFrame, batch: int) -> None:
         added = loss_summary(score(parse_lines(arrivals), self._model), "hour_start")
-        stored = self.hours.rows_for(arrivals.select("hour_start").distinct())
-        revised = (
-            added.unionByName(stored)
-            .groupBy("hour_start")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_rows", "n_clicks", "expected_clicks")),
-                (F.sum(F.col("log_loss") * F.col("n_rows")) / F.sum("n_rows")).alias("log_loss"),
-            )
+        _add_to_hours(self.hours, added, arrivals, batch)
+
+
+class BoundedHourlyLoss:
+    """``HourlyLoss`` for a queue that delivers in order of receipt, with state that expires.
+
+    An impression received more than ``bound`` after it was shown is only counted, as ``n_late``,
+    and stored in ``late``. Ids are forgotten once the stream is ``bound`` past their receipt. A row
+    that turns up after that cannot be told from a copy, so it goes to ``quarantine`` as ``expired``,
+    along with invalid and untimed lines. Thus no impression is dropped without a record.
+    """
+
+    def __init__(self, folder: Folder, model: LinearModel, bound: timedelta) -> None:
+        if bound < timedelta(seconds=1):
+            raise ValueError(f"the bound must be a second at least, not {bound}")
+        self._folder = folder
+        self._model = model
+        self._bound = bound // timedelta(microseconds=1)
+        self.hours = UpsertTable(folder / "hours", f"{_HOURS}, n_late long", ["hour_start"])
+        self.late = AppendTable(folder / "late", SCHEMAS["live_log"])
+        self.quarantine = AppendTable(
+            folder / "quarantine", f"{SCHEMAS['live_log']}, problem string"
+        )
+
+    def start(self, log: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Start on a stream of live log rows, or resume from the folder's checkpoint."""
+        once = (
+            thinned_out(log, ["impression_id"])
+            .withColumn("receipt", as_instant(F.col("received_at")))
+            .withWatermark("receipt", f"{self._bound} microseconds")
+            .dropDuplicates(["impression_id", "receipt"])
+        )
+        # A watermark drops rows silently, so the raw rows come along to show which those are.
+        both = once.select(*log.columns, F.lit(True).alias("is_first")).unionByName(
+            log.withColumn("is_first", F.lit(False))
+        )
+        return start(both, self._settle, self._folder, options)
+
+    def _settle(self, rows: DataFrame, batch: int) -> None:
+        received, logged = (F.unix_micros(as_instant(F.col(n))) for n in ("received_at", "logged_at"))
+        watermark = self.quarantine.properties(batch - 1)["watermark"] if batch else 0
+        following = rows.agg(F.greatest(F.max(received) - self._bound, F.lit(watermark))).first()[0]
+
+        untimed = F.when(logged.isNull(), "missing_time")
+        arrivals = rows.where(F.col("is_first") & (received > watermark)).withColumn(
+            "problem", F.coalesce(rejection(F.col("line")), untimed)
+        )
+        expired = rows.where(~F.col("is_first") & (received <= watermark)).distinct()
+        set_aside = arrivals.dropna(subset="problem").unionByName(
+            expired.withColumn("problem", F.lit("expired"))
         )
-        self.hours.upsert(revised, batch)
+        self.quarantine.append(set_aside, batch, {"watermark": following})
+
+        is_late, hour = received - logged > self._bound, hour_start(F.col("logged_at"))
+        usable = arrivals.where(F.col("problem").isNull()).withColumn("hour_start", hour)
+        self.late.append(usable.where(is_late), batch)
+        in_time = parse_lines(usable.where(~is_late).select("impression_id", "hour_start", "line"))
+        n_late = usable.where(is_late).groupBy("hour_start").agg(F.count("*").alias("n_late"))
+        added = loss_summary(score(in_time, self._model), "hour_start").unionByName(n_late, True)
+        _add_to_hours(self.hours, added, usable, batch)
+
+
+def _add_to_hours(hours: UpsertTable, added: DataFrame, arrivals: DataFrame, batch: int) -> None:
+    """Add counts to the stored hours of the ``arrivals``, and weigh mean losses by their rows."""
+    stored = hours.rows_for(arrivals.select("hour_start").distinct())
+    counts = [name for name in hours.columns if name not in ("hour_start", "log_loss")]
+    mean_loss = F.try_divide(F.sum(F.col("log_loss") * F.col("n_rows")), F.sum("n_rows"))
+    revised = (
+        added.unionByName(stored)
+        .groupBy("hour_start")
+        .agg(*(F.sum(F.zeroifnull(name)).alias(name) for name in counts), mean_loss.alias("log_loss"))
+    )
+    hours.upsert(revised, batch)
 
 
 class SiteClickRates:
@@ -72,7 +138,7 @@ class SiteClickRates:
         """Start on a stream of live log rows, or resume from the folder's checkpoint."""
         labels = parse_lines(log).select("impression_id", "site_id", "received_at", "label")
         loss = constant_log_loss(F.col("click_rate"), F.col("n_rows"), F.col("n_clicks"))
-        rates = click_rates(first_arrivals(labels, options), "site_id")
+        rates = click_rates(first_arrivals(labels), "site_id")
         changes = rates.withColumn("baseline_loss", loss)
         return start(changes, self.sites.upsert, self._folder, options, "update")
 
@@ -95,7 +161,7 @@ class NewCategories:
         A small dictionary filters the features. A large one filters their counts, which hold
         each category once and so have no hot key.
         """
-        features = explode_features(parse_lines(first_arrivals(valid_lines(log), options)))
+        features = explode_features(parse_lines(first_arrivals(valid_lines(log))))
         if fits_broadcast(self._known):
             features = features.join(F.broadcast(self._known), CATEGORY, "left_anti")
             store = self.categories.upsert

@@ -1,4 +1,4 @@
-"""A stream-to-stream join of predictions with the outcome reports that follow them."""
+"""Pairing a stream of predictions with the stream of outcome reports that follow them."""
 
 from __future__ import annotations
 
@@ -8,26 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.operators.lookup import lookup
 from clickloom.operators.metrics import with_loss
 from clickloom.operators.outcomes import usable_predictions
-from clickloom.sources.batches import AppendTable
+from clickloom.sources.batches import AppendTable, UpsertTable
 from clickloom.sources.folder import Folder
+from clickloom.sources.tables import SCHEMAS
+from clickloom.sources.workspace import checkpoint
 from clickloom.streaming.runner import StreamOptions, start, without_copies
 
 
 class ReportPairing:
     """Appends to ``pairs`` each prediction with each report at most ``within`` after it.
 
-    An impression has one prediction per scorer but any number of reports. Its reports are dealt
-    over ``lanes`` and its predictions are copied to each lane, so no one task holds them all.
+    An impression has one prediction per scorer but any number of reports, and a stream-to-stream
+    join would keep them all in one task's state. So what has arrived is stored in tables sorted by
+    impression. Each batch reads the id ranges that it touches and looks predictions up for reports.
     """
 
-    def __init__(self, folder: Folder, within: timedelta, lanes: int) -> None:
-        if lanes < 1:
-            raise ValueError(f"need at least one lane, not {lanes}")
+    def __init__(self, folder: Folder, within: timedelta) -> None:
         self._folder = folder
         self._within = within
-        self._lanes = lanes
+        self._predictions, self._reports = (
+            UpsertTable(folder / table, SCHEMAS[table], ["impression_id", key], ranged=True)
+            for table, key in (("served_predictions", "scorer"), ("click_reports", "report_id"))
+        )
         self.pairs = AppendTable(
             folder / "pairs",
             "report_id long, scorer string, impression_id long, probability double, label double,"
@@ -38,17 +43,31 @@ class ReportPairing:
         self, predictions: DataFrame, reports: DataFrame, options: StreamOptions = StreamOptions()
     ) -> StreamingQuery:
         """Start on the two streams, or resume from the folder's checkpoint."""
-        usable, horizon = usable_predictions(predictions), options.horizon
         labelled = reports.where(F.col("label").isNotNull())
-        predicted = without_copies(usable, ["impression_id", "scorer"], "scored_at", horizon)
-        reported = without_copies(labelled, ["report_id"], "reported_at", horizon)
-        every_lane = F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
-        own_lane = F.pmod(F.hash("report_id"), F.lit(self._lanes))
-        scored_at = F.col("scored_at_utc")
-        pairs = (
-            predicted.withColumn("lane", every_lane)
-            .join(reported.withColumn("lane", own_lane), ["impression_id", "lane"])
-            .where(F.col("reported_at_utc").between(scored_at, scored_at + F.lit(self._within)))
-        )
-        results = with_loss(pairs).select(self.pairs.columns)
-        return start(results, self.pairs.append, self._folder, options)
+        both = usable_predictions(predictions).unionByName(labelled, allowMissingColumns=True)
+        arrivals = without_copies(both, ["impression_id", "scorer", "report_id"])
+        return start(arrivals, self._pair_up, self._folder, options)
+
+    def _pair_up(self, arrivals: DataFrame, batch: int) -> None:
+        """The pairs are stored first, so they are never worked out with this batch in the tables."""
+        predictions = arrivals.where(F.col("report_id").isNull()).select(self._predictions.columns)
+        reports = arrivals.where(F.col("report_id").isNotNull()).select(self._reports.columns)
+        earlier_predictions = self._predictions.versions_near(reports).drop("batch")
+        earlier_reports = self._reports.versions_near(predictions).drop("batch")
+        pairs = paired(predictions, reports.unionByName(earlier_reports), self._within)
+        if batch:
+            pairs = pairs.unionByName(paired(earlier_predictions, reports, self._within))
+        self.pairs.append(with_loss(pairs), batch)
+        self._predictions.upsert(predictions, batch)
+        self._reports.upsert(reports, batch)
+
+
+def paired(predictions: DataFrame, reports: DataFrame, within: timedelta) -> DataFrame:
+    """Each report with the predictions shortly before it. Reports of a hot impression stay put."""
+    served = F.collect_list(F.struct("scorer", "scored_at", "probability")).alias("served")
+    per_impression = checkpoint(predictions.groupBy("impression_id").agg(served))
+    return (
+        lookup(reports, per_impression, ["impression_id"], "inner")
+        .select(*reports.columns, F.inline("served"))
+        .where(F.col("reported_at").between(F.col("scored_at"), F.col("scored_at") + F.lit(within)))
+    )

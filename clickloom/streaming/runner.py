@@ -9,10 +9,8 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.clock import as_instant
 from clickloom.sources.folder import Folder
 from clickloom.sources.workspace import is_single_machine
 from clickloom.tasks.copies import drop_nearby_copies
@@ -35,38 +33,29 @@ class StreamOptions:
     Attributes:
         every: The interval between micro-batches of a job that runs until it is stopped, such
             as ``"1 minute"``. By default the job works off what has arrived and then ends.
-        horizon: How late a row or its copy can come, such as ``"7 days"``. Setting it bounds the
-            job's state and drops what comes later. By default no row is too late, at the price
-            of remembering every id.
         batch_bytes: About how many bytes of input files one micro-batch takes.
     """
 
     every: str | None = None
-    horizon: str | None = None
     batch_bytes: int = 16 << 30
 
 
-def without_copies(
-    stream: DataFrame, keys: Sequence[str], moment: str, horizon: str | None
-) -> DataFrame:
-    """Let each key through once, and add the column ``moment`` as ``<moment>_utc``.
+def thinned_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most copies where they are read.
 
     On a stream, ``dropDuplicates`` shuffles every row, so a flood of copies would reach one task.
-    They are thinned out where they are read first. Copies are exact, so they share the moment
-    by which a ``horizon`` forgets their key.
     """
-    instant = f"{moment}_utc"
-    thinned = stream.mapInArrow(partial(drop_nearby_copies, list(keys)), stream.schema)
-    timed = thinned.withColumn(instant, as_instant(F.col(moment)))
-    if horizon is None:
-        return timed.dropDuplicates(list(keys))
-    return timed.withWatermark(instant, horizon).dropDuplicates([*keys, instant])
+    return stream.mapInArrow(partial(drop_nearby_copies, list(keys)), stream.schema)
 
 
-def first_arrivals(log: DataFrame, options: StreamOptions) -> DataFrame:
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each key through once, however late it or its copy comes."""
+    return thinned_out(stream, keys).dropDuplicates(list(keys))
+
+
+def first_arrivals(log: DataFrame) -> DataFrame:
     """Each impression of a live log once."""
-    once = without_copies(log, ["impression_id"], "received_at", options.horizon)
-    return once.select(log.columns)
+    return without_copies(log, ["impression_id"])
 
 
 def start(

@@ -1,10 +1,12 @@
 """Streams fed in many batches, stopped at the worst moment and restarted."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from functools import wraps
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom import Descent
 from clickloom.plans import live, live_sql
@@ -14,10 +16,11 @@ from clickloom.sources.tables import SCHEMAS, stream_table
 from clickloom.sources.workspace import fresh_folder
 from clickloom.streaming.impressions import HashEncoding
 from clickloom.streaming.learning import DailyLearning
-from clickloom.streaming.outcomes import ReportPairing
+from clickloom.streaming.monitors import BoundedHourlyLoss
+from clickloom.streaming.outcomes import paired
 from clickloom.streaming.runner import StreamOptions
 from tests.expected_training import daily_learning
-from tests.support import Case, add_file, assert_same_rows, each_case, read_rows, run_sql
+from tests.support import Case, add_file, assert_same_rows, each_case, read_rows, rows_of, run_sql
 
 STREAMED = ("live_log", "served_predictions", "click_reports")
 FILE_BY_FILE = StreamOptions(batch_bytes=1)
@@ -77,31 +80,68 @@ def rows_in_state(query) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
-def test_a_running_stream_quarantines_and_its_horizon_bounds_the_state(spark, tmp_path):
-    options = StreamOptions(every="100 milliseconds", horizon="2 days")
+def test_a_running_stream_quarantines_and_takes_rows_however_late(spark, tmp_path):
+    options = StreamOptions(every="100 milliseconds")
     early = [(n, None, DAY, DAY, "1,a" if n else "?,a") for n in range(5)]
-    add_file(tmp_path, "live_log", early)
+    add_file(tmp_path, "live_log", [*early, (5, None, DAY, DAY + timedelta(days=9), "0")])
     job = HashEncoding(Folder(spark, str(tmp_path / "output")), width=4)
     query = job.start(stream_table(spark, tmp_path, "live_log", options.batch_bytes), options)
     try:
         query.processAllAvailable()
-        add_file(tmp_path, "live_log", [*early, (5, None, DAY, DAY + timedelta(days=9), "0")])
+        add_file(tmp_path, "live_log", [*early, (6, None, DAY, DAY, "0")])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_in_state(query) == 1
-    assert_same_rows(job.vectors.read().select("impression_id"), [(n,) for n in range(1, 6)])
+    assert_same_rows(job.vectors.read().select("impression_id"), [(n,) for n in range(1, 7)])
     assert_same_rows(job.quarantine.read(), [(0, "?,a", "bad_label")])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_horizon_bounds_the_state_of_the_join(cramped, tmp_path):
-    moments = [DAY] * 5 + [DAY + timedelta(days=9)]
-    add_file(tmp_path, "served_predictions", [(n, "s", at, 0.5) for n, at in enumerate(moments)])
-    add_file(tmp_path, "click_reports", [(n, n, at, 1.0) for n, at in enumerate(moments)])
-    job = ReportPairing(Folder(cramped, str(tmp_path / "output")), timedelta(hours=1), lanes=1)
-    streams = [stream_table(cramped, tmp_path, table, 2**20) for table in STREAMED[1:]]
-    query = job.start(*streams, StreamOptions(horizon="2 days"))
-    query.awaitTermination()
-    assert job.pairs.read().count() == 6
-    assert rows_in_state(query) == 4
+def test_under_a_bound_state_expires_and_every_impression_leaves_a_record(cramped, odd, tmp_path):
+    bound, tick, later = timedelta(hours=24), timedelta(microseconds=1), DAY + timedelta(days=9)
+    model = Catalog(cramped, odd).model("hashed_small")
+    job = BoundedHourlyLoss(Folder(cramped, str(tmp_path / "output")), model, bound)
+    late = (2, None, DAY, DAY + bound + tick, "1,late")
+    first = [(1, None, DAY, DAY + bound, "1,a"), late, (3, None, None, DAY, "0"), (4, 7, DAY, DAY, "?")]
+    newest = (5, None, later, later, "0")
+    for delivery in (first, [late, newest], [newest, (6, None, DAY, DAY, "1")]):
+        add_file(tmp_path, "live_log", delivery)
+        query = job.start(stream_table(cramped, tmp_path, "live_log", 2**20))
+        query.awaitTermination()
+    assert rows_in_state(query) == 1
+    counts = job.hours.read().select("hour_start", "n_rows", "n_clicks", "n_late")
+    assert_same_rows(counts, [(DAY, 1, 1, 1), (later, 1, 0, 0)])
+    assert_same_rows(job.late.read(), [late])
+    problems = job.quarantine.read().select("impression_id", "problem")
+    assert_same_rows(problems, [(3, "missing_time"), (4, "bad_label"), (6, "expired")])
+
+
+def test_a_bounded_monitor_resumes_but_not_with_another_bound(spark, odd, tmp_path):
+    rows, output = sorted(read_rows(odd, "live_log"), key=lambda row: row[3]), tmp_path / "output"
+    for table in ("stored_models", "model_weights"):
+        add_file(tmp_path, table, read_rows(odd, table))
+    add_file(tmp_path, "live_log", rows[:150])
+    live.stream_bounded_hourly_loss(spark, tmp_path, output)
+    commits = output / "checkpoint" / "commits"
+    for commit in commits.glob(f"*{max(path.name for path in commits.glob('[0-9]*'))}*"):
+        commit.unlink()
+    add_file(tmp_path, "live_log", rows[150:])
+    with pytest.raises(ValueError, match="bound_hours"):
+        live.stream_bounded_hourly_loss(spark, tmp_path, output, bound_hours=12)
+    hours = live.stream_bounded_hourly_loss(spark, tmp_path, output)
+    assert_same_rows(hours, run_sql(live_sql.STREAM_BOUNDED_HOURLY_LOSS, odd))
+
+
+def test_the_reports_of_a_hot_impression_are_paired_where_they_are(cramped):
+    moment = F.lit(DAY).cast("timestamp_ntz")
+    predictions = cramped.range(600).select("id", F.lit("s"), moment, F.lit(0.5))
+    impression = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    reports = cramped.range(600, numPartitions=10).select("id", impression, moment)
+    pairs = paired(
+        predictions.toDF("impression_id", "scorer", "scored_at", "probability"),
+        reports.toDF("report_id", "impression_id", "reported_at"),
+        timedelta(hours=1),
+    )
+    placed = rows_of(pairs.select("report_id", "impression_id", F.spark_partition_id()))
+    assert sorted(report for report, *_ in placed) == list(range(600))
+    assert max(Counter(row[1:] for row in placed).values()) == 20
