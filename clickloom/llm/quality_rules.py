@@ -25,7 +25,7 @@ _log = logging.getLogger(__name__)
 _FOREST_RATIOS = (
     "word_length",
     "symbols_per_word",
-    "letter_share",
+    "alphanumeric_share",
     "capital_share",
     "plain_word_share",
     "top_word_share",

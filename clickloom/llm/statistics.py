@@ -38,6 +38,7 @@ def ratios() -> dict[str, Column]:
         "symbols_per_word": share("n_symbols", "n_words"),
         "letter_share": share("n_letters", "word_chars"),
         "digit_share": share("n_digits", "word_chars"),
+        "alphanumeric_share": share("n_letters", "word_chars") + share("n_digits", "word_chars"),
         "capital_share": share("n_capitals", "n_letters"),
         "plain_word_share": share("n_plain_words", "n_words"),
         "distinct_word_share": share("n_distinct_words", "n_words"),
