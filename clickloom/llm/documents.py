@@ -38,21 +38,6 @@ def measured(
     return texts.mapInArrow(partial(measure_texts, measure, piece_bytes), schema)
 
 
-def repeated(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times."""
-    counter = unused_name(rows, "copy")
-    copies = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
-    return rows.withColumn(counter, copies).drop(counter)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``KEY`` is not in ``unwanted``."""
     return join_decisions(docs, unwanted.select(*KEY).distinct(), "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.decontamination import Overlap, contamination_report
-from clickloom.llm.documents import repeated, whole_text
+from clickloom.llm.documents import whole_text
 from clickloom.llm.extraction import extract_main_text, fit_block_classifier
 from clickloom.llm.likelihood import Adaptation, score_likelihood
 from clickloom.llm.mixing import Mixture, cycled_weights, plan_mixture, weigh_documents
@@ -22,6 +22,7 @@ from clickloom.llm.sharding import assign_shards
 from clickloom.llm.tables import read_corpus
 from clickloom.llm.toxicity import ToxicityFit, fit_toxicity, score_toxicity
 from clickloom.llm.vocabulary import Vocabulary
+from clickloom.operators.long_form import repeated
 
 N_SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.limits import BROADCAST_BYTES
-from clickloom.llm.documents import KEY, keyed_texts, measured, repeated, whole_text
+from clickloom.llm.documents import KEY, keyed_texts, measured, whole_text
 from clickloom.llm.tasks import lattice
 from clickloom.llm.tasks.lattice import END, TOKEN_VALUES, PieceTrie
 from clickloom.llm.vocabulary import Vocabulary
+from clickloom.operators.long_form import repeated
+from clickloom.operators.lookup import most_used
 from clickloom.sources.workspace import checkpoint
 
 # What a task spends on one broadcast token besides its letters, its hash table included.
@@ -109,14 +110,8 @@ def _with_lattice_scores(
 
 def _common_tokens(tokens: DataFrame) -> pa.RecordBatch:
     """The tokens with the most occurrences per byte, as many as fit the broadcast limit."""
-    size = F.octet_length("token") + _ENTRY_BYTES
-    grade = F.floor(8 * F.log2(F.col("n_all") / size))
-    room, lowest_grade = BROADCAST_BYTES.of(tokens.sparkSession), math.inf
-    for number, total in sorted(tokens.groupBy(grade).agg(F.sum(size)).collect(), reverse=True):
-        room -= total
-        if room >= 0:
-            lowest_grade = number
-    common = tokens.where(grade >= lowest_grade).select("token", *TOKEN_VALUES).toArrow()
+    is_common = most_used(tokens, F.col("n_all"), F.octet_length("token") + _ENTRY_BYTES)
+    common = tokens.where(is_common).select("token", *TOKEN_VALUES).toArrow()
     return pa.record_batch([column.combine_chunks() for column in common], common.column_names)
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import array_literal
-from clickloom.llm.documents import KEY, join_decisions, repeated
+from clickloom.llm.documents import KEY, join_decisions
 from clickloom.llm.prefix_sums import Ranges
 from clickloom.llm.statistics import ratios, text_statistics
+from clickloom.operators.long_form import repeated
 from clickloom.operators.lookup import lookup
 from clickloom.operators.ordering import running_totals, with_position
 from clickloom.sources.workspace import checkpoint

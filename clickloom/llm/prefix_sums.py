@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickloom.functions.vectors import array_literal
-from clickloom.llm.documents import unused_name
+from clickloom.operators.long_form import unused_name
 
 # The sampled keys only balance the tasks. No sum depends on them.
 _SAMPLES_PER_RANGE = 40

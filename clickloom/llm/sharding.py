@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import array_literal
-from clickloom.llm.documents import unused_name, whole_text
+from clickloom.llm.documents import whole_text
 from clickloom.llm.prefix_sums import Ranges, count_up_to
+from clickloom.operators.long_form import unused_name
 from clickloom.sources.folder import Folder
 from clickloom.sources.workspace import checkpoint
 
