@@ -150,7 +150,8 @@ def _join_index(probes: DataFrame, index: DataFrame) -> DataFrame:
     word = F.pmod(F.shiftright("hash", 6), F.lit(n_words)).alias("word")
     bit = F.expr("shiftleft(1L, int(hash & 63))")
     present = F.broadcast(index.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    likely = probes.select("*", word).join(present, "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+    is_present = bit.bitwiseAND(F.col("bits")) != 0
+    likely = probes.select("*", word).join(present, "word").where(is_present)
     return lookup(checkpoint(likely.select(probes.columns)), index, ["hash"], "inner")
 
 

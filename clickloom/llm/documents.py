@@ -53,6 +53,7 @@ def join_decisions(
     decisions = checkpoint(decisions)
     if fits_broadcast(decisions):
         decisions = F.broadcast(decisions)
-    same = [F.col(f"doc.{key}").eqNullSafe(F.col(f"decision.{key}")) for key in ("doc_id", *also_on)]
+    keys = ("doc_id", *also_on)
+    same = [F.col(f"doc.{key}").eqNullSafe(F.col(f"decision.{key}")) for key in keys]
     same_text = F.xxhash64("doc.text") == F.col("decision.text_hash")
     return docs.alias("doc").join(decisions.alias("decision"), [*same, same_text], how)

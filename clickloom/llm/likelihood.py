@@ -65,7 +65,8 @@ def score_likelihood(
     results. With nothing to learn from, the vocabulary's own scores hold.
     """
     texts = docs.select(whole_text().alias("text"), held_out.eqNullSafe(True).alias("held_out"))
-    partial_counts = texts.mapInArrow(lattice.count_tokens, "token string, n_all long, n_train long")
+    columns = "token string, n_all long, n_train long"
+    partial_counts = texts.mapInArrow(lattice.count_tokens, columns)
     totals = [F.sum(name).alias(name) for name in ("n_all", "n_train")]
     counts = checkpoint(partial_counts.groupBy("token").agg(*totals))
     n_train, n_distinct = counts.agg(
@@ -127,7 +128,7 @@ def _sum_over_tokens(docs: DataFrame, tokens: DataFrame) -> DataFrame:
     rare = begun.select("*", F.posexplode_outer("rare").alias("place", "token")).select(
         *KEY,
         F.coalesce("token", stand_in).alias("token"),
-        F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("n_tokens", *TOKEN_VALUES)).alias("sums"),
+        F.when(F.zeroifnull("place") == 0, F.struct("n_tokens", *TOKEN_VALUES)).alias("sums"),
     )
     n_rows = F.count("sums")
     sums = [

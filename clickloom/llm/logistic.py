@@ -71,7 +71,9 @@ def ridge(strength: float | np.ndarray, centre: float | np.ndarray = 0.0) -> Ter
     return term
 
 
-def minimize(terms: list[Term], lasso: np.ndarray, least: float | np.ndarray = -np.inf) -> np.ndarray:
+def minimize(
+    terms: list[Term], lasso: np.ndarray, least: float | np.ndarray = -np.inf
+) -> np.ndarray:
     """The weights, none below ``least``, that minimise the terms plus ``lasso @ abs(weights)``.
 
     This is FISTA (Beck and Teboulle, 2009), with a step that also grows and with restarts.

@@ -40,7 +40,7 @@ class Mixture:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the sources, by code point and null last, take turns in a cycle."""
+    """Each ``source``, by code point and null last, with the next ``weight`` of a cycle."""
     sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
     weight = array_literal(list(cycle), "double")[F.col("position") % len(cycle)]
     return sources.select("source", weight.alias("weight"))

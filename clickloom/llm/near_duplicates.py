@@ -47,7 +47,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     A bit is set if it is set in over half of the XXH64 hashes of the shingles, with A-Z lowered. A
     text with fewer words is one shingle, and a text without words has the fingerprint 0.
     """
-    return measured(keyed_texts(docs), partial(fingerprint_texts, shingle_words), "fingerprint long")
+    vote = partial(fingerprint_texts, shingle_words)
+    return measured(keyed_texts(docs), vote, "fingerprint long")
 
 
 def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

@@ -27,7 +27,7 @@ _PASSAGE = rf"(?dm){_MARKS}[^\n]*+(?:\n[ \t]*+\1(?![ \t]*+>)[^\n]*+)*+"
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
-    """One row per quoted passage that has a source: ``message``, ``passage``, ``level``, ``source``.
+    """``message``, ``passage``, ``level`` and ``source`` of each quoted passage that has a source.
 
     Messages are named by structs that begin with ``conv_id`` and ``turn``. The passage, its lines
     and its sentences each vote, by length, for the message that first wrote them in the same
@@ -68,7 +68,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     named = _named(messages)
     tree = checkpoint(_reply_tree(named.select("message").distinct(), link_quotations(messages)))
     # Where every message answers the one before it, the turns are in reply order already.
-    branching = checkpoint(tree.where(F.col("parent") < F.col("node") - 1).select("root").distinct())
+    skips_back = F.col("parent") < F.col("node") - 1
+    branching = checkpoint(tree.where(skips_back).select("root").distinct())
     branched = tree.join(branching, "root", "left_semi").select("node", "parent", "tree_size")
     placed = tree.join(depth_first_positions(checkpoint(branched)), "node", "left")
     texts = named.select("message", "role", _own_text().alias("text")).dropDuplicates(["message"])
@@ -139,7 +140,9 @@ def _reply_tree(names: DataFrame, links: DataFrame) -> DataFrame:
     numbered = with_position(names, ["message.conv_id", "message.turn", "message.digest"], "node")
     nodes = numbered.withColumn("conversation", F.struct("message.conv_id"))
     spans = checkpoint(
-        nodes.groupBy("conversation").agg(F.min("node").alias("root"), F.count("*").alias("tree_size"))
+        nodes.groupBy("conversation").agg(
+            F.min("node").alias("root"), F.count("*").alias("tree_size")
+        )
     )
     outermost = F.max_by("source", F.struct(-F.col("level"), "source")).alias("source")
     answers = checkpoint(links.groupBy("message").agg(outermost, F.count("*").alias("n_links")))

@@ -43,7 +43,7 @@ def _leave(node: str) -> Column:
 
 
 def _walk(trees: DataFrame) -> DataFrame:
-    """Each ``step``, the step ``back`` from it, and the ``n`` entries in between, itself included."""
+    """Each ``step``, the step ``back`` from it, and the ``n`` entries after that one up to it."""
     ranked = with_position(trees, ["parent", "node"], "rank")
     children = ranked.where(F.col("parent").isNotNull())
     elders = children.select("parent", F.col("rank") + 1, "node").toDF("parent", "rank", "elder")
@@ -63,4 +63,5 @@ def _jump(steps: DataFrame) -> DataFrame:
     via = F.coalesce("back", -1 - F.col("step")).alias("via")
     earlier = steps.select(F.col("step").alias("via"), "back", F.col("n").alias("more"))
     joined = steps.select("step", via, "n", "tree_size").join(earlier, "via", "left")
-    return joined.select("step", "back", (F.col("n") + F.zeroifnull("more")).alias("n"), "tree_size")
+    n_entries = (F.col("n") + F.zeroifnull("more")).alias("n")
+    return joined.select("step", "back", n_entries, "tree_size")

@@ -15,7 +15,7 @@ _SPARE_ROWS = 100
 
 
 def in_fold(fold: int) -> Column:
-    """Whether the CRC-32 of the row's ``doc_id`` leaves this remainder by five. Null ids never do."""
+    """Whether the CRC-32 of ``doc_id`` leaves this remainder by five. A null id never does."""
     return (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(fold)
 
 

@@ -1,4 +1,4 @@
-"""Contiguous shards of near-equal size, cut from global prefix sums. Only SQL functions are used."""
+"""Contiguous shards of near-equal size, cut from global prefix sums with SQL functions only."""
 
 from __future__ import annotations
 

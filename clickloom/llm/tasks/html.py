@@ -69,7 +69,8 @@ class Page:
         self._linked, self._after_break = 0, False
 
         parts = _MARKUP.split(html)
-        for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        texts, _, closings, tags, attribute_lists = (parts[group::5] for group in range(5))
+        for text, closing, tag, attributes in zip(texts, closings, tags, attribute_lists):
             if text:
                 self._add_text(text)
             if closing:

@@ -64,7 +64,8 @@ class PieceTrie:
             node = self.steps.get_indexer(256 * node + padded[start + len(found)]) + 1
             start, node = start[node > 0], node[node > 0]
             piece = self.piece_at[node]
-            found.append(np.array([start, np.full(len(start), len(found) + 1), piece])[:, piece >= 0])
+            length = np.full(len(start), len(found) + 1)
+            found.append(np.array([start, length, piece])[:, piece >= 0])
         return np.hstack(found)
 
 
@@ -119,7 +120,8 @@ def piece_uses(
     """From ``token`` and ``n_train``, the expected ``uses`` of each ``piece`` in a partition."""
     uses = np.zeros(len(log_weights))
     for words in in_pieces(batches, "token", LATTICE_BYTES):
-        uses += Lattice(trie, log_weights, words["token"]).expected_uses(words["n_train"].to_numpy())
+        lattice = Lattice(trie, log_weights, words["token"])
+        uses += lattice.expected_uses(words["n_train"].to_numpy())
     yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
 

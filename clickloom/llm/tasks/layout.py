@@ -117,7 +117,8 @@ def _element_roles(page: Page, prose: list[float]) -> dict[Element | None, int]:
                 role = CONTENT
             if against := (names & _BOILERPLATE_NAMES) | ({element.tag} & _BOILERPLATE_TAGS):
                 has_headline = headlines_before[element.end] > headlines_before[element.first]
-                most = prose_before[element.end] - prose_before[element.first] > prose_before[-1] / 2
+                own_prose = prose_before[element.end] - prose_before[element.first]
+                most = own_prose > prose_before[-1] / 2
                 excused = role == CONTENT if against == {"header"} else most
                 role = role if has_headline and excused else BOILERPLATE
         roles[element] = role
@@ -145,12 +146,14 @@ def _records(page: Page) -> dict[Element | None, Element | None]:
         if element.tag in _RECORD_TAGS and 2 <= element.end - element.first <= 8:
             label = page.blocks[element.first]
             is_title = label.element.tag in HEADINGS and label.link_share < 0.5
-            if label.link_share > 0.8 or not (is_title or len(label.text) > 60 or _ends_sentence(label)):
+            is_prose = len(label.text) > 60 or _ends_sentence(label)
+            if label.link_share > 0.8 or not (is_title or is_prose):
                 shapes[element] = (*_kind(element), label.element.tag)
     counts = Counter(shapes.values())
     records: dict[Element | None, Element | None] = {None: None}
     for element in page.elements:
-        records[element] = element if counts.get(shapes.get(element), 0) > 1 else records[element.parent]
+        is_record = counts.get(shapes.get(element), 0) > 1
+        records[element] = element if is_record else records[element.parent]
     return records
 
 
@@ -179,7 +182,7 @@ def _densest(page: Page, prose: list[float], roles: dict[Element | None, int]) -
 
 
 def _body_blocks(page: Page, core: Element, marks: list[int]) -> set[int]:
-    """The blocks of the article around ``core``, or else of its like siblings, and a title above."""
+    """The blocks of the article around ``core``, or else of its like siblings, and their title."""
     article = core
     while article is not None and article.tag != "article":
         article = article.parent

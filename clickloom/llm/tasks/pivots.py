@@ -117,7 +117,7 @@ class PivotSearch:
         return root
 
     def _divide(self, member: np.ndarray, sizes: np.ndarray) -> None:
-        """Two close fingerprints agree in one of ``max_distance + 1`` shares of the varying bits."""
+        """Close fingerprints agree in one of ``max_distance + 1`` shares of the varying bits."""
         starts, bits = np.cumsum(sizes) - sizes, self._fingerprints[member]
         first = np.repeat(starts, sizes)
         # This settles a bucket with too few varying bits to be divided.

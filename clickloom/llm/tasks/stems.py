@@ -28,10 +28,13 @@ def _stem_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
     words, owner = split_words(letters)
     distinct, word = encode(words.cast(pa.string()))
-    whole = pc.utf8_slice_codeunits(pc.binary_join_element_wise(distinct, "", " "), 0, _LONGEST_WORD)
+    ended = pc.binary_join_element_wise(distinct, "", " ")
+    whole = pc.utf8_slice_codeunits(ended, 0, _LONGEST_WORD)
     length = pc.utf8_length(distinct).to_numpy()
     has_stem = length >= np.array([0, *_STEM_LENGTHS])[:, None]
-    beginnings = (pc.utf8_slice_codeunits(distinct.filter(length >= n), 0, n) for n in _STEM_LENGTHS)
+    beginnings = (
+        pc.utf8_slice_codeunits(distinct.filter(length >= n), 0, n) for n in _STEM_LENGTHS
+    )
     stems_of_word = np.full(has_stem.shape, -1)
     stems, stems_of_word[has_stem] = encode(pa.concat_arrays([whole, *beginnings]))
     return stems, stems_of_word.T, word, owner

@@ -56,14 +56,16 @@ def odd_corpus() -> dict[str, list[tuple]]:
         *(prose(seed) for seed in [*range(1, 20), 1, 1]),
         f"{prose(20)} {prose(99, 20)}",
     ]
-    documents = [(n, text, "en", ["b", "a", None, "É", ""][n % 5], 1) for n, text in enumerate(texts)]
+    sources = ["b", "a", None, "É", ""]
+    documents = [(n, text, "en", sources[n % 5], 1) for n, text in enumerate(texts)]
     documents += [documents[12]] * 2 + [(12, prose(30), None, "a", None)]
-    documents += [(None, prose(31), None, None, None), (None,) * 5, (-(2**63), prose(32), "", "b", 0)]
+    documents += [(None, prose(31), None, None, None), (None,) * 5]
+    documents += [(-(2**63), prose(32), "", "b", 0)]
     labels = [(n, int(n % 4 > 0), int(n % 5 == 0)) for n in range(25)]
     labels += [(None, 1, 1), (3, 0, 1), (26, None, None), (27, 7, -1), (9, 1, 0), (999, 0, 1)]
     article = f"<article><p>{prose(1)}</p></article>"
     pages = [(0, None, None), (1, "u", ""), (None, "u", article), (2, "u", article)] * 2
-    chats = [(1, 0, "user", "Hello there."), (1, 1, None, "> Hello there.\nHi."), (1, 1, "user", None)]
+    chats = [(1, 0, "user", "Hello."), (1, 1, None, "> Hello.\nHi."), (1, 1, "user", None)]
     chats += [chats[0], (None, None, None, None), (None, 3, "user", ""), (2, 0, "user", texts[7])]
     return {
         "documents": documents,

@@ -53,7 +53,8 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(request, ses
     spark = request.getfixturevalue(session)
     docs = texts_table(spark, [f"{prose(1)} {text} {prose(2)}" for text in CASES])
     report = contamination_report(docs, benchmark(spark))
-    found = [row[1:] for row in sorted(rows_of(report["doc_id", "contaminated", "reparameterised"]))]
+    verdicts = report.select("doc_id", "contaminated", "reparameterised")
+    found = [row[1:] for row in sorted(rows_of(verdicts))]
     assert dict(zip(CASES, found)) == CASES
 
 
@@ -69,7 +70,8 @@ def test_an_instruction_that_all_items_share_hides_none_of_them(spark):
     items = [prose(0, 10) + f" {word}" * 4 for word in own_words]
     table = texts_table(spark, items).withColumnRenamed("doc_id", "item_id")
     report = contamination_report(texts_table(spark, [items[200], prose(0, 10)]), table)
-    assert_same_rows(report["doc_id", "matched_tokens", "item_ids"], [(0, 14, [0, 200]), (1, 0, [])])
+    matches = report.select("doc_id", "matched_tokens", "item_ids")
+    assert_same_rows(matches, [(0, 14, [0, 200]), (1, 0, [])])
 
 
 def test_the_job_finds_the_documents_that_share_thirteen_words_with_an_item(spark, larger_sample):
@@ -78,7 +80,8 @@ def test_the_job_finds_the_documents_that_share_thirteen_words_with_an_item(spar
         return {tuple(words[at : at + 13]) for at in range(len(words) - 12)}
 
     known = set().union(*(runs(text) for _, text in read_rows(larger_sample, "benchmark")))
-    expected = [(row[0], bool(runs(row[1]) & known)) for row in read_rows(larger_sample, "documents")]
+    docs = read_rows(larger_sample, "documents")
+    expected = [(doc_id, bool(runs(text) & known)) for doc_id, text, *_ in docs]
     assert any(leaks for _, leaks in expected)
     report = benchmark_contamination(spark, larger_sample)
     assert_same_rows(report.select("doc_id", "contaminated"), expected)

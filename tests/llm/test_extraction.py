@@ -30,7 +30,7 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Coast Post</h1></header><nav>{MENU}</nav><main><article><header>
         <h1>{TITLE}</h1></header>{BODY}<aside>{BLURB}</aside><footer>Filed under sea</footer>
         </article><section id=comments><article><p>{REMARK}</p></article></section></main>
-        <form><label>Your name</label><input><button>Send</button></form><footer>{BLURB}</footer>""",
+        <form><label>Name</label><input><button>Send</button></form><footer>{BLURB}</footer>""",
     "classes": f"""<body class="has-sidebar"><div class="cookieBanner">{BLURB}</div>
         <div class="sidebar-layout"><div class="post tag-social"><h1>{TITLE}</h1><div class="ad">
         {BLURB}</div><div class="entry-content">{BODY}</div></div><div id="sidebar">{BLURB}</div>
@@ -99,7 +99,7 @@ def test_a_page_without_an_article_has_no_text(page):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from(re.split("(?=<)|(?<=>)", " ".join(LAYOUTS.values())) + [*"<>/\"'&"])))
+@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]+", str(LAYOUTS)) + [*"<>/\"'&"])))
 def test_any_jumble_of_markup_is_read(pieces):
     assert all(block and "\n" not in block for block in extracted("".join(pieces)))
 

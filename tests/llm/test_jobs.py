@@ -32,14 +32,16 @@ FIRST_COLUMNS = {
         " grown_shard int"
     ),
     jobs.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
-    jobs.source_mixture: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
+    jobs.source_mixture: (
+        "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
+    ),
     jobs.quality_scores: PREDICTIONS,
     corpus_pipeline.run: "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 NULLABLE = {"doc_id", "page_id", "conv_id", "url", "source", "component_id", "grown_shard"}
 ON_ODD_ROWS = {job: Case(job, "odd_texts") for job in FIRST_COLUMNS}
 
-# Every name that the operators spell out, and so every name that a caller's column could clash with.
+# Every name that the operators spell out, and so every name that a column could clash with.
 WORKING_NAMES = {
     name
     for module in Path(jobs.__file__).parent.glob("*.py")

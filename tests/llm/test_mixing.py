@@ -20,7 +20,7 @@ def targets_by_hand(sizes: Counter) -> dict:
         rest = {source: weight for source, weight in weights.items() if source not in capped}
         budget = 1.5 * sizes.total() - sum(capped.values())
         shares = {source: budget * weight / sum(rest.values()) for source, weight in rest.items()}
-        over = {source: 2.0 * sizes[source] for source in rest if shares[source] > 2 * sizes[source]}
+        over = {s: 2.0 * sizes[s] for s in rest if shares[s] > 2 * sizes[s]}
         if not over:
             return capped | shares
         capped |= over
@@ -44,7 +44,8 @@ def test_sources_meet_their_targets_in_whole_epochs_and_whole_documents(spark, r
         by_source[row.source].append((row.copies, row.size * n_rows))
         assert row.taken == row.copies * row.size <= 2 * row.size
     for source, rows in by_source.items():
-        taken, epochs = sum(copies * size for copies, size in rows), targets[source] // sizes[source]
+        taken = sum(copies * size for copies, size in rows)
+        epochs = targets[source] // sizes[source]
         assert abs(taken - targets[source]) <= max(size for _, size in rows) / 2
         assert {copies for copies, _ in rows} <= {epochs, epochs + 1}
 

@@ -50,7 +50,8 @@ def test_the_job_matches_comparing_all_pairs(spark, request, tables):
 
 
 @pytest.mark.parametrize(
-    ("n_bits", "n_flips", "max_distance"), [(64, 6, 4), (30, 9, 4), (12, 5, 4), (20, 7, 2), (64, 9, 8)]
+    ("n_bits", "n_flips", "max_distance"),
+    [(64, 6, 4), (30, 9, 4), (12, 5, 4), (20, 7, 2), (64, 9, 8)],
 )
 def test_a_crowded_bucket_loses_no_link(n_bits, n_flips, max_distance):
     prints = scattered(1, 1500, n_bits, n_flips)

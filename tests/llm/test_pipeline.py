@@ -18,7 +18,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_rerun_keeps_all(spark,
     junk |= {202 + n: "$$$ ".join(prose(500 + n).split()) for n in range(4)}
     copies = {300: clean[5], 301: clean[6].replace(" ", " \n", 3), 302: f"{clean[120]} fin"}
     leak = {400: f"{prose(400)} {prose(401, 20)} {prose(402)}"}
-    rows = [(n, text, "en", f"s{n % 3}", len(text)) for n, text in (clean | junk | copies | leak).items()]
+    texts = clean | junk | copies | leak
+    rows = [(n, text, "en", f"s{n % 3}", len(text)) for n, text in texts.items()]
     labels = [(n, int(n in clean), 0) for n in [*clean, 202, 203]]
     data_dir = store_corpus(
         tmp_path, {"documents": rows, "labels": labels, "benchmark": [(0, prose(401, 20))]}
@@ -26,7 +27,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_rerun_keeps_all(spark,
     sharded = corpus_pipeline.run(spark, data_dir, tmp_path / "out").collect()
 
     good, unique, safe, mixed, _ = (
-        rows_of(spark.read.parquet(str(tmp_path / "out" / name))) for name, _ in corpus_pipeline.STAGES
+        rows_of(spark.read.parquet(f"{tmp_path}/out/{name}")) for name, _ in corpus_pipeline.STAGES
     )
     assert_same_rows(good, [row for row in rows if row[0] not in junk])
     assert_same_rows(unique, [row for row in good if row[0] not in copies])

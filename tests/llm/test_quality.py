@@ -53,7 +53,7 @@ def test_verdicts_have_the_right_counts_and_never_keep_what_fails_a_rule(spark,
         expected.append((doc_id, *counts, counts[0] < 50 or 2 * counts[4] > counts[0]))
     verdicts = quality_verdicts(spark, data_dir).collect()
     assert_same_rows([row[:7] for row in verdicts], expected)
-    assert all(row.kept == (not row.base_failed and row.anomaly <= row.threshold) for row in verdicts)
+    assert all(row.kept != (row.base_failed or row.anomaly > row.threshold) for row in verdicts)
 
 
 def test_the_forest_rejects_the_junk_that_passes_the_fixed_rules(spark, larger_sample):
@@ -108,7 +108,8 @@ def test_the_lasso_solution_meets_the_optimality_conditions():
 def test_rules_compile_to_one_expression(spark):
     rule = (Condition("n_words", True, 1.5), Condition("symbols_per_word", False, 0.5))
     ensemble = RuleEnsemble(-1.0, {rule: 3.0, rule[:1]: 0.5})
-    scores = text_statistics(texts_table(spark, ["a b#", "a# b#", None]))["doc_id", ensemble.score()]
+    statistics = text_statistics(texts_table(spark, ["a b#", "a# b#", None]))
+    scores = statistics.select("doc_id", ensemble.score())
     assert_same_rows(scores, [(n, 1 / (1 + np.exp(-m))) for n, m in enumerate([2.5, -0.5, -1])])
     assert "+3.000 if n_words > 1.5 and symbols_per_word <= 0.5" in str(ensemble)
 
@@ -116,7 +117,7 @@ def test_rules_compile_to_one_expression(spark):
 def test_few_rules_learn_what_no_sum_of_single_conditions_can(spark):
     draw = random.Random(5)
     kinds = [(draw.random() < 0.5, draw.random() < 0.3) for _ in range(600)]
-    texts = [prose(n, 90 if long else 30) + " #" * 9 * noisy for n, (long, noisy) in enumerate(kinds)]
+    texts = [prose(n, 30 + 60 * long) + " #" * 9 * noisy for n, (long, noisy) in enumerate(kinds)]
     truth = [(n, int(long == noisy)) for n, (long, noisy) in enumerate(kinds)]
     statistics = text_statistics(texts_table(spark, texts))
     labels = local_table(spark, truth[:400], "doc_id long, quality int")
@@ -129,4 +130,5 @@ def test_few_rules_learn_what_no_sum_of_single_conditions_can(spark):
 def test_held_out_documents_get_their_labels(spark, larger_sample):
     label = {doc_id: quality for doc_id, quality, _ in read_rows(larger_sample, "labels")}
     held_out = quality_scores(spark, larger_sample).where("held_out").collect()
-    assert np.mean([row.predicted == label[row.doc_id] for row in held_out if row[0] in label]) > 0.97
+    right = [row.predicted == label[row.doc_id] for row in held_out if row.doc_id in label]
+    assert np.mean(right) > 0.97

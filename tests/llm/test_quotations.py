@@ -82,4 +82,5 @@ def test_conversations_without_quotations_stay_as_they_are(spark, sample):
     expected = {}
     for conv_id, _, role, text in sorted(read_rows(sample, "conversations")):
         expected[conv_id] = f"{expected.get(conv_id, '')}<|{role}|>\n{text}\n"
-    assert dict(rows_of(threaded_conversations(spark, sample).select("conv_id", "text"))) == expected
+    rendered = threaded_conversations(spark, sample).select("conv_id", "text")
+    assert dict(rows_of(rendered)) == expected

@@ -20,13 +20,15 @@ def test_shards_are_cut_from_one_running_sum(request, sample, session, n_shards)
     for doc_id, text in texts:
         size = len(text) + 1
         shard = (2 * offset + size) * n_shards // (2 * total)
-        expected.append((doc_id, size, zlib.crc32(text), "bytes", shard, slots[shard], None, offset))
+        place = shard, slots[shard], None, offset
+        expected.append((doc_id, size, zlib.crc32(text), "bytes", *place))
         slots[shard], offset = slots[shard] + 1, offset + size
     assert_same_rows(shard_manifest(request.getfixturevalue(session), sample, n_shards), expected)
 
 
 def test_odd_rows_lie_end_to_end_with_gapless_slots(spark, odd_texts):
-    placed = sorted(rows_of(shard_manifest(spark, odd_texts)["shard", "slot", "byte_offset", "size"]))
+    manifest = shard_manifest(spark, odd_texts)
+    placed = sorted(rows_of(manifest.select("shard", "slot", "byte_offset", "size")))
     assert [row[2] for row in placed] == [0, *(row[2] + row[3] for row in placed[:-1])]
     counts = Counter(shard for shard, *_ in placed)
     assert [row[:2] for row in placed] == [(s, slot) for s in counts for slot in range(counts[s])]

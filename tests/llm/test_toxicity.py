@@ -64,7 +64,7 @@ def test_held_out_documents_are_mostly_right(spark, larger_sample):
 
 @pytest.mark.parametrize("job", [jobs.toxicity_scores, jobs.quality_scores])
 def test_held_out_labels_language_and_source_change_no_score(spark, sample, tmp_path, job):
-    documents = [(doc_id, text, None, None, 0) for doc_id, text, *_ in read_rows(sample, "documents")]
+    documents = [(*row[:2], None, None, 0) for row in read_rows(sample, "documents")]
     labels = [
         (doc_id, *(1 - mark if fold_of(doc_id) == 0 else mark for mark in marks))
         for doc_id, *marks in read_rows(sample, "labels")
