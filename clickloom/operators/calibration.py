@@ -51,7 +51,8 @@ def isotonic_calibration(labelled: DataFrame) -> DataFrame:
     n_before, quiet_rounds = points.count(), 0
     for shift in cycle([0, piece_rows // 2]):
         pieces = pools.withColumn("piece", F.floor((F.col("position") + shift) / piece_rows))
-        merged = checkpoint(pieces.groupBy("scorer", "piece").applyInArrow(pool_violators, POOL_SCHEMA))
+        by_piece = pieces.groupBy("scorer", "piece")
+        merged = checkpoint(by_piece.applyInArrow(pool_violators, POOL_SCHEMA))
         n_pools = merged.count()
         quiet_rounds = quiet_rounds + 1 if n_pools == n_before else 0
         if n_before + shift <= piece_rows or quiet_rounds == 2:

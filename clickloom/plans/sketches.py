@@ -54,7 +54,7 @@ def approx_rolling_dictionary_size(
 
 
 def _current_sketches(table: AppendTable, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids rise in order of arrival. If new rows have old ids after all, the sketches start afresh."""
+    """Ids rise in order of arrival. Should new rows have old ids, the sketches start afresh."""
     batch = table.next_batch()
     done = table.properties(batch - 1) if batch else {"last_id": None, "n_raw": None}
     is_old = F.col("row_id") <= F.lit(done["last_id"])

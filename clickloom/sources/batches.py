@@ -71,7 +71,7 @@ class UpsertTable:
 
     A batch stores only the rows it changes. Every ``snapshot_every`` batches the whole table is
     stored instead, so that reading never goes further back than that. If ``ranged``, the first key
-    is an id that is never null. Files are sorted by it, and a lookup reads only the ranges it needs.
+    is an id that is never null. Files are sorted by it, and a lookup reads just the needed ranges.
     """
 
     def __init__(
@@ -144,5 +144,6 @@ def _id_ranges(wanted: DataFrame, name: str) -> Column:
     cell = F.shiftright(ids, ((last - first) // _ID_CELLS).bit_length())
     cells = sorted(wanted.groupBy(cell).agg(F.min(ids), F.max(ids)).collect())
     gaps = [(low - high, high, low) for (_, _, high), (_, low, _) in pairwise(cells)]
-    ends = sorted([first, last, *(end for _, *both in sorted(gaps)[1 - _ID_RANGES :] for end in both)])
+    widest = sorted(gaps)[1 - _ID_RANGES :]
+    ends = sorted([first, last, *(end for _, *both in widest for end in both)])
     return reduce(or_, (ids.between(low, high) for low, high in zip(ends[::2], ends[1::2])))

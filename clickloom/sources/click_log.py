@@ -37,7 +37,7 @@ class ClickLog:
         return self._stored_rows()
 
     def split_rows(self, rule: SplitRule) -> DataFrame:
-        """The same with ``split``. Stored splits are read as they are, so another rule is refused."""
+        """The same with ``split``. Stored splits are read as they are; another rule is refused."""
         if self._form != SPLITS:
             return with_split(self.rows(), rule)
         stored = SplitRule(**self._folder.properties().get("rule", {}))
@@ -52,7 +52,8 @@ class ClickLog:
     def _stored_rows(self, *more: str) -> DataFrame:
         rows = self._folder.read().withColumnRenamed("line_no", "row_id")
         declared = StructType.fromDDL(SCHEMAS["click_log"])
-        missing = {f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in rows.columns}
+        absent = (field for field in declared if field.name not in rows.columns)
+        missing = {field.name: F.lit(None).cast(field.dataType) for field in absent}
         return rows.withColumns(missing).select(*declared.names, *more)
 
 

@@ -56,7 +56,7 @@ class BoundedHourlyLoss:
 
     An impression received more than ``bound`` after it was shown is only counted, as ``n_late``,
     and stored in ``late``. Ids are forgotten once the stream is ``bound`` past their receipt. A row
-    that turns up after that cannot be told from a copy, so it goes to ``quarantine`` as ``expired``,
+    that turns up after that cannot be told from a copy. It goes to ``quarantine`` as ``expired``,
     along with invalid and untimed lines. Thus no impression is dropped without a record.
     """
 
@@ -87,7 +87,8 @@ class BoundedHourlyLoss:
         return start(both, self._settle, self._folder, options)
 
     def _settle(self, rows: DataFrame, batch: int) -> None:
-        received, logged = (F.unix_micros(as_instant(F.col(n))) for n in ("received_at", "logged_at"))
+        received = F.unix_micros(as_instant(F.col("received_at")))
+        logged = F.unix_micros(as_instant(F.col("logged_at")))
         watermark = self.quarantine.properties(batch - 1)["watermark"] if batch else 0
         following = rows.agg(F.greatest(F.max(received) - self._bound, F.lit(watermark))).first()[0]
 
@@ -118,7 +119,7 @@ def _add_to_hours(hours: UpsertTable, added: DataFrame, arrivals: DataFrame, bat
     revised = (
         added.unionByName(stored)
         .groupBy("hour_start")
-        .agg(*(F.sum(F.zeroifnull(name)).alias(name) for name in counts), mean_loss.alias("log_loss"))
+        .agg(*(F.sum(F.zeroifnull(n)).alias(n) for n in counts), mean_loss.alias("log_loss"))
     )
     hours.upsert(revised, batch)
 

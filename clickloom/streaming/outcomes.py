@@ -49,7 +49,7 @@ class ReportPairing:
         return start(arrivals, self._pair_up, self._folder, options)
 
     def _pair_up(self, arrivals: DataFrame, batch: int) -> None:
-        """The pairs are stored first, so they are never worked out with this batch in the tables."""
+        """The pairs are stored first, so this batch is never in the tables when they are made."""
         predictions = arrivals.where(F.col("report_id").isNull()).select(self._predictions.columns)
         reports = arrivals.where(F.col("report_id").isNotNull()).select(self._reports.columns)
         earlier_predictions = self._predictions.versions_near(reports).drop("batch")

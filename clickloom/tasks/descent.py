@@ -14,7 +14,7 @@ class Descent:
 
     Weights start at 0 and the intercept at 1. Iteration ``t`` subtracts ``step / sqrt(t)`` times
     the mean gradient. An ``l2`` penalty adds ``penalty`` times the coefficients to that gradient.
-    An ``l1`` penalty afterwards moves each by the same rate times ``penalty`` toward 0, but not past
+    An ``l1`` penalty then moves each by the same rate times ``penalty`` toward 0, but not past
     it. Both include the intercept. From the second iteration on, a change below ``tolerance``
     relative to the coefficients ends training.
     """

@@ -102,7 +102,8 @@ def test_under_a_bound_state_expires_and_every_impression_leaves_a_record(crampe
     model = Catalog(cramped, odd).model("hashed_small")
     job = BoundedHourlyLoss(Folder(cramped, str(tmp_path / "output")), model, bound)
     late = (2, None, DAY, DAY + bound + tick, "1,late")
-    first = [(1, None, DAY, DAY + bound, "1,a"), late, (3, None, None, DAY, "0"), (4, 7, DAY, DAY, "?")]
+    first = [(1, None, DAY, DAY + bound, "1,a"), late]
+    first += [(3, None, None, DAY, "0"), (4, None, DAY, DAY, "?")]
     newest = (5, None, later, later, "0")
     for delivery in (first, [late, newest], [newest, (6, None, DAY, DAY, "1")]):
         add_file(tmp_path, "live_log", delivery)

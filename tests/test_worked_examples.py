@@ -1,4 +1,4 @@
-"""The profiling and evaluation jobs on tables so small that their results were worked out by hand."""
+"""The profiling and evaluation jobs, on tables small enough to work their results out by hand."""
 
 from datetime import datetime, timedelta
 from math import log, nan
@@ -83,7 +83,10 @@ EXPECTED = {
         (37, 0.0, 1, 1, "x", 3),
         (36, 0.0, 1, 1, "y", 1),
     ],
-    onehot.audit_dictionaries: [("log_base", 2, 2, 0, 0, 0, True), ("faulty", 4, 1, 1, 2, 3, False)],
+    onehot.audit_dictionaries: [
+        ("log_base", 2, 2, 0, 0, 0, True),
+        ("faulty", 4, 1, 1, 2, 3, False),
+    ],
     scoring.feature_ablation: [
         (0, FULL_LOSS, (3 * log(4 / 3) + 4 * log(2)) / 7),
         (1, FULL_LOSS, (2 * log(4 / 3) + 2 * log(4) + 3 * log(2)) / 7),
@@ -133,5 +136,6 @@ def test_features_0_and_10_can_spell_the_same_key(spark, tmp_path):
 def test_head_totals_stop_after_5_20_and_100_lines(spark, tmp_path):
     train_ids = [row_id for row_id in range(200) if split_of(row_id) == "train"]
     lines = ["0,a,b,c", *["1,a"] * (len(train_ids) - 1)]
-    add_file(tmp_path, "click_log", [(n, None, None, line) for n, line in zip(train_ids, lines)][::-1])
+    rows = [(row_id, None, None, line) for row_id, line in zip(train_ids, lines)]
+    add_file(tmp_path, "click_log", rows[::-1])
     assert_same_rows(splits.head_totals(spark, tmp_path), [("train", 7, 22, 99)])
