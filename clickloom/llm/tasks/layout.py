@@ -22,6 +22,7 @@ PRIOR_WEIGHTS = {
     "notice": -2.5,
     "heading": 0.5,
     "in_body": 5.0,
+    "beside_body": 2.7,
     "in_record": -4.5,
 }
 
@@ -62,17 +63,19 @@ def describe_blocks(page: Page) -> tuple[list[int], list[tuple[bool, ...]]]:
     marks = _block_roles(page, roles)
     records = _records(page)
     for place, block in enumerate(page.blocks):
-        prose[place] *= 0 if marks[place] == BOILERPLATE else 0.2 if records[block.element] else 1
+        is_doubtful = records[block.element] or _is_notice(block)
+        prose[place] *= 0 if marks[place] == BOILERPLATE else 0.2 if is_doubtful else 1
     core = _densest(page, prose, roles)
     body = _body_blocks(page, core, marks)
-    traits = [
-        _traits(block, place in body, records[block.element] not in (None, records[core]))
-        for place, block in enumerate(page.blocks)
-    ]
+    beside = _blocks_beside(page, core, prose) - body
+    traits = []
+    for place, block in enumerate(page.blocks):
+        in_record = records[block.element] not in (None, records[core])
+        traits.append((*_own_traits(block), place in body, place in beside, in_record))
     return marks, traits
 
 
-def _traits(block: Block, in_body: bool, in_record: bool) -> tuple[bool, ...]:
+def _own_traits(block: Block) -> tuple[bool, ...]:
     length = len(block.text)
     return (
         True,
@@ -82,13 +85,15 @@ def _traits(block: Block, in_body: bool, in_record: bool) -> tuple[bool, ...]:
         _ends_sentence(block),
         block.link_share > 0.5,
         block.link_share > 0.8,
-        length < 200 and _NOTICE.search(block.text.lower()) is not None,
+        _is_notice(block),
         block.element.tag in HEADINGS,
-        in_body,
-        in_record,
     )
 
 
+def _is_notice(block: Block) -> bool:
+    return len(block.text) < 200 and _NOTICE.search(block.text.lower()) is not None
+
+
 def _ends_sentence(block: Block) -> bool:
     return block.text.rstrip("\"'”’»)").endswith((".", "!", "?", "…", "。"))
 
@@ -104,10 +109,12 @@ def _element_roles(page: Page, prose: list[float]) -> dict[Element | None, int]:
     """Roles pass down the tree, and nothing inside boilerplate is content.
 
     A form or a class such as ``sidebar-layout`` may wrap the whole page. So boilerplate markup is
-    ignored on an element with the headline and most of the prose, and on the article's own header.
+    ignored on an element that holds ``<main>``, or the headline and most of the prose, and on the
+    article's own header.
     """
     prose_before = [0, *accumulate(prose)]
     headlines_before = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
+    mains = [element for element in page.elements if element.tag == "main"][:1]
     roles: dict[Element | None, int] = {None: UNMARKED}
     for element in page.elements:
         role = roles[element.parent]
@@ -118,9 +125,12 @@ def _element_roles(page: Page, prose: list[float]) -> dict[Element | None, int]:
             if against := (names & _BOILERPLATE_NAMES) | ({element.tag} & _BOILERPLATE_TAGS):
                 has_headline = headlines_before[element.end] > headlines_before[element.first]
                 own_prose = prose_before[element.end] - prose_before[element.first]
-                most = own_prose > prose_before[-1] / 2
-                excused = role == CONTENT if against == {"header"} else most
-                role = role if has_headline and excused else BOILERPLATE
+                if against == {"header"}:
+                    excused = element.parent.tag == "article" or (has_headline and role == CONTENT)
+                else:
+                    excused = has_headline and own_prose > prose_before[-1] / 2
+                holds_main = any(element.first <= m.first < m.end <= element.end for m in mains)
+                role = role if excused or holds_main else BOILERPLATE
         roles[element] = role
     return roles
 
@@ -195,3 +205,21 @@ def _body_blocks(page: Page, core: Element, marks: list[int]) -> set[int]:
         if page.blocks[place].element.tag in ("h1", "h2") and marks[place] != BOILERPLATE:
             return body.union(range(place, first))
     return body
+
+
+def _blocks_beside(page: Page, core: Element, prose: list[float]) -> set[int]:
+    """Where an article may go on: under the headline above ``core``, or in a sibling of prose."""
+    outer = core.parent
+    if outer is None:
+        return set()
+    is_headed = outer.first < core.first and page.blocks[outer.first].element.tag == "h1"
+    if is_headed and outer.tag not in ("", "html", "body"):
+        return set(range(outer.first, outer.end))
+    beside, enough = set(), sum(prose[core.first : core.end]) / 4
+    for sibling in (element for element in page.elements if element.parent is outer):
+        blocks = page.blocks[sibling.first : sibling.end]
+        is_plain = all(b.element.parent is sibling and b.link_share < 0.5 for b in blocks)
+        n_paragraphs = sum(block.element.tag == "p" for block in blocks)
+        if is_plain and n_paragraphs > 1 and sum(prose[sibling.first : sibling.end]) > enough:
+            beside.update(range(sibling.first, sibling.end))
+    return beside

@@ -44,6 +44,10 @@ LAYOUTS = {
     "split": f"""<div><h1>{TITLE}</h1><div class="p"><p>{FIRST}</p><h2>Why</h2></div>
         <div><a href="/buy">Buy boots</a></div><div class="p"><p>{SECOND}</p>
         <ul><li>Cheap<li>Dry</ul><p>Good.</div></div><div>{MENU}{BLURB}</div>""",
+    "continued": f"""{MENU}<div><h1>{TITLE}</h1><p>{FIRST}</p></div><div><a href="/">Boots</a></div>
+        <div><h2>Why</h2><p>{SECOND}<p>Cheap<p>Dry<p>Good.</div><div>{BLURB}{MENU}</div>""",
+    "unclosed": f"""<nav>{MENU}<main><article><header><h2>{TITLE}</h2></header>{BODY}</article>
+        <article><h3><a href="/next">Next story</a></h3>{BLURB}</article>""",
 }
 
 
