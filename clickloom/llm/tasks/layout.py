@@ -22,7 +22,7 @@ PRIOR_WEIGHTS = {
     "notice": -2.5,
     "heading": 0.5,
     "in_body": 5.0,
-    "beside_body": 2.7,
+    "beside_body": 3.0,
     "in_record": -4.5,
 }
 
