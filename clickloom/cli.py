@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -55,11 +56,11 @@ _TOPICS = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of ``clickloom.plans`` that start from a session, by name."""
+def all_jobs(topics: Sequence[ModuleType] = _TOPICS) -> dict[str, Job]:
+    """The public functions of the modules that start from a session, by name."""
     return {
         name: member
-        for topic in _TOPICS
+        for topic in topics
         for name, member in vars(topic).items()
         if inspect.isfunction(member)
         and member.__module__ == topic.__name__
@@ -92,7 +93,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="clickloom",
-        description="Run one click-prediction job.",
+        description="Run one job.",
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -111,15 +112,16 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, topics: Sequence[ModuleType] = _TOPICS) -> None:
     """Run the job that the command line names, and show or store its result."""
-    jobs = all_jobs()
+    jobs = all_jobs(topics)
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     job = jobs[options.job]
     output = [] if options.output is None else [f"output={json.dumps(options.output)}"]
     try:
         settings = parse_settings(job, [*options.set, *output])
+        inspect.signature(job).bind(None, options.input, **settings)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
