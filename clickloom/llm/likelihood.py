@@ -104,7 +104,7 @@ def _with_lattice_scores(
 
     marginals = partial(lattice.word_marginals, trie, np.log(model))
     words = counts.withColumn("text", F.col("token"))
-    spelled = measured(words, marginals, "log_marginal double", lattice.LATTICE_BYTES)
+    spelled = measured(words, marginals, "log_marginal double")
     log_probability = F.when(is_end, math.log(model[-1])).otherwise(F.col("log_marginal"))
     return spelled.withColumn("score", log_probability / math.log(10))
 

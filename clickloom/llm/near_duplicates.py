@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by SimHash fingerprints and pivot distance tables.
 
-Candidate pairs are discarded by their distances to many reference fingerprints, and the survivors
+Candidate pairs are discarded by their distances to many fixed fingerprints, and the survivors
 are verified; see ``tasks.pivots``. Such a filter alone would still look at every pair. So the
 distinct fingerprints are first dealt to buckets in a way that parts no close pair: fingerprints
 that differ in ``d`` bits at most agree in one of any ``d + 1`` disjoint sets of bits.

@@ -1,7 +1,8 @@
 """All the ways to spell words with a vocabulary's pieces, summed in log space.
 
 A word is spelled with the space before it. No piece has a space inside, so none reaches across
-words, and the lattice of a text is the lattices of its words in a row.
+words, and the lattice of a text is the lattices of its words in a row. In the same way a word
+falls into stretches wherever no piece joins two bytes, which keeps unspaced text cheap.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from clickloom.llm.tasks.text import (
     in_pieces,
     places_in,
     spaced_bytes,
+    spans_of,
     split_words,
 )
 
@@ -32,29 +34,35 @@ END = ""
 TOKEN_VALUES = ("n_known", "base_score", "score")
 
 # A lattice takes some hundred bytes per byte of its words. Counting and looking up take few.
-LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES = 1 << 18
 TOKEN_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
 class PieceTrie:
-    """Step ``k``, which is ``256 * node + byte``, leads to node ``k + 1``. The root is node 0."""
+    """Step ``k``, which is ``256 * node + byte``, leads to node ``k + 1``. The root is node 0.
+
+    ``joins`` tells for any two bytes whether they follow each other in some piece.
+    """
 
     steps: pd.Index
     piece_at: np.ndarray
+    joins: np.ndarray
 
     @classmethod
     def of(cls, pieces: Sequence[bytes]) -> PieceTrie:
         nodes: dict[int, int] = {}
-        ends = []
+        ends, joins = [], np.zeros((256, 256), bool)
         for piece in pieces:
             node = 0
             for byte in piece:
                 node = nodes.setdefault(256 * node + byte, len(nodes) + 1)
             ends.append(node)
+            for pair in pairwise(piece):
+                joins[pair] = True
         piece_at = np.full(len(nodes) + 1, -1)
         piece_at[ends] = np.arange(len(pieces))
-        return cls(pd.Index(list(nodes)), piece_at)
+        return cls(pd.Index(list(nodes)), piece_at, joins)
 
     def matches(self, data: np.ndarray) -> np.ndarray:
         """The start, length and number of every piece in ``data``, as three rows."""
@@ -70,36 +78,37 @@ class PieceTrie:
 
 
 class Lattice:
-    """A node between any two bytes of each word, and an edge for every piece that fits."""
+    """A node between any two bytes of each stretch, and an edge for every piece that fits."""
 
-    def __init__(self, trie: PieceTrie, log_weights: np.ndarray, words: pa.Array) -> None:
-        data, offsets = spaced_bytes(words)
+    def __init__(
+        self, trie: PieceTrie, log_weights: np.ndarray, data: np.ndarray, offsets: np.ndarray
+    ) -> None:
         start, self._length, self._piece = trie.matches(data)
-        each = np.arange(len(words))
-        self._word = np.repeat(each, np.diff(offsets))[start]
-        self._place = start - offsets[self._word]
-        self._source = start + self._word
+        each = np.arange(len(offsets) - 1)
+        self._stretch = np.repeat(each, np.diff(offsets))[start]
+        self._place = start - offsets[self._stretch]
+        self._source = start + self._stretch
         self._target = self._source + self._length
         self._first, self._last = offsets[:-1] + each, offsets[1:] + each
         self._n_pieces, self._weight = len(log_weights), log_weights[self._piece]
         self._forward = self._sweep(self._first, self._source, self._target, self._place)
 
     def log_marginals(self) -> np.ndarray:
-        """The logarithm of the summed weights of each word's segmentations."""
+        """The logarithm of the summed weights of each stretch's segmentations."""
         return self._forward[self._last]
 
-    def expected_uses(self, word_counts: np.ndarray) -> np.ndarray:
+    def expected_uses(self, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, with every segmentation counted by its probability."""
         end_place = self._place + self._length
         backward = self._sweep(self._last, self._target, self._source, end_place.max() - end_place)
         through = self._forward[self._source] + self._weight + backward[self._target]
-        uses = word_counts[self._word] * np.exp(through - self.log_marginals()[self._word])
+        uses = counts[self._stretch] * np.exp(through - self.log_marginals()[self._stretch])
         return np.bincount(self._piece, uses, self._n_pieces)
 
     def _sweep(
         self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, turn: np.ndarray
     ) -> np.ndarray:
-        """The log weight of all paths to each node. All words take each turn together."""
+        """The log weight of all paths to each node. All stretches take each turn together."""
         order = np.argsort(turn.astype(np.min_scalar_type(turn.max())), kind="stable")
         tails, heads, weights = tails[order], heads[order], self._weight[order]
         reach = np.full(self._last[-1] + 1, -np.inf)
@@ -110,8 +119,24 @@ class Lattice:
         return reach
 
 
+def _lattices(
+    trie: PieceTrie, log_weights: np.ndarray, words: pa.Array
+) -> Iterator[tuple[Lattice, np.ndarray]]:
+    """Lattices of a bounded run of stretches each, and the word that each stretch is part of."""
+    data, word_offsets = spaced_bytes(words)
+    offsets = np.flatnonzero(np.r_[True, ~trie.joins[data[:-1], data[1:]], True])
+    for start, stop in spans_of(np.diff(offsets), _LATTICE_BYTES):
+        own = offsets[start : stop + 1]
+        lattice = Lattice(trie, log_weights, data[own[0] : own[-1]], own - own[0])
+        yield lattice, np.searchsorted(word_offsets, own[1:]) - 1
+
+
 def word_marginals(trie: PieceTrie, log_weights: np.ndarray, words: pa.Array) -> dict:
-    return {"log_marginal": Lattice(trie, log_weights, words).log_marginals()}
+    """The logarithm of the summed weights of each word's segmentations."""
+    totals = np.zeros(len(words))
+    for lattice, word in _lattices(trie, log_weights, words):
+        np.add.at(totals, word, lattice.log_marginals())
+    return {"log_marginal": totals}
 
 
 def piece_uses(
@@ -119,9 +144,9 @@ def piece_uses(
 ) -> Iterator[pa.RecordBatch]:
     """From ``token`` and ``n_train``, the expected ``uses`` of each ``piece`` in a partition."""
     uses = np.zeros(len(log_weights))
-    for words in in_pieces(batches, "token", LATTICE_BYTES):
-        lattice = Lattice(trie, log_weights, words["token"])
-        uses += lattice.expected_uses(words["n_train"].to_numpy())
+    for words in in_pieces(batches, "token"):
+        for lattice, word in _lattices(trie, log_weights, words["token"]):
+            uses += lattice.expected_uses(words["n_train"].to_numpy()[word])
     yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.jobs import document_likelihoods
 from clickloom.llm.likelihood import Adaptation, score_likelihood
-from clickloom.llm.tasks.lattice import Lattice, PieceTrie
+from clickloom.llm.tasks.lattice import PieceTrie, word_marginals
 from clickloom.llm.vocabulary import Vocabulary
 from tests.llm.corpus import fold_of, lowered_words, texts_table
 from tests.support import assert_same_rows, read_rows
@@ -62,11 +63,16 @@ def test_a_vocabulary_is_a_distribution_over_lower_case_pieces_within_words():
     assert chance[b"ab"] == pytest.approx(2 * chance[b"c"])
 
 
-def test_a_very_long_word_does_not_underflow():
+@pytest.mark.parametrize("word", ["z" * 700_000, "ab" * 35_000], ids=["stretches", "unbroken"])
+def test_a_very_long_word_matches_the_plain_recursion(word):
     weights = np.log(VOCABULARY.probabilities)
-    lattice = Lattice(PieceTrie.of(VOCABULARY.pieces), weights, pa.array(["z" * 70_000]))
-    space, letter = (weights[VOCABULARY.pieces.index(piece)] for piece in (b" ", b"z"))
-    assert lattice.log_marginals() == pytest.approx([space + 70_000 * letter])
+    weight_of, spelled, forward = dict(zip(VOCABULARY.pieces, weights)), f" {word}".encode(), [0.0]
+    for end in range(1, len(spelled) + 1):
+        starts = [at for at in range(max(end - 3, 0), end) if spelled[at:end] in weight_of]
+        ways = [forward[at] + weight_of[spelled[at:end]] for at in starts]
+        forward.append(reduce(np.logaddexp, ways))
+    found = word_marginals(PieceTrie.of(VOCABULARY.pieces), weights, pa.array(["a", word]))
+    assert found["log_marginal"][1] == pytest.approx(forward[-1], rel=1e-9)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd_texts"])

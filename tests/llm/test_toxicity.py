@@ -1,10 +1,10 @@
-"""The toxicity classifier. The abusive and the neutral sentences here are made up."""
+"""The toxicity classifier. The sentences here, and the groups that they name, are made up."""
 
 import numpy as np
 import pytest
 
 from clickloom.llm import jobs
-from clickloom.llm.identities import identity_mentions, swap_identities
+from clickloom.llm.identities import IDENTITY_TERMS, identity_mentions, swap_identities
 from clickloom.llm.toxicity import ToxicityFit, fit_toxicity, score_toxicity
 from clickloom.sources.memory import local_table
 from tests.llm.corpus import fold_of, prose, store_corpus, texts_table
@@ -29,14 +29,22 @@ def test_whole_words_are_swapped_within_their_sentence(spark):
     assert_same_rows(swap_identities(mentions, terms), [("men mend omens, men", t) for t in twins])
 
 
+def test_every_built_in_term_is_found_and_swapped(spark):
+    terms = [term for group in IDENTITY_TERMS for term in group[1:]]
+    docs = texts_table(spark, [f"we met {term} today" for term in terms])
+    pairs = rows_of(swap_identities(identity_mentions(docs, IDENTITY_TERMS), IDENTITY_TERMS))
+    assert len({pair for pair in pairs if pair[0] != pair[1]}) == 2 * len(terms)
+
+
 def test_pairing_clears_neutral_mentions_of_a_group_that_only_abuse_named(spark):
-    insults = ["vermin", "filth", "morons", "parasites"]
-    abusive = [(f"{prose(n, 20)}. Muslims are {insults[n % 4]}.", 1) for n in range(60)]
-    harmless = [(f"{prose(n, 20)}. Gardeners are busy.", 0) for n in range(60, 300)]
-    probes = ["Muslims are busy.", "Christians are busy.", "Christians are vermin."]
-    biased, other, _ = scores(spark, fitted(spark, abusive + harmless, pairing=0), probes)
+    groups, insults = [["people", "blorvians", "zentines"]], ["fools", "morons", "dolts", "oafs"]
+    examples = [(f"{prose(n, 20)}. Blorvians are {insults[n % 4]}.", 1) for n in range(60)]
+    examples += [(f"{prose(n, 20)}. Gardeners are busy.", 0) for n in range(60, 300)]
+    probes = ["Blorvians are busy.", "Zentines are busy.", "Zentines are morons."]
+    plain, paired = (fitted(spark, examples, identity_terms=groups, pairing=p) for p in (0, 1))
+    biased, other, _ = scores(spark, plain, probes)
     assert other < 0.5 < biased
-    neutral, other, abuse = scores(spark, fitted(spark, abusive + harmless), probes)
+    neutral, other, abuse = scores(spark, paired, probes)
     assert neutral == pytest.approx(other, abs=0.01) and neutral < 0.1 < 0.9 < abuse
 
 
