@@ -7,7 +7,7 @@ every query and after every retry, so totals taken from a narrow table also hold
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from clickloom.operators.long_form import unused_name
 
 # The sampled keys only balance the tasks. No sum depends on them.
 _SAMPLES_PER_RANGE = 40
+_MOST_SAMPLES = 1_000_000
 
 
 def count_up_to(ascending: Column, length: int, value: Column) -> Column:
@@ -43,7 +44,7 @@ class Ranges:
         """Cut stored ``rows`` by the struct ``key`` into one range per shuffle partition."""
         n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keyed = rows.select(key.alias("key"), amount.alias("amount"))
-        share = min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(rows.count(), 1))
+        share = min(1.0, min(_SAMPLES_PER_RANGE * n_ranges, _MOST_SAMPLES) / max(rows.count(), 1))
         in_order = F.transform(F.sort_array(F.collect_list("key")), lambda key: F.to_json(key))
         sample = keyed.sample(share, seed=0).agg(in_order).first()[0]
         chosen = [sample[cut * len(sample) // n_ranges] for cut in range(1, n_ranges) if sample]
@@ -59,6 +60,12 @@ class Ranges:
     def total(self) -> int:
         return self.amounts_before[-1]
 
+    @property
+    def has_hot_key(self) -> bool:
+        """Whether one range has far more rows than its share, which only equal keys can cause."""
+        sizes = [end - start for start, end in pairwise(self.rows_before)]
+        return max(sizes) > 2.5 * sum(sizes) / len(sizes) + _SAMPLES_PER_RANGE
+
     def with_sums(
         self, rows: DataFrame, key: Column, amount: Column, offset: str, position: str
     ) -> DataFrame:

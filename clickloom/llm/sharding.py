@@ -29,21 +29,24 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    serial, position = unused_name(docs, "serial"), unused_name(docs, "position")
     size = F.octet_length(whole_text()).cast("long") + 1
-    sizes = checkpoint(docs.select(key.alias("key"), size.alias("size")))
-    ranges = Ranges.measure(sizes, F.col("key"), F.col("size"))
+    sized = docs.withColumns({"size": size, serial: F.lit(0)})
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), serial)
+    sizes, ranges = _measure(sized, key)
+    if ranges.has_hot_key:
+        # Only a stored number can tell the copies of one row apart, and so spread them.
+        sized = checkpoint(sized.withColumn(serial, F.monotonically_increasing_id()))
+        sizes, ranges = _measure(sized, key)
     shard = _shard_of_middle(ranges.total, n_shards)
 
     planned = ranges.with_sums(sizes, F.col("key"), F.col("size"), "byte_offset", "position")
     counts = dict(planned.groupBy(shard).count().collect())
     first_positions = [0, *accumulate(counts.get(number, 0) for number in range(n_shards))]
 
-    position = unused_name(docs, "position")
-    sized = docs.withColumn("size", size)
     placed = ranges.with_sums(sized, key, F.col("size"), "byte_offset", position)
     slot = F.col(position) - array_literal(first_positions, "long")[F.col("shard")]
-    return placed.withColumn("shard", shard).withColumn("slot", slot).drop(position)
+    return placed.withColumn("shard", shard).withColumn("slot", slot).drop(position, serial)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -55,6 +58,11 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     Folder(sharded.sparkSession, path).write(in_order, partition_by=["shard"])
 
 
+def _measure(sized: DataFrame, key: Column) -> tuple[DataFrame, Ranges]:
+    sizes = checkpoint(sized.select(key.alias("key"), "size"))
+    return sizes, Ranges.measure(sizes, F.col("key"), F.col("size"))
+
+
 def _shard_of_middle(total: int, n_shards: int) -> Column:
     """Middles and cuts are counted in half bytes, which keeps the arithmetic whole."""
     cuts = [-(-2 * total * number // n_shards) for number in range(1, n_shards)]

@@ -34,10 +34,12 @@ def test_odd_rows_lie_end_to_end_with_gapless_slots(spark, odd_texts):
     assert [row[:2] for row in placed] == [(s, slot) for s in counts for slot in range(counts[s])]
 
 
-def test_rows_that_share_an_id_are_spread_over_all_tasks(spark):
-    docs = spark.range(4000).selectExpr("7L AS doc_id", "string(id) AS text")
-    per_task = assign_shards(docs, 2).selectExpr("spark_partition_id()", "slot")
-    assert max(Counter(task for task, _ in rows_of(per_task)).values()) < 900
+@pytest.mark.parametrize("text", ["string(id)", "if(id % 3 = 0, 'same', string(id))"])
+def test_rows_that_share_an_id_or_even_their_text_are_spread_over_all_tasks(spark, text):
+    docs = spark.range(6000).selectExpr("7L AS doc_id", f"{text} AS text")
+    tasks, slots = zip(*rows_of(assign_shards(docs, 1).selectExpr("spark_partition_id()", "slot")))
+    assert max(Counter(tasks).values()) < 1300
+    assert sorted(slots) == list(range(6000))
 
 
 def test_files_give_the_documents_back_in_order_after_one_shuffle(spark, sample, tmp_path):
