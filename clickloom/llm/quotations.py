@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.documents import whole_text
 from clickloom.llm.reply_trees import depth_first_positions
+from clickloom.operators.lookup import fits_broadcast
 from clickloom.operators.ordering import with_position
 from clickloom.sources.workspace import checkpoint
 
@@ -43,6 +44,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .withColumn("length", F.length(_normalised(F.col("text"))))
     )
     quotes = checkpoint(_with_units(quoted).distinct())
+    quoting = checkpoint(quotes.select("message.conv_id").distinct())
+    if fits_broadcast(quoting):
+        same_conversation = F.col("conv_id").eqNullSafe(F.col("message.conv_id"))
+        named = named.join(F.broadcast(quoting), same_conversation, "left_semi")
     written = _with_units(named.select("message", _own_text().alias("text")))
     firsts = written.groupBy("unit").agg(F.min("message").alias("source"))
     originals = checkpoint(firsts.join(quotes.select("unit").distinct(), "unit"))
