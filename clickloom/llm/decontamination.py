@@ -52,8 +52,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     widths = [width for (width,) in index.select("width").distinct().collect()]
     windows = _windows(with_template(keyed_texts(docs)), widths or [overlap.window])
     probes = windows.select(*KEY, "place", "hash", _within_window("words").alias("values"))
-    hits = _join_index(probes, index).repartition(*KEY)
-    return _passages(_consistent(hits), overlap)
+    return _passages(_consistent(_join_index(probes, index)), overlap)
 
 
 def contamination_report(
@@ -93,7 +92,10 @@ def _within_window(tokens: str) -> Column:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each ``place`` and ``width``, once ``as_template`` and once not, with its hash."""
+    """A row for each ``place`` and ``width``, once ``as_template`` and once not, with its hash.
+
+    Select the tokens away before any shuffle: within generated code the rows only point to them.
+    """
     tokens = F.when(F.col("as_template"), F.col("template")).otherwise(F.col("words"))
     hashes = [
         F.when(
