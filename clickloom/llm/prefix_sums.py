@@ -17,7 +17,7 @@ from clickloom.functions.vectors import array_literal
 from clickloom.operators.long_form import unused_name
 
 # The sampled keys only balance the tasks. No sum depends on them.
-_SAMPLES_PER_RANGE = 40
+_SAMPLES_PER_RANGE = 200
 _MOST_SAMPLES = 1_000_000
 
 
@@ -64,7 +64,7 @@ class Ranges:
     def has_hot_key(self) -> bool:
         """Whether one range has far more rows than its share, which only equal keys can cause."""
         sizes = [end - start for start, end in pairwise(self.rows_before)]
-        return max(sizes) > 2.5 * sum(sizes) / len(sizes) + _SAMPLES_PER_RANGE
+        return max(sizes) > 2 * sum(sizes) / len(sizes) + _SAMPLES_PER_RANGE
 
     def with_sums(
         self, rows: DataFrame, key: Column, amount: Column, offset: str, position: str
