@@ -68,11 +68,16 @@ def describe_blocks(page: Page) -> tuple[list[int], list[tuple[bool, ...]]]:
     core = _densest(page, prose, roles)
     body = _body_blocks(page, core, marks)
     beside = _blocks_beside(page, core, prose) - body
-    traits = []
-    for place, block in enumerate(page.blocks):
-        in_record = records[block.element] not in (None, records[core])
-        traits.append((*_own_traits(block), place in body, place in beside, in_record))
-    return marks, traits
+    in_record = [records[block.element] not in (None, records[core]) for block in page.blocks]
+    # Records follow an article. Where there is none, as in a list of questions, they are the page.
+    has_article = any(
+        prose[place] and not in_record[place] and page.blocks[place].element.tag not in HEADINGS
+        for place in body
+    )
+    return marks, [
+        (*_own_traits(block), place in body, place in beside, has_article and in_record[place])
+        for place, block in enumerate(page.blocks)
+    ]
 
 
 def _own_traits(block: Block) -> tuple[bool, ...]:
@@ -99,9 +104,11 @@ def _ends_sentence(block: Block) -> bool:
 
 
 def _names(element: Element) -> set[str]:
+    """The id of a heading only repeats its text, and the classes of the body describe the page."""
     if not element.attributes or element.tag in ("html", "body"):
         return set()
-    given = " ".join(element.attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
+    naming = ["class"] if element.tag in HEADINGS else _NAMING_ATTRIBUTES
+    given = " ".join(element.attributes.get(name, "") for name in naming)
     return {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", given))}
 
 

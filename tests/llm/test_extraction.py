@@ -75,6 +75,11 @@ def test_the_article_is_found_in_each_layout(layout):
     assert extracted(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_row_of_like_boxes_is_the_article_if_there_is_no_other():
+    page = f'{MENU}<div><h1 id="social-tides">{TITLE}</h1>{UNNAMED_COMMENTS}</div>'
+    assert extracted(page) == [TITLE, *["Ann, 3 May", REMARK.strip()] * 4]
+
+
 def test_smoothness_keeps_a_link_that_stands_between_paragraphs():
     page = f'<article><p>{FIRST}<p><a href="/t">The tables</a><p>{SECOND}</article>'
     assert extracted(page) == [FIRST, "The tables", SECOND]
