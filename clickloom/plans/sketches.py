@@ -50,20 +50,27 @@ def approx_rolling_dictionary_size(
     """
     folder = job_folder(spark, "approx_rolling_dictionary_size", output, data_dir)
     table = AppendTable(folder / "daily_sketches", "day date, n_rows long, sketch binary")
-    return sketches.rolling_sizes(_current_sketches(table, spark, data_dir), days)
+    _append_new_rows(table, spark, data_dir)
+    return sketches.rolling_sizes(table.read(), days)
 
 
-def _current_sketches(table: AppendTable, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids rise in order of arrival. Should new rows have old ids, the sketches start afresh."""
+def _append_new_rows(table: AppendTable, spark: SparkSession, data_dir: str) -> None:
+    """Ids rise in order of arrival, so the new rows are those above the last id that was seen.
+
+    Should the older ids have become more, all rows are sketched again. Sketches take repeats, and
+    negative counts cancel the earlier ones.
+    """
     batch = table.next_batch()
-    done = table.properties(batch - 1) if batch else {"last_id": None, "n_raw": None}
-    is_old = F.col("row_id") <= F.lit(done["last_id"])
+    done = table.properties(batch - 1) if batch else {"last_id": None, "n_raw": 0}
+    is_old = F.coalesce(F.col("row_id") <= F.lit(done["last_id"]), F.lit(False))
     log = ClickLog(spark, data_dir).rows()
     n_raw, n_old, last_id = log.agg(F.count("*"), F.count_if(is_old), F.max("row_id")).first()
-    goes_on = bool(n_old) and n_old == done["n_raw"]
-    first_batch = done["first_batch"] if goes_on else batch
-    if not (goes_on and n_raw == n_old):
-        rows = dated_impressions(spark, data_dir).where(F.col("row_id") <= F.lit(last_id))
-        mark = {"last_id": last_id, "n_raw": n_raw, "first_batch": first_batch}
-        table.append(sketches.daily_sketches(rows.where(~is_old) if goes_on else rows), batch, mark)
-    return table.read_batches(range(first_batch, table.next_batch()))
+    if n_raw == n_old == done["n_raw"]:
+        return
+    rows = dated_impressions(spark, data_dir).where(F.col("row_id") <= F.lit(last_id))
+    if n_old == done["n_raw"]:
+        added = sketches.daily_sketches(rows.where(~is_old))
+    else:
+        cancelled = table.read().groupBy("day").agg((-F.sum("n_rows")).alias("n_rows"))
+        added = sketches.daily_sketches(rows).unionByName(cancelled, allowMissingColumns=True)
+    table.append(added, batch, {"last_id": last_id, "n_raw": n_raw})
