@@ -58,7 +58,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """One row per row of ``docs``: whether it is ``contaminated``, and a summary of its leaks."""
+    """One row per row of ``docs``: whether it is ``contaminated``, and a summary of its leaks.
+
+    Repeated rows get equal results. With an empty benchmark nothing is contaminated.
+    """
     document = F.struct(*KEY).alias("document")
     leaks = find_leaks(docs, benchmark, overlap).groupBy(document)
     summaries = leaks.agg(

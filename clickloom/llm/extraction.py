@@ -51,7 +51,8 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. Scripts, styles and hidden elements are not text. Any string is a page:
     broken markup is read as far as it goes, and null, empty or article-less HTML gives an empty
-    text. A tie in the cut goes to content. Pages are independent, and nothing is shuffled.
+    text. A tie in the cut goes to content. Pages are read whole and independently, so null ids and
+    repeated rows pass through, no rows give no rows, and nothing is shuffled.
     """
     extract = partial(extract_pages, [weights[name] for name in PRIOR_WEIGHTS], smoothness)
     columns = "text string, n_blocks long, n_kept_blocks long"

@@ -62,7 +62,7 @@ def score_likelihood(
     - ``n_tokens``; ``n_known``, those seen in training; ``train_tokens``, all of training.
 
     A null or empty text is the end alone. Repeated rows all count in training, and get equal
-    results. With nothing to learn from, the vocabulary's own scores hold.
+    results. With nothing to learn from, the vocabulary's own scores hold. No rows give no rows.
     """
     texts = docs.select(whole_text().alias("text"), held_out.eqNullSafe(True).alias("held_out"))
     columns = "token string, n_all long, n_train long"

@@ -69,7 +69,8 @@ def plan_mixture(weighed: DataFrame, weights: DataFrame, mixture: Mixture = Mixt
 
     Null is a source like any other. A source without a positive weight, or without words, is not
     taken. A null or non-positive quality is drawn last. Rows that repeat id, text and source are
-    drawn together: they give one row, with their number in ``n_rows``.
+    drawn together: they give one row, with their number in ``n_rows``. Equal keys are ordered by
+    id. No rows give no rows.
     """
     quality = F.greatest(F.nanvl("quality", F.lit(0.0)), F.lit(_LEAST_QUALITY))
     documents = checkpoint(

@@ -57,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     A group is all that chains of links reach; no link is missed. Its id is its smallest
     ``doc_id``, or null if it has none. ``is_first`` marks that document, and equal ids are told
     apart by a hash of their text. Null and empty texts link like any other. Repeated rows get
-    equal results.
+    equal results, other columns are not read, and no rows give no rows.
     """
     return group_fingerprints(fingerprints(docs, simhash.shingle_words), simhash)
 

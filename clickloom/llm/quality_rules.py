@@ -64,7 +64,8 @@ def judge_documents(
     is the one with the fewest errors over all rows of ``labels`` (``doc_id``, ``quality``).
 
     Null and empty texts are too short. Each row gives one row, and equal texts get equal verdicts.
-    If fewer than two documents pass the fixed rules, every anomaly is 0.5.
+    Null ids and null or contradicting labels have no say in the threshold. If fewer than two
+    documents pass the fixed rules, every anomaly is 0.5. No rows give no rows.
     """
     statistics = checkpoint(text_statistics(docs).withColumn("base_failed", rules.base_failed()))
     passed = ~F.col("base_failed")

@@ -89,7 +89,9 @@ class RuleEnsemble:
 def score_quality(docs: DataFrame, labels: DataFrame, fit: RuleFit = RuleFit()) -> DataFrame:
     """The key and ``score`` of each row, by rules learned from ``doc_id`` and ``quality`` labels.
 
-    Only the text decides a score. Null and empty texts are scored with all statistics at 0.
+    Only the whole text decides a score, so repeated rows score alike; no other column is read.
+    Null and empty texts have all statistics at 0. Rows with a null id are scored but not learned
+    from, and neither are null or contradicting labels. No rows give no rows.
     """
     statistics = checkpoint(text_statistics(docs))
     ensemble = fit_rule_ensemble(statistics, labels, fit)

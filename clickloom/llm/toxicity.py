@@ -5,7 +5,7 @@ identity terms in the labelled sentences are swapped, and the fit pays for every
 that a swap causes: counterfactual logit pairing (Garg and others, 2019).
 
 The model is a logistic regression on words and their beginnings. Their weights are never negative,
-so no choice of harmless words can outweigh an insult.
+so no word can cancel an insult; only the length of a very long text counts against it.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` of ``doc_id`` and ``toxic``. Equal texts count once.
 
-    Without labels every score is 0.5, and with labels of one kind every score is near that label.
+    Null ids and null or contradicting labels are left out. Without labels every score is 0.5, and
+    with labels of one kind every score is near that label.
     """
     with scratch_space(docs.sparkSession) as scratch:
         examples = scratch.store(_examples(docs, labels, fit.max_labels))
@@ -89,7 +90,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The key of each row and its ``score``, the probability that it is toxic. Nothing is shuffled.
 
-    Only the text decides a score. Null and empty texts score as the intercept alone.
+    Only the whole text decides a score, so repeated rows score alike; no other column is read.
+    Null and empty texts score as the intercept alone, null ids are kept, and no rows give no rows.
     """
     texts = keyed_texts(docs).withColumn("text", _valid_text())
     scored = measured(texts, partial(margins, model.stems, model.weights), "margin double")
