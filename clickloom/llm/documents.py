@@ -39,20 +39,18 @@ def measured(
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``KEY`` is not in ``unwanted``."""
-    return join_decisions(docs, unwanted.select(*KEY).distinct(), "left_anti")
+    """The rows of ``docs`` whose ``KEY`` is not in ``unwanted``.
+
+    The texts are shuffled only if those keys exceed the broadcast limit.
+    """
+    keys = checkpoint(unwanted.select(*KEY).distinct())
+    return join_decisions(docs, F.broadcast(keys) if fits_broadcast(keys) else keys, "left_anti")
 
 
 def join_decisions(
     docs: DataFrame, decisions: DataFrame, how: str, also_on: Sequence[str] = ()
 ) -> DataFrame:
-    """Join rows, as ``doc``, to a table that holds each ``KEY`` once, as ``decision``.
-
-    The texts are shuffled only if the decisions exceed the broadcast limit.
-    """
-    decisions = checkpoint(decisions)
-    if fits_broadcast(decisions):
-        decisions = F.broadcast(decisions)
+    """Join rows, as ``doc``, to a table that holds each ``KEY`` once, as ``decision``."""
     keys = ("doc_id", *also_on)
     same = [F.col(f"doc.{key}").eqNullSafe(F.col(f"decision.{key}")) for key in keys]
     same_text = F.xxhash64("doc.text") == F.col("decision.text_hash")
