@@ -9,14 +9,23 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickloom import llm
 from clickloom.llm.tables import SCHEMAS
 from clickloom.sources.memory import local_table
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu é".split()
 
+# Every name that the operators spell out, and so every name that a column could clash with.
+WORKING_NAMES = {
+    name
+    for module in Path(llm.__file__).parent.glob("*.py")
+    for name in re.findall(r'"([a-z_]+)"', module.read_text())
+}
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -41,6 +50,11 @@ def texts_table(spark, texts):
     return local_table(spark, rows, "doc_id long, text string")
 
 
+def with_clashing_columns(rows):
+    extra = sorted(WORKING_NAMES - set(rows.columns))
+    return rows.withColumns({name: F.lit("extra") for name in [*extra, "dotted.name", "range_"]})
+
+
 def odd_corpus() -> dict[str, list[tuple]]:
     """Tables with nulls in every column, empty and very long texts, ties and repeated rows."""
     texts = [

@@ -2,15 +2,13 @@
 
 import re
 from functools import wraps
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickloom.llm import jobs
 from clickloom.llm.tables import read_corpus
-from tests.llm.corpus import odd_corpus
+from tests.llm.corpus import odd_corpus, with_clashing_columns
 from tests.support import Case, assert_same_rows, columns_of, each_case, physical_plan
 
 PREDICTIONS = "doc_id bigint, held_out boolean, score double, predicted int"
@@ -41,18 +39,6 @@ FIRST_COLUMNS = {
 NULLABLE = {"doc_id", "page_id", "conv_id", "url", "source", "component_id", "grown_shard"}
 ON_ODD_ROWS = {job: Case(job, "odd_texts") for job in FIRST_COLUMNS}
 
-# Every name that the operators spell out, and so every name that a column could clash with.
-WORKING_NAMES = {
-    name
-    for module in Path(jobs.__file__).parent.glob("*.py")
-    for name in re.findall(r'"([a-z_]+)"', module.read_text())
-}
-
-
-def with_clashing_columns(rows):
-    extra = sorted(WORKING_NAMES - set(rows.columns))
-    return rows.withColumns({name: F.lit("extra") for name in [*extra, "dotted.name", "range_"]})
-
 
 @pytest.fixture(scope="module", autouse=True)
 def clashing_columns_on_rearranged_tables():

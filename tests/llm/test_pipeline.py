@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickloom.llm.tables import read_corpus
-from tests.llm.corpus import prose, store_corpus
-from tests.llm.test_jobs import with_clashing_columns
+from tests.llm.corpus import prose, store_corpus, with_clashing_columns
 from tests.support import Case, assert_same_rows, each_case, file_states, rows_of
 
 
