@@ -23,6 +23,13 @@ def array_literal(numbers: Sequence[float], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of a list's numbers. Nulls and a null list count as 0."""
+    zero = F.lit(0.0)
+    total = F.aggregate(numbers, zero, lambda so_far, number: so_far + F.coalesce(number, zero))
+    return F.coalesce(total, zero)
+
+
 def _all(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.forall(items, lambda item: item.isNotNull() & condition(item))
 

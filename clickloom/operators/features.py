@@ -6,6 +6,8 @@ or an array of distinct ``(feature_id, value)`` pairs. Every encoder takes both.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -80,11 +82,16 @@ def feature_entries(rows: DataFrame) -> DataFrame:
     return entries.select("*", f"{ITEM}.*").drop(ITEM)
 
 
+def each_feature(rows: DataFrame, function: Callable[[Column, Column], Column]) -> Column:
+    """The list of ``function(feature_id, value)`` over a row's features."""
+    if _is_positional(rows):
+        return F.transform("features", lambda value, feature_id: function(feature_id, value))
+    return F.transform("features", lambda pair: function(pair["feature_id"], pair["value"]))
+
+
 def hash_keys(rows: DataFrame) -> Column:
     """The hash key of each of a row's features. Different features can spell the same key."""
-    if _is_positional(rows):
-        return F.transform("features", lambda value, feature_id: hash_key(feature_id, value))
-    return F.transform("features", lambda pair: hash_key(pair["feature_id"], pair["value"]))
+    return each_feature(rows, hash_key)
 
 
 def _is_positional(rows: DataFrame) -> bool:

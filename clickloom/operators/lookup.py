@@ -10,10 +10,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from clickloom.limits import BROADCAST_BYTES, HOT_KEY_SAMPLING
 from clickloom.sources.workspace import checkpoint
+from clickloom.tasks.lists import SharedTable
 
 _log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def _row_bytes(table: DataFrame, measured: Sequence[str]) -> Column:
     """The size of a row of ``table``, counting texts and lists in the ``measured`` columns."""
     size = F.lit(_ROW_OVERHEAD + _COLUMN_BYTES * len(table.columns)).cast("long")
     for name in measured:
-        if isinstance(table.schema[name].dataType, StringType | ArrayType):
+        if isinstance(table.schema[name].dataType, StringType | ArrayType | StructType):
             size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
     return size
 
@@ -54,6 +55,21 @@ def most_used(table: DataFrame, uses: Column, size: Column) -> Column:
     return grade >= lowest_grade
 
 
+def lookup_in_place(keys: Column, table: DataFrame, key: Column, *wanted: str) -> Column | None:
+    """For each item of the list ``keys``, a struct of its ``wanted`` columns in ``table``, or null.
+
+    Unlike a join, this leaves rows whole, so no shuffle is needed to put them together again.
+    Gives None if the table exceeds the broadcast limit; ``lookup`` then does the work.
+    """
+    keyed = table.select(key.alias("_key"), *wanted)
+    if not fits_broadcast(keyed):
+        return None
+    pairs = keyed.select("_key", F.struct(*wanted).alias("entry"))
+    columns = [column.combine_chunks() for column in pairs.toArrow()]
+    shared = SharedTable(table.sparkSession.sparkContext.broadcast(columns))
+    return F.arrow_udf(shared.entries_of, ArrayType(pairs.schema["entry"].dataType))(keys)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -1,7 +1,8 @@
 """One-hot encoding with a dictionary.
 
-Features are joined to the dictionary in long form and put together again. A vector is its
-ascending ``indices``, each standing for the value 1.
+A vector is its ascending ``indices``, each standing for the value 1. Within the broadcast limit,
+the dictionary goes to the rows and nothing is shuffled. Beyond it, features are joined to the
+dictionary in long form and put together again.
 """
 
 from __future__ import annotations
@@ -9,12 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.features import CATEGORY, explode_features, feature_entries, other_columns
+from clickloom.operators.features import (
+    CATEGORY,
+    each_feature,
+    explode_features,
+    feature_entries,
+    other_columns,
+)
 from clickloom.operators.long_form import regrouped
-from clickloom.operators.lookup import lookup
+from clickloom.operators.lookup import lookup, lookup_in_place
 
 
 def known_features(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -22,6 +29,15 @@ def known_features(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return lookup(rows, dictionary, CATEGORY, "inner", explode_features)
 
 
+def category_entries(rows: DataFrame, table: DataFrame, *wanted: str) -> Column | None:
+    """``lookup_in_place`` of a row's features, in a table that holds each category once."""
+
+    def key(feature_id: Column, value: Column) -> Column:
+        return F.concat(feature_id.cast("string"), F.lit(":"), value)
+
+    return lookup_in_place(each_feature(rows, key), table, key(*map(F.col, CATEGORY)), *wanted)
+
+
 def encode_with_unknown(
     rows: DataFrame, dictionary: DataFrame, per: Sequence[str] = ()
 ) -> DataFrame:
@@ -29,12 +45,20 @@ def encode_with_unknown(
 
     ``per`` names the columns of both tables that say which entries belong to a row.
     """
-    is_unknown = F.col("idx").isNull() & F.col("feature_id").isNotNull()
-    return regrouped(
-        lookup(rows, dictionary, [*per, *CATEGORY], "left", feature_entries),
-        other_columns(rows),
-        F.sort_array(F.collect_set("idx")).alias("indices"),
-        F.sort_array(F.collect_set(F.when(is_unknown, F.struct(*CATEGORY)))).alias("unknown"),
+    found = None if per else category_entries(rows, dictionary, "idx")
+    if found is None:
+        unknown = _if_unknown(F.struct(*CATEGORY), F.col("idx"))
+        return regrouped(
+            lookup(rows, dictionary, [*per, *CATEGORY], "left", feature_entries),
+            other_columns(rows),
+            F.sort_array(F.collect_set("idx")).alias("indices"),
+            F.sort_array(F.collect_set(unknown)).alias("unknown"),
+        )
+    unknown = F.zip_with(each_feature(rows, _pair), "_found.idx", _if_unknown)
+    return rows.withColumn("_found", found).select(
+        *other_columns(rows),
+        _sorted_set(F.col("_found.idx")).alias("indices"),
+        _sorted_set(unknown).alias("unknown"),
     )
 
 
@@ -53,3 +77,15 @@ def onehot_encode(
         checked = F.when(F.size("unknown") == 0, F.col("indices")).otherwise(failure)
         encoded = encoded.withColumn("indices", checked)
     return encoded.drop("unknown")
+
+
+def _pair(feature_id: Column, value: Column) -> Column:
+    return F.struct(feature_id.alias("feature_id"), value.alias("value"))
+
+
+def _if_unknown(pair: Column, idx: Column) -> Column:
+    return F.when(idx.isNull() & pair["feature_id"].isNotNull(), pair)
+
+
+def _sorted_set(items: Column) -> Column:
+    return F.coalesce(F.sort_array(F.array_distinct(F.array_compact(items))), F.array())

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from clickloom.functions.categories import with_binned_counters
 from clickloom.functions.hashing import digest_bucket
 from clickloom.functions.logistic import click_probability, log_loss
-from clickloom.functions.vectors import array_literal
+from clickloom.functions.vectors import array_literal, array_sum
 from clickloom.limits import INLINE_WIDTH
 from clickloom.model import HASHED, INTERCEPT_CATEGORY, ONEHOT, LinearModel
 from clickloom.operators.dictionary import shares_indices
-from clickloom.operators.features import CATEGORY, feature_entries, other_columns
+from clickloom.operators.features import CATEGORY, each_feature, feature_entries, other_columns
 from clickloom.operators.hashing import with_digests
 from clickloom.operators.long_form import ITEM, PLACE, regrouped, row_sum, unnested
-from clickloom.operators.lookup import lookup
+from clickloom.operators.lookup import lookup, lookup_in_place
 from clickloom.operators.metrics import with_loss
+from clickloom.operators.onehot import category_entries
 from clickloom.operators.vectors import dot
 from clickloom.sources.workspace import checkpoint
 
@@ -67,8 +68,8 @@ def score_vectors(vectors: DataFrame, model: LinearModel, amounts: str | None =
 def score_hashed(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Replace ``features`` by one probability column per hashed model, hashing each key once.
 
-    Narrow models are looked up in an array inside the plan, which needs no shuffle. For those
-    wider than the inline limit, the buckets are joined to the tables of weights instead.
+    Narrow models are looked up in an array inside the plan, wider ones in their tables of weights.
+    Only weights beyond the broadcast limit need a shuffle.
     """
     if others := {model.encoder for model in models.values()} - {HASHED}:
         raise ValueError(f"features cannot be hashed for a model with encoder {others.pop()!r}")
@@ -81,7 +82,7 @@ def score_hashed(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
     inline = {name: _inline_dot(model) for name, model in models.items() if name not in wide}
     dots = with_digests(binned).withColumns(inline)
     if wide:
-        dots = _joined_dots(dots, wide)
+        dots = _wide_dots(dots, wide)
     return dots.select(
         *other_columns(rows),
         *(click_probability(F.col(name) + m.intercept).alias(name) for name, m in models.items()),
@@ -101,8 +102,8 @@ def _inline_dot(model: LinearModel) -> Column:
     )
 
 
-def _joined_dots(hashed: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    """Lay the models' positions end to end, so that one join serves them all."""
+def _wide_dots(hashed: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Lay the models' positions end to end, so that one lookup serves them all."""
     row = [name for name in hashed.columns if name != "digests"]
     slots, tables, sums, first = [], [], [], 0
     for name, model in models.items():
@@ -113,8 +114,16 @@ def _joined_dots(hashed: DataFrame, models: Mapping[str, LinearModel]) -> DataFr
         first += model.width
     weights = reduce(DataFrame.unionByName, tables)
     placed = hashed.select(*row, F.concat(*slots).alias("_slots"))
-    entries = lookup(placed, weights, [ITEM], "left", partial(unnested, items="_slots"))
-    return regrouped(entries, row, *sums)
+    found = lookup_in_place(F.col("_slots"), weights, F.col(ITEM), "weight")
+    if found is None:
+        entries = lookup(placed, weights, [ITEM], "left", partial(unnested, items="_slots"))
+        return regrouped(entries, row, *sums)
+    n_keys = (F.size("_weights") / len(models)).cast("int")
+    dots = [
+        array_sum(F.slice("_weights", number * n_keys + 1, n_keys)).alias(name)
+        for number, name in enumerate(models)
+    ]
+    return placed.withColumn("_weights", found["weight"]).select(*row, *dots)
 
 
 def _buckets_from(first: int, width: int) -> Column:
@@ -123,29 +132,54 @@ def _buckets_from(first: int, width: int) -> Column:
 
 def score_onehot(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Replace ``features`` by ``n_entries``, the distinct indices found, and ``probability``."""
-    entries, is_known = _weighted_features(rows, model), F.col("idx").isNotNull()
-    if shares_indices(model.dictionary):
-        found = F.collect_set(F.when(is_known, F.struct("idx", "weight")))["weight"]
-        n_entries, total = F.size(found), F.aggregate(found, F.lit(0.0), lambda a, b: a + b)
-    else:
-        n_entries, total = row_sum(is_known.cast("int")), row_sum(F.col("weight"))
-    return regrouped(
-        entries,
-        other_columns(rows),
-        n_entries.cast("int").alias("n_entries"),
-        click_probability(total + model.intercept).alias("probability"),
-    )
-
-
-def _weighted_features(rows: DataFrame, model: LinearModel) -> DataFrame:
-    """Every row in long form, with ``idx`` where it is known and ``weight``, which may be 0."""
+    row, weights = other_columns(rows), _category_weights(model)
+    may_repeat = shares_indices(model.dictionary)
+
+    def results(n_entries: Column, total: Column) -> tuple[Column, Column]:
+        probability = click_probability(total + model.intercept)
+        return n_entries.cast("int").alias("n_entries"), probability.alias("probability")
+
+    found = category_entries(rows, weights, "idx", "weight")
+    if found is not None:
+        known = F.array_compact(F.array_distinct(found) if may_repeat else found)
+        scores = results(F.size("_known"), array_sum(F.col("_known.weight")))
+        return rows.withColumn("_known", known).select(*row, *scores)
+    entries = lookup(rows, weights, CATEGORY, "left", feature_entries)
+    is_known = F.col("idx").isNotNull()
+    if may_repeat:
+        known = F.collect_set(F.when(is_known, F.struct("idx", "weight")))
+        return regrouped(entries, row, *results(F.size(known), array_sum(known["weight"])))
+    n_known = row_sum(is_known.cast("int"))
+    return regrouped(entries, row, *results(n_known, row_sum(F.col("weight"))))
+
+
+def _category_weights(model: LinearModel) -> DataFrame:
+    """The ``idx`` and the ``weight``, which may be 0, of each category of a one-hot model."""
     if model.encoder != ONEHOT:
         raise ValueError(f"expected a one-hot model, not one with encoder {model.encoder!r}")
     # How often training used a category says nothing about the rows that are scored now.
     dictionary = model.dictionary.select(*CATEGORY, "idx")
-    weights = checkpoint(dictionary.join(model.weights, "idx", "left"))
-    features = lookup(rows, weights, CATEGORY, "left", feature_entries)
-    return features.withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+    weighted = dictionary.join(model.weights, "idx", "left")
+    return checkpoint(weighted.withColumn("weight", F.zeroifnull("weight")))
+
+
+def _with_feature_weights(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Replace ``features`` by ``entries``: the id of each and its weight, 0 if it is unknown."""
+
+    def entry(feature_id: Column, weight: Column) -> Column:
+        weight = F.coalesce(weight, F.lit(0.0))
+        return F.struct(feature_id.alias("feature_id"), weight.alias("weight"))
+
+    row, weights = other_columns(rows), _category_weights(model)
+    found = category_entries(rows, weights, "weight")
+    if found is not None:
+        feature_ids = each_feature(rows, lambda feature_id, _: feature_id)
+        entries = F.coalesce(F.zip_with(feature_ids, found["weight"], entry), F.array())
+        return rows.select(*row, entries.alias("entries"))
+    own = F.struct(PLACE, entry(F.col("feature_id"), F.col("weight")).alias("entry"))
+    entries = F.collect_set(F.when(F.col("feature_id").isNotNull(), own))["entry"]
+    weighted = lookup(rows, weights, CATEGORY, "left", feature_entries)
+    return regrouped(weighted, row, entries.alias("entries"))
 
 
 def score_per_group(rows: DataFrame, coefficients: DataFrame, group: str) -> DataFrame:
@@ -176,13 +210,12 @@ def ablate_features(rows: DataFrame, model: LinearModel) -> DataFrame:
     An extra entry without a feature id carries each row's full loss through the same pass.
     """
     row_entry = F.struct(F.lit(None).cast("int").alias("feature_id"), F.lit(0.0).alias("weight"))
-    own = F.struct(PLACE, F.struct("feature_id", "weight").alias("entry"))
-    entries = F.collect_set(F.when(F.col("feature_id").isNotNull(), own))["entry"]
-    margins = regrouped(
-        _weighted_features(rows, model),
-        other_columns(rows),
-        (row_sum(F.col("weight")) + model.intercept).alias("margin"),
-        F.array_append(entries, row_entry).alias("entries"),
+    weighted = _with_feature_weights(rows, model)
+    margins = weighted.withColumns(
+        {
+            "margin": array_sum(F.col("entries.weight")) + model.intercept,
+            "entries": F.array_append("entries", row_entry),
+        }
     )
     is_row_entry = F.col("feature_id").isNull()
     change = log_loss(F.col("probability"), F.col("label")) - F.col("loss")

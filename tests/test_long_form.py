@@ -53,6 +53,31 @@ def test_narrow_and_wide_models_score_every_row(session, width):
     assert_same_rows(scoring.score(rows_without_ids(session), model), expected_scores())
 
 
+def test_wide_models_that_share_a_lookup_keep_their_own_weights(session):
+    def model(width, factor):
+        buckets = {by_hand.bucket(f"{v}{f}", width): idx for (f, v), idx in NUMBERING.items()}
+        weights = {bucket: factor * WEIGHTS[idx] for bucket, idx in buckets.items()}
+        return LinearModel(HASHED, width, factor * 0.25, weight_table(session, weights))
+
+    models = {"plain": model(1_000_003, 1), "opposite": model(2**20, -1)}
+    scored = scoring.score_hashed(rows_without_ids(session), models)
+    assert_same_rows(scored, [(label, p, 1 - p) for label, p in expected_scores()])
+
+
+def test_lists_are_looked_up_in_place_with_nulls_for_what_is_missing(spark):
+    lists = [(0, [1, None, 7, 0, 1]), (1, None), (2, [])]
+    rows = local_table(spark, lists, "id long, keys array<int>")
+    for weights, first in [(WEIGHTS, [-2.0, None, None, 0.5, -2.0]), ({}, [None] * 5)]:
+        table = weight_table(spark, weights)
+        found = lookup.lookup_in_place(F.col("keys"), table, F.col("idx"), "weight")
+        assert_same_rows(rows.select("id", found["weight"]), [(0, first), (1, []), (2, [])])
+
+
+def test_a_table_beyond_the_broadcast_limit_is_not_looked_up_in_place(cramped):
+    table = weight_table(cramped, dict.fromkeys(range(100), 1.0))
+    assert lookup.lookup_in_place(F.col("keys"), table, F.col("idx"), "weight") is None
+
+
 @pytest.mark.parametrize("numbering", [NUMBERING, NUMBERING | {(5, "shares an index"): 1}])
 def test_a_onehot_model_scores_every_row(session, numbering):
     weights, dictionary = weight_table(session, WEIGHTS), dictionary_table(session, numbering)
