@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import array_literal
+from clickloom.operators.lookup import fits_broadcast
 from clickloom.sources.workspace import checkpoint
+from clickloom.tasks.running import running_sums
 
 Order = Sequence[str | Column]
 Amounts = Mapping[str, str | Column]
@@ -42,9 +44,18 @@ def running_totals(
     """Add the sums of whole-number ``amounts`` up to and including each row, in the given order.
 
     With ``within``, each group is summed on its own, and ``<name>_overall`` holds its total.
+    A null amount is 0. The rows are shuffled once, and summed by the tasks that sort them.
     """
-    ranged = sort_into_ranges(rows, [*within, *order])
-    return running_totals_in(ranged, amounts, within).drop(RANGE, _PLACE)
+    sum_so_far = F.arrow_udf(running_sums, "long").asNondeterministic()
+    amounts = {name: F.zeroifnull(amount).cast("long") for name, amount in amounts.items()}
+    in_range = {name: sum_so_far(amount) for name, amount in amounts.items()}
+    ranged = checkpoint(_ranged(rows, [*within, *order]).withColumns(in_range))
+    if within:
+        totals = _shifted_per_group(ranged, amounts, within)
+    else:
+        earlier = _earlier_totals(ranged, amounts)
+        totals = ranged.withColumns({name: earlier[name] + F.col(name) for name in amounts})
+    return totals.drop(RANGE, _PLACE)
 
 
 def first_rows(rows: DataFrame, n: int, order: Order, within: Sequence[str]) -> DataFrame:
@@ -73,9 +84,7 @@ def sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
     The result is checkpointed, because Spark samples the boundaries anew for each query.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    return checkpoint(in_order.withColumns({RANGE: F.spark_partition_id(), _PLACE: place}))
+    return checkpoint(_ranged(rows, order))
 
 
 def position_in(ranged: DataFrame) -> Column:
@@ -83,30 +92,19 @@ def position_in(ranged: DataFrame) -> Column:
     return _earlier_totals(ranged, {"n_rows": F.lit(1)})["n_rows"] + F.col(_PLACE)
 
 
-def running_totals_in(ranged: DataFrame, amounts: Amounts, within: Sequence[str] = ()) -> DataFrame:
-    """``running_totals`` of rows that are sorted into ranges."""
-    if within:
-        rows, piece = _with_earlier_group_totals(ranged, amounts, within), [_GROUP, RANGE]
-        earlier = {name: F.col(name) for name in amounts}
-    else:
-        rows, piece, earlier = ranged, [RANGE], _earlier_totals(ranged, amounts)
-    so_far = (
-        Window.partitionBy(piece)
-        .orderBy(_PLACE)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {name: earlier[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return rows.withColumns(totals).drop(_GROUP)
+def _ranged(rows: DataFrame, order: Order) -> DataFrame:
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    return in_order.withColumns({RANGE: F.spark_partition_id(), _PLACE: place})
 
 
-def _range_totals(ranged: DataFrame, amounts: Amounts, *groups: Column) -> DataFrame:
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    return ranged.groupBy(*groups, RANGE).agg(*sums)
+def _sums(amounts: Amounts) -> list[Column]:
+    return [F.sum(amount).alias(name) for name, amount in amounts.items()]
 
 
 def _earlier_totals(ranged: DataFrame, amounts: Amounts) -> dict[str, Column]:
     """Per amount, the total of the ranges before a row's own. One row per range is collected."""
-    totals = {row[RANGE]: row for row in _range_totals(ranged, amounts).collect()}
+    totals = {row[RANGE]: row for row in ranged.groupBy(RANGE).agg(*_sums(amounts)).collect()}
     earlier = {}
     for name in amounts:
         own = (totals[r][name] if r in totals else 0 for r in range(max(totals, default=0)))
@@ -114,17 +112,23 @@ def _earlier_totals(ranged: DataFrame, amounts: Amounts) -> dict[str, Column]:
     return earlier
 
 
-def _with_earlier_group_totals(
-    ranged: DataFrame, amounts: Amounts, within: Sequence[str]
-) -> DataFrame:
-    """The same per group, by a join, because there can be any number of groups."""
+def _shifted_per_group(ranged: DataFrame, amounts: Amounts, within: Sequence[str]) -> DataFrame:
+    """Turn sums over a range into sums over a group, by a join, as groups can be any number.
+
+    A group's rows in a range are consecutive, so one shift serves them all: the one that makes
+    the sum of their last row right.
+    """
     # Structs are equal even where their fields are null, so null is a group like any other.
-    group = F.struct(*within).alias(_GROUP)
-    whole = Window.partitionBy(_GROUP)
-    totals = _range_totals(ranged, amounts, group).select(
-        _GROUP,
-        RANGE,
-        *((F.sum(name).over(whole.orderBy(RANGE)) - F.col(name)).alias(name) for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_overall") for name in amounts),
-    )
-    return ranged.select("*", group).join(totals, [_GROUP, RANGE])
+    grouped, whole = ranged.withColumn(_GROUP, F.struct(*within)), Window.partitionBy(_GROUP)
+    lasts = [F.max_by(name, _PLACE).alias(f"_last_{name}") for name in amounts]
+    pieces = grouped.groupBy(_GROUP, RANGE).agg(*_sums(amounts), *lasts)
+    shift = [
+        (F.sum(name).over(whole.orderBy(RANGE)) - F.col(f"_last_{name}")).alias(name)
+        for name in amounts
+    ]
+    overall = [F.sum(name).over(whole).alias(f"{name}_overall") for name in amounts]
+    shifts = checkpoint(pieces.select(_GROUP, RANGE, F.struct(*shift).alias("_shift"), *overall))
+    if fits_broadcast(shifts):
+        shifts = F.broadcast(shifts)
+    totals = {name: F.col(name) + F.col("_shift")[name] for name in amounts}
+    return grouped.join(shifts, [_GROUP, RANGE]).withColumns(totals).drop(_GROUP, "_shift")

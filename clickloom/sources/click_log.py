@@ -37,13 +37,18 @@ class ClickLog:
         return self._stored_rows()
 
     def split_rows(self, rule: SplitRule) -> DataFrame:
-        """The same with ``split``. Stored splits are read as they are; another rule is refused."""
+        """The same with ``split``. Stored splits are read as they are."""
+        rule = self.rule_in_force(rule)
+        return self._stored_rows("split") if self._form == SPLITS else with_split(self.rows(), rule)
+
+    def rule_in_force(self, rule: SplitRule) -> SplitRule:
+        """The rule that made the stored splits, if there are any; another one is then refused."""
         if self._form != SPLITS:
-            return with_split(self.rows(), rule)
+            return rule
         stored = SplitRule(**self._folder.properties().get("rule", {}))
         if rule not in (stored, SplitRule()):
             raise ValueError(f"{self._folder.path} was split by {stored}, not by {rule}")
-        return self._stored_rows("split")
+        return stored
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Prepare rows of this log for work on every field of a line."""

@@ -53,6 +53,19 @@ def test_running_totals_carry_over_ranges_and_treat_null_as_a_group(cramped):
     assert_same_rows(totals, expected)
 
 
+def test_running_totals_carry_over_batches_and_count_null_as_nothing(cramped):
+    amount = F.when(F.col("id") % 3 > 0, 2**40)
+    totals = ordering.running_totals(cramped.range(600), ["id"], {"total": amount})
+    later = totals.where(F.col("id") >= 100)
+    assert_same_rows(later, [(n, (n - n // 3) * 2**40) for n in range(100, 600)])
+
+
+def test_running_totals_of_more_groups_than_a_broadcast_holds(cramped):
+    rows = cramped.range(300).withColumn("g", F.col("id") % 100)
+    totals = ordering.running_totals(rows, ["id"], {"rank": F.lit(1)}, ["g"])
+    assert_same_rows(totals, [(n, n % 100, n // 100 + 1, 3) for n in range(300)])
+
+
 def test_isotonic_pools_merge_across_pieces_of_bounded_size(spark, monkeypatch):
     tight = spark.newSession()
     tight.conf.set(GROUP_BYTES.setting, 24 * 128)

@@ -6,7 +6,8 @@ import pytest
 
 from clickloom.operators.features import parse_lines
 from clickloom.operators.hashing import hash_encode
-from clickloom.operators.scoring import score, score_with_each
+from clickloom.operators.onehot import onehot_encode
+from clickloom.operators.scoring import score, score_vectors, score_with_each
 from clickloom.plans import profiling, serving, splits
 from clickloom.sources.models import Catalog
 from clickloom.sources.tables import read_table
@@ -25,6 +26,15 @@ def test_hashing_and_narrow_scoring_stay_in_the_scan_and_in_the_jvm(spark, sampl
         assert plan.count("md5(") == plan.count("split(") == 1
 
 
+def test_tables_within_the_broadcast_limit_leave_rows_where_they_are(spark, sample, rows):
+    onehot, wide = map(Catalog(spark, sample).model, ["onehot_base", "hashed_wide"])
+    vectors = onehot_encode(rows, onehot.dictionary)
+    for result in (vectors, score_vectors(vectors, onehot), score(rows, onehot), score(rows, wide)):
+        plan = physical_plan(result)
+        assert not re.search("Exchange|Generate|BatchEvalPython", plan)
+        assert plan.count("split(") == 1
+
+
 def test_hashed_models_of_different_widths_share_one_digest(spark, sample, rows):
     names = ["hashed_current", "hashed_small", "hashed_wide"]
     models = {name: Catalog(spark, sample).model(name) for name in names}
@@ -59,3 +69,8 @@ def test_no_window_spans_a_whole_table_or_group(spark, sample, job):
     partitionings = re.findall(r"- Window \[.*?\], \[(.*?)\]", plan)
     # Only the totals, which have one row per range, have the column ``_group``.
     assert all(re.fullmatch(r"_group#\d+|(\w+#\d+, )*_range#\d+", keys) for keys in partitionings)
+
+
+@pytest.mark.parametrize("job", [splits.dense_row_index, serving.threshold_curve])
+def test_sorted_ranges_are_not_shuffled_again_for_their_totals(spark, sample, job):
+    assert not re.search(r"\bExchange|Sort", physical_plan(job(spark, sample)))
