@@ -15,7 +15,7 @@ from clickloom.llm.likelihood import Adaptation, score_likelihood
 from clickloom.llm.mixing import Mixture, cycled_weights, plan_mixture, weigh_documents
 from clickloom.llm.near_duplicates import SimHash, near_duplicate_groups
 from clickloom.llm.quality_rules import QualityRules, judge_documents
-from clickloom.llm.quotations import render_conversations, thread_messages
+from clickloom.llm.quotations import format_conversations
 from clickloom.llm.rule_ensemble import RuleFit, score_quality
 from clickloom.llm.samples import in_fold
 from clickloom.llm.sharding import assign_shards
@@ -61,7 +61,7 @@ def document_likelihoods(
 
 def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every conversation in reply order and without quotations."""
-    return render_conversations(thread_messages(read_corpus(spark, data_dir, "conversations")))
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
 
 
 def benchmark_contamination(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.documents import whole_text
 from clickloom.llm.reply_trees import depth_first_positions
-from clickloom.operators.lookup import fits_broadcast
+from clickloom.operators.lookup import fits_broadcast, lookup
 from clickloom.operators.ordering import with_position
 from clickloom.sources.workspace import checkpoint
 
@@ -26,6 +26,9 @@ _ATTRIBUTION = r"^[^\n]*\bwrote:[ \t\r]*+\n\s*(?=^[ \t]*+>)"
 _MARKS = r"^[ \t]*+(>(?:[ \t]*+>)*+)"
 _PASSAGE = rf"(?dm){_MARKS}[^\n]*+(?:\n[ \t]*+\1(?![ \t]*+>)[^\n]*+)*+"
 
+# A conversation with more rows than this is spread over tasks, message by message.
+_TASK_ROWS = 1000
+
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """``message``, ``passage``, ``level`` and ``source`` of each quoted passage that has a source.
@@ -70,23 +73,16 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     answers. ``n_links`` counts its linked passages. Passages without a source are removed too, as
     are "... wrote:" lines above them, and a message of nothing else stays with an empty text.
     """
-    named = _named(messages)
-    tree = checkpoint(_reply_tree(named.select("message").distinct(), link_quotations(messages)))
-    # Where every message answers the one before it, the turns are in reply order already.
-    skips_back = F.col("parent") < F.col("node") - 1
-    branching = checkpoint(tree.where(skips_back).select("root").distinct())
-    branched = tree.join(branching, "root", "left_semi").select("node", "parent", "tree_size")
-    placed = tree.join(depth_first_positions(checkpoint(branched)), "node", "left")
-    texts = named.select("message", "role", _own_text().alias("text")).dropDuplicates(["message"])
-    return texts.join(placed, "message").select(
-        "message.conv_id",
-        F.coalesce("position", F.col("node") - F.col("root")).alias("position"),
-        "message.turn",
-        "reply_to",
-        "n_links",
-        "role",
-        "text",
-    )
+    return DataFrame.union(*_threaded_by_length(messages))
+
+
+def format_conversations(messages: DataFrame, part_messages: int = 64) -> DataFrame:
+    """``thread_messages`` and then ``render_conversations``, with one shuffle of the texts.
+
+    Only the texts of a conversation that is too long for one task are shuffled twice.
+    """
+    portions = _threaded_by_length(messages)
+    return DataFrame.union(*(render_conversations(rows, part_messages) for rows in portions))
 
 
 def render_conversations(threaded: DataFrame, part_messages: int = 64) -> DataFrame:
@@ -114,6 +110,41 @@ def render_conversations(threaded: DataFrame, part_messages: int = 64) -> DataFr
     )
 
 
+def _threaded_by_length(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The threaded messages of short conversations, partitioned by id, and those of long ones."""
+    texts = _named(messages).withColumn("text", _own_text())
+    halves = texts.unionByName(_places(messages), allowMissingColumns=True).withColumns(
+        {"conv_id": F.col("message.conv_id"), "conversation": F.struct("message.conv_id")}
+    )
+    lengths = messages.groupBy(F.struct("conv_id").alias("conversation")).count()
+    long = checkpoint(lengths.where(F.col("count") > _TASK_ROWS).drop("count"))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        """Unlike a join of texts and places, this is content with a partitioning by id."""
+        fields = ("reply_to", "n_links", "role", "text")
+        known = (F.any_value(name, True).alias(name) for name in ("position", *fields))
+        whole = rows.groupBy("conv_id", "message").agg(*known)
+        return whole.select("conv_id", "position", "message.turn", *fields)
+
+    return (
+        merged(lookup(halves, long, ["conversation"], "left_anti").repartition("conv_id")),
+        merged(lookup(halves, long, ["conversation"], "left_semi")),
+    )
+
+
+def _places(messages: DataFrame) -> DataFrame:
+    """The ``position``, ``reply_to`` and ``n_links`` of each distinct ``message``."""
+    names = _named(messages).select("message").distinct()
+    tree = checkpoint(_reply_tree(names, link_quotations(messages)))
+    # Where every message answers the one before it, the turns are in reply order already.
+    skips_back = F.col("parent") < F.col("node") - 1
+    branching = checkpoint(tree.where(skips_back).select("root").distinct())
+    branched = tree.join(branching, "root", "left_semi").select("node", "parent", "tree_size")
+    placed = tree.join(depth_first_positions(checkpoint(branched)), "node", "left")
+    position = F.coalesce("position", F.col("node") - F.col("root")).alias("position")
+    return placed.select("message", position, "reply_to", "n_links")
+
+
 def _named(messages: DataFrame) -> DataFrame:
     digest = F.xxhash64(F.col("role").isNull(), "role", whole_text()).alias("digest")
     name = F.struct("conv_id", "turn", digest).alias("message")

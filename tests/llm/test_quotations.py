@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from clickloom.llm import quotations
 from clickloom.llm.jobs import threaded_conversations
 from clickloom.llm.quotations import link_quotations, render_conversations, thread_messages
 from clickloom.llm.tables import SCHEMAS
@@ -78,6 +79,16 @@ def test_long_conversations_are_rendered_in_parts_and_no_text_poses_as_a_role(sp
     ]
 
 
+def test_conversations_that_are_spread_over_tasks_come_out_the_same(spark, monkeypatch):
+    rows = [(conv_id, n, "user", THREAD[n]) for conv_id in (1, None) for n in range(5)]
+    messages = chat(spark, [*rows, rows[4], rows[9], (2, 0, None, None), (2, 0, None, None)])
+    together = rows_of(quotations.format_conversations(messages, part_messages=3))
+    monkeypatch.setattr(quotations, "_TASK_ROWS", 2)
+    assert_same_rows(quotations.format_conversations(messages, part_messages=3), together)
+    parts = [(conv_id, *part) for conv_id in (1, None) for part in enumerate([[0, 1, 2], [4, 3]])]
+    assert_same_rows([row[:3] for row in together], [*parts, (2, 0, [0])])
+
+
 def test_conversations_without_quotations_stay_as_they_are(spark, sample):
     expected = {}
     for conv_id, _, role, text in sorted(read_rows(sample, "conversations")):
