@@ -41,17 +41,21 @@ def _stem_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
 
 
 def count_stems(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """From ``text`` and ``label``, partial counts of the texts with each stem, all and toxic."""
+    """From ``text`` and ``label``, partial counts of each stem's uses, all and toxic.
+
+    A text uses a stem once for each of its distinct words that has it. So repeating a word adds
+    nothing, while several inflections in one text are several pieces of evidence.
+    """
     for piece in in_pieces(batches, "text"):
         stems, stems_of_word, word, owner = _stem_uses(piece["text"])
-        uses = stems_of_word[word] * len(piece) + owner[:, None]
-        stem, text = np.divmod(pd.unique(uses[uses >= 0]), len(piece))
-        is_toxic = piece["label"].to_numpy()[text] == 1
+        word, text = np.divmod(pd.unique(word.astype(np.int64) * len(piece) + owner), len(piece))
+        uses = stems_of_word[word]
+        toxic_uses = uses[piece["label"].to_numpy()[text] == 1]
         yield pa.record_batch(
             {
                 "stem": stems.cast(piece["text"].type),
-                "n_texts": np.bincount(stem, minlength=len(stems)),
-                "n_toxic": np.bincount(stem[is_toxic], minlength=len(stems)),
+                "n_uses": np.bincount(uses[uses >= 0], minlength=len(stems)),
+                "n_toxic": np.bincount(toxic_uses[toxic_uses >= 0], minlength=len(stems)),
             }
         )
 

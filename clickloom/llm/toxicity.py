@@ -112,19 +112,20 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
 
 
 def _telling_stems(examples: DataFrame, fit: ToxicityFit) -> pa.Array:
-    """The stems whose texts are toxic more often than chance explains, by falling evidence."""
-    rate = F.lit(examples.agg(F.avg("label")).first()[0]).cast("double")
-    counts = examples.mapInArrow(count_stems, "stem string, n_texts long, n_toxic long")
-    totals = counts.groupBy("stem").agg(*(F.sum(n).alias(n) for n in ("n_texts", "n_toxic")))
-    n_texts, n_toxic = F.col("n_texts"), F.col("n_toxic")
+    """The stems whose uses are toxic more often than chance explains, by falling evidence."""
+    counts = examples.mapInArrow(count_stems, "stem string, n_uses long, n_toxic long")
+    sums = [F.sum(name).alias(name) for name in ("n_uses", "n_toxic")]
+    totals = checkpoint(counts.groupBy("stem").agg(*sums))
+    n_uses, n_toxic = F.col("n_uses"), F.col("n_toxic")
+    rate = F.lit(totals.agg(F.sum(n_toxic) / F.sum(n_uses)).first()[0]).cast("double")
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
 
-    evidence = surprise(n_toxic, n_texts * rate) + surprise(n_texts - n_toxic, n_texts * (1 - rate))
-    telling = totals.where((n_toxic > n_texts * rate) & (evidence >= _LEAST_EVIDENCE))
+    evidence = surprise(n_toxic, n_uses * rate) + surprise(n_uses - n_toxic, n_uses * (1 - rate))
+    telling = totals.where((n_toxic > n_uses * rate) & (evidence >= _LEAST_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "stem").limit(fit.max_stems).toArrow()
-    affordable = np.cumsum(best["n_texts"].to_numpy()) <= fit.max_entries
+    affordable = np.cumsum(best["n_uses"].to_numpy()) <= fit.max_entries
     return best["stem"].filter(affordable).combine_chunks()
 
 

@@ -57,6 +57,16 @@ def test_an_unseen_inflection_is_caught_at_the_end_of_a_long_text(spark):
     assert toxic > 0.5 > max(clean)
 
 
+def test_two_texts_with_many_inflections_teach_a_stem_but_a_repeated_word_does_not(spark):
+    examples = [(f"{prose(n)} dolts doltish doltishly doltery", 1) for n in range(2)]
+    examples += [(f"{prose(2)} oaf" + " zeppelin" * 50, 1)]
+    examples += [(f"{prose(n)} oaf", 1) for n in range(3, 30)]
+    model = fitted(spark, examples + [(prose(n), 0) for n in range(30, 200)])
+    assert "dolt" in model.stems.to_pylist()
+    inflected, repeated, empty = scores(spark, model, ["doltdom, doltism", "zeppelin " * 3, ""])
+    assert inflected > repeated == empty
+
+
 @pytest.mark.parametrize(("label", "low", "high"), [(None, 0.5, 0.5), (0, 0, 0.1), (1, 0.9, 1)])
 def test_labels_of_one_kind_or_none_give_one_score(spark, label, low, high):
     model = fitted(spark, [(prose(n), label) for n in range(9)])
