@@ -27,7 +27,7 @@ _COLUMN_BYTES = 8
 
 
 def _row_bytes(table: DataFrame, measured: Sequence[str]) -> Column:
-    """The size of a row of ``table``, counting texts and lists in the ``measured`` columns."""
+    """The size of a row of ``table``, with the contents of its ``measured`` columns."""
     size = F.lit(_ROW_OVERHEAD + _COLUMN_BYTES * len(table.columns)).cast("long")
     for name in measured:
         if isinstance(table.schema[name].dataType, StringType | ArrayType | StructType):
