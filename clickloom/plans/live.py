@@ -15,6 +15,7 @@ from clickloom.plans.inputs import HASHED_MODEL, LOG_DICTIONARY
 from clickloom.sources.models import Catalog
 from clickloom.sources.tables import stream_table
 from clickloom.sources.workspace import job_folder
+from clickloom.streaming.backlog import start_in_order
 from clickloom.streaming.impressions import HashEncoding, Scoring
 from clickloom.streaming.learning import DailyLearning
 from clickloom.streaming.monitors import (
@@ -88,7 +89,9 @@ def stream_bounded_hourly_loss(
     )
     stored = Catalog(spark, data_dir).model(model)
     job = BoundedHourlyLoss(folder, stored, timedelta(hours=bound_hours))
-    job.start(_live_log(spark, data_dir, options), options).awaitTermination()
+    # Out of order, one batch's newest receipt would expire the unread rows of the next.
+    log = stream_table(spark, data_dir, "live_log")
+    start_in_order(log, "received_at", job.start, folder / "backlog", options).awaitTermination()
     return job.hours.read()
 
 

@@ -99,6 +99,11 @@ class Folder:
             self.write(build(), partition_by, properties)
         return self.read()
 
+    def rename(self, target: Folder) -> None:
+        """Publish this folder as ``target``, which must be new."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"could not publish {target.path}; is another job writing it?")
+
     def pin(self, settings: Mapping[str, Any]) -> None:
         """Record the settings of the job that works here. Once it has results, they are fixed."""
         wanted = json.loads(json.dumps(settings, default=_as_json))
@@ -141,8 +146,7 @@ class Folder:
         staging = self.parent / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
         try:
             yield staging
-            if self.exists() or not self._files.rename(staging._location, self._location):
-                raise OSError(f"could not publish {self.path}; is another job writing it?")
+            staging.rename(self)
         finally:
             self._files.delete(staging._location, True)
 

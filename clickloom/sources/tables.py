@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickloom.sources.folder import Folder
 
@@ -63,12 +64,23 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, *unique_key: str)
     return spread(rows, _table_folder(spark, data_dir, name), *unique_key)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """Read a table's files as they arrive, about ``batch_bytes`` of them per micro-batch."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Read a table under its declared schema with ``stream_files``."""
     folder = _table_folder(spark, data_dir, name)
     if folder.is_file():
         # The file source takes a folder or a pattern, but not the path of one file.
         folder = Folder(spark, str(data_dir)) / f"{{{name}.parquet}}"
+    return stream_files(folder, SCHEMAS[name], batch_bytes)
+
+
+def stream_files(
+    folder: Folder, schema: StructType | str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Read files as they arrive, about ``batch_bytes`` of them per micro-batch, or else all."""
     # By default Spark ignores a file that is a week older than the newest it has seen.
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[name]).parquet(folder.path)
+    reader = folder.spark.readStream.options(maxFileAge="36500d")
+    if batch_bytes is not None:
+        reader = reader.options(maxBytesPerTrigger=batch_bytes)
+    return reader.schema(schema).parquet(folder.path)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.sources.folder import Folder
 from clickloom.sources.workspace import is_single_machine
@@ -79,15 +79,24 @@ def start(
         finally:
             batch.unpersist()
 
+    writer = batch_writer(stream, handle_whole, folder, options).outputMode(output_mode)
+    with _STARTING, _state_settings(stream.sparkSession):
+        return writer.start()
+
+
+def batch_writer(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: Folder,
+    options: StreamOptions,
+) -> DataStreamWriter:
+    """A writer that calls ``handle`` as often as the options say. State needs ``start``."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = (
-        stream.writeStream.foreachBatch(handle_whole)
-        .outputMode(output_mode)
+    return (
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", (folder / "checkpoint").path)
         .trigger(**trigger)
     )
-    with _STARTING, _state_settings(stream.sparkSession):
-        return writer.start()
 
 
 @contextmanager

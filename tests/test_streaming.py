@@ -1,11 +1,14 @@
 """Streams fed in many batches, stopped at the worst moment and restarted."""
 
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import wraps
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clickloom import Descent
@@ -133,6 +136,27 @@ def test_a_bounded_monitor_resumes_but_not_with_another_bound(spark, odd, tmp_pa
     assert_same_rows(hours, run_sql(live_sql.STREAM_BOUNDED_HOURLY_LOSS, odd))
 
 
+def test_a_bounded_monitor_counts_all_of_an_unsorted_backlog(cramped, odd, tmp_path, monkeypatch):
+    rows, output = read_rows(odd, "live_log"), tmp_path / "output"
+    for table in ("stored_models", "model_weights"):
+        add_file(tmp_path, table, read_rows(odd, table))
+    for third in range(3):
+        add_file(tmp_path, "live_log", rows[third::3])
+    start, starts = BoundedHourlyLoss.start, count(1)
+
+    def start_all_but_the_third(job, log, *options):
+        if next(starts) == 3:
+            raise OSError("stopped before the last piece")
+        return start(job, log, *options)
+
+    monkeypatch.setattr(BoundedHourlyLoss, "start", start_all_but_the_third)
+    with suppress(StreamingQueryException):
+        live.stream_bounded_hourly_loss(cramped, tmp_path, output, options=FILE_BY_FILE)
+    hours = live.stream_bounded_hourly_loss(cramped, tmp_path, output, options=FILE_BY_FILE)
+    assert_same_rows(hours, run_sql(live_sql.STREAM_BOUNDED_HOURLY_LOSS, odd))
+    assert next(starts) == 5
+
+
 def test_the_reports_of_a_hot_impression_are_paired_where_they_are(cramped):
     moment = F.lit(DAY).cast("timestamp_ntz")
     predictions = cramped.range(600).select("id", F.lit("s"), moment, F.lit(0.5))
