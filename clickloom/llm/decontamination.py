@@ -45,14 +45,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
     It has the document's key, the passage's ``first_token`` and ``end_token``, how many of them
     matched, the ``item_ids`` and whether it is ``reparameterised``. Case, punctuation and white
-    space are ignored. A window that several items share is put down to the smallest id. Null and
-    empty texts match nothing, and repeated rows of either table count once.
+    space are ignored. The ids are those of all items with a matching window in the passage. Null
+    and empty texts match nothing, and repeated rows of either table count once.
     """
-    index = checkpoint(_window_index(benchmark, overlap))
+    members = checkpoint(_item_windows(benchmark, overlap))
+    index = checkpoint(_window_index(members))
     widths = [width for (width,) in index.select("width").distinct().collect()]
     windows = _windows(with_template(keyed_texts(docs)), widths or [overlap.window])
     probes = windows.select(*KEY, "place", "hash", _within_window("words").alias("values"))
-    return _passages(_consistent(_join_index(probes, index)), overlap)
+    hits = _in_long_passages(_join_index(probes, index), overlap).select(probes.columns)
+    if fits_broadcast(members):
+        members = F.broadcast(members)
+    return _passages(_consistent(hits.join(members, "hash")), overlap)
 
 
 def contamination_report(
@@ -117,36 +121,45 @@ def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _window_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row per distinct window, so that a common phrase cannot multiply a document's rows.
+def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """One row per window of each distinct ``item``, at its ``item_place``.
 
     ``variables`` numbers each name and unit by its first use in the item, units negatively, and is
-    0 elsewhere. It is null if the uses of the window disagree, and then binds nothing.
+    0 elsewhere.
     """
 
     def variable(token: Column, word: Column) -> Column:
         first_use = F.array_position("words", word)
         return F.when(token == NAME, first_use).when(token == UNIT, -first_use).otherwise(0)
 
-    items = with_template(benchmark.select("item_id", whole_text().alias("text")))
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    items = with_template(items.withColumn("item", F.xxhash64("item_id", "text")))
     items = items.withColumn("variables", F.zip_with("template", "words", variable))
     n_slots = F.size(F.filter(_within_window("template"), lambda token: token.isin(*PLACEHOLDERS)))
     # A template of little but placeholders would match any table of figures or list of names.
     is_telling = ~F.col("as_template") | (3 * n_slots < 2 * F.col("width"))
-    variables = _within_window("variables")
     return (
         _windows(items, range(overlap.shortest_item, overlap.window + 1))
         .where((F.col("width") == F.least(F.size("words"), F.lit(overlap.window))) & is_telling)
-        .groupBy("hash", "as_template", "width")
-        .agg(
-            F.min(F.struct("item_id", F.col("place").alias("item_place"))).alias("owner"),
-            F.when(F.min(variables) == F.max(variables), F.min(variables)).alias("variables"),
-            F.least(F.min(F.size("words")), F.lit(overlap.min_tokens)).alias("needed"),
+        .select(
+            "hash",
+            "as_template",
+            "width",
+            "item",
+            "item_id",
+            F.col("place").alias("item_place"),
+            _within_window("variables").alias("variables"),
+            F.least(F.size("words"), F.lit(overlap.min_tokens)).alias("needed"),
         )
-        .select("hash", "as_template", "width", "owner.*", "variables", "needed")
     )
 
 
+def _window_index(members: DataFrame) -> DataFrame:
+    """One row per distinct window, so that a common phrase cannot multiply a document's rows."""
+    windows = members.groupBy("hash", "as_template", "width")
+    return windows.agg(F.min("needed").alias("needed"))
+
+
 def _join_index(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Broadcast the index if it fits. If not, a bit filter that does spares most of the shuffle."""
     if fits_broadcast(index):
@@ -171,7 +184,7 @@ def _consistent(hits: DataFrame) -> DataFrame:
 
     bound = F.filter(F.zip_with("variables", "values", binding), lambda pair: pair["variable"] != 0)
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    alignments = hits.groupBy(*KEY, "as_template", "item_id", shift).agg(
+    alignments = hits.groupBy(*KEY, "as_template", "item", "item_id", shift).agg(
         F.array_distinct(F.flatten(F.collect_set(bound))).alias("bindings"),
         F.collect_set(F.struct("place", "width", "needed")).alias("windows"),
     )
@@ -183,8 +196,8 @@ def _consistent(hits: DataFrame) -> DataFrame:
     return consistent.select(*KEY, "as_template", "item_id", F.inline("windows"))
 
 
-def _passages(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """Join hits that lie within a window's length of each other, and keep the long passages."""
+def _with_passage(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """Put hits within a window's length of each other in one ``passage``, and count new tokens."""
     in_order = Window.partitionBy(*KEY).orderBy("place", "width", "as_template")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("place") + F.col("width")
@@ -200,12 +213,24 @@ def _passages(hits: DataFrame, overlap: Overlap) -> DataFrame:
             "opens": F.col("place") > F.max(end).over(earlier) + overlap.window,
         }
     )
+    return steps.withColumn("passage", F.count_if("opens").over(in_order))
+
+
+def _in_long_passages(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """The hits that may be part of a leak. Checking slots can only shorten their passages."""
+    passage = Window.partitionBy(*KEY, "passage")
+    may_leak = F.sum("matched").over(passage) >= F.min("needed").over(passage)
+    return _with_passage(hits, overlap).withColumn("may_leak", may_leak).where("may_leak")
+
+
+def _passages(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """One row for each passage that is long enough."""
     return (
-        steps.withColumn("passage", F.count_if("opens").over(in_order))
+        _with_passage(hits, overlap)
         .groupBy(*KEY, "passage")
         .agg(
             F.min("place").alias("first_token"),
-            F.max(end).alias("end_token"),
+            F.max(F.col("place") + F.col("width")).alias("end_token"),
             F.sum("matched").alias("matched_tokens"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             (F.sum("verbatim") < F.sum("matched")).alias("reparameterised"),

@@ -71,7 +71,28 @@ def test_an_instruction_that_all_items_share_hides_none_of_them(spark):
     table = texts_table(spark, items).withColumnRenamed("doc_id", "item_id")
     report = contamination_report(texts_table(spark, [items[200], prose(0, 10)]), table)
     matches = report.select("doc_id", "matched_tokens", "item_ids")
-    assert_same_rows(matches, [(0, 14, [0, 200]), (1, 0, [])])
+    assert_same_rows(matches, [(0, 14, list(range(300))), (1, 0, [])])
+
+
+def items_found(spark, texts, items):
+    table = texts_table(spark, items).withColumnRenamed("doc_id", "item_id")
+    report = contamination_report(texts_table(spark, texts), table)
+    return [item_ids for _, item_ids in sorted(rows_of(report.select("doc_id", "item_ids")))]
+
+
+def test_an_item_that_repeats_or_lies_inside_another_is_named_too(spark):
+    whole, inner = " ".join(LONG_ITEM), " ".join(LONG_ITEM[20:35])
+    texts = [whole, " ".join(LONG_ITEM[:15])]
+    assert items_found(spark, texts, [whole, whole, inner]) == [[0, 1, 2], [0, 1]]
+
+
+def test_items_of_one_template_each_check_their_own_slots(spark):
+    def question(first, second, third, fourth):
+        return QUESTION.format(first, 5, "km", second, third, 6, "km", fourth)
+
+    items = [ITEM, QUESTION.format("Mia", 3, "miles", "Omar", "Omar", 2, "miles", "Mia")]
+    texts = [question(*names.split()) for names in ("Al Bo Al Bo", "Al Bo Bo Al", "Al Al Al Al")]
+    assert items_found(spark, texts, items) == [[0], [1], []]
 
 
 def test_the_job_finds_the_documents_that_share_thirteen_words_with_an_item(spark, larger_sample):
