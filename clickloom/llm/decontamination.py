@@ -4,6 +4,10 @@ Windows of tokens are hashed twice, as they stand and as templates, and joined t
 benchmark's windows. A template match counts only if its slots are consistent: where the item
 repeats a name or unit the document must too, and different names must stay different. Numbers are
 free, since equal numbers are often a coincidence. Only SQL functions are used.
+
+A template window of two thirds or more placeholders would match any table of figures or list of
+names. It counts only in line with a telling window, one with fewer, of the same item. An item
+without any telling window is therefore found only as it stands.
 """
 
 from __future__ import annotations
@@ -53,10 +57,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     widths = [width for (width,) in index.select("width").distinct().collect()]
     windows = _windows(with_template(keyed_texts(docs)), widths or [overlap.window])
     probes = windows.select(*KEY, "place", "hash", _within_window("words").alias("values"))
-    hits = _in_long_passages(_join_index(probes, index), overlap).select(probes.columns)
+    hits = checkpoint(_of_suspects(_join_index(probes, index), overlap).select(probes.columns))
     if fits_broadcast(members):
         members = F.broadcast(members)
-    return _passages(_consistent(hits.join(members, "hash")), overlap)
+    return _passages(_item_matches(hits, members), overlap)
 
 
 def contamination_report(
@@ -136,15 +140,15 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = with_template(items.withColumn("item", F.xxhash64("item_id", "text")))
     items = items.withColumn("variables", F.zip_with("template", "words", variable))
     n_slots = F.size(F.filter(_within_window("template"), lambda token: token.isin(*PLACEHOLDERS)))
-    # A template of little but placeholders would match any table of figures or list of names.
     is_telling = ~F.col("as_template") | (3 * n_slots < 2 * F.col("width"))
     return (
         _windows(items, range(overlap.shortest_item, overlap.window + 1))
-        .where((F.col("width") == F.least(F.size("words"), F.lit(overlap.window))) & is_telling)
+        .where(F.col("width") == F.least(F.size("words"), F.lit(overlap.window)))
         .select(
             "hash",
             "as_template",
             "width",
+            is_telling.alias("is_telling"),
             "item",
             "item_id",
             F.col("place").alias("item_place"),
@@ -156,7 +160,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _window_index(members: DataFrame) -> DataFrame:
     """One row per distinct window, so that a common phrase cannot multiply a document's rows."""
-    windows = members.groupBy("hash", "as_template", "width")
+    windows = members.groupBy("hash", "as_template", "width", "is_telling")
     return windows.agg(F.min("needed").alias("needed"))
 
 
@@ -173,6 +177,27 @@ def _join_index(probes: DataFrame, index: DataFrame) -> DataFrame:
     return lookup(checkpoint(likely.select(probes.columns)), index, ["hash"], "inner")
 
 
+def _item_matches(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """Each item's consistent telling windows, and its other windows that are in line with them.
+
+    The others are looked for only where an anchor puts them, since countless items may share them.
+    """
+    telling = hits.join(members.where("is_telling"), "hash")
+    anchors = telling.where("as_template")
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    anchored = (
+        anchors.select(*KEY, "item", shift)
+        .distinct()
+        .join(members.where(~F.col("is_telling")), "item")
+        .withColumn("place", F.col("item_place") + F.col("shift"))
+    )
+    # Structs are equal even where their fields are null, as a document's id may be.
+    spot = F.struct(*KEY, "place", "hash").alias("spot")
+    filled = anchored.select("*", spot).join(hits.select(spot, "values"), "spot")
+    extended = anchors.unionByName(filled.select(anchors.columns))
+    return _consistent(telling).unionByName(_consistent(extended))
+
+
 def _consistent(hits: DataFrame) -> DataFrame:
     """The hits of those alignments of an item with a document that fill its slots consistently."""
 
@@ -216,11 +241,16 @@ def _with_passage(hits: DataFrame, overlap: Overlap) -> DataFrame:
     return steps.withColumn("passage", F.count_if("opens").over(in_order))
 
 
-def _in_long_passages(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """The hits that may be part of a leak. Checking slots can only shorten their passages."""
-    passage = Window.partitionBy(*KEY, "passage")
-    may_leak = F.sum("matched").over(passage) >= F.min("needed").over(passage)
-    return _with_passage(hits, overlap).withColumn("may_leak", may_leak).where("may_leak")
+def _of_suspects(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """The hits of documents that may hold a leak. Checking slots can only shorten a passage.
+
+    Their short passages stay, since one of them may hold the anchor of a long one.
+    """
+    passage, document = Window.partitionBy(*KEY, "passage"), Window.partitionBy(*KEY)
+    is_long = F.sum("matched").over(passage) >= F.min("needed").over(passage)
+    may_leak = F.bool_or("is_long").over(document) & F.bool_or("is_telling").over(document)
+    measured = _with_passage(hits, overlap).withColumn("is_long", is_long)
+    return measured.withColumn("may_leak", may_leak).where("may_leak")
 
 
 def _passages(hits: DataFrame, overlap: Overlap) -> DataFrame:

@@ -95,6 +95,18 @@ def test_items_of_one_template_each_check_their_own_slots(spark):
     assert items_found(spark, texts, items) == [[0], [1], []]
 
 
+def test_a_question_of_mostly_numbers_is_found_with_all_of_them_changed(spark):
+    items = ["Find the mean of 3, 7, 8, 12, 15, 21, 30, 41, 52", "What is 12 + 7 * 3 - 4 / 2?"]
+    figures = "4, 6, 9, 11, 16, 22, 31, 40, 53"
+    cases = {
+        f"Find the mean of {figures}": [0],
+        f"Find the mode of {figures}, {figures}": [],
+        f"Find the mean of 4, 6, 9, 11, 16 and not of {figures}": [],
+        items[1]: [1],
+    }
+    assert dict(zip(cases, items_found(spark, list(cases), items))) == cases
+
+
 def test_the_job_finds_the_documents_that_share_thirteen_words_with_an_item(spark, larger_sample):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
