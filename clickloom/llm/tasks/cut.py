@@ -9,13 +9,20 @@ from itertools import compress
 import pyarrow as pa
 
 from clickloom.llm.tasks.html import Block, Element, Page
-from clickloom.llm.tasks.layout import BOILERPLATE, CONTENT, UNMARKED, describe_blocks
+from clickloom.llm.tasks.layout import (
+    BOILERPLATE,
+    CONTENT,
+    DOUBTFUL,
+    UNLIKELY,
+    UNMARKED,
+    describe_blocks,
+)
 from clickloom.llm.tasks.text import Batches
 
 Edge = tuple[int, int, int]
 
 # The log odds that a block's markup adds to those of its traits.
-_MARKUP_ODDS = {BOILERPLATE: -20.0, UNMARKED: 0.0, CONTENT: 1.0}
+_MARKUP_ODDS = {BOILERPLATE: -20.0, UNLIKELY: -5.5, DOUBTFUL: -1.0, UNMARKED: 0.0, CONTENT: 1.0}
 
 # Capacities are whole numbers, this many to a unit of log odds.
 _UNIT = 100
@@ -109,7 +116,7 @@ def count_marked_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     rows = [
         {"traits": traits, "is_content": mark == CONTENT, "n_blocks": count}
         for (mark, traits), count in counts.items()
-        if mark != UNMARKED
+        if mark not in (UNMARKED, DOUBTFUL)
     ]
     if rows:
         yield pa.RecordBatch.from_pylist(rows)

@@ -8,7 +8,8 @@ from itertools import accumulate
 
 from clickloom.llm.tasks.html import HEADINGS, Block, Element, Page
 
-BOILERPLATE, UNMARKED, CONTENT = -1, 0, 1
+# What markup says of a block. Only the first is final; the next two are hints against it.
+BOILERPLATE, UNLIKELY, DOUBTFUL, UNMARKED, CONTENT = range(-3, 2)
 
 # The traits of a block, with the log odds of content that each adds before anything is learned.
 PRIOR_WEIGHTS = {
@@ -36,6 +37,8 @@ _BOILERPLATE_NAMES = frozenset(
     newsletter subscribe signup login share sharing social related recommended trending tags
     comment comments commentlist reply replies respond responses discussion""".split()
 )
+# Those of the words that just as well name a part of an article.
+_TOPIC_NAMES = frozenset("disclaimer discussion legal notice related responses".split())
 _CONTENT_TAGS = frozenset({"article", "main"})
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
@@ -51,6 +54,7 @@ _APPENDIX_HEADING = re.compile(
     r"|related (?:articles|posts|stories)|you may also like",
     re.IGNORECASE,
 )
+_TOPIC_HEADING = re.compile(r"(?:comments?|responses|replies):?", re.IGNORECASE)
 
 _RECORD_TAGS = frozenset("article div li section".split())
 _LEAF_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre table tbody tr ul".split())
@@ -63,8 +67,8 @@ def describe_blocks(page: Page) -> tuple[list[int], list[tuple[bool, ...]]]:
     marks = _block_roles(page, roles)
     records = _records(page)
     for place, block in enumerate(page.blocks):
-        is_doubtful = records[block.element] or _is_notice(block)
-        prose[place] *= 0 if marks[place] == BOILERPLATE else 0.2 if is_doubtful else 1
+        is_doubtful = records[block.element] or _is_notice(block) or marks[place] == DOUBTFUL
+        prose[place] *= 0 if marks[place] <= UNLIKELY else 0.2 if is_doubtful else 1
     core = _densest(page, prose, roles)
     body = _body_blocks(page, core, marks)
     beside = _blocks_beside(page, core, prose) - body
@@ -117,9 +121,10 @@ def _element_roles(page: Page, prose: list[float]) -> dict[Element | None, int]:
 
     A form or a class such as ``sidebar-layout`` may wrap the whole page. So boilerplate markup is
     ignored on an element that holds ``<main>``, or the headline and most of the prose, and on the
-    article's own header.
+    article's own header. Inside an article, a class or id is no more than a hint.
     """
     prose_before = [0, *accumulate(prose)]
+    chars_before = [0, *accumulate(len(block.text) for block in page.blocks)]
     headlines_before = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
     mains = [element for element in page.elements if element.tag == "main"][:1]
     roles: dict[Element | None, int] = {None: UNMARKED}
@@ -127,7 +132,7 @@ def _element_roles(page: Page, prose: list[float]) -> dict[Element | None, int]:
         role = roles[element.parent]
         if role != BOILERPLATE:
             names = _names(element)
-            if element.tag in _CONTENT_TAGS or names & _CONTENT_NAMES:
+            if role == UNMARKED and (element.tag in _CONTENT_TAGS or names & _CONTENT_NAMES):
                 role = CONTENT
             if against := (names & _BOILERPLATE_NAMES) | ({element.tag} & _BOILERPLATE_TAGS):
                 has_headline = headlines_before[element.end] > headlines_before[element.first]
@@ -137,19 +142,45 @@ def _element_roles(page: Page, prose: list[float]) -> dict[Element | None, int]:
                 else:
                     excused = has_headline and own_prose > prose_before[-1] / 2
                 holds_main = any(element.first <= m.first < m.end <= element.end for m in mains)
-                role = role if excused or holds_main else BOILERPLATE
+                if not (excused or holds_main):
+                    in_article = roles[element.parent] != UNMARKED or _is_headed(page, element)
+                    if in_article and element.tag not in _BOILERPLATE_TAGS:
+                        length = chars_before[element.end] - chars_before[element.first]
+                        is_topic = 2 * own_prose > length and against <= _topic_names(page, element)
+                        role = min(role, DOUBTFUL if is_topic else UNLIKELY)
+                    else:
+                        role = BOILERPLATE
         roles[element] = role
     return roles
 
 
+def _is_headed(page: Page, element: Element) -> bool:
+    """Whether the element's container, short of the whole page, opens with a headline above it."""
+    outer = element.parent
+    is_below = outer.first < element.first and page.blocks[outer.first].element.tag == "h1"
+    return is_below and outer.tag not in ("", "html", "body")
+
+
+def _topic_names(page: Page, element: Element) -> frozenset[str]:
+    """The names that may only say what an element is about, as those in a section's heading do."""
+    opening = page.blocks[element.first]
+    if element.tag == "section" and opening.element.tag in HEADINGS:
+        return _TOPIC_NAMES.union(_NAME_WORD.findall(opening.text.lower()))
+    return _TOPIC_NAMES
+
+
 def _block_roles(page: Page, roles: dict[Element | None, int]) -> list[int]:
-    """A heading such as "3 comments" also makes boilerplate of the rest of its container."""
-    marks, appendix_end = [], 0
+    """A heading such as "3 comments" is a hint against the rest of its container.
+
+    A bare "Responses" is a weaker one, since an article may have such a subheading.
+    """
+    marks, ends = [], {UNLIKELY: 0, DOUBTFUL: 0}
     for place, block in enumerate(page.blocks):
         element = block.element
         if element.tag in HEADINGS - {"h1"} and _APPENDIX_HEADING.fullmatch(block.text):
-            appendix_end = max(appendix_end, element.parent.end)
-        marks.append(BOILERPLATE if place < appendix_end else roles[element])
+            hint = DOUBTFUL if _TOPIC_HEADING.fullmatch(block.text) else UNLIKELY
+            ends[hint] = max(ends[hint], element.parent.end)
+        marks.append(min([roles[element], *(hint for hint, end in ends.items() if place < end)]))
     return marks
 
 
@@ -209,7 +240,7 @@ def _body_blocks(page: Page, core: Element, marks: list[int]) -> set[int]:
     first = parts[0].first
     body = {place for part in parts for place in range(part.first, part.end)}
     for place in range(first, max(first - 4, -1), -1) if body else ():
-        if page.blocks[place].element.tag in ("h1", "h2") and marks[place] != BOILERPLATE:
+        if page.blocks[place].element.tag in ("h1", "h2") and marks[place] > UNLIKELY:
             return body.union(range(place, first))
     return body
 
@@ -219,8 +250,7 @@ def _blocks_beside(page: Page, core: Element, prose: list[float]) -> set[int]:
     outer = core.parent
     if outer is None:
         return set()
-    is_headed = outer.first < core.first and page.blocks[outer.first].element.tag == "h1"
-    if is_headed and outer.tag not in ("", "html", "body"):
+    if _is_headed(page, core):
         return set(range(outer.first, outer.end))
     beside, enough = set(), sum(prose[core.first : core.end]) / 4
     for sibling in (element for element in page.elements if element.parent is outer):

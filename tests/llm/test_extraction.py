@@ -86,6 +86,44 @@ def test_smoothness_keeps_a_link_that_stands_between_paragraphs():
     assert extracted(page, smoothness=0) == [FIRST, SECOND]
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    ("opening", "heading"),
+    [
+        ("", "Responses"),
+        ("", "Comment"),
+        ('<section id="discussion">', "What it means"),
+        ('<section id="related-work">', "Related work"),
+        ('<section id="navigation">', "Navigation at sea"),
+        ('<div id="legal">', "The law"),
+    ],
+)
+def test_a_part_of_an_article_is_not_lost_to_its_name(container, opening, heading):
+    page = f"{MENU}<{container}><h1>{TITLE}</h1>{BODY}{opening}<h2>{heading}</h2>{BODY}"
+    assert extracted(page) == [*ARTICLE, heading, *ARTICLE[1:]]
+
+
+def test_smoothness_can_outweigh_a_class_inside_an_article():
+    page = f'<article><p>{FIRST}<p class="social">{SECOND}<p>{FIRST}</article>'
+    assert extracted(page) == [FIRST, SECOND, FIRST]
+    assert extracted(page, smoothness=0) == [FIRST, FIRST]
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        f'<div class="ad">{BLURB}</div>',
+        f'<div class="related"><h3>More</h3>{MENU}</div>',
+        f'<section id="discussion">{UNNAMED_COMMENTS}</section>',
+        f'<section id="comments"><p>{REMARK}<p>{REMARK}</section>',
+        f"<h3>2 comments</h3><p>{REMARK}<p>{REMARK}",
+    ],
+    ids=["advert", "links", "records", "named comments", "counted comments"],
+)
+def test_boilerplate_inside_an_article_is_still_dropped(extra):
+    assert extracted(f"<article><h1>{TITLE}</h1>{BODY}{extra}</article>") == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
