@@ -26,6 +26,12 @@ _ATTRIBUTION = r"^[^\n]*\bwrote:[ \t\r]*+\n\s*(?=^[ \t]*+>)"
 _MARKS = r"^[ \t]*+(>(?:[ \t]*+>)*+)"
 _PASSAGE = rf"(?dm){_MARKS}[^\n]*+(?:\n[ \t]*+\1(?![ \t]*+>)[^\n]*+)*+"
 
+# A word is a run of letters and digits, or one character of a script that is written unspaced.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++|[\p{{L}}\p{{M}}\p{{N}}]"
+_SENTENCE_END_OR_OMISSION = r"[.!?]\s|\.{3}|[…。]|\[snip\]"
+_WINDOW_WORDS = 3
+
 # A conversation with more rows than this is spread over tasks, message by message.
 _TASK_ROWS = 1000
 
@@ -35,8 +41,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     Messages are named by structs that begin with ``conv_id`` and ``turn``. The passage, its lines
     and its sentences each vote, by length, for the message that first wrote them in the same
-    conversation. So case, punctuation, re-wrapping and omissions do no harm. The source is the
-    earlier message with the most votes, the latest in a tie, if they reach half of the passage.
+    conversation. If that gives no source, as when a sentence is trimmed, the words vote that lie
+    in shared runs of three. So case, punctuation, re-wrapping and omissions between such runs do no
+    harm. The source is the earlier message with the most votes, the latest in a tie, if they reach
+    half of the passage.
     """
     named = _named(messages)
     passages = F.regexp_extract_all(F.regexp_replace("text", _FENCED, ""), F.lit(_PASSAGE), 0)
@@ -51,18 +59,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     if fits_broadcast(quoting):
         same_conversation = F.col("conv_id").eqNullSafe(F.col("message.conv_id"))
         named = named.join(F.broadcast(quoting), same_conversation, "left_semi")
-    written = _with_units(named.select("message", _own_text().alias("text")))
-    firsts = written.groupBy("unit").agg(F.min("message").alias("source"))
+    written = named.select("message", _own_text().alias("text"))
+    firsts = _with_units(written).groupBy("unit").agg(F.min("message").alias("source"))
     originals = checkpoint(firsts.join(quotes.select("unit").distinct(), "unit"))
-    return (
-        quotes.join(originals, "unit")
-        .where(F.col("source") < F.col("message"))
-        .groupBy("message", "passage", "level", "length", "source")
-        .agg(F.sum("votes").alias("votes"))
-        .where(2 * F.col("votes") >= F.col("length"))
-        .groupBy("message", "passage", "level")
-        .agg(F.max(F.struct("votes", "source"))["source"].alias("source"))
-    )
+    links = checkpoint(_elected(quotes.join(originals, "unit")))
+    unlinked = checkpoint(quoted.join(links, ["message", "passage"], "left_anti").distinct())
+    if unlinked.isEmpty():
+        return links
+    return links.unionByName(_elected(_word_votes(unlinked, written)))
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -171,6 +175,66 @@ def _with_units(rows: DataFrame) -> DataFrame:
     return exploded.withColumns({"unit": unit, "votes": F.length("text")}).drop("text")
 
 
+def _elected(votes: DataFrame) -> DataFrame:
+    """The earlier ``source`` with the most ``votes`` of each passage, if they reach half of it."""
+    return (
+        votes.where(F.col("source") < F.col("message"))
+        .groupBy("message", "passage", "level", "length", "source")
+        .agg(F.sum("votes").alias("votes"))
+        .where(2 * F.col("votes") >= F.col("length"))
+        .groupBy("message", "passage", "level")
+        .agg(F.max(F.struct("votes", "source"))["source"].alias("source"))
+    )
+
+
+def _word_votes(passages: DataFrame, written: DataFrame) -> DataFrame:
+    """A vote for each word of a passage and each ``source`` that shares a window around it.
+
+    Only a message that first wrote one of the passage's windows can be its source, so a common
+    phrase does not pair all messages. It then gets the votes of all windows that it holds.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    conversation = F.struct("message.conv_id").alias("conversation")
+    passage = ["message", "passage", "level", "length"]
+    parts = F.posexplode(F.split("text", _SENTENCE_END_OR_OMISSION)).alias("part", "text")
+    # The longer windows single out a source whose every short window had been written before.
+    lengths = (_WINDOW_WORDS, 4 * _WINDOW_WORDS)
+    own_widths = F.array_distinct(F.array(*(F.least(F.size("words"), F.lit(n)) for n in lengths)))
+    fragments = passages.select(*passage, parts).withColumn("words", words).drop("text")
+    wanted = checkpoint(_with_windows(fragments.withColumn("widths", own_widths)))
+
+    widths = checkpoint(wanted.groupBy(conversation).agg(F.collect_set("width").alias("widths")))
+    texts = lookup(written.select("*", conversation), widths, ["conversation"], "inner")
+    windows = _with_windows(texts.select("message", "widths", words.alias("words")))
+    windows = windows.select("unit", F.col("message").alias("source"))
+    units = checkpoint(wanted.select("unit").distinct())
+    held = checkpoint(lookup(windows, units, ["unit"], "left_semi").distinct())
+
+    firsts = held.groupBy("unit").agg(F.min("source").alias("source"))
+    candidates = wanted.join(firsts, "unit").select("message", "passage", "source").distinct()
+    return (
+        wanted.join(candidates, ["message", "passage"])
+        .join(held, ["unit", "source"])
+        .select(*passage, "source", "part", "place", F.posexplode("run").alias("offset", "word"))
+        .select(*passage, "source", "part", F.col("place") + F.col("offset"), "word")
+        .distinct()
+        .withColumn("votes", F.length("word"))
+    )
+
+
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by a row for each ``run`` of one of the ``widths``, and its hash."""
+    last_place = F.size("words") - F.col("width") + 1
+    places = F.when((F.col("width") > 0) & (last_place > 0), F.sequence(F.lit(1), last_place))
+    return (
+        rows.withColumn("width", F.explode("widths"))
+        .withColumn("place", F.explode(places))
+        .withColumn("run", F.slice("words", F.col("place"), F.col("width")))
+        .withColumn("unit", F.struct("message.conv_id", F.xxhash64("run").alias("hash")))
+        .drop("words", "widths")
+    )
+
+
 def _reply_tree(names: DataFrame, links: DataFrame) -> DataFrame:
     """Number all messages as nodes, and give each its parent and its conversation's first node."""
     numbered = with_position(names, ["message.conv_id", "message.turn", "message.digest"], "node")

@@ -54,6 +54,29 @@ def test_replies_follow_what_they_quote_and_lose_their_quotations(thread):
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_a_quotation_that_is_trimmed_inside_a_sentence_finds_its_source(request, session):
+    # Made-up turns, each with the turn that it quotes.
+    turns = [
+        ("Do I boil for seven hours, or steam for seven minutes?", None),
+        ("You should boil for seven minutes and then cool them.", None),
+        ("鸡蛋要煮七分钟然后冷却", None),
+        ("> boil for seven minutes\nThat long?", 1),
+        ("> You should [...] cool them\nHow?", 1),
+        ("> should boil for and\n> then cool\nFine.", 1),
+        ("> then cool\nIn water?", 1),
+        ("> 煮七分钟\n好", 2),
+        ("> and then cool heads prevailed at the meeting\nUnrelated.", None),
+        ("> peel them under\nToo early.", None),
+        ("Now peel them under the tap.", None),
+    ]
+    rows = [(None, turn, "user", text) for turn, (text, _) in enumerate(turns)]
+    messages = chat(request.getfixturevalue(session), [*rows, rows[8], (2, *rows[3][1:])])
+    links = link_quotations(messages).select("message.conv_id", "message.turn", "source.turn")
+    expected = [(None, turn, source) for turn, (_, source) in enumerate(turns) if source]
+    assert_same_rows(links, expected)
+
+
 def test_random_reply_trees_come_out_depth_first(cramped):
     draw, rows, expected = random.Random(3), [], []
     for conv_id, size in enumerate([1, 2, 3, 4, 8, 9, 150]):
