@@ -15,7 +15,7 @@ from clickloom.plans.onehot import onehot_encode_log
 from clickloom.plans.sites import per_site_models
 from clickloom.sources.memory import dictionary_table, local_table
 from tests import by_hand
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stages_run
 
 # Rows without an id. Many share their label, and some are equal in everything.
 ROWS = [(1.0, ["a", "b"])] * 3 + [(1.0, ["a", "c"]), (1.0, []), (1.0, []), (0.0, ["a", "b"])]
@@ -116,3 +116,15 @@ def test_a_large_dictionary_needs_no_sample_and_no_further_parsing(
     job(cramped, odd, **settings).collect()
     n_lines = sum(row.split != "test" for row in by_hand.archived(odd))
     assert 0 < n_parsed.value <= most_passes * n_lines
+
+
+def test_a_large_dictionary_is_asked_once_for_a_category_that_many_rows_have(cramped):
+    rows = cramped.range(2000, numPartitions=2).selectExpr(
+        "id", "array_repeat(string(id % 20), 5) AS features"
+    )
+    numbering = {(f, str(value)): 20 * f + value for f in range(5) for value in range(19)}
+    with stages_run(cramped) as stages:
+        vectors = onehot_encode(rows, dictionary_table(cramped, numbering)).toArrow()
+    expected = [(n, list(range(n % 20, 100, 20)) if n % 20 < 19 else []) for n in range(2000)]
+    assert_same_rows(vectors, expected)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000

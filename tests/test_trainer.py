@@ -15,10 +15,11 @@ from clickloom.sources.folder import Folder
 from clickloom.sources.memory import local_table
 from clickloom.sources.workspace import shared_folder
 from clickloom.tasks.descent import Descent
+from clickloom.training import sharded
 from clickloom.training import trainer as trainer_module
 from clickloom.training.trainer import Fit, Trainer
 from tests import by_hand
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stages_run
 
 ROWS = [
     (1.0, [2, 3], [1.0, 1.0]),
@@ -110,6 +111,52 @@ def test_sharded_passes_route_no_common_index_and_leave_no_working_table(spark,
     assert_same_rows(model.weights, list(expected.weights.items()))
 
 
+def wide_examples(spark, n_rows):
+    """Rows with one index that all have, ten that a few have and ten of their own."""
+    return spark.range(n_rows, numPartitions=4).selectExpr(
+        "'train' AS split",
+        "double(id % 3 = 0) AS label",
+        "concat(array(0L), sequence(1 + id % 7 * 10, 10 + id % 7 * 10),"
+        " sequence(100 + id * 10, 109 + id * 10)) AS indices",
+    )
+
+
+def test_a_sharded_pass_shuffles_arrays_and_not_a_row_per_weight(cramped):
+    fits = [Fit(Descent(penalty_type=kind)) for kind in ("none", "l1", "l2")]
+    lessons = dict.fromkeys(range(3), ["train"])
+    with Trainer(wide_examples(cramped, 500), fits) as trainer:
+        trainer.step(1, lessons)
+        with stages_run(cramped) as stages:
+            trainer.step(2, lessons)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
+def test_sharded_weights_are_rebuilt_from_their_last_checkpoint(cramped, monkeypatch):
+    monkeypatch.setattr(sharded, "_PASSES_PER_CHECKPOINT", 2)
+    rows = wide_examples(cramped, 30)
+    with Trainer(rows, [Fit()]) as trainer:
+        for t in range(1, 5):
+            trainer.step(t, {0: ["train"]})
+            for cached in cramped.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        model = trainer.model(HASHED, 400)
+    expected = by_hand.descend([(row.label, Counter(row.indices)) for row in rows.collect()], 4)
+    assert_same_rows(model.weights, list(expected.weights.items()))
+
+
+def test_sharded_fits_may_have_different_hot_indices(cramped):
+    rows = cramped.range(40, numPartitions=4).selectExpr(
+        "string(id % 2) AS split", "double(id % 3 = 0) AS label", "array(id % 2, 2 + id) AS indices"
+    )
+    with Trainer(rows, [Fit(Descent(iterations=2), [part]) for part in "01"]) as trainer:
+        weights = trainer.run().weights()
+    expected = []
+    for fit in (0, 1):
+        own = [(float(n % 3 == 0), Counter([fit, 2 + n])) for n in range(fit, 40, 2)]
+        expected += [(fit, *entry) for entry in by_hand.descend(own, 2).weights.items()]
+    assert_same_rows(weights, expected)
+
+
 def test_a_fit_only_learns_from_its_own_parts(spark):
     with Trainer(examples(spark), [Fit()]) as trainer, pytest.raises(ValueError, match="set up"):
         trainer.step(1, {0: ["validation"]})
