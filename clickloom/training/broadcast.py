@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickloom.limits import BROADCAST_BYTES
@@ -27,6 +27,24 @@ from clickloom.training.passes import PassReport, Update, Visit
 # An index and a weight.
 COEFFICIENT_BYTES = 16
 
+# A longer run gets a larger allowance, so that its length alone never shards a small model.
+_USUAL_ITERATIONS = Descent().iterations
+
+
+def can_broadcast(spark: SparkSession, n_coefficients: int, settings: Sequence[Descent]) -> bool:
+    """Whether the coefficients fit a broadcast, and a run's gradients would fill at most four."""
+    is_small = n_coefficients * COEFFICIENT_BYTES <= BROADCAST_BYTES.of(spark)
+    return is_small and _affordable_vectors(spark, n_coefficients * _iterations(settings)) > 0
+
+
+def _iterations(settings: Sequence[Descent]) -> int:
+    return min(max(descent.iterations for descent in settings), _USUAL_ITERATIONS)
+
+
+def _affordable_vectors(spark: SparkSession, length: int) -> int:
+    """How many vectors of this length would fill four broadcasts."""
+    return 4 * BROADCAST_BYTES.of(spark) // (COEFFICIENT_BYTES * length)
+
 
 class BroadcastCoefficients:
     """The coefficients of all fits, end to end in one array.
@@ -49,8 +67,7 @@ class BroadcastCoefficients:
         ends = np.searchsorted(self._layout["fit"].to_numpy(), range(len(settings) + 1)).tolist()
         self._spans = [slice(begin, end) for begin, end in zip(ends, ends[1:])]
         # No one receives more vectors at once than would fill four broadcasts.
-        affordable = 4 * BROADCAST_BYTES.of(blocks.sparkSession)
-        self._fan_in = max(2, affordable // (COEFFICIENT_BYTES * len(self._weights)))
+        self._fan_in = max(2, _affordable_vectors(blocks.sparkSession, len(self._weights)))
 
     def run_pass(self, visits: Sequence[Visit], n_rows: dict[int, int], t: int) -> PassReport:
         sums = self._add_up(visits)

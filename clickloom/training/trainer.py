@@ -18,7 +18,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.limits import BROADCAST_BYTES, SAVE_SECONDS
+from clickloom.limits import SAVE_SECONDS
 from clickloom.model import LinearModel
 from clickloom.operators.splits import TRAIN
 from clickloom.sources.folder import Folder
@@ -26,7 +26,7 @@ from clickloom.sources.memory import local_table
 from clickloom.sources.workspace import checkpoint
 from clickloom.tasks.blocks import BLOCK_SCHEMA, INTERCEPT, Tally, pack_blocks
 from clickloom.tasks.descent import Descent
-from clickloom.training.broadcast import COEFFICIENT_BYTES, BroadcastCoefficients
+from clickloom.training.broadcast import BroadcastCoefficients, can_broadcast
 from clickloom.training.passes import COEFFICIENT_SCHEMA, Coefficients, PassReport, Visit
 from clickloom.training.sharded import ShardedCoefficients
 
@@ -207,7 +207,7 @@ def _place_coefficients(
     spark, settings = blocks.sparkSession, [fit.descent for fit in fits]
     n_tasks = _task_count(entries, fits, spark.sparkContext.defaultParallelism)
     n_coefficients = start.count()
-    is_small = n_coefficients * COEFFICIENT_BYTES <= BROADCAST_BYTES.of(spark)
+    is_small = can_broadcast(spark, n_coefficients, settings)
     _log.info("%d coefficients are %s", n_coefficients, "broadcast" if is_small else "sharded")
     placement = BroadcastCoefficients if is_small else ShardedCoefficients
     return placement(blocks, n_tasks, start, settings)
