@@ -11,6 +11,7 @@ from tests.support import add_file, stages_run
 
 ONEHOT_JOBS = [
     sites.per_site_models,
+    sites.score_site_models,
 ]
 
 
