@@ -3,7 +3,7 @@
 import pytest
 
 from clickloom.limits import BROADCAST_BYTES, GROUP_BYTES
-from clickloom.plans import sites
+from clickloom.plans import selection, sites
 from clickloom.training import trainer as trainer_module
 from clickloom.training.trainer import Fit, Trainer
 from tests.odd_tables import START
@@ -61,3 +61,7 @@ def test_the_gradient_of_a_wide_model_does_not_reach_the_driver(spark):
 @pytest.mark.parametrize("job", ONEHOT_JOBS)
 def test_weights_too_many_to_collect_in_every_pass_stay_on_the_executors(placement_of, job):
     assert placement_of(job) == ("executors", 1)
+
+
+def test_all_encodings_share_their_passes_however_wide_they_are(placement_of):
+    assert placement_of(selection.compare_encoders, 28_000) == ("executors", 4)
