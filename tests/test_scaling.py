@@ -3,7 +3,7 @@
 import pytest
 
 from clickloom.limits import BROADCAST_BYTES, GROUP_BYTES
-from clickloom.plans import selection, sites
+from clickloom.plans import selection, sites, training
 from clickloom.training import trainer as trainer_module
 from clickloom.training.trainer import Fit, Trainer
 from tests.odd_tables import START
@@ -12,6 +12,7 @@ from tests.support import add_file, stages_run
 ONEHOT_JOBS = [
     sites.per_site_models,
     sites.score_site_models,
+    training.onehot_loss_report,
 ]
 
 
