@@ -13,6 +13,7 @@ ONEHOT_JOBS = [
     sites.per_site_models,
     sites.score_site_models,
     training.onehot_loss_report,
+    training.train_onehot_model,
 ]
 
 
