@@ -14,6 +14,7 @@ ONEHOT_JOBS = [
     sites.score_site_models,
     training.onehot_loss_report,
     training.train_onehot_model,
+    training.trained_lowest_weights,
 ]
 
 
