@@ -3,7 +3,7 @@
 import pytest
 
 from clickloom.limits import BROADCAST_BYTES, GROUP_BYTES
-from clickloom.plans import experiment, selection, sites, training
+from clickloom.plans import experiment, selection, sites, stages, training
 from clickloom.training import trainer as trainer_module
 from clickloom.training.trainer import Fit, Trainer
 from tests.odd_tables import START
@@ -16,6 +16,7 @@ ONEHOT_JOBS = [
     training.train_onehot_model,
     training.trained_lowest_weights,
     experiment.click_experiment,
+    stages.staged_experiment,
 ]
 
 
