@@ -1,13 +1,18 @@
 """What training and scoring send to the driver, shuffle, and give to one task."""
 
+import math
+
 import pytest
 
 from clickloom.limits import BROADCAST_BYTES, GROUP_BYTES
+from clickloom.model import INTERCEPT_CATEGORY
+from clickloom.operators import scoring
 from clickloom.plans import experiment, selection, sites, stages, training
+from clickloom.sources.memory import local_table
 from clickloom.training import trainer as trainer_module
 from clickloom.training.trainer import Fit, Trainer
 from tests.odd_tables import START
-from tests.support import add_file, stages_run
+from tests.support import add_file, assert_same_rows, stages_run
 
 ONEHOT_JOBS = [
     sites.per_site_models,
@@ -70,3 +75,17 @@ def test_weights_too_many_to_collect_in_every_pass_stay_on_the_executors(placeme
 
 def test_all_encodings_share_their_passes_however_wide_they_are(placement_of):
     assert placement_of(selection.compare_encoders, 28_000) == ("executors", 4)
+
+
+def test_scoring_per_group_shuffles_categories_and_not_their_occurrences(cramped):
+    weights = [(week, f, str(v), week / 4) for week in (0, 1) for f in range(4) for v in range(20)]
+    weights += [(week, *INTERCEPT_CATEGORY, 0.0) for week in (0, 1)]
+    table = local_table(cramped, weights, "week long, feature_id int, value string, weight double")
+    rows = cramped.range(3000, numPartitions=2).selectExpr(
+        "id", "int(id % 3) AS week", "array_repeat(string(id % 20), 5) AS features"
+    )
+    with stages_run(cramped) as ran:
+        scored = scoring.score_per_group(rows, table, "week").toArrow()
+    results = [(0.5, 1), (1 / (1 + math.exp(-1)), 1), (None, 5)]
+    assert_same_rows(scored, [(n, n % 3, *results[n % 3]) for n in range(3000)])
+    assert sum(stage.shuffleWriteRecords() for stage in ran) < 3000
