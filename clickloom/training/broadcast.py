@@ -50,7 +50,7 @@ class BroadcastCoefficients:
     """The coefficients of all fits, end to end in one array.
 
     Each task returns one sparse vector of sums: the gradients in the same layout, followed by
-    the tally of each visit. If there are many tasks, these are added up in a tree first.
+    the tally of each visit. Unless they are few and short, the executors add them up first.
     """
 
     def __init__(
@@ -68,6 +68,9 @@ class BroadcastCoefficients:
         self._spans = [slice(begin, end) for begin, end in zip(ends, ends[1:])]
         # No one receives more vectors at once than would fill four broadcasts.
         self._fan_in = max(2, _affordable_vectors(blocks.sparkSession, len(self._weights)))
+        # The driver receives no more than that in a whole run.
+        per_run = len(self._weights) * _iterations(settings)
+        self._n_collected = max(1, _affordable_vectors(blocks.sparkSession, per_run))
 
     def run_pass(self, visits: Sequence[Visit], n_rows: dict[int, int], t: int) -> PassReport:
         sums = self._add_up(visits)
@@ -100,7 +103,7 @@ class BroadcastCoefficients:
         try:
             visit_blocks = partial(sum_into_vector, self._indices, weights, visitors, size)
             vectors, count = self._blocks.mapInArrow(visit_blocks, self._schema), self._n_tasks
-            while count > self._fan_in:
+            while count > self._n_collected:
                 count = math.ceil(count / self._fan_in)
                 gathered = vectors.repartition(count)
                 vectors = gathered.mapInArrow(partial(merge_vectors, size), self._schema)

@@ -89,3 +89,10 @@ def test_scoring_per_group_shuffles_categories_and_not_their_occurrences(cramped
     results = [(0.5, 1), (1 / (1 + math.exp(-1)), 1), (None, 5)]
     assert_same_rows(scored, [(n, n % 3, *results[n % 3]) for n in range(3000)])
     assert sum(stage.shuffleWriteRecords() for stage in ran) < 3000
+
+
+def test_the_gradients_of_all_tasks_reach_the_driver_as_one(spark, monkeypatch):
+    monkeypatch.setattr(trainer_module, "_MAX_TASK_ENTRIES", 10_002)
+    one_vector = 12 * 5000
+    collected = bytes_collected_by_a_pass(spark, "sequence(1, 5000) AS indices")
+    assert one_vector < collected < 2 * one_vector
