@@ -28,11 +28,12 @@ from clickloom.operators.features import (
 )
 from clickloom.operators.hashing import with_digests
 from clickloom.operators.long_form import ITEM, PLACE, regrouped, row_sum, unnested
-from clickloom.operators.lookup import lookup, lookup_in_place
+from clickloom.operators.lookup import fits_broadcast, lookup
 from clickloom.operators.metrics import with_loss
 from clickloom.operators.onehot import category_entries, with_entries
 from clickloom.operators.vectors import dot
 from clickloom.sources.workspace import checkpoint
+from clickloom.tasks.buckets import SharedModels
 
 
 def score(rows: DataFrame, model: LinearModel) -> DataFrame:
@@ -74,8 +75,8 @@ def score_vectors(vectors: DataFrame, model: LinearModel, amounts: str | None =
 def score_hashed(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Replace ``features`` by one probability column per hashed model, hashing each key once.
 
-    Narrow models are looked up in an array inside the plan, wider ones in their tables of weights.
-    Only weights beyond the broadcast limit need a shuffle.
+    Narrow models are looked up in an array inside the plan. If any model is wider, all weights are
+    broadcast and share one lookup. Only weights beyond the broadcast limit need a shuffle.
     """
     if others := {model.encoder for model in models.values()} - {HASHED}:
         raise ValueError(f"features cannot be hashed for a model with encoder {others.pop()!r}")
@@ -85,16 +86,37 @@ def score_hashed(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
     binned = rows.withColumn("features", with_binned_counters(F.col("features"), binnings.pop()))
     widest_inline = INLINE_WIDTH.of(rows.sparkSession)
     wide = {name: model for name, model in models.items() if model.width > widest_inline}
-    inline = {name: _inline_dot(model) for name, model in models.items() if name not in wide}
-    dots = with_digests(binned).withColumns(inline)
-    if wide:
-        dots = _wide_dots(dots, wide)
+    hashed, tables = with_digests(binned), [_bucket_weights(model) for model in wide.values()]
+    narrow = [name for name in models if name not in wide]
+    if wide and fits_broadcast(reduce(DataFrame.unionByName, tables)):
+        # A null value gives a narrow model no result, whichever models it is scored with.
+        is_whole = F.forall("digests", lambda digest: digest.isNotNull())
+        dots = _broadcast_dots(hashed, models)
+        dots = dots.withColumns({name: F.when(is_whole, F.col(name)) for name in narrow})
+    else:
+        dots = hashed.withColumns({name: _inline_dot(models[name]) for name in narrow})
+        dots = _wide_dots(dots, wide) if wide else dots
     return dots.select(
         *other_columns(rows),
         *(click_probability(F.col(name) + m.intercept).alias(name) for name, m in models.items()),
     )
 
 
+def _bucket_weights(model: LinearModel) -> DataFrame:
+    return model.weights.select(F.col("idx").cast("long"), F.col("weight").cast("double"))
+
+
+def _broadcast_dots(hashed: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Add the dot product of each model, from one Arrow function for them all."""
+    arrays = [
+        (model.width, *(column.combine_chunks() for column in _bucket_weights(model).toArrow()))
+        for model in models.values()
+    ]
+    shared = SharedModels(hashed.sparkSession.sparkContext.broadcast(arrays))
+    dots = hashed.withColumn("_dots", F.arrow_udf(shared.dots_of, "array<double>")("digests"))
+    return dots.withColumns({name: F.col("_dots")[place] for place, name in enumerate(models)})
+
+
 def _inline_dot(model: LinearModel) -> Column:
     """Collects the model's weights, of which there are at most ``width``."""
     stored = model.weights.where(F.col("idx").between(0, model.width - 1)).toArrow()
@@ -120,16 +142,8 @@ def _wide_dots(hashed: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
         first += model.width
     weights = reduce(DataFrame.unionByName, tables)
     placed = hashed.select(*row, F.concat(*slots).alias("_slots"))
-    found = lookup_in_place(F.col("_slots"), weights, F.col(ITEM), "weight")
-    if found is None:
-        entries = lookup(placed, weights, [ITEM], "left", partial(unnested, items="_slots"))
-        return regrouped(entries, row, *sums)
-    n_keys = (F.size("_weights") / len(models)).cast("int")
-    dots = [
-        array_sum(F.slice("_weights", number * n_keys + 1, n_keys)).alias(name)
-        for number, name in enumerate(models)
-    ]
-    return placed.withColumn("_weights", found["weight"]).select(*row, *dots)
+    entries = lookup(placed, weights, [ITEM], "left", partial(unnested, items="_slots"))
+    return regrouped(entries, row, *sums)
 
 
 def _buckets_from(first: int, width: int) -> Column:

@@ -5,14 +5,15 @@ import math
 import pytest
 
 from clickloom.limits import BROADCAST_BYTES, GROUP_BYTES
-from clickloom.model import INTERCEPT_CATEGORY
+from clickloom.model import HASHED, INTERCEPT_CATEGORY, LinearModel
 from clickloom.operators import scoring
 from clickloom.plans import experiment, selection, sites, stages, training
 from clickloom.sources.memory import local_table
 from clickloom.training import trainer as trainer_module
 from clickloom.training.trainer import Fit, Trainer
+from tests import by_hand
 from tests.odd_tables import START
-from tests.support import add_file, assert_same_rows, stages_run
+from tests.support import add_file, assert_same_rows, physical_plan, stages_run
 
 ONEHOT_JOBS = [
     sites.per_site_models,
@@ -96,3 +97,16 @@ def test_the_gradients_of_all_tasks_reach_the_driver_as_one(spark, monkeypatch):
     one_vector = 12 * 5000
     collected = bytes_collected_by_a_pass(spark, "sequence(1, 5000) AS indices")
     assert one_vector < collected < 2 * one_vector
+
+
+def test_hashed_models_do_not_each_convert_the_digests(spark):
+    def model(width):
+        weights = [(by_hand.bucket("a0", width), 1.0)]
+        return LinearModel(HASHED, width, 0.0, local_table(spark, weights, "idx int, weight float"))
+
+    lists = [["a"], [], ["a", None], None]
+    rows = local_table(spark, enumerate(lists), "id long, features array<string>")
+    scored = scoring.score_hashed(rows, {"narrow": model(100), "wide": model(2**31 - 1)})
+    assert "conv(" not in physical_plan(scored)
+    p = 1 / (1 + math.exp(-1))
+    assert_same_rows(scored, [(0, p, p), (1, 0.5, 0.5), (2, None, p), (3, None, 0.5)])
