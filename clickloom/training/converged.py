@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.categories import with_binned_counters
 from clickloom.functions.vectors import to_ml_vector
 from clickloom.model import HASHED, LinearModel
-from clickloom.operators.hashing import hash_encode
+from clickloom.operators.hashing import count_buckets, with_buckets
 from clickloom.operators.metrics import click_counts, loss_summary
 from clickloom.operators.scoring import score_with_each
 from clickloom.operators.splits import TRAIN, VALIDATION, in_splits
@@ -38,18 +39,49 @@ _MAX_WIDTH = 2**22
 # Every task returns a dense gradient, which for fewer rows costs more than computing it.
 _MIN_TASK_ROWS = 25_000
 
+# The solver caches 12 bytes per entry, so a task reads about 150 MB at most in each pass.
+_MAX_TASK_ENTRIES = 12_000_000
 
-def _ml_examples(rows: DataFrame, width: int) -> DataFrame:
-    """Hashed rows, checkpointed because the solver reads them before it caches them."""
+# How many gradients are added at each level of the solver's tree, of which the driver is the last.
+_FAN_IN = 4
+
+
+class _Examples(NamedTuple):
+    """Labelled vectors in tasks of a bounded size, and their counts."""
+
+    vectors: DataFrame
+    n_rows: int
+    n_clicks: int
+
+
+def _ml_examples(rows: DataFrame, width: int) -> _Examples:
+    """Hashed rows, checkpointed because the solver reads them before it caches them.
+
+    Vectors weigh several times as much as the file splits that they come from, so the rows are
+    dealt out anew if any task has too many entries.
+    """
     if width > _MAX_WIDTH:
         raise ValueError(f"Spark ML takes at most {_MAX_WIDTH} buckets here, not {width}")
+    buckets = checkpoint(with_buckets(rows.select("label", "features"), width))
+    entries = F.sum(F.size("indices") + 1).alias("n_entries")
+    per_task = buckets.groupBy(F.spark_partition_id()).agg(*click_counts(), entries)
+    totals = per_task.agg(*map(F.sum, ["n_rows", "n_clicks", "n_entries"]), F.max("n_entries"))
+    n_rows, n_clicks, n_entries, largest = (total or 0 for total in totals.first())
+    needed = max(1, math.ceil(n_entries / _MAX_TASK_ENTRIES))
+    worthwhile = math.ceil(n_rows / _MIN_TASK_ROWS)
+    if largest > _MAX_TASK_ENTRIES:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        buckets = buckets.repartition(max(needed, min(cores, worthwhile)))
+    else:
+        buckets = buckets.coalesce(max(needed, worthwhile))
     vector = to_ml_vector(width, F.col("indices"), F.col("counts")).alias("features")
-    return checkpoint(hash_encode(rows, width).select("label", vector))
+    return _Examples(checkpoint(count_buckets(buckets).select("label", vector)), n_rows, n_clicks)
 
 
-def _solve(examples: DataFrame, n_rows: int, width: int, **settings: float) -> LinearModel:
+def _solve(examples: DataFrame, width: int, **settings: float) -> LinearModel:
+    depth = max(2, math.ceil(math.log(examples.rdd.getNumPartitions(), _FAN_IN)))
     solver = LogisticRegression(family="binomial", standardization=False, **settings)
-    fitted = solver.setTol(_TOLERANCE).fit(examples.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS)))
+    fitted = solver.setTol(_TOLERANCE).setAggregationDepth(depth).fit(examples)
     iterations = fitted.summary.totalIterations
     converged = iterations < solver.getMaxIter()
     if not converged:
@@ -69,13 +101,10 @@ def fit_sparse(
     The model lists every bucket that the rows reach, zeros included. Without both labels there
     is no minimum, and the result is None.
     """
-    examples = _ml_examples(rows, width)
-    n_rows, n_clicks = examples.agg(*click_counts()).first()
+    examples, n_rows, n_clicks = _ml_examples(rows, width)
     if not 0 < n_clicks < n_rows:
         return None
-    model = _solve(
-        examples, n_rows, width, regParam=penalty, elasticNetParam=1.0, maxIter=max_iterations
-    )
+    model = _solve(examples, width, regParam=penalty, elasticNetParam=1.0, maxIter=max_iterations)
     bucket = F.explode(F.unwrap_udt("features")["indices"].cast("array<long>")).alias("idx")
     reached = examples.select(bucket).distinct()
     return replace(model, weights=reached.join(model.weights, "idx", "left").fillna(0.0))
@@ -91,15 +120,14 @@ def fit_best(
     validation rows the first prior is taken. Without both labels the model is a constant.
     """
     rows = rows.withColumn("features", with_binned_counters(F.col("features"), counters))
-    examples = _ml_examples(in_splits(rows, TRAIN), width)
-    n_rows, n_clicks = examples.agg(*click_counts()).first()
+    examples, n_rows, n_clicks = _ml_examples(in_splits(rows, TRAIN), width)
     if not 0 < n_clicks < n_rows:
         log_odds = float(np.log((n_clicks + 1) / (n_rows - n_clicks + 1)))
         no_weights = local_table(rows.sparkSession, [], "idx long, weight double")
         return LinearModel(HASHED, width, log_odds, no_weights)
 
     def solve(prior: float) -> LinearModel:
-        return _solve(examples, n_rows, width, regParam=prior / n_rows, maxIter=max_iterations)
+        return _solve(examples, width, regParam=prior / n_rows, maxIter=max_iterations)
 
     with ThreadPoolExecutor(len(priors)) as pool:
         solved = pool.map(inheritable_thread_target(rows.sparkSession)(solve), priors)

@@ -3,12 +3,15 @@
 import math
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from clickloom.limits import BROADCAST_BYTES, GROUP_BYTES
 from clickloom.model import HASHED, INTERCEPT_CATEGORY, LinearModel
 from clickloom.operators import scoring
 from clickloom.plans import experiment, selection, sites, stages, training
 from clickloom.sources.memory import local_table
+from clickloom.training import converged
 from clickloom.training import trainer as trainer_module
 from clickloom.training.trainer import Fit, Trainer
 from tests import by_hand
@@ -110,3 +113,20 @@ def test_hashed_models_do_not_each_convert_the_digests(spark):
     assert "conv(" not in physical_plan(scored)
     p = 1 / (1 + math.exp(-1))
     assert_same_rows(scored, [(0, p, p), (1, 0.5, 0.5), (2, None, p), (3, None, 0.5)])
+
+
+@pytest.mark.parametrize("job", [training.best_click_model])
+def test_the_tasks_of_a_solver_have_a_bounded_size(spark, tmp_path, monkeypatch, job):
+    # These lines are made up for the test.
+    add_file(tmp_path, "click_log", [(n, 1, START, f"{n % 2},a{n % 7},b") for n in range(300)])
+    inputs, fit = [], LogisticRegression.fit
+
+    def recorded_fit(solver, examples):
+        inputs.append([n for _, n in examples.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(solver, examples)
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded_fit)
+    monkeypatch.setattr(converged, "_MAX_TASK_ENTRIES", 3 * 70)
+    job(spark, str(tmp_path), width=16, max_iterations=2)
+    n_train = sum(by_hand.split_of(n) == "train" for n in range(300))
+    assert inputs and all(max(sizes) <= 70 and sum(sizes) == n_train for sizes in inputs)
