@@ -18,7 +18,7 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import lookup, most_used
+from clickloom.operators.lookup import fits_broadcast, most_used
 from clickloom.operators.ordering import running_totals
 from clickloom.sources.workspace import checkpoint
 from clickloom.tasks import shards
@@ -196,7 +196,7 @@ def _with_tasks(blocks: DataFrame, n_tasks: int) -> DataFrame:
     tasks = running_totals(sizes, ["part", "block"], {"end": "n_entries"}).select(
         "block", F.floor(middle / total * n_tasks).cast("int").alias("task")
     )
-    return lookup(blocks, tasks, ["block"], "inner")
+    return blocks.join(F.broadcast(tasks) if fits_broadcast(tasks) else tasks, "block")
 
 
 def _needs(blocks: DataFrame) -> DataFrame:
