@@ -115,7 +115,7 @@ def test_hashed_models_do_not_each_convert_the_digests(spark):
     assert_same_rows(scored, [(0, p, p), (1, 0.5, 0.5), (2, None, p), (3, None, 0.5)])
 
 
-@pytest.mark.parametrize("job", [training.best_click_model])
+@pytest.mark.parametrize("job", [training.best_click_model, training.sparse_l1_model])
 def test_the_tasks_of_a_solver_have_a_bounded_size(spark, tmp_path, monkeypatch, job):
     # These lines are made up for the test.
     add_file(tmp_path, "click_log", [(n, 1, START, f"{n % 2},a{n % 7},b") for n in range(300)])
